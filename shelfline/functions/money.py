@@ -26,8 +26,7 @@ def parse_whole_money(text: Column | str, strict: bool = False) -> Column:
 def _parse(text: Column, group: int, data_type: str, strict: bool) -> Column:
     text = text.cast("string")
     bare = F.trim(F.translate(text, DECORATIONS, ""))
-    digits = F.regexp_extract(bare, _AMOUNT, group)
-    amount = digits.try_cast(data_type)
+    amount = F.nullif(F.regexp_extract(bare, _AMOUNT, group), F.lit("")).cast(data_type)
     if strict:
         return F.coalesce(amount, F.raise_error(F.format_string("Not an amount of money: %s", text)))
     return amount

@@ -52,7 +52,7 @@ def load_deliveries(output: Snapshot, deliveries: Deliveries) -> Snapshot:
     are neither sorted nor shuffled.
     """
     pending = deliveries.only(output.not_yet_in(LOADED_FILES, deliveries.files, "file_id"))
-    if pending.count == 0:
+    if pending.count == 0 and LISTINGS in output.tables:
         return output
     records = pending.read()
     accepted = checkpoint(records.accepted.drop("file_name"))
@@ -82,7 +82,7 @@ def merge_deliveries(output: Snapshot, deliveries: Deliveries) -> Snapshot:
     A product keeps its first listing for good, and ``times_listed`` counts all its listings.
     """
     pending = deliveries.only(output.not_yet_in(MERGED_FILES, deliveries.files, "file_id"))
-    if pending.count == 0:
+    if pending.count == 0 and CATALOG in output.tables:
         return output
     records = pending.read()
     listings = records.accepted.drop("file_name").withColumnRenamed("file_id", "source_file_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.pricing import DEEP_DISCOUNT
 from shelfline.operators.frames import union_all
 from shelfline.plans import shop_customers, shop_orders, shop_products, store_profit, store_sales
-from shelfline.sources.snapshots import Replace, Snapshot
+from shelfline.sources.snapshots import Snapshot
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def write_store_reports(output: Snapshot, lines: DataFrame, ask: StoreFilters =
         "repeated_order_ids": store_sales.repeated_order_ids(lines),
     }
     amounts = dict.fromkeys(line_reports, "sales") | dict.fromkeys(summaries, "total_sales")
-    written = output.commit({name: Replace(rows) for name, rows in (line_reports | summaries).items()})
+    written = output.replace_all(line_reports | summaries)
     return _control_totals(written, amounts, store_sales.TOTAL_TYPE).withColumnRenamed("amount", "total_sales")
 
 
@@ -88,7 +88,7 @@ def write_shop_reports(
         "order_lines": (shop_orders.line_details(items, orders, products), "unit_price"),
         "state_joiners": (shop_customers.joined_in(customers, ask.join_year, ask.join_state), None),
     }
-    written = output.commit({name: Replace(rows) for name, (rows, _) in reports.items()})
+    written = output.replace_all({name: rows for name, (rows, _) in reports.items()})
     return _control_totals(written, {name: amount for name, (_, amount) in reports.items()}, "decimal(22,2)")
 
 

@@ -1,13 +1,12 @@
-"""Summary statistics of numeric columns, exact or from fixed-size sketches."""
+"""Exact summary statistics of numeric columns."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType
 
-from shelfline.functions.columns import as_column, named
+from shelfline.functions.columns import named
 from shelfline.functions.numbers import unrounded_mean
 from shelfline.operators.cleaning import nan_to_null
 from shelfline.operators.ranking import running_totals
@@ -22,8 +21,8 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     Spark's exact ``percentile`` gathers every distinct value in one task. Here the values are counted
     and ranked across the cluster, and each quartile is interpolated between the two around it.
     """
-    numbers = _numbers(df, columns)
-    summary = checkpoint(_summarize(numbers, lambda value: [F.stddev_samp(value).alias("std_value")]))
+    numbers = numeric_columns(df, columns)
+    summary = checkpoint(_summarize(numbers))
     frequencies = (
         numbers.select(*(named(name).cast("double").alias(name) for name in numbers.columns))
         .unpivot([], None, "column_name", "value")
@@ -43,57 +42,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     )
 
 
-def approx_describe(
-    df: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.0005
-) -> DataFrame:
-    """Exact count, mean and extremes with approximate quartiles, in one scan that shuffles only sketches.
-
-    A quartile's rank is off by at most ``rank_error`` times the number of values.
-    """
-
-    def quartiles(value: Column) -> list[Column]:
-        found = F.percentile_approx(value.cast("double"), list(QUARTILES.values()), math.ceil(1 / rank_error))
-        return [found[index].alias(name) for index, name in enumerate(QUARTILES)]
-
-    summary = _summarize(_numbers(df, columns), quartiles)
-    return summary.select("column_name", "value_count", "mean_value", "min_value", *QUARTILES, "max_value")
-
-
-def approx_distinct(value: Column | str, log2_registers: int = 14) -> Column:
-    """Aggregate: estimated distinct non-null values. The default has a standard error of 0.8% in 8 KB.
-
-    Values are hashed first, because the sketch takes few types and skips empty text.
-    """
-    value = as_column(value)
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log2_registers))
-
-
-def heavy_hitters(df: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """The values on at least ``share`` of the non-null rows, found in one scan with a mergeable sketch.
-
-    Each comes with ``approx_count``, within ``error * total_count`` of the truth, and with the exact
-    ``total_count``. No value below ``share - error`` is reported.
-    """
-    if not 0 < error < share:
-        raise ValueError("error must lie between 0 and share")
-    # The sketch is off by less than 3.5 / counters of the rows. Keeping that under half of `error`
-    # leaves room for a cutoff that lies clear of both limits.
-    counters = math.ceil(8 / error)
-    cutoff = share - error / 2
-    most_frequent = F.call_function(
-        "approx_top_k", named(column), F.lit(math.ceil(1 / (share - error))), F.lit(counters)
-    )
-    return (
-        df.filter(named(column).isNotNull())
-        .agg(most_frequent.alias("values"), F.count("*").alias("total_count"))
-        .select(F.inline("values"), "total_count")
-        .filter(F.col("count") >= cutoff * F.col("total_count"))
-        .toDF(column, "approx_count", "total_count")
-    )
-
-
-def _numbers(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+def numeric_columns(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
     """The chosen or all numeric columns. Decimals stay exact; the rest become doubles and cannot overflow."""
     types = {field.name: field.dataType for field in df.schema}
     names = columns or [name for name in types if isinstance(types[name], NumericType)]
@@ -103,7 +52,7 @@ def _numbers(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
     return nan_to_null(df.select(*map(named, names)).withColumns(widened))
 
 
-def _summarize(numbers: DataFrame, further: Callable[[Column], list[Column]]) -> DataFrame:
+def _summarize(numbers: DataFrame) -> DataFrame:
     rows = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -111,7 +60,7 @@ def _summarize(numbers: DataFrame, further: Callable[[Column], list[Column]]) ->
             unrounded_mean(name).alias("mean_value"),
             F.min(named(name)).cast("double").alias("min_value"),
             F.max(named(name)).cast("double").alias("max_value"),
-            *further(named(name)),
+            F.stddev_samp(named(name)).alias("std_value"),
         )
         for name in numbers.columns
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import ratio
 from shelfline.operators.baskets import frequent_pairs, frequent_sets
-from shelfline.operators.statistics import heavy_hitters
+from shelfline.operators.sketches import heavy_hitters
 from shelfline.workspace import checkpoint
 
 

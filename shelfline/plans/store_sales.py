@@ -14,7 +14,7 @@ from shelfline.functions.numbers import or_zero, ratio
 from shelfline.functions.pricing import DEEP_DISCOUNT
 from shelfline.operators.cleaning import repeated_keys
 from shelfline.operators.ranking import running_totals, top_per_group, top_rows
-from shelfline.operators.statistics import approx_distinct
+from shelfline.operators.sketches import approx_distinct
 
 # The type of a sum of sales or profit, kept also where a sum is taken in two steps.
 TOTAL_TYPE = "decimal(28,4)"
@@ -139,9 +139,6 @@ def order_sizes(lines: DataFrame) -> DataFrame:
 
 def monthly_reach(lines: DataFrame) -> DataFrame:
     """Estimated distinct orders, customers and products per month. Only sketches are shuffled."""
-    return lines.groupBy(month_start("order_date").alias("month_start")).agg(
-        F.count("*").alias("line_count"),
-        approx_distinct("order_id").alias("approx_orders"),
-        approx_distinct("customer_name").alias("approx_customers"),
-        approx_distinct("product_name").alias("approx_products"),
-    )
+    counted = {"approx_orders": "order_id", "approx_customers": "customer_name", "approx_products": "product_name"}
+    months = lines.withColumn("month_start", month_start("order_date"))
+    return approx_distinct(months, ["month_start"], counted).withColumnRenamed("row_count", "line_count")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.jobs.store import load_order_lines
-from shelfline.operators.statistics import approx_describe
+from shelfline.operators.sketches import approx_describe
 from shelfline.plans.store_sales import monthly_reach
 from shelfline.sources.named_tables import register_table, table_definition
 from shelfline.sources.tables import read_table, table_path

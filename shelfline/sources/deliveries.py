@@ -36,7 +36,9 @@ class Deliveries:
     def in_folder(cls, spark: SparkSession, folder: str) -> "Deliveries":
         """All files of a folder. A file's id is the last number in its name, as in ``listings_0042.csv``."""
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        files = checkpoint(listing.select(_file_id(F.col("_metadata.file_path")), "_metadata.file_name"))
+        path = F.col("_metadata.file_path")
+        name = F.substring_index(_decoded(path), "/", -1).alias("file_name")
+        files = checkpoint(listing.select(_file_id(path), name))
         clash = files.groupBy("file_id").count().filter(F.col("count") > 1).first()
         if clash:
             raise ValueError(f"Several files in {folder} have the number {clash.file_id}")
@@ -80,9 +82,14 @@ class Deliveries:
         )
 
 
+def _decoded(path: Column) -> Column:
+    """Spark reports paths percent-encoded, but with a plus sign standing for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _file_id(encoded_path: Column) -> Column:
     """The id in a ``file_id=7`` folder, else the last number in the file's name, else 0."""
-    path = F.url_decode(encoded_path)
+    path = _decoded(encoded_path)
     of_folder = F.regexp_extract(path, r"/file_id=(-?[0-9]+)/[^/]*\z", 1).try_cast("bigint")
     of_name = F.regexp_extract(path, r"([0-9]+)[^/0-9]*\z", 1).try_cast("bigint")
     return or_zero(F.coalesce(of_folder, of_name)).alias("file_id")

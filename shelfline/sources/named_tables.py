@@ -24,12 +24,12 @@ def save_table(df: DataFrame, name: str, location: str | None = None) -> DataFra
 
 def register_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
     """Make ``name`` stand for existing Parquet data. No row is read, copied or deleted."""
-    path = files.qualified(spark, path)
+    escaped = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path, "parquet", schema)
+        columns = schema.toNullable().toDDL()
+        spark.sql(f"CREATE TABLE IDENTIFIER(?) ({columns}) USING parquet LOCATION '{escaped}'", [name])
     elif spark.table(name).schema.simpleString() == schema.simpleString():
-        literal = path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION '{literal}'", {"name": name})
+        spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION '{escaped}'", [name])
     else:
         raise ValueError(f"Table {name} exists with other columns")
 

@@ -161,6 +161,10 @@ class Snapshot:
         files.publish_text(self.spark, _manifest_path(self.root, self.version + 1), json.dumps(manifest))
         return replace(self, version=self.version + 1, tables=tables, progress=progress)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> "Snapshot":
+        """Publish a next version that has these tables and no others."""
+        return replace(self, tables={}).commit({name: Replace(rows) for name, rows in tables.items()})
+
     def _new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/v{self.version + 1}-{uuid.uuid4().hex}"
 

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -51,7 +52,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def executed_plan(df: DataFrame) -> str:
     """Run a frame and return the plan that adaptive execution settled on."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.sub(r"(?m)^( *)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", plan)
 
 
 @contextmanager
