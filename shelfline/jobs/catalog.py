@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.cleaning import keep_first, nan_to_null
 from shelfline.operators.frames import union_all
-from shelfline.operators.joins import broadcast_if_few, rows_with_keys, summary_by_key
+from shelfline.operators.joins import rows_with_keys
 from shelfline.plans.catalog_cleaning import clean_catalog, unreadable_prices
 from shelfline.plans.catalog_quality import control_figures
-from shelfline.sources.deliveries import Deliveries
+from shelfline.sources.deliveries import Deliveries, with_record_numbers
 from shelfline.sources.snapshots import Append, ExportCsv, Replace, Snapshot, Upsert
 from shelfline.workspace import checkpoint
 
@@ -46,22 +46,12 @@ def clean_and_summarize(output: Snapshot, listings: DataFrame) -> Snapshot:
 
 
 def load_deliveries(output: Snapshot, deliveries: Deliveries) -> Snapshot:
-    """Add the sound records of the files not loaded before to ``listings``, typed and otherwise unchanged.
-
-    ``record_no`` counts a file's accepted records from 1. It follows from their positions, so the records
-    are neither sorted nor shuffled.
-    """
+    """Add the sound records of the files not loaded before to ``listings``, typed, numbered and unchanged."""
     pending = deliveries.only(output.not_yet_in(LOADED_FILES, deliveries.files, "file_id"))
     if pending.count == 0 and LISTINGS in output.tables:
         return output
     records = pending.read()
-    accepted = checkpoint(records.accepted.drop("file_name"))
-    starts = summary_by_key(accepted, "file_id", F.min("position").alias("start"))
-    listings = accepted.join(broadcast_if_few(starts, pending.count), "file_id").select(
-        "file_id",
-        (F.col("position") - F.col("start") + 1).alias("record_no"),
-        *accepted.drop("file_id", "position").columns,
-    )
+    listings = with_record_numbers(records.accepted.drop("file_name"))
     return output.commit(
         {LISTINGS: Append(listings), QUARANTINE: Append(records.rejected), LOADED_FILES: Append(pending.files)}
     )

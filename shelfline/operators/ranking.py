@@ -39,39 +39,39 @@ def running_totals(
     """Add, for each name in ``totals``, the sum of its expression up to and including the row.
 
     ``order_by`` must be unique within a ``partition_by`` group, and nulls add nothing. A plain window
-    would take a whole group through one task. Here the rows are cut into sorted ranges of similar size,
-    each range is summed on its own, and a group that spans several carries its earlier sums forward.
-    The ranges come from a sample, so they are checkpointed to hold them still.
+    would take a whole group through one task, so the rows are first cut into sorted ranges of similar
+    size. The ranges come from a sample and are checkpointed to hold them still.
     """
-    keys = [named(key) for key in partition_by]
-    order = [as_column(column) for column in order_by]
-    ranged = checkpoint(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = df.repartitionByRange(*map(named, partition_by), *map(as_column, order_by))
+    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    add_totals = running_totals_in_blocks if ranged.rdd.getNumPartitions() > 1 else _totals_within_blocks
+    return add_totals(ranged, "_range", order_by, totals, partition_by).drop("_range")
 
-    so_far = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = ranged.withColumns({name: F.sum(or_zero(value)).over(so_far) for name, value in totals.items()})
-    if ranged.rdd.getNumPartitions() <= 1:
-        return within.drop("_range")
 
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+def running_totals_in_blocks(
+    df: DataFrame, block: str, order_by: Ordering, totals: Mapping[str, Column], partition_by: Sequence[str]
+) -> DataFrame:
+    """:func:`running_totals` for rows that ``block`` cuts into consecutive parts, each one task's worth.
+
+    Every block is summed on its own, and a group that spans several carries its earlier sums forward.
+    """
+    within = _totals_within_blocks(df, block, order_by, totals, partition_by)
+    keys = [named(key) for key in partition_by]
+    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        ranged.groupBy("_range", *keys)
+        df.groupBy(block, *keys)
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
         .withColumns({name: F.sum(name).over(earlier) for name in totals})
-        .withColumn("_earlier_ranges", F.count("*").over(earlier))
-        .filter(F.col("_earlier_ranges") > 0)
-    )
-    # Only the first group of a range can have begun earlier, so `carried` has at most one row per range.
-    joined = within.alias("own").join(
-        F.broadcast(carried.alias("carried")), same_keys("own", "carried", ["_range", *partition_by]), "left"
+        .withColumn("_earlier_blocks", F.count("*").over(earlier))
+        .filter(F.col("_earlier_blocks") > 0)
     )
+    # Only the first group of a block can have begun earlier, so `carried` has at most one row per task.
+    same_block = same_keys("own", "carried", [block, *partition_by])
+    joined = within.alias("own").join(F.broadcast(carried.alias("carried")), same_block, "left")
+    sums = {name: named(name, "own") + or_zero(named(name, "carried")) for name in totals}
     return joined.select(
         *(named(column, "own") for column in df.columns),
-        *(
-            (named(name, "own") + or_zero(named(name, "carried")))
-            .cast(within.schema[name].dataType)
-            .alias(name)
-            for name in totals
-        ),
+        *(total.cast(within.schema[name].dataType).alias(name) for name, total in sums.items()),
     )
 
 
@@ -79,3 +79,11 @@ def number_rows(df: DataFrame, order_by: Ordering, position: str, data_type: str
     """Number all rows from 1 in an order without ties, however many rows there are."""
     numbered = running_totals(df, order_by, {position: F.lit(1)})
     return numbered.withColumn(position, F.col(position).cast(data_type))
+
+
+def _totals_within_blocks(
+    df: DataFrame, block: str, order_by: Ordering, totals: Mapping[str, Column], partition_by: Sequence[str]
+) -> DataFrame:
+    in_order = Window.partitionBy(block, *map(named, partition_by)).orderBy(*map(as_column, order_by))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumns({name: F.sum(or_zero(value)).over(so_far) for name, value in totals.items()})

@@ -1,10 +1,10 @@
 """Where the store makes and loses money."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import same_keys
-from shelfline.functions.numbers import compare_to_mean, ratio
+from shelfline.functions.numbers import compare_to_mean, or_zero, ratio
 from shelfline.functions.pricing import discount_band
 from shelfline.operators.frames import union_all
 from shelfline.operators.ranking import number_rows
@@ -51,23 +51,41 @@ def discount_band_profit(lines: DataFrame) -> DataFrame:
 def regional_subtotals(lines: DataFrame) -> DataFrame:
     """Totals by region, state and category (``depth`` 3), by each coarser level, and overall (0).
 
-    Lines are summed per customer first, so that the levels multiply that smaller table.
+    A distinct count under a rollup would shuffle every customer once per level. Instead each customer's
+    cells are sorted, and the first one in each region, state and category is marked. Marks add up, so
+    the rollup only sees one row per cell.
     """
     levels = ["region", "state", "category"]
-    per_customer = lines.groupBy(*levels, "customer_name").agg(
-        F.count("*").alias("lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit")
+    depths = range(len(levels) + 1)
+    sums = [F.sum(name).alias(name) for name in ("lines", "sales", "profit")]
+    cells_in_order = Window.partitionBy("customer_name").orderBy(*levels)
+
+    def is_first(depth: int) -> Column:
+        group = F.array("customer_name", *levels[:depth])
+        return F.col("customer_name").isNotNull() & ~group.eqNullSafe(F.lag(group).over(cells_in_order))
+
+    cells = (
+        lines.withColumn("lines", F.lit(1))
+        .groupBy(*levels, "customer_name")
+        .agg(*sums)
+        .withColumns({f"first_{depth}": is_first(depth) for depth in depths})
+        .groupBy(*levels)
+        .agg(*sums, F.array(*(F.count_if(f"first_{depth}") for depth in depths)).alias("customers"))
+    )
+    by_depth = cells.select("*", F.posexplode("customers").alias("depth", "new_customers")).withColumns(
+        {level: F.when(F.col("depth") > index, F.col(level)) for index, level in enumerate(levels)}
+    )
+    grand_total_of_nothing = lines.sparkSession.range(1).select(F.lit(0).alias("depth"))
+    return (
+        union_all([by_depth, grand_total_of_nothing])
+        .groupBy("depth", *levels)
+        .agg(
+            or_zero(F.sum("lines")).alias("line_count"),
+            or_zero(F.sum("new_customers")).alias("customer_count"),
+            total_sales(),
+            _total_profit(),
+        )
     )
-    measures = [
-        F.coalesce(F.sum("lines"), F.lit(0)).alias("line_count"),
-        F.count_distinct("customer_name").alias("customer_count"),
-        total_sales(),
-        _total_profit(),
-    ]
-    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    subtotals = per_customer.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(depth, *measures)
-    # The grand total stands apart, because a grouping set yields no row for an empty table.
-    report = union_all([subtotals, per_customer.agg(F.lit(0).alias("depth"), *measures)])
-    return report.select("depth", *levels, "line_count", "customer_count", "total_sales", "total_profit")
 
 
 def margin_fit(lines: DataFrame, min_lines: int = 30) -> DataFrame:

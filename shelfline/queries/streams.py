@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the stored tables with a stop and a restart between batches."""
+"""The streaming jobs, backfilled from the stored tables in several batches, with a stop and a restart."""
 
 from functools import partial
 
@@ -18,7 +18,7 @@ from shelfline.workspace import scratch_folder
 
 def _backfill(spark: SparkSession, data_dir: str, job: StartJob, *sources: str) -> Snapshot:
     root = scratch_folder(spark, "stream")
-    replay(spark, {name: read_table(spark, data_dir, name) for name in sources}, partial(job, root=root))
+    replay(spark, data_dir, sources, partial(job, root=root))
     return Snapshot.latest(spark, root)
 
 

@@ -9,57 +9,61 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions.columns import named
+from shelfline.functions.numbers import or_zero
+from shelfline.operators.ranking import running_totals_in_blocks
+from shelfline.workspace import checkpoint
 
 # The field values that stand for a missing value, besides the empty field.
 MISSING_MARKERS = (
     "N/A", "n/a", "NA", "<NA>", "#N/A", "#N/A N/A", "#NA", "NULL", "null", "None",
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
+# Spark gives a file with quoted line breaks to a single task. A larger one than this is shared out.
+LARGE_FILE_BYTES = 2**30
+PIECE_RECORDS = 200_000
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_MISSHAPEN = "_misshapen_record"
 _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "columnNameOfCorruptRecord": _MISSHAPEN,
 }
+# Records are split at LF, so that one file may mix line endings.
+_LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # Column pruning is off because a parser that skips fields cannot count them.
-_READING = _DIALECT | {
-    "header": "true",
-    "multiLine": "true",
-    "lineSep": "\n",
-    "columnPruning": "false",
-    "recursiveFileLookup": "true",
-}
-_MISSHAPEN = "_misshapen_record"
+_WHOLE_FILES = _DIALECT | _LINES | {"header": "true", "multiLine": "true", "columnPruning": "false"}
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` and ``file_size`` of the non-empty files under ``path``, without opening any."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.select("_metadata.file_path", "_metadata.file_size")
 
 
 def read_records(
-    spark: SparkSession, path: str, schema: str | T.StructType, file_filter: Column | None = None
+    spark: SparkSession, path: str, schema: T.StructType, largest_file: int, file_filter: Column | bool = True
 ) -> DataFrame:
-    """Read every record of the CSV files under ``path``, sound or not.
+    """Read every record, sound or not, of CSV files that have at most ``largest_file`` bytes.
 
-    Besides the columns of ``schema`` each record has its ``file_path`` and a ``reject_reason``, which is
-    null if it is sound. Rejected records keep their text in ``raw_record``. Files whose ``file_path``
-    fails ``file_filter`` are not opened.
+    Besides the columns of ``schema``, each record has a ``reject_reason`` that is null if it is sound, and
+    otherwise its text in ``raw_record``. Its ``file_path`` and ``piece`` say where it is from. Pieces are
+    consecutive parts of a file, and each one's records come in order from one task.
 
-    Files are read in parallel. Quoted line breaks tie each one to a single task, which streams its
-    records in order.
+    Files whose ``file_path`` fails ``file_filter`` are not opened.
     """
-    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
-    names = [field.name for field in fields]
-    texts = _read_as_text(spark, path, names)
-    if file_filter is not None:
-        texts = texts.filter(file_filter)
-
-    values = {field.name: _convert(named(field.name), field.dataType) for field in fields}
+    values = {field.name: _convert(named(field.name), field.dataType) for field in schema}
     reason = F.when(F.col(_MISSHAPEN).isNotNull(), "wrong_field_count")
-    for name in (field.name for field in fields if field.dataType != T.StringType()):
+    for name in (field.name for field in schema if field.dataType != T.StringType()):
         reason = reason.when(~_is_missing(named(name)) & values[name].isNull(), f"unreadable_{name}")
-    rewritten = F.to_csv(F.struct(*map(named, names)), _DIALECT)
+    rewritten = F.to_csv(F.struct(*map(named, schema.names)), _DIALECT)
+    texts = _read_as_text(spark, path, schema.names, largest_file, F.lit(file_filter))
     return texts.withColumn("reject_reason", reason).select(
         "file_path",
+        "piece",
         *(value.alias(name) for name, value in values.items()),
         "reject_reason",
         F.when(F.col("reject_reason").isNotNull(), F.coalesce(_MISSHAPEN, rewritten)).alias("raw_record"),
@@ -67,35 +71,30 @@ def read_records(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | T.StructType | None = None, position: str | None = None
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, position: str | None = None
 ) -> DataFrame:
     """Read CSV files that must be sound: a broken record fails the query.
 
     Without a ``schema``, one more pass over the files finds it. ``position`` names an extra column that
     sorts the rows by file and then as they stand in it, for operators that need to know what came first.
     """
-    records = read_records(spark, path, schema or infer_schema(spark, path))
+    largest_file = list_files(spark, path).agg(or_zero(F.max("file_size"))).first()[0]
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    records = read_records(spark, path, schema or _infer_schema(spark, path, largest_file), largest_file)
     complaint = F.format_string("%s in %s: %s", "reject_reason", "file_path", "raw_record")
     rows = records.filter(F.assert_true(F.col("reject_reason").isNull(), complaint).isNull())
     if position:
-        rows = rows.withColumn(position, F.struct("file_path", F.monotonically_increasing_id().alias("row")))
-    return rows.drop("file_path", "reject_reason", "raw_record")
+        rows = rows.withColumn(position, F.struct("file_path", record_position().alias("record")))
+    return rows.drop("file_path", "piece", "reject_reason", "raw_record")
 
 
-def infer_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Name columns by the header, and type each as bigint, double or string by all its present values."""
-    header = spark.read.options(**_READING).csv(path).columns
-    names = [name.removesuffix("\r") for name in header]
-
-    def fits(name: str, data_type: T.DataType) -> Column:
-        return F.bool_and(_is_missing(named(name)) | _convert(named(name), data_type).isNotNull())
+def record_position() -> Column:
+    """Sorts a file's records. Its ``row`` counts up without gaps within its ``piece``, from any start.
 
-    narrowest = [
-        F.when(fits(name, T.LongType()), "bigint").when(fits(name, T.DoubleType()), "double") for name in names
-    ]
-    found = _read_as_text(spark, path, names).agg(*narrowest).first()
-    types = [T.DataType.fromDDL(data_type or "string") for data_type in found]
-    return T.StructType([T.StructField(name, data_type) for name, data_type in zip(names, types)])
+    It must be taken from :func:`read_records` before any join or shuffle.
+    """
+    return F.struct("piece", F.monotonically_increasing_id().alias("row"))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -106,20 +105,80 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT, header=True, quoteAll=True, lineSep="\n").csv(path)
 
 
-def _read_as_text(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+def _infer_schema(spark: SparkSession, path: str, largest_file: int) -> T.StructType:
+    """Name columns by the header, and type each as bigint, double or string by all its present values."""
+    names = [name.removesuffix("\r") for name in spark.read.options(**_WHOLE_FILES).csv(path).columns]
+
+    def narrowest_type(name: str) -> Column:
+        whole, decimal = (
+            F.bool_and(_is_missing(named(name)) | _convert(named(name), kind).isNotNull())
+            for kind in (T.LongType(), T.DoubleType())
+        )
+        return F.when(whole, "bigint").when(decimal, "double").otherwise("string")
+
+    texts = _read_as_text(spark, path, names, largest_file, F.lit(True))
+    kinds = texts.agg(*map(narrowest_type, names)).first()
+    return T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in zip(names, kinds)])
+
+
+def _read_as_text(
+    spark: SparkSession, path: str, names: list[str], largest_file: int, file_filter: Column
+) -> DataFrame:
     schema = T.StructType([T.StructField(name, T.StringType()) for name in [*names, _MISSHAPEN]])
-    scanned = spark.read.schema(schema).options(**_READING).csv(path, columnNameOfCorruptRecord=_MISSHAPEN)
-    # Records are split at LF, so that one file may mix line endings. What is left of a CRLF goes here.
-    has_one_field = F.coalesce(~F.col(_MISSHAPEN).contains(","), F.lit(len(names) == 1))
+    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    texts = _read_whole_files(spark, path, schema, file_filter & ~is_large)
+    if largest_file > LARGE_FILE_BYTES:
+        texts = texts.unionByName(_read_split_files(spark, path, schema, file_filter & is_large))
+    return texts.withColumn(names[-1], _without_final_cr(named(names[-1])))
+
+
+def _read_whole_files(spark: SparkSession, path: str, schema: T.StructType, file_filter: Column) -> DataFrame:
+    scanned = spark.read.schema(schema).options(**_WHOLE_FILES).csv(path)
+    has_one_field = F.coalesce(~F.col(_MISSHAPEN).contains(","), F.lit(schema.names[1] == _MISSHAPEN))
+    is_blank_line = named(schema.names[0]).eqNullSafe("\r") & has_one_field
+    located = scanned.select("*", "_metadata.file_path", F.lit(0).cast("bigint").alias("piece"))
+    return located.filter(file_filter & ~is_blank_line)
+
+
+def _read_split_files(spark: SparkSession, path: str, schema: T.StructType, file_filter: Column) -> DataFrame:
+    """Read files as lines, which any task can start on, and put the records back together.
+
+    A line starts a record if an even number of quotes precede it in its file. That needs well-formed
+    quoting: a quote in a field that is itself quoted, and doubled.
+    """
+    lines = (
+        spark.read.options(**_LINES)
+        .text(path)
+        .select("value", "_metadata.file_path", F.col("_metadata.file_block_start").alias("split"))
+        .filter(file_filter)
+        .withColumn("line", F.monotonically_increasing_id())
+    )
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    counted = checkpoint(running_totals_in_blocks(lines, "split", ["line"], {"quotes": quotes}, ["file_path"]))
+    is_start = (F.col("quotes") - quotes).bitwiseAND(1) == 0
+    filled = counted.filter(~(is_start & F.col("value").isin("", "\r")))
+    numbered = running_totals_in_blocks(filled, "split", ["line"], {"record": is_start.cast("int")}, ["file_path"])
+
+    own_lines = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
+    fields = F.from_csv(_without_final_cr(F.col("text")), schema.toDDL(), _DIALECT)
     return (
-        scanned.withColumn("file_path", F.col("_metadata.file_path"))
-        .filter(~(named(names[0]).eqNullSafe("\r") & has_one_field))
-        .withColumn(names[-1], F.regexp_replace(named(names[-1]), r"\r\z", ""))
+        numbered.filter(F.col("record") > 1)
+        .withColumn("piece", F.floor(F.col("record") / PIECE_RECORDS))
+        .repartition("file_path", "piece")
+        .groupBy("file_path", "piece", "record")
+        .agg(F.array_join(own_lines, "\n").alias("text"))
+        .sortWithinPartitions("file_path", "record")
+        .select(F.inline(F.array(fields)), "file_path", "piece")
+        .transform(checkpoint)
     )
 
 
+def _without_final_cr(text: Column) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")
+
+
 def _is_missing(text: Column) -> Column:
-    return text.isin("", *MISSING_MARKERS)
+    return text.isNull() | text.isin("", *MISSING_MARKERS)
 
 
 def _convert(text: Column, data_type: T.DataType) -> Column:

@@ -3,12 +3,13 @@
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline.functions.numbers import or_zero
 from shelfline.operators.joins import broadcast_if_few
-from shelfline.sources.csv_files import read_records
+from shelfline.sources.csv_files import list_files, read_records, record_position
 from shelfline.sources.tables import LISTING
 from shelfline.workspace import checkpoint
 
@@ -17,8 +18,8 @@ from shelfline.workspace import checkpoint
 class Records:
     """The records of some deliveries, each with its ``file_id`` and ``file_name``.
 
-    Accepted records have a ``position`` that counts up without gaps within a file, from an arbitrary
-    start. Rejected ones have a ``reject_reason`` and their ``raw_record``.
+    Accepted records have a ``position`` that sorts them within their file. Rejected ones have a
+    ``reject_reason`` and their ``raw_record``.
     """
 
     accepted: DataFrame
@@ -27,7 +28,7 @@ class Records:
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Some or all of the CSV files under ``folder``. ``files`` lists them by ``file_id`` and ``file_name``."""
+    """CSV files under ``folder``: those that ``files`` lists by ``file_id``, ``file_name`` and ``file_size``."""
 
     folder: str
     files: DataFrame
@@ -35,10 +36,8 @@ class Deliveries:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Deliveries":
         """All files of a folder. A file's id is the last number in its name, as in ``listings_0042.csv``."""
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        path = F.col("_metadata.file_path")
-        name = F.substring_index(_decoded(path), "/", -1).alias("file_name")
-        files = checkpoint(listing.select(_file_id(path), name))
+        name = F.substring_index(_decoded_path(), "/", -1).alias("file_name")
+        files = checkpoint(list_files(spark, folder).select(_file_id(), name, "file_size"))
         clash = files.groupBy("file_id").count().filter(F.col("count") > 1).first()
         if clash:
             raise ValueError(f"Several files in {folder} have the number {clash.file_id}")
@@ -52,44 +51,63 @@ class Deliveries:
         if texts.rdd.getNumPartitions() < cores:
             texts = texts.repartition(cores, "file_id")
         texts.write.partitionBy("file_id").text(folder)
-        return cls(folder, archive.select("file_id", "file_name"))
-
-    def only(self, files: DataFrame) -> "Deliveries":
-        """The deliveries that ``files``, a part of this one's list, names."""
-        return replace(self, files=files)
+        # The text writer ends each file with a line break.
+        size = (F.octet_length("csv_text").cast("bigint") + 1).alias("file_size")
+        return cls(folder, checkpoint(archive.select("file_id", "file_name", size)))
 
     @property
     def count(self) -> int:
         """The number of listed files."""
-        return self._extent[0]
+        return self._extent.files
 
-    @cached_property
-    def _extent(self) -> tuple[int, int | None, int | None]:
-        return tuple(self.files.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first())
+    def only(self, files: DataFrame) -> "Deliveries":
+        """The deliveries that ``files``, a part of this one's list, names."""
+        return replace(self, files=files)
 
     def read(self) -> Records:
         """Parse the listed files. Files outside the span of their ids are not opened."""
-        count, first, last = self._extent
-        file_id = _file_id(F.col("file_path"))
-        records = read_records(self.files.sparkSession, self.folder, LISTING, file_id.between(first, last))
-        records = records.select(file_id, "*").drop("file_path")
+        extent, schema = self._extent, StructType.fromDDL(LISTING)
+        in_span = _file_id().between(extent.first_id, extent.last_id)
+        records = read_records(self.files.sparkSession, self.folder, schema, extent.largest, in_span)
         is_sound = F.col("reject_reason").isNull()
-        accepted = records.filter(is_sound).withColumn("position", F.monotonically_increasing_id())
-        files = broadcast_if_few(self.files, count)
-        return Records(
-            accepted.drop("reject_reason", "raw_record").join(files, "file_id"),
-            records.filter(~is_sound).join(files, "file_id"),
-        )
+        accepted = records.filter(is_sound).select(_file_id(), *schema.names, record_position().alias("position"))
+        rejected = records.filter(~is_sound).select(_file_id(), *schema.names, "reject_reason", "raw_record")
+        names = broadcast_if_few(self.files.select("file_id", "file_name"), extent.files)
+        return Records(accepted.join(names, "file_id"), rejected.join(names, "file_id"))
+
+    @cached_property
+    def _extent(self) -> Row:
+        return self.files.agg(
+            F.count("*").alias("files"),
+            F.min("file_id").alias("first_id"),
+            F.max("file_id").alias("last_id"),
+            or_zero(F.max("file_size")).alias("largest"),
+        ).first()
+
+
+def with_record_numbers(accepted: DataFrame) -> DataFrame:
+    """Replace ``position`` by ``record_no``, which counts each file's accepted records from 1.
+
+    The number is the position plus one offset per piece of a file, so the records need no sorting.
+    """
+    rows = checkpoint(accepted.select("*", "position.*").drop("position"))
+    through_piece = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("piece"))
+    offsets = checkpoint(rows.groupBy("file_id", "piece").agg((through_piece - F.max("row")).alias("offset")))
+    return rows.join(broadcast_if_few(offsets, offsets.count()), ["file_id", "piece"]).select(
+        "file_id",
+        (F.col("row") + F.col("offset")).alias("record_no"),
+        *accepted.drop("file_id", "position").columns,
+    )
 
 
-def _decoded(path: Column) -> Column:
+def _decoded_path() -> Column:
     """Spark reports paths percent-encoded, but with a plus sign standing for itself."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
 
 
-def _file_id(encoded_path: Column) -> Column:
+def _file_id() -> Column:
     """The id in a ``file_id=7`` folder, else the last number in the file's name, else 0."""
-    path = _decoded(encoded_path)
-    of_folder = F.regexp_extract(path, r"/file_id=(-?[0-9]+)/[^/]*\z", 1).try_cast("bigint")
-    of_name = F.regexp_extract(path, r"([0-9]+)[^/0-9]*\z", 1).try_cast("bigint")
-    return or_zero(F.coalesce(of_folder, of_name)).alias("file_id")
+    of_folder = F.regexp_extract(_decoded_path(), r"/file_id=(-?[0-9]+)/[^/]*\z", 1)
+    of_name = F.regexp_extract(_decoded_path(), r"([0-9]{1,18})[^/0-9]*\z", 1)
+    digits = F.coalesce(*(F.nullif(found, F.lit("")) for found in (of_folder, of_name)))
+    return or_zero(digits.cast("bigint")).alias("file_id")

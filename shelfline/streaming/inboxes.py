@@ -1,13 +1,15 @@
 """Folders in which Parquet files arrive, read as streams."""
 
-from collections.abc import Callable, Mapping
-from functools import partial
+import math
+import re
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.sources.tables import SCHEMAS
-from shelfline.workspace import run_concurrently, scratch_folder
+from shelfline.sources.tables import SCHEMAS, read_parquet, table_path
+from shelfline.workspace import scratch_folder
 
 BATCH_BYTES = 64 * 2**30
 
@@ -16,18 +18,37 @@ StartJob = Callable[..., StreamingQuery]
 
 def read_inbox(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream a folder with the named table's schema. A backlog is taken ``batch_bytes`` at a time."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return _stream(spark, folder, table, maxBytesPerTrigger=batch_bytes)
 
 
-def replay(spark: SparkSession, tables: Mapping[str, DataFrame], start: StartJob, waves: int = 3) -> None:
-    """Backfill a streaming job from stored tables; ``start`` gets one stream per table.
+def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], start: StartJob, batches: int = 3) -> None:
+    """Backfill a streaming job from whole stored tables; ``start`` gets one stream per table.
 
-    All rows arrive, in ``waves`` random parts and so out of order. The job is started for each wave and
-    stops when it has caught up, as it would on a schedule.
+    The job first runs on one file of each table and stops, so that a mistake shows before the long part.
+    It is then restarted from its checkpoint and takes the other files in the remaining ``batches``.
     """
-    inboxes = {name: scratch_folder(spark, f"{name}-inbox") for name in tables}
-    parts = {name: rows.randomSplit([1.0] * waves, seed) for seed, (name, rows) in enumerate(tables.items())}
-    for wave in range(waves):
-        deliveries = [partial(parts[name][wave].write.parquet, inboxes[name], "append") for name in tables]
-        run_concurrently(spark, deliveries)
-        start(*(read_inbox(spark, inbox, name) for name, inbox in inboxes.items())).awaitTermination()
+    trial, rest = [], []
+    for table in tables:
+        folder, files = _in_several_files(spark, table_path(data_dir, table), table, batches)
+        first_name = unquote(min(files, default="none").rpartition("/")[2])
+        trial.append(_stream(spark, folder, table, pathGlobFilter=re.sub(r"\W", r"\\\g<0>", first_name)))
+        files_per_batch = math.ceil((len(files) - 1) / (batches - 1))
+        rest.append(_stream(spark, folder, table, maxFilesPerTrigger=max(files_per_batch, 1)))
+    for streams in (trial, rest):
+        start(*streams).awaitTermination()
+
+
+def _stream(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
+    """Spark would ignore a file that is a week older than the newest one it has seen, unless told not to."""
+    return spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", **options).parquet(folder)
+
+
+def _in_several_files(spark: SparkSession, path: str, table: str, wanted: int) -> tuple[str, list[str]]:
+    """A folder with the table's rows, and its files. Only a table in too few files is copied for that."""
+    rows = read_parquet(spark, path, table)
+    files = rows.inputFiles()
+    if len(files) >= wanted:
+        return path, files
+    folder = scratch_folder(spark, f"{table}-inbox")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(folder)
+    return folder, read_parquet(spark, folder, table).inputFiles()

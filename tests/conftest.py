@@ -2,7 +2,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from shelfline.session import build_session
-from shelfline.sources import files
+from shelfline.sources import csv_files, files
 from shelfline.sources.snapshots import Snapshot
 from tests import awkward_tables, support
 
@@ -57,6 +57,16 @@ def crash_once(monkeypatch):
     return arm
 
 
+@pytest.fixture(params=["whole files", "split files"])
+def whole_or_split_files(request, spark, monkeypatch):
+    """Read CSV files as small ones are read, and then as large ones are."""
+    if request.param == "split files":
+        monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 20)
+        monkeypatch.setattr(csv_files, "PIECE_RECORDS", 50)
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        yield
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: several partitions and no automatic broadcasts."""

@@ -7,9 +7,10 @@ import pytest
 
 from shelfline import commands
 from shelfline.jobs import catalog
+from shelfline.sources import csv_files
 from shelfline.sources.deliveries import Deliveries
 from shelfline.sources.snapshots import Snapshot
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
 
 HEADER = (
     "product_id,title,category,rating,initial_price,discount,final_price,"
@@ -74,6 +75,19 @@ def test_no_file_is_loaded_twice_and_a_late_one_is_not_lost(spark, inbox, output
     assert loaded.read(catalog.QUARANTINE).count() == 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_file_among_small_ones_is_shared_out_and_keeps_its_order(spark, inbox, output, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_files, "PIECE_RECORDS", 50)
+    ids = [number if number % 7 else "unreadable" for number in range(400)]
+    deliver(inbox, "listings 5.csv", *(listing(product_id, '"two\nlines"') for product_id in ids))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        loaded = commands.load_deliveries(spark, str(inbox), output.root).read(catalog.LISTINGS)
+    files = {2: [1, 2], 5: [product_id for product_id in ids if product_id != "unreadable"], 10: [1, 2]}
+    expected = [(file_id, *record) for file_id in files for record in enumerate(files[file_id], start=1)]
+    assert_same_rows(loaded.select("file_id", "record_no", "product_id"), expected)
+
+
 def test_files_that_were_loaded_before_are_not_opened_again(spark, inbox):
     (inbox / "listings 1.csv.gz").write_text("not gzip, so opening this file fails")
     deliveries = Deliveries.in_folder(spark, str(inbox))

@@ -4,18 +4,20 @@ import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline.sources.csv_files import MISSING_MARKERS, read_csv, read_records, write_csv
 from tests.support import assert_same_rows
 
-PIECES = ["a", " ", '"', '""', ",", "\n", "\r\n", "\rx", "\\", "#", "'", "\t", "₹", "🌿", " ", "\0"]
+pytestmark = pytest.mark.usefixtures("whole_or_split_files")
+
+FRAGMENTS = ["a", " ", '"', '""', ",", "\n", "\r\n", "\rx", "\\", "#", "'", "\t", "₹", "🌿", " ", "\0"]
 
 
 def awkward_rows(seed: int, count: int) -> list[tuple]:
     chance = random.Random(seed)
     return [
-        tuple("".join(chance.choices(PIECES, k=chance.choice([0, 1, 1, 2, 5]))) or None for _ in range(3))
+        tuple("".join(chance.choices(FRAGMENTS, k=chance.choice([0, 1, 1, 2, 5]))) or None for _ in range(3))
         for _ in range(count)
     ]
 
@@ -67,9 +69,10 @@ def test_every_broken_record_is_kept_with_its_reason(spark, tmp_path):
         "1,1e999,huge": "unreadable_x",
     }
     (tmp_path / "1.csv").write_text("\n".join(["n,x,t", *reasons]))
-    found = read_records(spark, str(tmp_path), "n bigint, x double, t string")
+    schema = StructType.fromDDL("n bigint, x double, t string")
+    found = read_records(spark, str(tmp_path), schema, largest_file=(tmp_path / "1.csv").stat().st_size)
     assert [row[0] for row in found.select("reject_reason").collect()] == list(reasons.values())
-    kept = [row.raw_record.replace('"', "") for row in found.filter(F.col("reject_reason").isNotNull()).collect()]
+    kept = [row.raw_record.replace('"', "") for row in found.collect() if row.reject_reason]
     assert kept == [line for line, reason in reasons.items() if reason]
     with pytest.raises(SparkRuntimeException, match="wrong_field_count"):
         read_csv(spark, str(tmp_path), "n bigint, x double, t string").count()
