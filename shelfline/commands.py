@@ -167,6 +167,12 @@ def stream_matches(
     return shop_streams.match_orders_and_items(orders, items, output, interval)
 
 
+def compact(spark: SparkSession, root: str, table: str) -> Snapshot:
+    """Rewrite a table that many small commits have scattered into one folder, while its job is stopped."""
+    snapshot = Snapshot.latest(spark, root)
+    return snapshot.commit({table: Replace(snapshot.read(table))})
+
+
 def show(spark: SparkSession, root: str, table: str | None = None) -> Snapshot | DataFrame:
     """Show which folders make up the current tables of an output, or the rows of one table."""
     snapshot = Snapshot.latest(spark, root)

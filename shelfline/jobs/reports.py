@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.pricing import DEEP_DISCOUNT
 from shelfline.operators.frames import union_all
-from shelfline.plans import shop_customers, shop_orders, shop_products, store_profit, store_sales
+from shelfline.plans import shop_customers, shop_orders, shop_products, store_losses, store_sales
 from shelfline.sources.snapshots import Snapshot
 
 
@@ -46,7 +46,7 @@ class ShopFilters:
 def write_store_reports(output: Snapshot, lines: DataFrame, ask: StoreFilters = StoreFilters()) -> DataFrame:
     """Replace the store's eight reports together. Returns each one's rows and the sales behind them."""
     line_reports = {
-        "high_sales_losses": store_profit.high_sales_losses(lines),
+        "high_sales_losses": store_losses.high_sales_losses(lines),
         "holiday_season_lines": store_sales.season_lines(lines, ask.season_start, ask.season_end),
         "deep_discount_lines": store_sales.deep_discounts(lines, ask.deep_discount),
     }

@@ -9,13 +9,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.numbers import or_zero
-from shelfline.operators.constraints import TableRules, audit
+from shelfline.operators.constraints import TableRules, Tables, audit
 from shelfline.operators.frames import union_all
 from shelfline.operators.inserts import rejected_inserts
 from shelfline.plans import shop_integrity, shop_stock
 from shelfline.plans.shop_integrity import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
-from shelfline.plans.shop_orders import PENDING
+from shelfline.plans.shop_transactions import settle
 from shelfline.sources.snapshots import Adopt, Append, Replace, Snapshot, Upsert
 from shelfline.sources.tables import read_table, table_path
 from shelfline.workspace import checkpoint
@@ -25,7 +24,6 @@ TRANSACTIONS = "transactions"
 QUARANTINED_ORDERS = "quarantined_orders"
 QUARANTINED_ITEMS = "quarantined_items"
 STOCK_MOVEMENTS = "stock_movements"
-_ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount"]
 
 
 def adopt_tables(shop: Snapshot, data_dir: str, tables: tuple[TableRules, ...] = SHOP) -> Snapshot:
@@ -38,7 +36,7 @@ def adopt_tables(shop: Snapshot, data_dir: str, tables: tuple[TableRules, ...] =
     return shop.commit(adopted) if adopted else shop
 
 
-def audit_tables(output: Snapshot, tables: shop_integrity.Tables) -> DataFrame:
+def audit_tables(output: Snapshot, tables: Tables) -> DataFrame:
     """Write the ``offending_rows`` of all constraints, and return a count for each constraint."""
     checked = list(audit(tables, SHOP))
     written = output.commit({OFFENDING_ROWS: Replace(union_all(map(shop_integrity.offending_rows, checked)))})
@@ -71,45 +69,29 @@ def insert_batches(shop: Snapshot, table: TableRules, batches: DataFrame) -> Sna
 def place_orders(shop: Snapshot, new_orders: DataFrame, new_items: DataFrame) -> Snapshot:
     """Apply waiting transactions all or nothing, as if one after another in ascending ``txn_id``.
 
-    A transaction is a row of ``new_orders`` with the ``new_items`` of the same id. If it breaks no key or
-    foreign key, its order is stored as pending, its items are stored and stock falls, even below zero.
-    ``transactions`` records every outcome. Rolled-back rows, and items without a transaction, go to
-    ``quarantined_orders`` and ``quarantined_items`` with a ``reason``. All six tables change together.
+    Orders and items are appended, stock is lowered, and ``transactions`` records every outcome.
+    Rolled-back rows, and items without a transaction, go to ``quarantined_orders`` and
+    ``quarantined_items`` with a ``reason``. All six tables change together.
+
+    A transaction is decided once, so its items must all be there when its order is.
     """
     orders = shop.not_yet_in(TRANSACTIONS, new_orders, "txn_id")
     items = shop.not_yet_in(TRANSACTIONS, new_items, "txn_id")
+    strays = shop.not_yet_in(QUARANTINED_ITEMS, items.join(new_orders, "txn_id", "left_anti"), "txn_id")
     if TRANSACTIONS in shop.tables:
-        orders, items = checkpoint(orders), checkpoint(items)
-    strays = shop.not_yet_in(QUARANTINED_ITEMS, items.join(orders, "txn_id", "left_anti"), "txn_id")
-    if TRANSACTIONS in shop.tables and orders.isEmpty() and strays.isEmpty():
-        return shop
+        orders = checkpoint(orders)
+        if orders.isEmpty() and strays.isEmpty():
+            return shop
 
-    items = checkpoint(items.join(orders, "txn_id", "left_semi"))
-    stored = {table.name: shop.read(table.name) for table in SHOP}
-    rolled_back = rejected_inserts(stored, {ORDERS: orders, ORDER_ITEMS: items}, "txn_id")
-    placed_items = items.join(rolled_back, "txn_id", "left_anti")
-    is_committed = F.col("reason").isNull()
-    decided = orders.join(rolled_back, "txn_id", "left").withColumns(
-        {
-            "is_committed": is_committed,
-            "order_date": F.when(is_committed, F.col("submitted_at").cast("date")),
-            "status": F.when(is_committed, PENDING),
-        }
-    )
-    outcomes = decided.join(placed_items.groupBy("txn_id").count(), "txn_id", "left").select(
-        *("txn_id", "order_id", "is_committed", "order_date", "status"),
-        or_zero("count").alias("items_stored"),
-        "reason",
-    )
-    lowered = shop_stock.lower_stock(stored[PRODUCTS.name], shop_stock.units_ordered(placed_items))
-    unplaced_items = [items.join(rolled_back, "txn_id"), strays.withColumn("reason", F.lit("no_transaction"))]
+    settled = settle({table.name: shop.read(table.name) for table in SHOP}, orders, items)
+    unplaced_items = [settled.rolled_back_items, strays.withColumn("reason", F.lit("no_transaction"))]
     return shop.commit(
         {
-            ORDERS.name: Append(decided.filter("is_committed").select(_ORDER_COLUMNS)),
-            ORDER_ITEMS.name: Append(placed_items.drop("txn_id")),
-            PRODUCTS.name: Upsert(lowered, (PRODUCTS.primary_key,)),
-            TRANSACTIONS: Append(outcomes),
-            QUARANTINED_ORDERS: Append(orders.join(rolled_back, "txn_id")),
+            ORDERS.name: Append(settled.new_orders),
+            ORDER_ITEMS.name: Append(settled.new_items),
+            PRODUCTS.name: Upsert(settled.changed_products, (PRODUCTS.primary_key,)),
+            TRANSACTIONS: Append(settled.outcomes),
+            QUARANTINED_ORDERS: Append(settled.rolled_back_orders),
             QUARANTINED_ITEMS: Append(union_all(unplaced_items)),
         }
     )

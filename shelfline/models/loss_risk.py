@@ -1,7 +1,13 @@
-"""The chance that an order line loses money, by logistic regression."""
+"""The chance that an order line loses money.
+
+A logistic regression learns the effect of discount, category and place. Each product then gets a
+correction to those odds from its own record. The iterative part thus runs on a small table of counts,
+and the part that grows with the catalog is one aggregation and one join.
+"""
 
 from datetime import date
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -9,44 +15,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import or_zero
+from shelfline.operators.joins import summary_by_key
 from shelfline.plans.store_sales import without_reloads
 from shelfline.workspace import checkpoint
 
-_LABELS = ("category", "product_name", "state", "region")
-_PREDICTORS = ("tenths_off", "kind", *_LABELS)
-
+# Names are hashed into this many features, so unseen and missing ones need no special care.
+HASHED_FEATURES = 2**12
+_SETTING = ["tenths_off", "kind", "category", "state", "region"]
 
-def score_loss_risk(lines: DataFrame, cutoff: date, hashed_features: int = 2**15) -> DataFrame:
-    """Learn from the lines before ``cutoff``; give each later one a ``loss_probability`` and ``is_loss``.
 
-    Names are hashed into a fixed number of features, so the model does not grow with the catalog and
-    unseen or missing names need no special care. Training runs on counts of alike lines.
-    """
-    needed = ("discount", "sales", "profit", *_LABELS)
-    earlier = lines.filter((F.col("order_date") < cutoff) & F.col("profit").isNotNull())
-    later = _predictors(without_reloads(lines.filter(F.col("order_date") >= cutoff), *needed))
+def score_loss_risk(lines: DataFrame, cutoff: date) -> DataFrame:
+    """Learn from the lines before ``cutoff``; give each later one its ``is_loss`` and ``loss_probability``."""
+    earlier = _observations(lines.filter((F.col("order_date") < cutoff) & F.col("profit").isNotNull()))
+    later = _observations(lines.filter(F.col("order_date") >= cutoff))
     label = F.col("is_loss").cast("double").alias("label")
-    training = checkpoint(_predictors(without_reloads(earlier, *needed)).groupBy(*_PREDICTORS, label).count())
+    per_product = checkpoint(earlier.groupBy(*_SETTING, "product", label).count())
+    per_setting = checkpoint(per_product.groupBy(*_SETTING, "label").agg(F.sum("count").alias("count")))
 
-    total, losses = training.agg(or_zero(F.sum("count")), or_zero(F.sum(F.col("count") * F.col("label")))).first()
+    count = F.col("count")
+    total, losses = per_setting.agg(or_zero(F.sum(count)), or_zero(F.sum(count * F.col("label")))).first()
     if losses in (0, total):
         # With one outcome or none to learn from, all that is known is a smoothed overall rate.
         return later.select("row_id", "is_loss", F.lit((losses + 1) / (total + 2)).alias("loss_probability"))
 
-    hasher = FeatureHasher(numFeatures=hashed_features, inputCols=list(_PREDICTORS), outputCol="features")
-    # A unit normal prior on every coefficient keeps a product with few lines near its category.
-    learner = LogisticRegression(weightCol="count", regParam=1 / total, standardization=False, maxIter=30)
-    scored = learner.fit(hasher.transform(training)).transform(hasher.transform(later))
-    return scored.select("row_id", "is_loss", vector_to_array("probability")[1].alias("loss_probability"))
-
-
-def _predictors(lines: DataFrame) -> DataFrame:
-    """A return undoes its sale's profit, so there a discount works the other way."""
-    direction = or_zero(F.signum("sales"))
-    return lines.select(
-        "row_id",
-        (F.col("profit") < 0).alias("is_loss"),
-        (or_zero("discount") * 10 * F.coalesce(F.signum("sales"), F.lit(1))).alias("tenths_off"),
-        F.concat_ws("/", direction, F.col("sales").isNull(), F.col("discount").isNull()).alias("kind"),
-        *_LABELS,
-    )
+    # Coefficients and corrections both have a unit normal prior, which keeps rarely seen names near zero.
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=_SETTING, outputCol="features")
+    learner = LogisticRegression(weightCol="count", regParam=1 / total, standardization=False, tol=1e-3)
+    model = Pipeline(stages=[hasher, learner]).fit(per_setting)
+    log_odds = vector_to_array("rawPrediction")[1] + or_zero("correction")
+    scored = model.transform(later.join(_product_corrections(model, per_product), "product", "left"))
+    return scored.select("row_id", "is_loss", (1 / (1 + F.exp(-log_odds))).alias("loss_probability"))
+
+
+def _observations(lines: DataFrame) -> DataFrame:
+    """Each line once. A return undoes its sale's profit, so there a discount works the other way."""
+    direction = F.signum("sales")
+    predictors = {
+        "is_loss": F.col("profit") < 0,
+        "tenths_off": or_zero("discount") * 10 * F.coalesce(direction, F.lit(1)),
+        "kind": F.concat_ws("/", direction, F.col("discount").isNull()),
+        "product": F.xxhash64("product_name"),
+    }
+    return without_reloads(lines.withColumns(predictors), "is_loss", "product", *_SETTING)
+
+
+def _product_corrections(model: PipelineModel, per_product: DataFrame) -> DataFrame:
+    """One Newton step on each product's own term in the log odds."""
+    chance, count = vector_to_array("probability")[1], F.col("count")
+    surplus_losses = F.sum(count * (F.col("label") - chance))
+    information = F.sum(count * chance * (1 - chance)) + 1
+    correction = (surplus_losses / information).alias("correction")
+    return summary_by_key(model.transform(per_product), "product", correction)

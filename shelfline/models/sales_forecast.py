@@ -34,7 +34,8 @@ def forecast_year(lines: DataFrame, start: date, max_years: int = 5) -> DataFram
     # Least squares over the years -span to -1, in closed form so that a year without sales counts as 0.
     middle = -(span + 1) / 2
     slope = or_zero(ratio(F.sum(sales * (F.col("year") - middle)), F.lit(span * (span**2 - 1) / 12)))
-    yearly = history.groupBy("category").agg(F.greatest(F.sum(sales) / span - slope * middle, F.lit(0.0)).alias("total"))
+    next_year = F.greatest(F.sum(sales) / span - slope * middle, F.lit(0.0))
+    yearly = history.groupBy("category").agg(next_year.alias("total"))
 
     in_month = [F.sum(F.when(F.pmod("month", F.lit(MONTHS)) == index, sales)) for index in range(MONTHS)]
     season = history.agg(F.array(*(F.greatest(total, F.lit(0.0)) for total in in_month)).alias("weights"))

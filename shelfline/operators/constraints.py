@@ -14,6 +14,8 @@ from shelfline.functions.columns import named
 from shelfline.operators.frames import union_all
 from shelfline.operators.joins import summary_by_key
 
+Tables = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Check:
@@ -117,7 +119,7 @@ class Violations:
     rows: DataFrame
 
 
-def audit(tables: Mapping[str, DataFrame], schema: Sequence[TableRules]) -> Iterator[Violations]:
+def audit(tables: Tables, schema: Sequence[TableRules]) -> Iterator[Violations]:
     """Check every constraint of a schema, lazily and one by one."""
     for rules in schema:
         rows, key = tables[rules.name], rules.primary_key

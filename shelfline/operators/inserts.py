@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.cleaning import repeated_keys
-from shelfline.operators.constraints import TableRules, check_violations, foreign_key_violations
+from shelfline.operators.constraints import TableRules, Tables, check_violations, foreign_key_violations
 from shelfline.operators.frames import union_all
 from shelfline.operators.turns import BLOCK_CLAIMS, USED_UP, refused_turns
 from shelfline.workspace import checkpoint
 
-Tables = Mapping[str, DataFrame]
 Inserts = Mapping[TableRules, DataFrame]
 
 

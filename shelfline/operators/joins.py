@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shelfline.functions.columns import same_keys
 from shelfline.operators.frames import union_all
 
-# Some tens of megabytes of ids or file names.
-BROADCAST_KEYS = 500_000
+# A few megabytes of ids, or a hundred of file paths.
+BROADCAST_KEYS = 250_000
 
 
 def summary_by_key(df: DataFrame, key: str, *measures: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """A first look at any table: size, missing values, candidate keys and frequent values.
 
-Each report is one aggregation over one scan, whatever the number of columns. NaN counts as missing.
+Each report scans its table once, whatever the number of columns. NaN counts as missing.
 """
 
 from collections.abc import Iterable, Sequence
@@ -85,3 +85,25 @@ def filter_by_codes(df: DataFrame, column: str, position: str, codes: Iterable[i
     # `chosen` has at most one row for each code that the caller listed.
     matches = df.alias("row").join(F.broadcast(chosen.alias("chosen")), same_keys("row", "chosen", [column]))
     return matches.select("row.*", "chosen.code")
+
+
+def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values that differ from a more common one only in case, accents or white space around them.
+
+    Such values split groups and slip through filters here, where text compares exactly, while a database
+    with a case-insensitive collation would merge most of them. Each comes with its ``row_count`` and its
+    ``usual_spelling``; of equally common spellings the lowest is the usual one.
+    """
+    values = df.select(*map(named, columns)).unpivot([], None, "column_name", "value").dropna()
+    trimmed = F.regexp_replace("value", r"\A[\s\p{Z}]+|[\s\p{Z}]+\z", "")
+    counts = (
+        values.groupBy("column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("word", F.collate(trimmed, "UNICODE_CI_AI"))
+    )
+    usual = F.min_by("value", F.struct(-F.col("row_count"), "value")).alias("usual_spelling")
+    return (
+        counts.join(counts.groupBy("column_name", "word").agg(usual), ["column_name", "word"])
+        .filter(F.col("value") != F.col("usual_spelling"))
+        .select("column_name", "value", "usual_spelling", "row_count")
+    )

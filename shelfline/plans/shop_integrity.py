@@ -1,13 +1,10 @@
 """The constraints of the shop's four tables, and reports of what breaks them."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.numbers import or_zero
 from shelfline.operators import constraints
-from shelfline.operators.constraints import TableRules, max_length, not_null, positive
+from shelfline.operators.constraints import TableRules, Tables, Violations, max_length, not_null, positive
 from shelfline.operators.frames import union_all
 
 EMAIL_PRESENT = not_null("email")
@@ -20,33 +17,24 @@ ORDERS = TableRules("shop_orders", "order_id", parents=(CUSTOMERS,))
 ORDER_ITEMS = TableRules("shop_order_items", "item_id", parents=(ORDERS, PRODUCTS))
 SHOP = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
-Tables = Mapping[str, DataFrame]
+_LABEL = ["table_name", "column_name", "rule"]
 
 
-def offending_rows(found: constraints.Violations) -> DataFrame:
+def offending_rows(found: Violations) -> DataFrame:
     """Violations in a shape that all tables share: the rule, the row's id, and the whole row as JSON."""
-    return found.rows.select(
-        F.lit(found.table.name).alias("table_name"),
-        F.lit(found.column).alias("column_name"),
-        F.lit(found.rule).alias("rule"),
-        F.col(found.table.primary_key).alias("record_id"),
-        F.to_json(F.struct("*")).alias("record"),
-    )
+    record_id = F.col(found.table.primary_key).alias("record_id")
+    return found.rows.select(*_label(found), record_id, F.to_json(F.struct("*")).alias("record"))
 
 
-def audit_summary(tables: Tables, checked: list[constraints.Violations], offenders: DataFrame) -> DataFrame:
+def audit_summary(tables: Tables, checked: list[Violations], offenders: DataFrame) -> DataFrame:
     """One row per checked constraint, broken or not, with its table's size and its count of offenders."""
-    label = ["table_name", "column_name", "rule"]
-    sizes = []
-    for name, rows in tables.items():
-        labels = [
-            F.struct(*(F.lit(value).alias(part) for part, value in zip(label, (name, found.column, found.rule))))
-            for found in checked
-            if found.table.name == name
-        ]
-        sizes.append(rows.agg(F.count("*").alias("rows_checked")).select(F.inline(F.array(*labels)), "*"))
-    counts = offenders.groupBy(label).count()
-    return union_all(sizes).join(counts, label, "left").withColumn("violations", or_zero("count")).drop("count")
+
+    def constraints_with_size(table: str) -> DataFrame:
+        labels = F.array(*(F.struct(*_label(found)) for found in checked if found.table.name == table))
+        return tables[table].agg(F.count("*").alias("rows_checked")).select(F.inline(labels), "rows_checked")
+
+    counts = offenders.groupBy(_LABEL).agg(F.count("*").alias("violations"))
+    return union_all(map(constraints_with_size, tables)).join(counts, _LABEL, "left").fillna(0, "violations")
 
 
 def missing_parents(tables: Tables) -> DataFrame:
@@ -95,3 +83,7 @@ def broken_row_rules(new_customers: DataFrame, new_products: DataFrame) -> DataF
     customers = report("new_customers", new_customers, CUSTOMERS.primary_key, **email_rules)
     products = report("new_products", new_products, PRODUCTS.primary_key, price_positive=PRICE_POSITIVE)
     return union_all([customers, products])
+
+
+def _label(found: Violations) -> list[Column]:
+    return [F.lit(text).alias(name) for name, text in zip(_LABEL, (found.table.name, found.column, found.rule))]

@@ -1,42 +1,17 @@
-"""Where the store makes and loses money."""
+"""The store's profit by discount and by place."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.columns import same_keys
-from shelfline.functions.numbers import compare_to_mean, or_zero, ratio
+from shelfline.functions.numbers import or_zero, ratio
 from shelfline.functions.pricing import discount_band
 from shelfline.operators.frames import union_all
-from shelfline.operators.ranking import number_rows
 from shelfline.plans.store_sales import TOTAL_TYPE, total_sales, without_reloads
-from shelfline.workspace import checkpoint
 
-# For each mix of discount band with further columns: those columns, and the ones held equal when its
-# losses are compared with the rest. A product is thus blamed only for what neither its discounts nor
-# its category explain.
-LOSS_MIXES = {
-    "discount": ((), ()),
-    "discount+category": (("category",), ("discount",)),
-    "discount+product": (("category", "product_name"), ("discount", "category")),
-    "discount+region": (("region",), ("discount", "category")),
-    "discount+state": (("region", "state"), ("discount", "category")),
-    "discount+category+state": (("category", "region", "state"), ("discount", "category")),
-}
-_MIX_COLUMNS = ("category", "product_name", "region", "state")
+# A margin that falls more slowly than this has no meaningful break-even discount.
 _FLAT_SLOPE = 1e-6
 
 
-def above_average_lines(lines: DataFrame) -> DataFrame:
-    """The lines whose sales are strictly above the exact mean of all lines."""
-    overall = lines.agg(F.struct(F.sum("sales").alias("total"), F.count("sales").alias("count"))).scalar()
-    return lines.filter(compare_to_mean(F.col("sales"), overall["total"], overall["count"]) > 0)
-
-
-def high_sales_losses(lines: DataFrame) -> DataFrame:
-    """The lines that lost money although their sales are above average."""
-    return above_average_lines(lines).filter(F.col("profit") < 0)
-
-
 def discount_band_profit(lines: DataFrame) -> DataFrame:
     """Lines, losses, sales, profit and margin per category and discount band."""
     totals = lines.groupBy("category", discount_band("discount").alias("discount_band")).agg(
@@ -107,71 +82,5 @@ def margin_fit(lines: DataFrame, min_lines: int = 30) -> DataFrame:
     return fits.drop("discounts_vary").withColumn("break_even_discount", break_even)
 
 
-def loss_causes(lines: DataFrame, min_z_score: float = 3.0, min_loss_lines: int = 5) -> DataFrame:
-    """Explain the losses among lines with above-average sales by mixes of discount, product and place.
-
-    One row for every combination in :data:`LOSS_MIXES` that has a loss. ``expected_loss_lines`` is how
-    many of its lines would lose money at the rate of comparable lines, and ``z_score`` how many standard
-    deviations the real number lies above that. ``is_cause`` marks the excesses too large for chance.
-    ``cause_rank`` lists those first, by money lost. Each mix's ``share_of_loss`` adds up to 1.
-
-    Reloaded lines count once, and lines without a profit not at all.
-    """
-    judged = above_average_lines(lines).filter(F.col("profit").isNotNull())
-    is_loss = F.col("profit") < 0
-    cells = checkpoint(
-        without_reloads(judged, "discount", *_MIX_COLUMNS, "profit")
-        .groupBy("discount", *_MIX_COLUMNS)
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if(is_loss).alias("losses"),
-            F.sum(F.when(is_loss, -F.col("profit"))).alias("lost"),
-        )
-    )
-    controls = dict.fromkeys(held_equal for _, held_equal in LOSS_MIXES.values())
-    rates = {held_equal: f"rate_{index}" for index, held_equal in enumerate(controls)}
-    rated = cells
-    for held_equal, name in rates.items():
-        rated = _with_loss_rate(rated, cells, held_equal, name)
-
-    mixes = [
-        F.struct(
-            F.lit(mix).alias("mix"),
-            *((F.col(name) if name in shown else F.lit(None)).cast("string").alias(name) for name in _MIX_COLUMNS),
-            F.col(rates[held_equal]).alias("rate"),
-        )
-        for mix, (shown, held_equal) in LOSS_MIXES.items()
-    ]
-    key = ["mix", "discount_band", *_MIX_COLUMNS]
-    expected = F.sum(F.col("lines") * F.col("rate"))
-    deviation = F.sqrt(F.sum(F.col("lines") * F.col("rate") * (1 - F.col("rate"))))
-    band = discount_band("discount").alias("discount_band")
-    stands_out = (F.col("z_score") >= min_z_score) & (F.col("loss_lines") >= min_loss_lines)
-    findings = (
-        rated.select(F.inline(F.array(*mixes)), band, "lines", "losses", "lost")
-        .groupBy(key)
-        .agg(
-            F.sum("lines").alias("line_count"),
-            F.sum("losses").alias("loss_lines"),
-            expected.alias("expected_loss_lines"),
-            ratio(F.sum("losses") - expected, deviation).alias("z_score"),
-            F.sum("lost").cast(TOTAL_TYPE).alias("loss_amount"),
-        )
-        .filter(F.col("loss_lines") > 0)
-        .withColumn("share_of_loss", ratio("loss_amount", cells.agg(F.sum("lost")).scalar()))
-        .withColumn("is_cause", stands_out.eqNullSafe(True))
-    )
-    return number_rows(findings, [F.desc("is_cause"), F.desc("loss_amount"), *key], "cause_rank")
-
-
-def _with_loss_rate(rated: DataFrame, cells: DataFrame, held_equal: tuple[str, ...], name: str) -> DataFrame:
-    """Add the share of losses among all lines that agree with a cell in the ``held_equal`` columns."""
-    rates = cells.groupBy(*held_equal).agg(ratio(F.sum("losses"), F.sum("lines")).alias(name))
-    if not held_equal:
-        return rated.withColumn(name, rates.scalar())
-    joined = rated.alias("cell").join(rates.alias("peers"), same_keys("cell", "peers", held_equal))
-    return joined.select("cell.*", name)
-
-
 def _total_profit() -> Column:
     return F.sum("profit").cast(TOTAL_TYPE).alias("total_profit")

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import date_between, month_start
+from shelfline.functions.dates import date_between, month_start, months_apart
 from shelfline.functions.numbers import or_zero, ratio
 from shelfline.functions.pricing import DEEP_DISCOUNT
 from shelfline.operators.cleaning import repeated_keys
@@ -71,11 +71,12 @@ def seasonality(lines: DataFrame) -> DataFrame:
     """
     dated = lines.filter(F.col("order_date").isNotNull())
     months = dated.groupBy(month_start("order_date").alias("month")).agg(total_sales())
-    last_of_gap = F.coalesce(F.add_months(F.lead("month").over(Window.orderBy("month")), -1), "month")
+    until_next = F.coalesce(months_apart("month", F.lead("month").over(Window.orderBy("month"))), F.lit(1))
     calendar = (
-        months.withColumn("last_of_gap", last_of_gap)
-        .withColumn("month_start", F.explode(F.sequence("month", "last_of_gap", F.expr("INTERVAL 1 MONTH"))))
-        .withColumn("total_sales", or_zero(F.when(F.col("month_start") == F.col("month"), F.col("total_sales"))))
+        months.withColumn("until_next", until_next)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.col("until_next") - 1)))
+        .withColumn("month_start", F.add_months("month", "later"))
+        .withColumn("total_sales", or_zero(F.when(F.col("later") == 0, F.col("total_sales"))))
     )
 
     def change_on(months_back: int) -> Column:
@@ -105,7 +106,7 @@ def sales_concentration(lines: DataFrame) -> DataFrame:
         order_by=[F.desc("total_sales"), "customer_name"],
         totals={"sales_rank": F.lit(1), "cumulative_sales": F.col("total_sales")},
     )
-    overall = lines.filter(F.col("customer_name").isNotNull()).agg(total_sales()).scalar()
+    overall = ranked.agg(F.sum("total_sales")).scalar()
     return ranked.withColumn("cumulative_share", ratio("cumulative_sales", overall))
 
 

@@ -90,6 +90,17 @@ CATALOG_RUN_SUMMARY_SQL = f"""
     FROM cleaned"""
 
 
+def catalog_inconsistent_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that advertise a discount and still cost their list price or more."""
+    return catalog_quality.inconsistent_discounts(read_table(spark, data_dir, "catalog_raw"))
+
+
+CATALOG_INCONSISTENT_DISCOUNTS_SQL = f"""
+    {_WITH_STAGES}
+    SELECT seq, product_id, title, initial_price, discount, final_price
+    FROM firsts WHERE discount > 0 AND final_price >= initial_price"""
+
+
 def catalog_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose discount never reached the final price, and whether repairing it helped."""
     return catalog_quality.repair_audit(read_table(spark, data_dir, "catalog_raw"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.jobs.shop import audit_tables
-from shelfline.plans import shop_integrity
+from shelfline.plans import shop_integrity, shop_transactions
 from shelfline.sources.snapshots import Snapshot
 from shelfline.sources.tables import SHOP_TABLES, WAITING_TABLES, read_tables
 
@@ -111,3 +111,9 @@ ROW_RULE_VIOLATIONS_SQL = """
     FROM new_products WHERE product_id IS NULL
     UNION ALL SELECT 'new_products', batch_id, product_id, 'price_positive'
     FROM new_products WHERE unit_price <= 0"""
+
+
+def order_rollback_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the waiting orders: how many would roll back for each reason, and what they are worth."""
+    waiting = read_tables(spark, data_dir, "new_orders", "new_order_items")
+    return shop_transactions.rollback_reasons(shop_transactions.settle(_stored(spark, data_dir), *waiting))

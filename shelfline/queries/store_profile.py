@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.jobs.store import load_order_lines
+from shelfline.operators.profiling import spelling_variants
 from shelfline.operators.sketches import approx_describe
 from shelfline.plans.store_sales import monthly_reach
 from shelfline.sources.named_tables import register_table, table_definition
@@ -36,6 +37,21 @@ def store_table_definition(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_definition(spark, name)
 
 
+def store_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelled regions, states and categories that exact filters miss, with their usual spelling."""
+    return spelling_variants(read_table(spark, data_dir, "store_lines"), ["region", "state", "category"])
+
+
+STORE_SPELLING_VARIANTS_SQL = """
+    SELECT column_name, value,
+        first(value) OVER (
+            PARTITION BY column_name, lower(strip_accents(trim(value))) ORDER BY count(*) DESC, value
+        ) AS usual_spelling,
+        count(*) AS row_count
+    FROM (UNPIVOT store_lines ON region, state, category INTO NAME column_name VALUE value)
+    GROUP BY column_name, value QUALIFY value <> usual_spelling"""
+
+
 def approx_store_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit and discount summarized with approximate quartiles."""
     return approx_describe(read_table(spark, data_dir, "store_lines"), ["sales", "profit", "discount"])

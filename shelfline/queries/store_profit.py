@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.plans import store_profit
+from shelfline.plans import store_losses, store_profit
 from shelfline.sources.tables import read_table
 
 
 def high_sales_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that lost money although their sales are above average."""
-    return store_profit.high_sales_losses(read_table(spark, data_dir, "store_lines"))
+    return store_losses.high_sales_losses(read_table(spark, data_dir, "store_lines"))
 
 
 HIGH_SALES_LOSSES_SQL = """
@@ -17,7 +17,7 @@ HIGH_SALES_LOSSES_SQL = """
 
 def loss_cause_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mixes of discount, product and place behind those losses, with the real causes ranked first."""
-    return store_profit.loss_causes(read_table(spark, data_dir, "store_lines"))
+    return store_losses.loss_causes(read_table(spark, data_dir, "store_lines"))
 
 
 def discount_band_profit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,7 +178,7 @@ def _without_final_cr(text: Column) -> Column:
 
 
 def _is_missing(text: Column) -> Column:
-    return text.isNull() | text.isin("", *MISSING_MARKERS)
+    return text.isNull() | (F.find_in_set(text, F.lit(",".join(["", *MISSING_MARKERS]))) > 0)
 
 
 def _convert(text: Column, data_type: T.DataType) -> Column:

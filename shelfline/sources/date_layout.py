@@ -7,7 +7,6 @@ other months, and Parquet's statistics skip the row groups of other days.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfline.functions.columns import named

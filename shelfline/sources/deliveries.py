@@ -28,7 +28,7 @@ class Records:
 
 @dataclass(frozen=True)
 class Deliveries:
-    """CSV files under ``folder``: those that ``files`` lists by ``file_id``, ``file_name`` and ``file_size``."""
+    """The CSV files under ``folder`` that ``files`` lists, with their id, name, path and size."""
 
     folder: str
     files: DataFrame
@@ -37,7 +37,7 @@ class Deliveries:
     def in_folder(cls, spark: SparkSession, folder: str) -> "Deliveries":
         """All files of a folder. A file's id is the last number in its name, as in ``listings_0042.csv``."""
         name = F.substring_index(_decoded_path(), "/", -1).alias("file_name")
-        files = checkpoint(list_files(spark, folder).select(_file_id(), name, "file_size"))
+        files = checkpoint(list_files(spark, folder).select(_file_id(), name, "*"))
         clash = files.groupBy("file_id").count().filter(F.col("count") > 1).first()
         if clash:
             raise ValueError(f"Several files in {folder} have the number {clash.file_id}")
@@ -51,9 +51,8 @@ class Deliveries:
         if texts.rdd.getNumPartitions() < cores:
             texts = texts.repartition(cores, "file_id")
         texts.write.partitionBy("file_id").text(folder)
-        # The text writer ends each file with a line break.
-        size = (F.octet_length("csv_text").cast("bigint") + 1).alias("file_size")
-        return cls(folder, checkpoint(archive.select("file_id", "file_name", size)))
+        written = list_files(archive.sparkSession, folder).select(_file_id(), "*")
+        return cls(folder, checkpoint(archive.select("file_id", "file_name").join(written, "file_id")))
 
     @property
     def count(self) -> int:
@@ -65,22 +64,27 @@ class Deliveries:
         return replace(self, files=files)
 
     def read(self) -> Records:
-        """Parse the listed files. Files outside the span of their ids are not opened."""
+        """Parse the listed files. Files that sort before or after all of them are not opened."""
         extent, schema = self._extent, StructType.fromDDL(LISTING)
-        in_span = _file_id().between(extent.first_id, extent.last_id)
+        in_span = F.col("file_path").between(extent.first_path, extent.last_path)
         records = read_records(self.files.sparkSession, self.folder, schema, extent.largest, in_span)
+        files = broadcast_if_few(self.files, extent.files)
+
+        def with_file(rows: DataFrame, *details: str) -> DataFrame:
+            return rows.join(files, "file_path").select("file_id", "file_name", *schema.names, *details)
+
         is_sound = F.col("reject_reason").isNull()
-        accepted = records.filter(is_sound).select(_file_id(), *schema.names, record_position().alias("position"))
-        rejected = records.filter(~is_sound).select(_file_id(), *schema.names, "reject_reason", "raw_record")
-        names = broadcast_if_few(self.files.select("file_id", "file_name"), extent.files)
-        return Records(accepted.join(names, "file_id"), rejected.join(names, "file_id"))
+        return Records(
+            accepted=with_file(records.filter(is_sound).withColumn("position", record_position()), "position"),
+            rejected=with_file(records.filter(~is_sound), "reject_reason", "raw_record"),
+        )
 
     @cached_property
     def _extent(self) -> Row:
         return self.files.agg(
             F.count("*").alias("files"),
-            F.min("file_id").alias("first_id"),
-            F.max("file_id").alias("last_id"),
+            F.min("file_path").alias("first_path"),
+            F.max("file_path").alias("last_path"),
             or_zero(F.max("file_size")).alias("largest"),
         ).first()
 

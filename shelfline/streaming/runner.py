@@ -1,5 +1,6 @@
 """Running a stream into snapshot tables exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +21,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _LAST_BATCH = "last stream batch"
+_STARTING = threading.Lock()
 
 
 def commit_each_batch(
@@ -45,7 +47,7 @@ def commit_each_batch(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    with _defaults(spark, STATE_SETTINGS):
+    with _STARTING, _defaults(spark, STATE_SETTINGS):
         return writer.start(checkpointLocation=f"{root}/_stream")
 
 

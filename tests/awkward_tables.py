@@ -29,7 +29,7 @@ def _dates(*texts: str) -> list[date | None]:
     return [None, *map(date.fromisoformat, texts)]
 
 
-NAMES = [None, "", " ", "Ana", "ana ", "Ana ", "Zoë", "Zoë", "Ａ", "🌿", 'a,"b"\n\\']
+NAMES = [None, "", " ", "Ana", "ana ", "Ana\u00a0", "Zoë", "Zoe\u0308", "Ａ", "🌿", 'a,"b"\n\\']
 LISTING = {
     "product_id": [None, -1, *range(BIG, BIG + 60)],
     "title": [None, "", "Red Top", " red top ", "Blue Dress", 'Mug, 12" \\ wide\r\nboxed', "N/A", "🌿"],

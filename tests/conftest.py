@@ -1,14 +1,10 @@
 import pytest
-from hypothesis import HealthCheck, settings
 
 from shelfline.session import build_session
 from shelfline.sources import csv_files, files
 from shelfline.sources.snapshots import Snapshot
 from tests import awkward_tables, support
 
-settings.register_profile("spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-settings.load_profile("spark")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

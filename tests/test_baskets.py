@@ -39,7 +39,7 @@ def test_sets_are_exact_and_stop_at_the_size_limit(spark):
 
 def test_two_baskets_that_hold_every_item_are_never_paired_up(spark):
     # Listing their pairs would take ten billion rows.
-    items = spark.range(100_000).toDF("item")
-    contents = items.select(F.explode(F.array(F.lit(-1), F.lit(-2), F.floor(F.col("item") / 2))).alias("basket"), "item")
+    baskets = F.explode(F.array(F.lit(-1), F.lit(-2), F.floor(F.col("id") / 2)))
+    contents = spark.range(100_000).select(baskets, "id").toDF("basket", "item")
     pairs = frequent_pairs(contents, 3)
     assert pairs.groupBy(F.col("b") - F.col("a"), "baskets").count().collect() == [(1, 3, 50_000)]

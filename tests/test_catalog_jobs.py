@@ -89,7 +89,7 @@ def test_a_large_file_among_small_ones_is_shared_out_and_keeps_its_order(spark,
 
 
 def test_files_that_were_loaded_before_are_not_opened_again(spark, inbox):
-    (inbox / "listings 1.csv.gz").write_text("not gzip, so opening this file fails")
+    (inbox / "listings 01.csv.gz").write_text("not gzip, so opening this file fails")
     deliveries = Deliveries.in_folder(spark, str(inbox))
     assert deliveries.only(deliveries.files.filter("file_id > 1")).read().accepted.count() == 4
 

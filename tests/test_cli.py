@@ -46,6 +46,7 @@ def test_a_day_in_the_shop_breaks_no_further_constraint(spark, small, tmp_path,
     main(["place-orders", shop, table_path(small, "new_orders"), table_path(small, "new_order_items")])
     main(["insert-products", shop, table_path(small, "new_products")])
     main(["decrement-stock", shop, table_path(small, "new_order_items"), "breakage"])
+    main(["compact", shop, "shop_products"])
     main(["report-shop", shop, str(tmp_path / "reports"), "--status", "Pending"])
     main(["show", shop])
     assert "pending_orders" in capsys.readouterr().out

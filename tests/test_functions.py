@@ -22,7 +22,7 @@ def test_money_loses_its_decorations_and_truncates_toward_zero(spark):
 
 
 def test_anything_else_is_not_money(spark):
-    texts = [None, "", "n/a", "Rs. 499", "1e3", "+5", ".5", "5.", "5\n", "\t5", " 5", "٥", "1" * 16]
+    texts = [None, "", "n/a", "Rs. 499", "1e3", "+5", ".5", "5.", "5\n", "\t5", "\u00a05", "٥", "1" * 16]
     assert set(evaluate(spark, "t string", texts, money.parse_whole_money("t"))) == {None}
 
 
@@ -95,8 +95,8 @@ def test_months_apart_ignores_the_days(spark):
 
 
 def test_comparable_text_keeps_accents_and_other_white_space(spark):
-    names = ["  ZOË ", "Zoe ", "  ", None]
-    assert evaluate(spark, "t string", names, text.comparable("t")) == ["zoë", "zoe ", None, None]
+    names = ["  ZOË ", "Zoe\u00a0", "  ", None]
+    assert evaluate(spark, "t string", names, text.comparable("t")) == ["zoë", "zoe\u00a0", None, None]
 
 
 def test_words_are_found_in_any_script(spark):

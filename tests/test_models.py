@@ -1,5 +1,6 @@
 """The models: the shape of their results on any data, held-out accuracy, and no learning from the future."""
 
+import itertools
 import math
 from collections import Counter, defaultdict
 from datetime import date
@@ -15,6 +16,7 @@ from shelfline.models.customer_segments import segment_customers
 from shelfline.models.loss_risk import score_loss_risk
 from shelfline.models.sales_forecast import forecast_year
 from shelfline.models.title_categories import fill_and_check
+from shelfline.plans.store_losses import loss_causes
 from shelfline.queries import predictions
 from shelfline.sources.tables import read_table
 from tests.support import assert_same_rows, data_folder, frame, records, run_sql
@@ -51,6 +53,18 @@ def test_loss_risk_without_any_earlier_loss_gives_one_low_rate(spark):
     assert_same_rows(scored, [(8, False, 0.1), (9, False, 0.1)])
 
 
+def test_loss_causes_blame_the_planted_discount_and_product_only(spark):
+    offers = itertools.product(["0.00", "0.50"], ["Desk", "Lamp", "Sofa", "Dud"], ["Ohio", "Utah"], range(20))
+    rows = [
+        {"discount": Decimal(off), "product_name": name, "state": state, "sales": Decimal(100)}
+        | {"row_id": row_id, "profit": Decimal(-1 if off == "0.50" or name == "Dud" else 1)}
+        for row_id, (off, name, state, _) in enumerate(offers)
+    ]
+    findings = loss_causes(frame(spark, "store_lines", [*rows, {"row_id": -1, "sales": Decimal(1)}]))
+    causes = findings.filter("is_cause").select("cause_rank", "mix", "discount_band", "product_name")
+    assert_same_rows(causes, [(1, "discount", "deep", None), (2, "discount+product", "none", "Dud")])
+
+
 def test_forecast_covers_every_month_of_every_known_category(spark, data_dir, sample):
     _, expected = run_sql(
         data_dir,

@@ -18,7 +18,8 @@ NAN = float("nan")
 @pytest.mark.parametrize("partition_by", [[], ["key"]])
 def test_running_totals_equal_a_window_when_groups_span_ranges(spark, partition_by):
     chance = random.Random(1)
-    rows = [(chance.choice([None, None, "hot", "hot", "hot", str(n)]), n, chance.choice([None, -3, 5])) for n in range(400)]
+    keys = [chance.choice([None, None, "hot", "hot", "hot", str(n)]) for n in range(400)]
+    rows = [(key, n, chance.choice([None, -3, 5])) for n, key in enumerate(keys)]
     df = spark.createDataFrame(rows, "key string, n int, amount int")
     so_far = Window.partitionBy(*partition_by).orderBy(F.desc("n"))
     expected = df.withColumn("total", F.sum(F.coalesce("amount", F.lit(0))).over(so_far))
@@ -47,7 +48,8 @@ def test_keep_first_treats_null_as_one_key_and_keeps_the_row_whole(spark):
 
 
 def test_profiles_accept_any_column_name_and_count_nan_as_missing(spark):
-    df = spark.createDataFrame([(1, NAN, ""), (2, None, "N/A"), (2, 1.0, None)], "`Row ID` int, `a.b` double, `c``` string")
+    rows = [(1, NAN, ""), (2, None, "N/A"), (2, 1.0, None)]
+    df = spark.createDataFrame(rows, "`Row ID` int, `a.b` double, `c``` string")
     assert profiling.column_info(df).collect() == [
         ("Row ID", 1, "int", 3, 0),
         ("a.b", 2, "double", 1, 2),
@@ -58,6 +60,13 @@ def test_profiles_accept_any_column_name_and_count_nan_as_missing(spark):
     assert_same_rows(statistics.describe(df).select("column_name", "p50"), [("Row ID", 2.0), ("a.b", 1.0)])
 
 
+def test_spelling_variants_differ_only_in_case_accents_and_outer_space(spark):
+    names = ["Décor", "Décor", "DECOR", "De\u0301cor\u00a0", "Dé cor", "", " ", None]
+    variants = profiling.spelling_variants(spark.createDataFrame(zip(names), "name string"), ["name"])
+    expected = [("DECOR", "Décor"), ("De\u0301cor\u00a0", "Décor"), (" ", "")]
+    assert_same_rows(variants.select("value", "usual_spelling"), expected)
+
+
 def test_codes_follow_first_appearance_and_unknown_ones_choose_nothing(spark):
     df = spark.createDataFrame(enumerate(["b", "a", "b", None]), "seq int, value string")
     assert_same_rows(profiling.value_codes(df, "value", "seq"), [(1, "b", 0), (2, "a", 1), (3, None, 3)])
@@ -83,7 +92,8 @@ def test_heavy_hitters_keep_their_bounds_when_the_sketch_overflows(spark):
     df = spark.createDataFrame(zip(values), "value bigint").repartition(7)
     found = {row.value: row for row in sketches.heavy_hitters(df, "value", share=0.05, error=0.01).collect()}
     assert set(found) == {-1, -2}
-    assert all(abs(row.approx_count - exact[value]) <= 1000 and row.total_count == 100_000 for value, row in found.items())
+    for value, row in found.items():
+        assert abs(row.approx_count - exact[value]) <= 1000 and row.total_count == 100_000
 
 
 def test_distinct_estimates_hold_for_many_values_and_ignore_repeats(spark):
@@ -132,7 +142,8 @@ def test_an_audit_finds_every_holder_of_every_kind_of_fault(spark):
         "people": spark.createDataFrame(rows, "line int, id int, email string, age int, team int"),
         "teams": spark.createDataFrame([(1,)], "team int"),
     }
-    found = {fault.rule: sorted(row.line for row in fault.rows.collect()) for fault in constraints.audit(tables, [people])}
+    faults = constraints.audit(tables, [people])
+    found = {fault.rule: sorted(row.line for row in fault.rows.collect()) for fault in faults}
     assert found == {
         "primary_key": [0, 1, 2],
         "unique": [0, 2],

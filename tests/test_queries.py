@@ -1,11 +1,13 @@
 """Every ready-made query against an independent statement of its result, on three kinds of data."""
 
 import sys
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from shelfline.cli import ready_made_queries
-from shelfline.queries import shop_changes, shop_products, store_profile
+from shelfline.plans.store_losses import MIXES
+from shelfline.queries import shop_changes, shop_integrity, shop_products, store_profile, store_profit
 from shelfline.sources.tables import SCHEMAS
 from tests import one_by_one
 from tests.support import assert_same_rows, records, run_sql
@@ -14,12 +16,25 @@ QUERIES = ready_made_queries()
 SQL = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir) -> dict[str, Future]:
+    """Columns and rows of the selected queries that have SQL. Most are tiny, so they run side by side."""
+
+    def run(name: str) -> tuple[list, list]:
+        result = QUERIES[name](spark, data_dir)
+        return result.dtypes, result.collect()
+
+    selected = {test.callspec.params["name"] for test in request.session.items if "outcomes" in test.fixturenames}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
-def test_query_equals_its_sql(spark, data_dir, name):
-    columns, rows = run_sql(data_dir, SQL[name])
-    result = QUERIES[name](spark, data_dir)
-    assert result.dtypes == columns
-    assert_same_rows(result, rows)
+def test_query_equals_its_sql(outcomes, data_dir, name):
+    columns, rows = outcomes[name].result()
+    expected_columns, expected_rows = run_sql(data_dir, SQL[name])
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize(
@@ -43,6 +58,24 @@ def test_placed_orders_equal_one_transaction_at_a_time(spark, data_dir):
     assert_same_rows(shop_changes.place_orders(spark, data_dir), outcomes)
 
 
+def test_rollback_reasons_account_for_every_rollback(spark, data_dir):
+    outcomes, _ = one_by_one.place_orders({name: records(data_dir, name) for name in SCHEMAS})
+    failed = {outcome[0] for outcome in outcomes if not outcome[2]}
+    billed = sum(row["total_amount"] or 0 for row in records(data_dir, "new_orders") if row["txn_id"] in failed)
+    reasons = shop_integrity.order_rollback_reasons(spark, data_dir).collect()
+    assert sum(row.txn_count for row in reasons) == len(failed)
+    assert sum(row.billed_amount or 0 for row in reasons) == billed
+    assert {row.first_txn_id for row in reasons} <= failed
+
+
+def test_every_mix_of_loss_causes_accounts_for_every_loss(spark, data_dir):
+    losses = f"FROM (SELECT DISTINCT * FROM ({store_profit.HIGH_SALES_LOSSES_SQL}))"
+    _, totals = run_sql(data_dir, f"SELECT count(*), -sum(profit), 1e0 {losses} HAVING count(*) > 0")
+    findings = store_profit.loss_cause_analysis(spark, data_dir)
+    per_mix = findings.groupBy("mix").sum("loss_lines", "loss_amount", "share_of_loss")
+    assert_same_rows(per_mix, [(mix, *total) for mix in MIXES for total in totals])
+
+
 def test_resumed_run_equals_one_transaction_at_a_time(spark, data_dir):
     _, products = one_by_one.place_orders({name: records(data_dir, name) for name in SCHEMAS})
     assert_same_rows(shop_changes.place_orders_resume(spark, data_dir), products)

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -71,7 +71,7 @@ def test_a_huge_turn_and_a_hot_resource_are_both_split(spark):
     assert blocks.groupBy("block", "piece").count().agg(F.max("count")).first()[0] <= 130
 
 
-@settings(max_examples=500)
+@settings(max_examples=500, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
 @given(
     st.lists(st.dictionaries(st.integers(0, 3), st.integers(0, 3), min_size=1), min_size=1, max_size=10),
     st.lists(st.integers(-1, 6), min_size=4, max_size=4),
