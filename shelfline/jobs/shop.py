@@ -38,7 +38,7 @@ def adopt_tables(shop: Snapshot, data_dir: str, tables: tuple[TableRules, ...] =
 
 def audit_tables(output: Snapshot, tables: Tables) -> DataFrame:
     """Write the ``offending_rows`` of all constraints, and return a count for each constraint."""
-    checked = list(audit(tables, SHOP))
+    checked = audit(tables, SHOP)
     written = output.commit({OFFENDING_ROWS: Replace(union_all(map(shop_integrity.offending_rows, checked)))})
     return shop_integrity.audit_summary(tables, checked, written.read(OFFENDING_ROWS))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.frames import union_all
-from shelfline.operators.joins import summary_by_key
+from shelfline.operators.joins import broadcast_if_few, checkpoint_keys, summary_by_key
 from shelfline.operators.ranking import top_per_group
 from shelfline.workspace import checkpoint
 
@@ -26,14 +26,15 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, small_basket: int = SM
     that holds a third of the table adds its share to every count at linear cost.
     """
     item_counts = contents.groupBy("item").agg(F.count("*").alias("baskets"))
-    common = checkpoint(item_counts.filter(F.col("baskets") >= min_baskets))
+    common = checkpoint_keys(item_counts.filter(F.col("baskets") >= min_baskets))
     kept = contents.join(common, "item", "left_semi")
-    large_sizes = checkpoint(
-        kept.groupBy("basket").agg(F.count("*").alias("size")).filter(F.col("size") > small_basket)
-    )
-    if large_sizes.isEmpty():
+    sizes = kept.groupBy("basket").agg(F.count("*").alias("size"))
+    large_sizes = checkpoint(sizes.filter(F.col("size") > small_basket))
+    large_count = large_sizes.count()
+    if large_count == 0:
         counts = _count_in_small(kept)
     else:
+        large_sizes = broadcast_if_few(large_sizes, large_count)
         in_small = checkpoint(_count_in_small(kept.join(large_sizes, "basket", "left_anti")))
         large = checkpoint(kept.join(large_sizes, "basket"))
         candidates = union_all([in_small.select("a", "b"), _candidates(large, min_baskets, small_basket)])
@@ -59,24 +60,26 @@ def frequent_sets(
     pairs = frequent_pairs(contents, min_baskets, small_basket)
     a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
     rarest_first = F.when(a_is_rarer, F.array("a", "b")).otherwise(F.array("b", "a"))
-    levels = [checkpoint(pairs.select(rarest_first.alias("items"), "baskets"))]
+    levels = [checkpoint_keys(pairs.select(rarest_first.alias("items"), "baskets"))]
 
-    useful = contents.join(levels[0].select(F.explode("items").alias("item")).distinct(), "item", "left_semi")
-    holders = _extend(contents.select("basket", F.array("item").alias("items")), levels[0], useful)
+    paired = contents.join(levels[0].select(F.explode("items").alias("item")), "item", "left_semi")
+    holders = _extend(paired.select("basket", F.array("item").alias("items")), levels[0], paired)
     for size in range(3, max_size + 1):
-        starts = levels[-1].select("items", F.slice("items", 2, size - 2).alias("overlap"))
-        ends = levels[-1].select(
-            F.slice("items", 1, size - 2).alias("overlap"), F.element_at("items", -1).alias("item")
-        )
-        candidates = starts.join(ends, "overlap").select(F.array_append("items", F.col("item")).alias("items"))
-        holders = checkpoint(_extend(holders, candidates, useful))
+        holders = checkpoint(_extend(holders, _longer_sets(levels[-1], size), paired))
         if holders.isEmpty():
             break
         counts = holders.groupBy("items").agg(F.count("*").alias("baskets"))
-        levels.append(counts.filter(F.col("baskets") >= min_baskets))
+        levels.append(checkpoint(counts.filter(F.col("baskets") >= min_baskets)))
     return union_all(levels).withColumn("items", F.sort_array("items"))
 
 
+def _longer_sets(frequent: DataFrame, size: int) -> DataFrame:
+    """The sets of ``size`` items that are frequent both without their first item and without their last."""
+    starts = frequent.select("items", F.slice("items", 2, size - 2).alias("middle"))
+    ends = frequent.select(F.slice("items", 1, size - 2).alias("middle"), F.element_at("items", -1).alias("last"))
+    return starts.join(ends, "middle").select(F.array_append("items", F.col("last")).alias("items"))
+
+
 def _extend(holders: DataFrame, candidates: DataFrame, contents: DataFrame) -> DataFrame:
     """The baskets that hold each candidate, given the ``holders`` of all its items but the last."""
     steps = candidates.select(

@@ -4,15 +4,18 @@ Parquet enforces nothing, so every constraint is a query. The rules are those of
 unless it is false, nulls never collide in a unique column, and a null foreign key refers to nothing.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import named
+from shelfline.operators.cleaning import repeated_keys
 from shelfline.operators.frames import union_all
-from shelfline.operators.joins import summary_by_key
+from shelfline.operators.joins import checkpoint_keys
+from shelfline.workspace import run_concurrently
 
 Tables = Mapping[str, DataFrame]
 
@@ -86,9 +89,12 @@ def check_violations(df: DataFrame, checks: Mapping[str, Check], label: str = "r
 
 
 def unique_violations(df: DataFrame, column: str) -> DataFrame:
-    """Every row whose non-null value another row holds too."""
-    shared = summary_by_key(df, column, F.count("*").alias("_holders")).filter(F.col("_holders") > 1)
-    return df.join(shared, column, "left_semi")
+    """Every row whose non-null value another row holds too.
+
+    The shared values are found first. They are usually few, and then only that one column is shuffled.
+    """
+    shared = repeated_keys(df.dropna(subset=[column]), [column]).select(column)
+    return df.join(checkpoint_keys(shared), column, "left_semi")
 
 
 def primary_key_violations(df: DataFrame, column: str) -> DataFrame:
@@ -119,15 +125,21 @@ class Violations:
     rows: DataFrame
 
 
-def audit(tables: Tables, schema: Sequence[TableRules]) -> Iterator[Violations]:
-    """Check every constraint of a schema, lazily and one by one."""
-    for rules in schema:
-        rows, key = tables[rules.name], rules.primary_key
-        yield Violations(rules, key, "primary_key", primary_key_violations(rows, key))
-        for column in rules.unique:
-            yield Violations(rules, column, "unique", unique_violations(rows, column))
-        for check in rules.checks:
-            yield Violations(rules, check.column, check.rule, rows.filter(check.is_broken()))
-        for parent in rules.parents:
-            orphans = foreign_key_violations(rows, tables[parent.name], parent.primary_key)
-            yield Violations(rules, parent.primary_key, "foreign_key", orphans)
+def audit(tables: Tables, schema: Sequence[TableRules]) -> list[Violations]:
+    """The violations of every constraint of a schema. The tables are checked side by side."""
+    spark = tables[schema[0].name].sparkSession
+    per_table = run_concurrently(spark, [partial(_audit_table, tables, rules) for rules in schema])
+    return [violations for found in per_table for violations in found]
+
+
+def _audit_table(tables: Tables, rules: TableRules) -> list[Violations]:
+    rows, key = tables[rules.name], rules.primary_key
+    found = [Violations(rules, key, "primary_key", primary_key_violations(rows, key))]
+    for column in rules.unique:
+        found.append(Violations(rules, column, "unique", unique_violations(rows, column)))
+    for check in rules.checks:
+        found.append(Violations(rules, check.column, check.rule, rows.filter(check.is_broken())))
+    for parent in rules.parents:
+        orphans = foreign_key_violations(rows, tables[parent.name], parent.primary_key)
+        found.append(Violations(rules, parent.primary_key, "foreign_key", orphans))
+    return found

@@ -1,6 +1,6 @@
 """Deciding which all-or-nothing inserts a database would accept if it ran them one by one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from shelfline.operators.cleaning import repeated_keys
 from shelfline.operators.constraints import TableRules, Tables, check_violations, foreign_key_violations
 from shelfline.operators.frames import union_all
+from shelfline.operators.joins import checkpoint_keys, keys_to_match
 from shelfline.operators.turns import BLOCK_CLAIMS, USED_UP, refused_turns
 from shelfline.workspace import checkpoint
 
 Inserts = Mapping[TableRules, DataFrame]
 
 
-def rejected_inserts(
-    stored: Tables, inserts: Inserts, unit: str, block_claims: int = BLOCK_CLAIMS
-) -> DataFrame:
+def rejected_inserts(stored: Tables, inserts: Inserts, unit: str, block_claims: int = BLOCK_CLAIMS) -> DataFrame:
     """Return each rejected ``unit`` with one ``reason``, such as ``email: already_stored``.
 
     The rows of ``inserts`` that share a value of ``unit`` succeed or fail together, across tables, and
@@ -26,52 +25,47 @@ def rejected_inserts(
     Most faults show without looking at other units. Only the units that are sound by themselves go on
     to compete for their keys, each of which is a resource with a supply of one.
     """
-    faults = union_all(fault.select(unit, "reason") for fault in _own_faults(stored, inserts, unit))
-    unsound = checkpoint(faults.groupBy(unit).agg(F.min("reason").alias("reason")))
+    faults, wishes = zip(*(_examine(stored, inserts, rules, unit) for rules in inserts))
+    unsound = checkpoint(union_all(faults).groupBy(unit).agg(F.min("reason").alias("reason")))
     # A unit that both inserts a key and refers to it only needs to get the key, hence the maximum.
-    claims = (
-        union_all(_key_claims(stored, inserts, unit))
+    claims = checkpoint(
+        union_all(wishes)
         .join(unsound, unit, "left_anti")
         .groupBy(F.col(unit).alias("turn"), "resource")
         .agg(F.max("amount").alias("amount"), F.lit(1).alias("supply"))
     )
-    claims = checkpoint(claims)
+    lost = claims.join(refused_turns(claims, block_claims), ["turn", "resource"])
     problem = F.when(F.col("amount") == USED_UP, "foreign_key").otherwise("taken_earlier")
-    column = F.regexp_extract("resource", r"\A[^\n]*\n([^\n]*)\n", 1)
-    outrun = (
-        claims.join(refused_turns(claims, block_claims), ["turn", "resource"])
-        .select(F.col("turn").alias(unit), F.concat_ws(": ", column, problem).alias("reason"))
-    )
-    return checkpoint(union_all([unsound, outrun]))
+    reason = F.concat_ws(": ", F.substring_index("resource", "\n", 1), problem)
+    return checkpoint_keys(union_all([unsound, lost.select("turn", reason).toDF(unit, "reason")]))
 
 
-def _own_faults(stored: Tables, inserts: Inserts, unit: str) -> Iterator[DataFrame]:
-    for rules, rows in inserts.items():
-        checks = {f"{check.column}: {check.rule}": check for check in rules.row_checks}
-        yield check_violations(rows, checks, "reason")
-        for key in rules.keys:
-            repeats = repeated_keys(rows.dropna(subset=[key]), [unit, key])
-            yield repeats.withColumn("reason", F.lit(f"{key}: repeated"))
-            # An inner join lets Spark broadcast whichever side is small; a semi join would not.
-            clashes = rows.join(stored[rules.name].select(key), key)
-            yield clashes.withColumn("reason", F.lit(f"{key}: already_stored"))
-        for parent in rules.parents:
-            if parent not in inserts:
-                orphans = foreign_key_violations(rows, stored[parent.name], parent.primary_key)
-                yield orphans.withColumn("reason", F.lit(f"{parent.primary_key}: foreign_key"))
+def _examine(stored: Tables, inserts: Inserts, rules: TableRules, unit: str) -> tuple[DataFrame, DataFrame]:
+    """The faults that one table's new rows have by themselves, and the keys that they take or need."""
+    rows = inserts[rules]
+    size = rows.count()
 
+    def faulty(offenders: DataFrame, reason: str) -> DataFrame:
+        return offenders.select(unit, F.lit(reason).alias("reason"))
 
-def _key_claims(stored: Tables, inserts: Inserts, unit: str) -> Iterator[DataFrame]:
-    for rules, rows in inserts.items():
-        for key in rules.keys:
-            yield rows.dropna(subset=[key]).select(unit, _resource(rules, key), F.lit(1).alias("amount"))
-        for parent in rules.parents:
-            if parent in inserts:
-                key = parent.primary_key
-                unmatched = foreign_key_violations(rows, stored[parent.name], key)
-                yield unmatched.select(unit, _resource(parent, key), F.lit(USED_UP).alias("amount"))
+    checks = {f"{check.column}: {check.rule}": check for check in rules.row_checks}
+    faults, wishes = [check_violations(rows, checks, "reason").select(unit, "reason")], []
+    for key in rules.keys:
+        keyed = rows.dropna(subset=[key])
+        clashes = keyed.join(keys_to_match(stored[rules.name], rows, key, size), key, "left_semi")
+        faults.append(faulty(clashes, f"{key}: already_stored"))
+        faults.append(faulty(repeated_keys(keyed, [unit, key]), f"{key}: repeated"))
+        wishes.append(keyed.select(unit, _resource(rules, key), F.lit(1).alias("amount")))
+    for parent in rules.parents:
+        key = parent.primary_key
+        unmatched = foreign_key_violations(rows, keys_to_match(stored[parent.name], rows, key, size), key)
+        if parent in inserts:
+            wishes.append(unmatched.select(unit, _resource(parent, key), F.lit(USED_UP).alias("amount")))
+        else:
+            faults.append(faulty(unmatched, f"{key}: foreign_key"))
+    return union_all(faults), union_all(wishes)
 
 
 def _resource(rules: TableRules, key: str) -> Column:
-    """Table, column and value on a line each, so that equal values of different keys stay apart."""
-    return F.concat(F.lit(f"{rules.name}\n{key}\n"), F.col(key).cast("string")).alias("resource")
+    """Column, table and value on a line each, so that equal values of different keys stay apart."""
+    return F.concat(F.lit(f"{key}\n{rules.name}\n"), F.col(key).cast("string")).alias("resource")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.columns import same_keys
 from shelfline.operators.frames import union_all
+from shelfline.workspace import checkpoint
 
 # A few megabytes of ids, or a hundred of file paths.
 BROADCAST_KEYS = 250_000
@@ -48,6 +49,12 @@ def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(keys) if at_most <= BROADCAST_KEYS else keys
 
 
+def checkpoint_keys(keys: DataFrame) -> DataFrame:
+    """Compute a narrow frame that is often tiny, and mark it for broadcast if it is."""
+    computed = checkpoint(keys)
+    return broadcast_if_few(computed, computed.count())
+
+
 def rows_with_keys(table: DataFrame, keys: DataFrame, key: str, at_most: int) -> DataFrame:
     """The rows of ``table`` whose key, null included, is among ``at_most`` different ``keys``.
 
@@ -57,8 +64,18 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, key: str, at_most: int) ->
     return table.alias("stored").join(wanted.alias("wanted"), same_keys("stored", "wanted", [key]), "left_semi")
 
 
+def keys_to_match(table: DataFrame, rows: DataFrame, key: str, at_most: int) -> DataFrame:
+    """The unique ``key`` column of ``table``, made ready for a join with ``at_most`` rows.
+
+    For a few rows it is cut down to the keys that they ask for, so the table is scanned but not shuffled.
+    """
+    keys = table.select(key)
+    if at_most > BROADCAST_KEYS:
+        return keys
+    return F.broadcast(keys.join(F.broadcast(rows.select(key)), key, "left_semi"))
+
+
 def flag_known_keys(rows: DataFrame, table: DataFrame, key: str, flag: str, at_most: int) -> DataFrame:
     """Add ``flag`` to ``at_most`` rows: whether their ``key`` is in ``table``, where it is unique."""
-    found = rows_with_keys(table.select(key), rows.select(key).distinct(), key, at_most)
-    marked = broadcast_if_few(found.withColumn(flag, F.lit(True)), at_most)
-    return rows.join(marked, key, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    known = keys_to_match(table, rows, key, at_most).withColumn(flag, F.lit(True))
+    return rows.join(known, key, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from shelfline.functions.money import parse_whole_money
 from shelfline.functions.numbers import or_zero, ratio
 from shelfline.functions.pricing import discounted_price, ignores_discount
-from shelfline.operators.cleaning import duplicate_report, nan_to_null
+from shelfline.operators.cleaning import nan_to_null
 from shelfline.operators.frames import side_by_side
-from shelfline.operators.profiling import shape, total_nulls
-from shelfline.plans.catalog_cleaning import DEFAULTS, clean_catalog, first_listings, prepare_listings
+from shelfline.operators.profiling import shape
+from shelfline.plans.catalog_cleaning import DEFAULTS, clean_catalog, distinct_listings, first_listings
 
 _PRICE_COLUMNS = ("initial_price", "discount", "final_price")
 
@@ -69,23 +69,26 @@ def seller_quality(listings: DataFrame) -> DataFrame:
 
 def control_figures(listings: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row that accounts for a cleaning run, from its raw ``listings`` and the ``catalog`` it made."""
-    loaded = listings.drop("seq")
-    prepared = prepare_listings(loaded)
-    outcome = catalog.agg(
-        F.count("*").alias("products"),
+    distinct = distinct_listings(listings)
+    nulls_in_row = sum(F.col(name).isNull().cast("int") for name in distinct.columns)
+    prepared = distinct.agg(
+        or_zero(F.sum("copies")).alias("prepared_rows"),
+        F.count("*").alias("distinct_rows"),
+        or_zero(F.sum(nulls_in_row * F.col("copies"))).alias("remaining_nulls"),
+    )
+    cleaned = catalog.agg(
+        F.count("*").alias("rows_after"),
         F.count_if("was_repaired").alias("inconsistent_before"),
         F.count_if(ignores_discount()).alias("inconsistent_after"),
         F.avg("initial_price").alias("mean_price"),
         or_zero(F.sum("savings_amount")).alias("total_savings"),
     )
-    duplicates = duplicate_report(prepared, prepared.columns)
-    return side_by_side(shape(loaded), total_nulls(prepared), duplicates, outcome).select(
+    return side_by_side(shape(listings.drop("seq")), prepared, cleaned).select(
         F.col("total_rows").alias("rows_loaded"),
         F.col("total_columns").alias("columns_loaded"),
-        (F.col("total_rows") - F.col("rows_before")).alias("rows_rejected"),
-        F.col("total_nulls").alias("remaining_nulls"),
-        F.col("rows_removed").alias("exact_duplicates"),
-        (F.col("rows_before") - F.col("products")).alias("duplicate_ids"),
-        F.col("products").alias("rows_after"),
-        *("inconsistent_before", "inconsistent_after", "mean_price", "total_savings"),
+        (F.col("total_rows") - F.col("prepared_rows")).alias("rows_rejected"),
+        "remaining_nulls",
+        (F.col("prepared_rows") - F.col("distinct_rows")).alias("exact_duplicates"),
+        (F.col("prepared_rows") - F.col("rows_after")).alias("duplicate_ids"),
+        *cleaned.columns,
     )

@@ -1,6 +1,8 @@
 """A Spark session set up for the library's jobs."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,7 @@ SETTINGS = {
     # Recording the Python call site of every expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_OVERRIDING = threading.RLock()
 
 
 def build_session(
@@ -32,3 +35,21 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
         }
     return SparkSession.builder.appName(app_name).config(map=chosen | dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str], if_unset: bool = False) -> Iterator[None]:
+    """Change session settings for a block, or only those that have no value yet. Threads take turns."""
+    with _OVERRIDING:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                if before[name] is None or not if_unset:
+                    spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -8,10 +8,13 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.sources.tables import SCHEMAS, read_parquet, table_path
+from shelfline.session import temporary_settings
+from shelfline.sources.tables import SCHEMAS, read_parquet, read_table, table_path
 from shelfline.workspace import scratch_folder
 
 BATCH_BYTES = 64 * 2**30
+# Every state partition is a database to open and commit in each batch, so a small backfill uses few.
+MIN_ROWS_PER_STATE_PARTITION = 50_000
 
 StartJob = Callable[..., StreamingQuery]
 
@@ -27,15 +30,20 @@ def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], start: Sta
     The job first runs on one file of each table and stops, so that a mistake shows before the long part.
     It is then restarted from its checkpoint and takes the other files in the remaining ``batches``.
     """
+    sizes = {table: read_table(spark, data_dir, table).count() for table in tables}
     trial, rest = [], []
-    for table in tables:
-        folder, files = _in_several_files(spark, table_path(data_dir, table), table, batches)
-        first_name = unquote(min(files, default="none").rpartition("/")[2])
-        trial.append(_stream(spark, folder, table, pathGlobFilter=re.sub(r"\W", r"\\\g<0>", first_name)))
-        files_per_batch = math.ceil((len(files) - 1) / (batches - 1))
+    for table, size in sizes.items():
+        folder, files = _in_several_files(spark, table_path(data_dir, table), table, size, batches)
+        trial.append(_stream(spark, folder, table, pathGlobFilter=_name_pattern(min(files))))
+        files_per_batch = math.ceil((len(files) - 1) / max(batches - 1, 1))
         rest.append(_stream(spark, folder, table, maxFilesPerTrigger=max(files_per_batch, 1)))
+
+    worthwhile = sum(sizes.values()) // MIN_ROWS_PER_STATE_PARTITION + 1
+    partitions = min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
     for streams in (trial, rest):
-        start(*streams).awaitTermination()
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            query = start(*streams)
+        query.awaitTermination()
 
 
 def _stream(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
@@ -43,12 +51,17 @@ def _stream(spark: SparkSession, folder: str, table: str, **options: object) ->
     return spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", **options).parquet(folder)
 
 
-def _in_several_files(spark: SparkSession, path: str, table: str, wanted: int) -> tuple[str, list[str]]:
-    """A folder with the table's rows, and its files. Only a table in too few files is copied for that."""
+def _in_several_files(spark: SparkSession, path: str, table: str, size: int, wanted: int) -> tuple[str, list[str]]:
+    """A folder with the table's ``size`` rows, and its files. Only a table in too few files is copied."""
     rows = read_parquet(spark, path, table)
     files = rows.inputFiles()
-    if len(files) >= wanted:
+    if len(files) >= max(wanted, 2):
         return path, files
     folder = scratch_folder(spark, f"{table}-inbox")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(folder)
+    rows.write.option("maxRecordsPerFile", math.ceil(size / wanted)).parquet(folder)
     return folder, read_parquet(spark, folder, table).inputFiles()
+
+
+def _name_pattern(file_uri: str) -> str:
+    """A glob that matches exactly this file's name."""
+    return re.sub(r"\W", r"\\\g<0>", unquote(file_uri.rpartition("/")[2]))

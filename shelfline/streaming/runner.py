@@ -1,14 +1,13 @@
 """Running a stream into snapshot tables exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.functions.columns import named
+from shelfline.session import temporary_settings
 from shelfline.sources.snapshots import Change, Snapshot
 from shelfline.workspace import checkpoint
 
@@ -21,7 +20,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _LAST_BATCH = "last stream batch"
-_STARTING = threading.Lock()
 
 
 def commit_each_batch(
@@ -47,7 +45,8 @@ def commit_each_batch(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    with _STARTING, _defaults(spark, STATE_SETTINGS):
+    # A query copies the settings when it starts, so the session can have its own back right afterwards.
+    with temporary_settings(spark, STATE_SETTINGS, if_unset=True):
         return writer.start(checkpointLocation=f"{root}/_stream")
 
 
@@ -61,16 +60,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_seen", F.current_timestamp())
     is_new = (F.min("_seen") == F.max("_seen")).alias("_is_new")
     return stamped.groupBy(*map(named, stream.columns)).agg(is_new).filter("_is_new").drop("_is_new")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be taken back right afterwards."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

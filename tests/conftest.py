@@ -1,6 +1,6 @@
 import pytest
 
-from shelfline.session import build_session
+from shelfline.session import build_session, temporary_settings
 from shelfline.sources import csv_files, files
 from shelfline.sources.snapshots import Snapshot
 from tests import awkward_tables, support
@@ -59,7 +59,7 @@ def whole_or_split_files(request, spark, monkeypatch):
     if request.param == "split files":
         monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 20)
         monkeypatch.setattr(csv_files, "PIECE_RECORDS", 50)
-    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         yield
 
 
@@ -70,5 +70,5 @@ def as_if_large(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with support.settings(spark, values):
+    with temporary_settings(spark, values):
         yield

@@ -7,10 +7,11 @@ import pytest
 
 from shelfline import commands
 from shelfline.jobs import catalog
+from shelfline.session import temporary_settings
 from shelfline.sources import csv_files
 from shelfline.sources.deliveries import Deliveries
 from shelfline.sources.snapshots import Snapshot
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame
 
 HEADER = (
     "product_id,title,category,rating,initial_price,discount,final_price,"
@@ -81,7 +82,7 @@ def test_a_large_file_among_small_ones_is_shared_out_and_keeps_its_order(spark,
     monkeypatch.setattr(csv_files, "PIECE_RECORDS", 50)
     ids = [number if number % 7 else "unreadable" for number in range(400)]
     deliver(inbox, "listings 5.csv", *(listing(product_id, '"two\nlines"') for product_id in ids))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         loaded = commands.load_deliveries(spark, str(inbox), output.root).read(catalog.LISTINGS)
     files = {2: [1, 2], 5: [product_id for product_id in ids if product_id != "unreadable"], 10: [1, 2]}
     expected = [(file_id, *record) for file_id in files for record in enumerate(files[file_id], start=1)]

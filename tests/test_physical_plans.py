@@ -7,18 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.cli import ready_made_queries
-from shelfline.operators import constraints
+from shelfline.operators.joins import summary_by_key
 from shelfline.plans import shop_orders
+from shelfline.session import temporary_settings
 from shelfline.sources.date_layout import read_date_range, write_by_date
 from shelfline.sources.tables import read_table
-from tests.support import assert_same_rows, data_folder, executed_plan, settings
+from tests.support import assert_same_rows, data_folder, executed_plan
 
 QUERIES = ready_made_queries()
 
 
 @pytest.fixture
 def plan_of(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield lambda name: executed_plan(QUERIES[name](spark, data_folder("sf0.001")))
 
 
@@ -80,7 +81,7 @@ def test_ranked_reports_come_in_their_order(spark, sample, name):
         lambda customers, orders: shop_orders.orders_keeping_orphans(orders, customers),
         shop_orders.customers_with_orders,
         shop_orders.customer_order_audit,
-        lambda _, orders: constraints.unique_violations(orders, "customer_id"),
+        lambda _, orders: orders.join(summary_by_key(orders, "customer_id", F.count("*")), "customer_id"),
     ],
     ids=["all children", "all parents", "both", "back to a summary"],
 )
@@ -98,7 +99,7 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, join):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
-    with settings(spark, scaled_down):
+    with temporary_settings(spark, scaled_down):
         assert "skew=true" in executed_plan(join(customers, orders))
 
 

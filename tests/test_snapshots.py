@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline import workspace
+from shelfline.session import temporary_settings
 from shelfline.sources import snapshots
 from shelfline.sources.snapshots import Append, Replace, Snapshot, Upsert
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 
 def test_appends_widen_a_table_and_old_versions_stay_readable(spark, output):
@@ -55,8 +56,8 @@ def test_a_commit_on_a_stale_snapshot_is_refused(spark, output):
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {workspace.CHECKPOINT_SETTING: str(tmp_path)}):
+    with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with temporary_settings(spark, {workspace.CHECKPOINT_SETTING: str(tmp_path)}):
             first, second = (workspace.scratch_folder(spark, "job") for _ in range(2))
     assert first != second and tmp_path in Path(first).parents
 
