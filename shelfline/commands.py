@@ -170,6 +170,8 @@ def stream_matches(
 def compact(spark: SparkSession, root: str, table: str) -> Snapshot:
     """Rewrite a table that many small commits have scattered into one folder, while its job is stopped."""
     snapshot = Snapshot.latest(spark, root)
+    if len(snapshot.folders(table)) == 1:
+        return snapshot
     return snapshot.commit({table: Replace(snapshot.read(table))})
 
 

@@ -9,7 +9,7 @@ that do not. A side is broadcast only where Spark, or a count, has found it smal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.columns import same_keys
+from shelfline.functions.columns import named, same_keys
 from shelfline.operators.frames import union_all
 from shelfline.workspace import checkpoint
 
@@ -20,10 +20,11 @@ BROADCAST_KEYS = 250_000
 def summary_by_key(df: DataFrame, key: str, *measures: Column) -> DataFrame:
     """Aggregate per key, for joining back to rows in which one key may be hot.
 
-    The key comes back as an aggregate of itself. The summary then gets a shuffle of its own in the
-    join, where reusing the aggregation's would keep all rows of a hot key in one task.
+    The key comes back through a condition that always holds, which hides from the planner how the summary
+    is partitioned. Reusing that partitioning in the join would keep all rows of a hot key in one task.
     """
-    return df.groupBy(F.col(key).alias("_key")).agg(F.first(key).alias(key), *measures).drop("_key")
+    same_key = F.when(F.count("*") > 0, F.col("_key")).alias(key)
+    return df.withColumn("_key", named(key)).groupBy("_key").agg(same_key, *measures).drop("_key")
 
 
 def childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

@@ -45,12 +45,9 @@ def seller_quality(listings: DataFrame) -> DataFrame:
 
     Counting per seller and product first spreads a dominant seller over all tasks.
     """
-    judged = nan_to_null(listings).select(
-        F.coalesce("seller_name", F.lit(DEFAULTS["seller_name"])).alias("seller_name"),
-        parse_whole_money("final_price").alias("final_price"),
-        *("product_id", "rating", "initial_price", "discount"),
-    )
-    per_product = judged.groupBy("seller_name", "product_id").agg(
+    named_sellers = nan_to_null(listings).fillna(DEFAULTS["seller_name"], "seller_name")
+    priced = named_sellers.withColumn("final_price", parse_whole_money("final_price"))
+    per_product = priced.groupBy("seller_name", "product_id").agg(
         F.count("*").alias("listings"),
         F.count_if(F.col("discount").isNull()).alias("missing_discounts"),
         F.count_if(F.col("final_price").isNull()).alias("unreadable_prices"),

@@ -60,10 +60,11 @@ def cohort_activity(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_customers"), F.sum("spent").alias("revenue"))
     )
     sizes = members.groupBy("join_month").agg(F.count("*").alias("cohort_size"))
-    return activity.join(sizes, "join_month").select(
-        *("join_month", "months_since_join", "cohort_size", "active_customers"),
-        ratio("active_customers", "cohort_size").alias("active_share"),
-        F.col("revenue").cast(monthly.schema["spent"].dataType),
+    return (
+        activity.join(sizes, "join_month")
+        .withColumn("active_share", ratio("active_customers", "cohort_size"))
+        .withColumn("revenue", F.col("revenue").cast(monthly.schema["spent"].dataType))
+        .select("join_month", "months_since_join", "cohort_size", "active_customers", "active_share", "revenue")
     )
 
 

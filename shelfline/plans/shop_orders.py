@@ -52,10 +52,8 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def orders_keeping_orphans(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every order, with its customer's name if ``has_customer``."""
-    return orders.join(_names(customers), "customer_id", "left").select(
-        *("order_id", "customer_id", "first_name", "last_name", "total_amount"),
-        F.col("has_customer").isNotNull().alias("has_customer"),
-    )
+    joined = orders.join(_names(customers), "customer_id", "left").fillna({"has_customer": False})
+    return joined.select("order_id", "customer_id", "first_name", "last_name", "total_amount", "has_customer")
 
 
 def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ PIECE_RECORDS = 200_000
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 _MISSHAPEN = "_misshapen_record"
 _DIALECT = {
     "escape": '"',
@@ -141,10 +142,23 @@ def _read_whole_files(spark: SparkSession, path: str, schema: T.StructType, file
 
 
 def _read_split_files(spark: SparkSession, path: str, schema: T.StructType, file_filter: Column) -> DataFrame:
-    """Read files as lines, which any task can start on, and put the records back together.
+    """Fields are cut by a pattern, because ``from_csv`` takes the character U+FFFF for the end of a record."""
+    fields = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    records = _rejoined_records(spark, path, file_filter).withColumn("fields", fields)
+    names = schema.names[:-1]
+    return records.select(
+        *(_unquoted(F.get("fields", index)).alias(name) for index, name in enumerate(names)),
+        F.when(F.size("fields") != len(names), F.col("text")).alias(_MISSHAPEN),
+        "file_path",
+        "piece",
+    )
+
+
+def _rejoined_records(spark: SparkSession, path: str, file_filter: Column) -> DataFrame:
+    """Read files as lines, which any task can start on, and put each record's ``text`` back together.
 
     A line starts a record if an even number of quotes precede it in its file. That needs well-formed
-    quoting: a quote in a field that is itself quoted, and doubled.
+    quoting: a field that holds a quote is itself quoted, and the quote doubled.
     """
     lines = (
         spark.read.options(**_LINES)
@@ -160,19 +174,21 @@ def _read_split_files(spark: SparkSession, path: str, schema: T.StructType, file
     numbered = running_totals_in_blocks(filled, "split", ["line"], {"record": is_start.cast("int")}, ["file_path"])
 
     own_lines = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
-    fields = F.from_csv(_without_final_cr(F.col("text")), schema.toDDL(), _DIALECT)
-    return (
+    return checkpoint(
         numbered.filter(F.col("record") > 1)
         .withColumn("piece", F.floor(F.col("record") / PIECE_RECORDS))
         .repartition("file_path", "piece")
         .groupBy("file_path", "piece", "record")
-        .agg(F.array_join(own_lines, "\n").alias("text"))
+        .agg(_without_final_cr(F.array_join(own_lines, "\n")).alias("text"))
         .sortWithinPartitions("file_path", "record")
-        .select(F.inline(F.array(fields)), "file_path", "piece")
-        .transform(checkpoint)
     )
 
 
+def _unquoted(field: Column) -> Column:
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def _without_final_cr(text: Column) -> Column:
     return F.regexp_replace(text, r"\r\z", "")
 

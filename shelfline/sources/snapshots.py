@@ -178,7 +178,8 @@ class Snapshot:
             return _write_whole(change, folder)
         if isinstance(change, Append):
             change.rows.write.parquet(folder)
-            widened = self.read(name).unionByName(change.rows, allowMissingColumns=True).schema
+            known = StructType.fromJson(table.schema)
+            widened = StructType([*known, *(new for new in change.rows.schema if new.name not in known.names)])
             return replace(table, schema=widened.jsonValue(), folders=[*table.folders, folder])
         if len(table.update_folders) >= MAX_UPDATE_FOLDERS:
             _overlay(self.read(name), change.rows, list(change.key)).write.parquet(folder)

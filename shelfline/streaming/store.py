@@ -28,8 +28,6 @@ def monitor_discounts(
 ) -> StreamingQuery:
     """Add one row to ``alerts`` for each deeply discounted line, and none when the line is sent again."""
     severity = F.when(F.col("profit").isNull(), "unknown").when(F.col("profit") < 0, "loss").otherwise("watch")
-    alerts = deep_discounts(lines, above).select(
-        *("row_id", "order_id", "order_date", "product_name", "discount", "sales", "profit"),
-        severity.alias("severity"),
-    )
+    shown = lines.select("row_id", "order_id", "order_date", "product_name", "discount", "sales", "profit")
+    alerts = deep_discounts(shown, above).withColumn("severity", severity)
     return commit_each_batch(first_arrivals(alerts), root, lambda _, new: {ALERTS: Append(new)}, interval)

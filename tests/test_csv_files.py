@@ -11,7 +11,7 @@ from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("whole_or_split_files")
 
-FRAGMENTS = ["a", " ", '"', '""', ",", "\n", "\r\n", "\rx", "\\", "#", "'", "\t", "₹", "🌿", "\u2028", "\0"]
+FRAGMENTS = ["a", " ", '"', '""', ",", "\n", "\r\n", "\rx", "\\", "#", "'", "\t", "₹", "🌿", "\u2028", "\uffff", "\0"]
 
 
 def awkward_rows(seed: int, count: int) -> list[tuple]:
