@@ -4,10 +4,12 @@ A job's output folder is a snapshot root. Running the job again publishes a new
 """
 
 from collections import deque
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfline.functions.pricing import DEEP_DISCOUNT
 from shelfline.jobs import catalog, reports, shop, store
@@ -16,14 +18,17 @@ from shelfline.operators import profiling, statistics
 from shelfline.plans import catalog_search
 from shelfline.plans.shop_integrity import CUSTOMERS, PRODUCTS
 from shelfline.sources.csv_files import read_csv
+from shelfline.sources.date_layout import read_date_range
 from shelfline.sources.deliveries import Deliveries
 from shelfline.sources.snapshots import Replace, Snapshot
-from shelfline.sources.tables import SHOP_TABLES, read_parquet, read_tables
+from shelfline.sources.tables import ORDER, SHOP_TABLES, read_parquet, read_tables
 from shelfline.streaming import catalog as catalog_streams
 from shelfline.streaming import shop as shop_streams
 from shelfline.streaming import store as store_streams
 from shelfline.streaming.inboxes import read_inbox
 
+ORDERS_BY_DATE = "orders_by_date"
+
 
 def profile_csv(spark: SparkSession, path: str) -> DataFrame:
     """Show each column of any CSV data with its inferred type and its present and missing values."""
@@ -81,6 +86,14 @@ def report_store(spark: SparkSession, lines: str, output: str, ask: StoreFilters
     return reports.write_store_reports(Snapshot.latest(spark, output), source, ask)
 
 
+def store_sql(spark: SparkSession, lines: str, statement: str, view: str = "order_lines") -> DataFrame:
+    """Run Spark SQL on the order lines, under spreadsheet headings such as `Order Date` and `Row ID`."""
+    source = read_parquet(spark, lines, "store_lines")
+    headings = [name.replace("_", " ").title().replace(" Id", " ID") for name in source.columns]
+    source.toDF(*headings).createOrReplaceTempView(view)
+    return _select(spark, statement)
+
+
 def report_shop(spark: SparkSession, tables: str, output: str, ask: ShopFilters = ShopFilters()) -> DataFrame:
     """Write the eleven reports of a shop or a data folder, and show their control totals."""
     return reports.write_shop_reports(Snapshot.latest(spark, output), *_shop_tables(spark, tables).values(), ask)
@@ -91,10 +104,23 @@ def audit_shop(spark: SparkSession, tables: str, output: str) -> DataFrame:
     return shop.audit_tables(Snapshot.latest(spark, output), _shop_tables(spark, tables))
 
 
+def shop_sql(spark: SparkSession, tables: str, statement: str) -> DataFrame:
+    """Run Spark SQL on a shop or a data folder, seen as customers, products, orders and order_items."""
+    for name, rows in _shop_tables(spark, tables).items():
+        rows.createOrReplaceTempView(name.removeprefix("shop_"))
+    return _select(spark, statement)
+
+
 def lay_out_orders(spark: SparkSession, tables: str, output: str) -> Snapshot:
     """Store the orders of a shop or a data folder by date, so that range reads skip other dates."""
     orders = _shop_tables(spark, tables)["shop_orders"]
-    return Snapshot.latest(spark, output).commit({"orders_by_date": Replace(orders, "order_date")})
+    return Snapshot.latest(spark, output).commit({ORDERS_BY_DATE: Replace(orders, "order_date")})
+
+
+def orders_between(spark: SparkSession, layout: str, first: date, last: date) -> DataFrame:
+    """Show the orders of a date range from the output of lay-out-orders, opening only its months."""
+    folder = Snapshot.latest(spark, layout).folder(ORDERS_BY_DATE)
+    return read_date_range(spark, folder, StructType.fromDDL(ORDER), "order_date", first, last)
 
 
 def init_shop(spark: SparkSession, shop_root: str, data_dir: str) -> Snapshot:
@@ -181,6 +207,11 @@ def show(spark: SparkSession, root: str, table: str | None = None) -> Snapshot |
     return snapshot if table is None else snapshot.read(table)
 
 
+def _select(spark: SparkSession, statement: str) -> DataFrame:
+    """Only a query can stand in parentheses. An INSERT would write into the tables past their constraints."""
+    return spark.sql(f"({statement.strip().removesuffix(';')}\n)")
+
+
 def _shop(spark: SparkSession, root: str) -> Snapshot:
     snapshot = Snapshot.latest(spark, root)
     if not set(SHOP_TABLES) <= set(snapshot.tables):

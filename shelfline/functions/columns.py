@@ -22,3 +22,8 @@ def as_column(value: Column | str) -> Column:
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     """An equi-join condition between two aliased frames, under which null matches null."""
     return reduce(and_, (named(key, left).eqNullSafe(named(key, right)) for key in keys))
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value for ``withColumn`` that the optimizer will not copy into every later filter on it."""
+    return F.explode(F.array(value))

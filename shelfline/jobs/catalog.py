@@ -48,12 +48,12 @@ def clean_and_summarize(output: Snapshot, listings: DataFrame) -> Snapshot:
 def load_deliveries(output: Snapshot, deliveries: Deliveries) -> Snapshot:
     """Add the sound records of the files not loaded before to ``listings``, typed, numbered and unchanged."""
     pending = deliveries.only(output.not_yet_in(LOADED_FILES, deliveries.files, "file_id"))
-    if pending.count == 0 and LISTINGS in output.tables:
+    if LISTINGS in output.tables and pending.names.isEmpty():
         return output
     records = pending.read()
     listings = with_record_numbers(records.accepted.drop("file_name"))
     return output.commit(
-        {LISTINGS: Append(listings), QUARANTINE: Append(records.rejected), LOADED_FILES: Append(pending.files)}
+        {LISTINGS: Append(listings), QUARANTINE: Append(records.rejected), LOADED_FILES: Append(pending.names)}
     )
 
 
@@ -72,7 +72,7 @@ def merge_deliveries(output: Snapshot, deliveries: Deliveries) -> Snapshot:
     A product keeps its first listing for good, and ``times_listed`` counts all its listings.
     """
     pending = deliveries.only(output.not_yet_in(MERGED_FILES, deliveries.files, "file_id"))
-    if pending.count == 0 and CATALOG in output.tables:
+    if CATALOG in output.tables and pending.names.isEmpty():
         return output
     records = pending.read()
     listings = records.accepted.drop("file_name").withColumnRenamed("file_id", "source_file_id")
@@ -88,6 +88,6 @@ def merge_deliveries(output: Snapshot, deliveries: Deliveries) -> Snapshot:
         {
             CATALOG: Upsert(merged, ("product_id",)),
             QUARANTINE: Append(records.rejected),
-            MERGED_FILES: Append(pending.files),
+            MERGED_FILES: Append(pending.names),
         }
     )

@@ -8,6 +8,7 @@ them, and savings use the repaired price.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.columns import computed_once
 from shelfline.functions.money import parse_whole_money
 from shelfline.functions.pricing import discounted_price, ignores_discount, mean_price_tier, savings
 from shelfline.operators.cleaning import distinct_rows, keep_first, nan_to_null
@@ -39,7 +40,7 @@ def unreadable_prices(listings: DataFrame) -> DataFrame:
 
 def prepare_listings(listings: DataFrame) -> DataFrame:
     """The listings with a readable ``final_price``, that price as a whole number, and defaults filled in."""
-    priced = fill_missing(listings).withColumn("final_price", parse_whole_money("final_price"))
+    priced = fill_missing(listings).withColumn("final_price", computed_once(parse_whole_money("final_price")))
     return priced.filter(F.col("final_price").isNotNull())
 
 

@@ -10,11 +10,10 @@ from shelfline.sources.csv_files import MISSING_MARKERS
 from shelfline.sources.deliveries import Deliveries
 from shelfline.sources.snapshots import Snapshot
 from shelfline.sources.tables import read_table
-from shelfline.workspace import scratch_folder
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
-    return Deliveries.unpack(read_table(spark, data_dir, "catalog_files"), scratch_folder(spark, "deliveries"))
+    return Deliveries.in_archive(read_table(spark, data_dir, "catalog_files"))
 
 
 def catalog_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

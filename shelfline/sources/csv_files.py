@@ -1,6 +1,6 @@
-"""CSV as spreadsheets and pandas write it: doubled quotes, quoted line breaks and significant spaces.
+"""Typed rows from CSV, and CSV from rows.
 
-Spark's defaults differ on each of these, and its typed reader forgives records with missing fields.
+Spark's typed reader forgives records with missing fields and knows a single marker for missing values.
 Records are therefore read as text, checked and only then converted.
 """
 
@@ -8,35 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.functions.columns import named
+from shelfline.functions.columns import computed_once, named
 from shelfline.functions.numbers import or_zero
-from shelfline.operators.ranking import running_totals_in_blocks
-from shelfline.workspace import checkpoint
+from shelfline.sources.csv_splitting import DIALECT, header, split_contents, split_files
 
 # The field values that stand for a missing value, besides the empty field.
 MISSING_MARKERS = (
     "N/A", "n/a", "NA", "<NA>", "#N/A", "#N/A N/A", "#NA", "NULL", "null", "None",
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
-# Spark gives a file with quoted line breaks to a single task. A larger one than this is shared out.
-LARGE_FILE_BYTES = 2**30
-PIECE_RECORDS = 200_000
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
-_MISSHAPEN = "_misshapen_record"
-_DIALECT = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "columnNameOfCorruptRecord": _MISSHAPEN,
-}
-# Records are split at LF, so that one file may mix line endings.
-_LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
-# Column pruning is off because a parser that skips fields cannot count them.
-_WHOLE_FILES = _DIALECT | _LINES | {"header": "true", "multiLine": "true", "columnPruning": "false"}
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -50,25 +33,27 @@ def read_records(
 ) -> DataFrame:
     """Read every record, sound or not, of CSV files that have at most ``largest_file`` bytes.
 
-    Besides the columns of ``schema``, each record has a ``reject_reason`` that is null if it is sound, and
-    otherwise its text in ``raw_record``. Its ``file_path`` and ``piece`` say where it is from. Pieces are
-    consecutive parts of a file, and each one's records come in order from one task.
+    Each has its ``file_path`` and ``piece``, its typed ``values`` as one struct, and a ``reject_reason``
+    that is null if it is sound. A rejected record keeps its text in ``raw_record``. Files whose
+    ``file_path`` fails ``file_filter`` are not opened.
+    """
+    return _checked(split_files(spark, path, len(schema), largest_file, F.lit(file_filter)), schema)
+
+
+def parse_records(files: DataFrame, content: str, schema: T.StructType) -> DataFrame:
+    """:func:`read_records` for rows that each hold a whole CSV file as text in their ``content`` column.
 
-    Files whose ``file_path`` fails ``file_filter`` are not opened.
+    A row's other columns take the place of ``file_path``. Quoting must be well formed.
     """
-    values = {field.name: _convert(named(field.name), field.dataType) for field in schema}
-    reason = F.when(F.col(_MISSHAPEN).isNotNull(), "wrong_field_count")
-    for name in (field.name for field in schema if field.dataType != T.StringType()):
-        reason = reason.when(~_is_missing(named(name)) & values[name].isNull(), f"unreadable_{name}")
-    rewritten = F.to_csv(F.struct(*map(named, schema.names)), _DIALECT)
-    texts = _read_as_text(spark, path, schema.names, largest_file, F.lit(file_filter))
-    return texts.withColumn("reject_reason", reason).select(
-        "file_path",
-        "piece",
-        *(value.alias(name) for name, value in values.items()),
-        "reject_reason",
-        F.when(F.col("reject_reason").isNotNull(), F.coalesce(_MISSHAPEN, rewritten)).alias("raw_record"),
-    )
+    return _checked(split_contents(files, content, len(schema)), schema)
+
+
+def record_position() -> Column:
+    """Sorts a file's records. Its ``row`` counts up without gaps within its ``piece``, from any start.
+
+    It must be taken from the records before any join or shuffle.
+    """
+    return F.struct("piece", F.monotonically_increasing_id().alias("row"))
 
 
 def read_csv(
@@ -80,22 +65,16 @@ def read_csv(
     sorts the rows by file and then as they stand in it, for operators that need to know what came first.
     """
     largest_file = list_files(spark, path).agg(or_zero(F.max("file_size"))).first()[0]
-    if isinstance(schema, str):
+    if schema is None:
+        schema = _infer_schema(spark, path, largest_file)
+    elif isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    records = read_records(spark, path, schema or _infer_schema(spark, path, largest_file), largest_file)
-    complaint = F.format_string("%s in %s: %s", "reject_reason", "file_path", "raw_record")
-    rows = records.filter(F.assert_true(F.col("reject_reason").isNull(), complaint).isNull())
+    columns = [named(name, "values") for name in schema.names]
     if position:
-        rows = rows.withColumn(position, F.struct("file_path", record_position().alias("record")))
-    return rows.drop("file_path", "piece", "reject_reason", "raw_record")
-
-
-def record_position() -> Column:
-    """Sorts a file's records. Its ``row`` counts up without gaps within its ``piece``, from any start.
-
-    It must be taken from :func:`read_records` before any join or shuffle.
-    """
-    return F.struct("piece", F.monotonically_increasing_id().alias("row"))
+        columns.append(F.struct("file_path", record_position().alias("record")).alias(position))
+    complaint = F.format_string("%s in %s: %s", "reject_reason", "file_path", "raw_record")
+    is_sound = F.assert_true(F.col("reject_reason").isNull(), complaint).isNull()
+    return read_records(spark, path, schema, largest_file).filter(is_sound).select(columns)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -103,105 +82,56 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     It reads back as the same rows, except that empty text and the missing markers come back as null.
     """
-    df.write.options(**_DIALECT, header=True, quoteAll=True, lineSep="\n").csv(path)
+    df.write.options(**DIALECT, quoteAll=True).csv(path)
 
 
 def _infer_schema(spark: SparkSession, path: str, largest_file: int) -> T.StructType:
     """Name columns by the header, and type each as bigint, double or string by all its present values."""
-    names = [name.removesuffix("\r") for name in spark.read.options(**_WHOLE_FILES).csv(path).columns]
 
-    def narrowest_type(name: str) -> Column:
-        whole, decimal = (
-            F.bool_and(_is_missing(named(name)) | _convert(named(name), kind).isNotNull())
-            for kind in (T.LongType(), T.DoubleType())
-        )
+    def narrowest_type(index: int) -> Column:
+        whole, decimal = (F.bool_and(~_is_unreadable(index, kind)) for kind in (T.LongType(), T.DoubleType()))
         return F.when(whole, "bigint").when(decimal, "double").otherwise("string")
 
-    texts = _read_as_text(spark, path, names, largest_file, F.lit(True))
-    kinds = texts.agg(*map(narrowest_type, names)).first()
+    names = header(spark, path)
+    records = _with_present_fields(split_files(spark, path, len(names), largest_file, F.lit(True)))
+    kinds = records.agg(*map(narrowest_type, range(len(names)))).first()
     return T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in zip(names, kinds)])
 
 
-def _read_as_text(
-    spark: SparkSession, path: str, names: list[str], largest_file: int, file_filter: Column
-) -> DataFrame:
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in [*names, _MISSHAPEN]])
-    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-    texts = _read_whole_files(spark, path, schema, file_filter & ~is_large)
-    if largest_file > LARGE_FILE_BYTES:
-        texts = texts.unionByName(_read_split_files(spark, path, schema, file_filter & is_large))
-    return texts.withColumn(names[-1], _without_final_cr(named(names[-1])))
-
-
-def _read_whole_files(spark: SparkSession, path: str, schema: T.StructType, file_filter: Column) -> DataFrame:
-    scanned = spark.read.schema(schema).options(**_WHOLE_FILES).csv(path)
-    has_one_field = F.coalesce(~F.col(_MISSHAPEN).contains(","), F.lit(schema.names[1] == _MISSHAPEN))
-    is_blank_line = named(schema.names[0]).eqNullSafe("\r") & has_one_field
-    located = scanned.select("*", "_metadata.file_path", F.lit(0).cast("bigint").alias("piece"))
-    return located.filter(file_filter & ~is_blank_line)
-
-
-def _read_split_files(spark: SparkSession, path: str, schema: T.StructType, file_filter: Column) -> DataFrame:
-    """Fields are cut by a pattern, because ``from_csv`` takes the character U+FFFF for the end of a record."""
-    fields = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    records = _rejoined_records(spark, path, file_filter).withColumn("fields", fields)
-    names = schema.names[:-1]
-    return records.select(
-        *(_unquoted(F.get("fields", index)).alias(name) for index, name in enumerate(names)),
-        F.when(F.size("fields") != len(names), F.col("text")).alias(_MISSHAPEN),
-        "file_path",
-        "piece",
-    )
-
-
-def _rejoined_records(spark: SparkSession, path: str, file_filter: Column) -> DataFrame:
-    """Read files as lines, which any task can start on, and put each record's ``text`` back together.
-
-    A line starts a record if an even number of quotes precede it in its file. That needs well-formed
-    quoting: a field that holds a quote is itself quoted, and the quote doubled.
-    """
-    lines = (
-        spark.read.options(**_LINES)
-        .text(path)
-        .select("value", "_metadata.file_path", F.col("_metadata.file_block_start").alias("split"))
-        .filter(file_filter)
-        .withColumn("line", F.monotonically_increasing_id())
-    )
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    counted = checkpoint(running_totals_in_blocks(lines, "split", ["line"], {"quotes": quotes}, ["file_path"]))
-    is_start = (F.col("quotes") - quotes).bitwiseAND(1) == 0
-    filled = counted.filter(~(is_start & F.col("value").isin("", "\r")))
-    numbered = running_totals_in_blocks(filled, "split", ["line"], {"record": is_start.cast("int")}, ["file_path"])
-
-    own_lines = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
-    return checkpoint(
-        numbered.filter(F.col("record") > 1)
-        .withColumn("piece", F.floor(F.col("record") / PIECE_RECORDS))
-        .repartition("file_path", "piece")
-        .groupBy("file_path", "piece", "record")
-        .agg(_without_final_cr(F.array_join(own_lines, "\n")).alias("text"))
-        .sortWithinPartitions("file_path", "record")
+def _checked(records: DataFrame, schema: T.StructType) -> DataFrame:
+    reason = F.when(F.col("misshapen").isNotNull(), "wrong_field_count")
+    for index, field in enumerate(schema):
+        if field.dataType != T.StringType():
+            reason = reason.when(_is_unreadable(index, field.dataType), f"unreadable_{field.name}")
+    values = F.struct(*(_value(index, field.dataType).alias(field.name) for index, field in enumerate(schema)))
+    text = F.coalesce("misshapen", F.array_join(F.transform("fields", _quoted), ",", '""'))
+    return (
+        _with_present_fields(records)
+        .withColumns({"values": values, "reject_reason": reason})
+        .withColumn("raw_record", F.when(F.col("reject_reason").isNotNull(), text))
+        .drop("fields", "present", "misshapen")
     )
 
 
-def _unquoted(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def _with_present_fields(records: DataFrame) -> DataFrame:
+    present = F.transform("fields", lambda text: F.when(~text.isin("", *MISSING_MARKERS), text))
+    return records.withColumn("present", computed_once(present))
 
 
-def _without_final_cr(text: Column) -> Column:
-    return F.regexp_replace(text, r"\r\z", "")
-
-
-def _is_missing(text: Column) -> Column:
-    return text.isNull() | (F.find_in_set(text, F.lit(",".join(["", *MISSING_MARKERS]))) > 0)
-
-
-def _convert(text: Column, data_type: T.DataType) -> Column:
-    """The field's value, or null. A cast alone would accept ``12d``, ``Infinity`` and outer spaces."""
+def _value(index: int, data_type: T.DataType) -> Column:
+    """A field's value, or null. A cast alone would accept ``12d``, ``Infinity`` and outer spaces."""
+    text = F.get("present", index)
     value = text.try_cast(data_type)
     if isinstance(data_type, T.IntegralType):
         return F.when(text.rlike(_INTEGER), value)
     if isinstance(data_type, T.FractionalType):
         return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
-    return F.when(~_is_missing(text), value)
+    return value
+
+
+def _is_unreadable(index: int, data_type: T.DataType) -> Column:
+    return F.get("present", index).isNotNull() & _value(index, data_type).isNull()
+
+
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

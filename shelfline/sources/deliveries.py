@@ -1,17 +1,19 @@
 """Catalog deliveries: CSV files of listings, numbered in the order in which they came."""
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.functions.numbers import or_zero
 from shelfline.operators.joins import broadcast_if_few
-from shelfline.sources.csv_files import list_files, read_records, record_position
+from shelfline.sources.csv_files import list_files, parse_records, read_records, record_position
 from shelfline.sources.tables import LISTING
-from shelfline.workspace import checkpoint
+from shelfline.workspace import checkpoint, scratch_folder
+
+# Creating and listing a small file takes far longer than parsing it, and one process has to list them all.
+MAX_UNPACKED_FILES = 1000
 
 
 @dataclass(frozen=True)
@@ -28,10 +30,13 @@ class Records:
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The CSV files under ``folder`` that ``files`` lists, with their id, name, path and size."""
+    """A set of delivered files, which ``files`` lists by ``file_id`` and ``file_name``.
+
+    Either they lie under ``folder`` and the list has their paths, or the list has their ``csv_text``.
+    """
 
-    folder: str
     files: DataFrame
+    folder: str | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Deliveries":
@@ -41,52 +46,44 @@ class Deliveries:
         clash = files.groupBy("file_id").count().filter(F.col("count") > 1).first()
         if clash:
             raise ValueError(f"Several files in {folder} have the number {clash.file_id}")
-        return cls(folder, files)
+        return cls(files, folder)
 
     @classmethod
-    def unpack(cls, archive: DataFrame, folder: str) -> "Deliveries":
-        """Write out an archive table that holds each file as one row's ``csv_text``, into a new folder."""
-        texts = archive.select("file_id", "csv_text")
-        cores = archive.sparkSession.sparkContext.defaultParallelism
-        if texts.rdd.getNumPartitions() < cores:
-            texts = texts.repartition(cores, "file_id")
+    def in_archive(cls, archive: DataFrame, max_unpacked: int = MAX_UNPACKED_FILES) -> "Deliveries":
+        """All files of a table that holds each one as a row's ``csv_text``.
+
+        They are written out to a scratch folder and read like any other deliveries, unless there are more
+        than ``max_unpacked``. Then they are parsed where they lie, by the same rules.
+        """
+        if archive.count() > max_unpacked:
+            return cls(archive)
+        spark = archive.sparkSession
+        folder = scratch_folder(spark, "deliveries")
+        texts = archive.select("file_id", "csv_text").repartition(spark.sparkContext.defaultParallelism, "file_id")
         texts.write.partitionBy("file_id").text(folder)
-        written = list_files(archive.sparkSession, folder).select(_file_id(), "*")
-        return cls(folder, checkpoint(archive.select("file_id", "file_name").join(written, "file_id")))
+        written = list_files(spark, folder).select(_file_id(), "*")
+        return cls(checkpoint(archive.select("file_id", "file_name").join(written, "file_id")), folder)
 
     @property
-    def count(self) -> int:
-        """The number of listed files."""
-        return self._extent.files
+    def names(self) -> DataFrame:
+        """The ``file_id`` and ``file_name`` of each file."""
+        return self.files.select("file_id", "file_name")
 
     def only(self, files: DataFrame) -> "Deliveries":
-        """The deliveries that ``files``, a part of this one's list, names."""
+        """The deliveries that ``files``, some rows of this one's list, names."""
         return replace(self, files=files)
 
     def read(self) -> Records:
-        """Parse the listed files. Files that sort before or after all of them are not opened."""
-        extent, schema = self._extent, StructType.fromDDL(LISTING)
-        in_span = F.col("file_path").between(extent.first_path, extent.last_path)
-        records = read_records(self.files.sparkSession, self.folder, schema, extent.largest, in_span)
-        files = broadcast_if_few(self.files, extent.files)
-
-        def with_file(rows: DataFrame, *details: str) -> DataFrame:
-            return rows.join(files, "file_path").select("file_id", "file_name", *schema.names, *details)
-
-        is_sound = F.col("reject_reason").isNull()
-        return Records(
-            accepted=with_file(records.filter(is_sound).withColumn("position", record_position()), "position"),
-            rejected=with_file(records.filter(~is_sound), "reject_reason", "raw_record"),
-        )
-
-    @cached_property
-    def _extent(self) -> Row:
-        return self.files.agg(
-            F.count("*").alias("files"),
-            F.min("file_path").alias("first_path"),
-            F.max("file_path").alias("last_path"),
-            or_zero(F.max("file_size")).alias("largest"),
-        ).first()
+        """Parse the listed files."""
+        schema = StructType.fromDDL(LISTING)
+        if self.folder is None:
+            return _sorted_out(parse_records(self.files, "csv_text", schema))
+        extent = (F.count("*"), F.min("file_path"), F.max("file_path"), or_zero(F.max("file_size")))
+        count, first_path, last_path, largest = self.files.agg(*extent).first()
+        # Files that sort before or after all listed ones are not even opened.
+        in_span = F.col("file_path").between(first_path, last_path)
+        records = read_records(self.files.sparkSession, self.folder, schema, largest, in_span)
+        return _sorted_out(records, broadcast_if_few(self.files, count))
 
 
 def with_record_numbers(accepted: DataFrame) -> DataFrame:
@@ -104,6 +101,18 @@ def with_record_numbers(accepted: DataFrame) -> DataFrame:
     )
 
 
+def _sorted_out(records: DataFrame, files_by_path: DataFrame | None = None) -> Records:
+    def with_file(rows: DataFrame, *details: str) -> DataFrame:
+        named_rows = rows if files_by_path is None else rows.join(files_by_path, "file_path")
+        return named_rows.select("file_id", "file_name", "values.*", *details)
+
+    is_sound = F.col("reject_reason").isNull()
+    return Records(
+        accepted=with_file(records.filter(is_sound).withColumn("position", record_position()), "position"),
+        rejected=with_file(records.filter(~is_sound), "reject_reason", "raw_record"),
+    )
+
+
 def _decoded_path() -> Column:
     """Spark reports paths percent-encoded, but with a plus sign standing for itself."""
     return F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))

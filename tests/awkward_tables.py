@@ -10,12 +10,10 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from shelfline.sources.tables import SCHEMAS, table_path
+from tests.support import arrow_table
 
 NAN = float("nan")
 BIG = 2**40
@@ -143,6 +141,5 @@ def write_awkward(folder: Path, seed: int = 7) -> str:
 
 def _write(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        pq.write_table(pa.Table.from_pylist(rows, schema), table_path(str(folder), name))
+        pq.write_table(arrow_table(name, rows), table_path(str(folder), name))
     return str(folder)

@@ -1,7 +1,7 @@
 import pytest
 
 from shelfline.session import build_session, temporary_settings
-from shelfline.sources import csv_files, files
+from shelfline.sources import csv_splitting, files
 from shelfline.sources.snapshots import Snapshot
 from tests import awkward_tables, support
 
@@ -57,8 +57,8 @@ def crash_once(monkeypatch):
 def whole_or_split_files(request, spark, monkeypatch):
     """Read CSV files as small ones are read, and then as large ones are."""
     if request.param == "split files":
-        monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 20)
-        monkeypatch.setattr(csv_files, "PIECE_RECORDS", 50)
+        monkeypatch.setattr(csv_splitting, "LARGE_FILE_BYTES", 20)
+        monkeypatch.setattr(csv_splitting, "PIECE_RECORDS", 50)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         yield
 

@@ -6,8 +6,10 @@ import re
 from collections.abc import Iterable
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfline.sources.tables import SCHEMAS, table_path
@@ -23,10 +25,14 @@ def records(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 
 
+def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
+    """Rows under the named table's schema. Columns that a row leaves out are null."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
+
+
 def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
-    """A frame with the named table's schema. Columns that a row leaves out are null."""
-    schema = StructType.fromDDL(SCHEMAS[table])
-    return spark.createDataFrame([tuple(row.get(name) for name in schema.names) for row in rows], schema)
+    """:func:`arrow_table` as a frame."""
+    return spark.createDataFrame(arrow_table(table, rows), StructType.fromDDL(SCHEMAS[table]))
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:

@@ -8,9 +8,10 @@ import pytest
 from shelfline import commands
 from shelfline.jobs import catalog
 from shelfline.session import temporary_settings
-from shelfline.sources import csv_files
-from shelfline.sources.deliveries import Deliveries
+from shelfline.sources import csv_splitting
+from shelfline.sources.deliveries import Deliveries, with_record_numbers
 from shelfline.sources.snapshots import Snapshot
+from shelfline.sources.tables import read_table
 from tests.support import assert_same_rows, frame
 
 HEADER = (
@@ -78,8 +79,8 @@ def test_no_file_is_loaded_twice_and_a_late_one_is_not_lost(spark, inbox, output
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_file_among_small_ones_is_shared_out_and_keeps_its_order(spark, inbox, output, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
-    monkeypatch.setattr(csv_files, "PIECE_RECORDS", 50)
+    monkeypatch.setattr(csv_splitting, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_splitting, "PIECE_RECORDS", 50)
     ids = [number if number % 7 else "unreadable" for number in range(400)]
     deliver(inbox, "listings 5.csv", *(listing(product_id, '"two\nlines"') for product_id in ids))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
@@ -89,6 +90,13 @@ def test_a_large_file_among_small_ones_is_shared_out_and_keeps_its_order(spark,
     assert_same_rows(loaded.select("file_id", "record_no", "product_id"), expected)
 
 
+def test_an_archive_reads_the_same_in_place_as_unpacked(spark, data_dir):
+    archive = read_table(spark, data_dir, "catalog_files")
+    unpacked, in_place = (Deliveries.in_archive(archive, limit).read() for limit in (1000, -1))
+    assert_same_rows(with_record_numbers(in_place.accepted), with_record_numbers(unpacked.accepted))
+    assert_same_rows(in_place.rejected, unpacked.rejected)
+
+
 def test_files_that_were_loaded_before_are_not_opened_again(spark, inbox):
     (inbox / "listings 01.csv.gz").write_text("not gzip, so opening this file fails")
     deliveries = Deliveries.in_folder(spark, str(inbox))

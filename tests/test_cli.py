@@ -1,13 +1,17 @@
 """The jobs as a user starts them."""
 
 import pytest
+from pyspark.errors import ParseException
 
+from shelfline import commands
 from shelfline.cli import main
 from shelfline.jobs.store import load_order_lines
 from shelfline.operators.constraints import ConstraintError
-from shelfline.queries.store_sales import MONTHLY_SALES_SQL
+from shelfline.queries.shop_orders import ORDERS_DATE_LAYOUT_SQL
+from shelfline.queries.store_sales import MONTHLY_SALES_SQL, TOP_CUSTOMERS_SQL
 from shelfline.sources.snapshots import Snapshot
 from shelfline.sources.tables import table_path
+from tests import awkward_tables
 from tests.support import assert_same_rows, data_folder, frame, records, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -59,6 +63,24 @@ def test_a_day_in_the_shop_breaks_no_further_constraint(spark, small, tmp_path,
     assert Snapshot.latest(spark, shop).read("shop_orders").count() > len(records(small, "shop_orders"))
 
 
+def test_plain_sql_sees_the_familiar_names_and_cannot_write(spark, small, tmp_path):
+    totals = "SELECT `Customer Name`, SUM(Sales) AS s FROM order_lines GROUP BY 1 ORDER BY s DESC LIMIT 10; "
+    found = commands.store_sql(spark, table_path(small, "store_lines"), totals)
+    assert found.collect() == [row[:2] for row in run_sql(small, f"{TOP_CUSTOMERS_SQL} ORDER BY sort_pos")[1]]
+
+    tables = awkward_tables.write_awkward(tmp_path)
+    assert commands.shop_sql(spark, tables, "SELECT COUNT(*) FROM order_items -- all of them").first()[0] == 400
+    with pytest.raises(ParseException):
+        commands.shop_sql(spark, tables, "INSERT INTO orders SELECT * FROM orders")
+
+
+def test_a_month_is_read_back_from_the_latest_date_layout(spark, small, output, tmp_path):
+    for _ in range(2):
+        main(["lay-out-orders", small, output.root])
+    main(["orders-between", output.root, "2025-01-01", "2025-01-31", "--save", str(tmp_path / "january")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "january")), run_sql(small, ORDERS_DATE_LAYOUT_SQL)[1])
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path, output):
     frame(spark, "store_lines", [{"row_id": 1}, {"row_id": 2}]).write.parquet(str(tmp_path / "inbox"))
     main(["stream-monthly-sales", str(tmp_path / "inbox"), output.root])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
-from shelfline.sources.csv_files import MISSING_MARKERS, read_csv, read_records, write_csv
+from shelfline.sources.csv_files import MISSING_MARKERS, parse_records, read_csv, read_records, write_csv
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("whole_or_split_files")
@@ -38,6 +38,9 @@ def test_awkward_text_and_mixed_line_endings_read_in_file_order(spark, tmp_path)
     found = read_csv(spark, str(tmp_path), "a string, b string, c string", position="at")
     assert found.orderBy("at").drop("at").collect() == expected
 
+    contents = spark.createDataFrame([(file.read_bytes().decode(),) for file in sorted(tmp_path.iterdir())], ["csv"])
+    assert parse_records(contents, "csv", found.drop("at").schema).select("values.*").collect() == expected
+
 
 def test_an_export_reads_back_exactly(spark, tmp_path):
     numbers = [(None, None), (2**63 - 1, 1e-7), (-(2**63), 1.23456789e21), (0, 0.1 + 0.2)]
