@@ -8,6 +8,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal, InvalidOperation
 from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,13 +94,20 @@ def _add_argument(parser: argparse.ArgumentParser, name: str, kind: type, defaul
     if typing.get_origin(kind) is list:
         details = {"type": typing.get_args(kind)[0], "nargs": "+"}
     else:
-        details = {"type": date.fromisoformat if kind is date else kind}
+        details = {"type": {date: date.fromisoformat, Decimal: _decimal}.get(kind, kind)}
     if default is inspect.Parameter.empty:
         parser.add_argument(name, **details)
     else:
         parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **details)
 
 
+def _decimal(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number") from None
+
+
 def _value(parameter: inspect.Parameter, arguments: dict) -> object:
     kind = parameter.annotation
     if dataclasses.is_dataclass(kind):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfline.operators.constraints import TableRules, Tables, audit
 from shelfline.operators.frames import union_all
 from shelfline.operators.inserts import rejected_inserts
+from shelfline.operators.joins import summary_by_key
 from shelfline.plans import shop_integrity, shop_stock
 from shelfline.plans.shop_integrity import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
 from shelfline.plans.shop_transactions import settle
@@ -77,9 +78,10 @@ def place_orders(shop: Snapshot, new_orders: DataFrame, new_items: DataFrame) ->
     """
     orders = shop.not_yet_in(TRANSACTIONS, new_orders, "txn_id")
     items = shop.not_yet_in(TRANSACTIONS, new_items, "txn_id")
-    strays = shop.not_yet_in(QUARANTINED_ITEMS, items.join(new_orders, "txn_id", "left_anti"), "txn_id")
+    strays = items.join(new_orders, "txn_id", "left_anti")
     if TRANSACTIONS in shop.tables:
         orders = checkpoint(orders)
+        strays = strays.join(summary_by_key(shop.read(QUARANTINED_ITEMS), "txn_id"), "txn_id", "left_anti")
         if orders.isEmpty() and strays.isEmpty():
             return shop
 

@@ -6,19 +6,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that Spark reads once, when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Split the partition of a hot join key, even where that costs one more shuffle afterwards.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression takes longer than planning most queries.
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+QUERY_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split the partition of a hot join key, even where that costs one more shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 _OVERRIDING = threading.RLock()
 
 
@@ -26,7 +28,7 @@ def build_session(
     app_name: str = "shelfline", local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session on the cluster that ``spark-submit`` names, or on ``local_cores`` of this machine."""
-    chosen = dict(SETTINGS)
+    chosen = dict(STARTUP_SETTINGS)
     if local_cores is not None:
         chosen |= {
             "spark.master": f"local[{local_cores}]",
@@ -34,7 +36,11 @@ def build_session(
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
             "spark.ui.showConsoleProgress": "false",
         }
-    return SparkSession.builder.appName(app_name).config(map=chosen | dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=chosen | dict(settings or {})).getOrCreate()
+    for name, value in QUERY_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

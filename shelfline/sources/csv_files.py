@@ -37,7 +37,7 @@ def read_records(
     that is null if it is sound. A rejected record keeps its text in ``raw_record``. Files whose
     ``file_path`` fails ``file_filter`` are not opened.
     """
-    return _checked(split_files(spark, path, len(schema), largest_file, F.lit(file_filter)), schema)
+    return _checked(split_files(spark, path, schema.names, largest_file, F.lit(file_filter)), schema)
 
 
 def parse_records(files: DataFrame, content: str, schema: T.StructType) -> DataFrame:
@@ -93,7 +93,7 @@ def _infer_schema(spark: SparkSession, path: str, largest_file: int) -> T.Struct
         return F.when(whole, "bigint").when(decimal, "double").otherwise("string")
 
     names = header(spark, path)
-    records = _with_present_fields(split_files(spark, path, len(names), largest_file, F.lit(True)))
+    records = _with_present_fields(split_files(spark, path, names, largest_file, F.lit(True)))
     kinds = records.agg(*map(narrowest_type, range(len(names)))).first()
     return T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in zip(names, kinds)])
 
@@ -114,8 +114,9 @@ def _checked(records: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _with_present_fields(records: DataFrame) -> DataFrame:
+    """Add the fields with null for a missing one. Those of a misshapen record belong to no known column."""
     present = F.transform("fields", lambda text: F.when(~text.isin("", *MISSING_MARKERS), text))
-    return records.withColumn("present", computed_once(present))
+    return records.withColumn("present", computed_once(F.when(F.col("misshapen").isNull(), present)))
 
 
 def _value(index: int, data_type: T.DataType) -> Column:

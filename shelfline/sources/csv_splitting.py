@@ -10,8 +10,9 @@ and records that end in LF or CRLF. Every function here returns these columns:
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfline.functions.columns import computed_once
+from shelfline.functions.columns import computed_once, named
 from shelfline.operators.ranking import running_totals_in_blocks
 from shelfline.workspace import checkpoint
 
@@ -38,16 +39,16 @@ def header(spark: SparkSession, path: str) -> list[str]:
     return [name.removesuffix("\r") for name in spark.read.options(**_WHOLE_FILES).csv(path).columns]
 
 
-def split_files(spark: SparkSession, path: str, width: int, largest_file: int, file_filter: Column) -> DataFrame:
-    """The records, of ``width`` fields, in the files under ``path`` whose ``file_path`` passes a filter.
+def split_files(spark: SparkSession, path: str, names: list[str], largest_file: int, file_filter: Column) -> DataFrame:
+    """The records of the files under ``path`` whose ``file_path`` passes a filter, each with that path.
 
-    Each comes with that ``file_path``. No file may have more than ``largest_file`` bytes.
+    The files should have the columns ``names``, and none may have more than ``largest_file`` bytes.
     """
     is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-    records = _read_whole_files(spark, path, width, file_filter & ~is_large)
+    records = _read_whole_files(spark, path, names, file_filter & ~is_large)
     if largest_file <= LARGE_FILE_BYTES:
         return records
-    return records.unionByName(_cut_into_fields(_rejoin_lines(spark, path, file_filter & is_large), width))
+    return records.unionByName(_cut_into_fields(_rejoin_lines(spark, path, file_filter & is_large), len(names)))
 
 
 def split_contents(files: DataFrame, content: str, width: int) -> DataFrame:
@@ -57,14 +58,13 @@ def split_contents(files: DataFrame, content: str, width: int) -> DataFrame:
     return _cut_into_fields(records.drop(content, "index"), width)
 
 
-def _read_whole_files(spark: SparkSession, path: str, width: int, file_filter: Column) -> DataFrame:
+def _read_whole_files(spark: SparkSession, path: str, names: list[str], file_filter: Column) -> DataFrame:
     """Records are split at LF, so that one file may mix line endings, and what is left of a CRLF is removed."""
-    names = [f"field_{index}" for index in range(width)]
-    schema = ", ".join(f"{name} string" for name in [*names, "misshapen"])
+    schema = StructType([StructField(name, StringType()) for name in [*names, "misshapen"]])
     scanned = spark.read.schema(schema).options(**_WHOLE_FILES).csv(path, columnNameOfCorruptRecord="misshapen")
-    has_one_field = F.coalesce(~F.col("misshapen").contains(","), F.lit(width == 1))
-    is_blank_line = F.col(names[0]).eqNullSafe("\r") & has_one_field
-    fields = F.array(*names[:-1], _without_final_cr(F.col(names[-1]))).alias("fields")
+    has_one_field = F.coalesce(~F.col("misshapen").contains(","), F.lit(len(names) == 1))
+    is_blank_line = named(names[0]).eqNullSafe("\r") & has_one_field
+    fields = F.array(*map(named, names[:-1]), _without_final_cr(named(names[-1]))).alias("fields")
     records = scanned.filter(~is_blank_line).select("_metadata.file_path", _only_piece(), fields, "misshapen")
     return records.filter(file_filter)
 

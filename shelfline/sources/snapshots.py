@@ -116,6 +116,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The named table as of this version."""
+        if name not in self.tables:
+            raise LookupError(f"{self.root} has no table {name}, only {sorted(self.tables)}")
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         if table.is_csv:
@@ -140,7 +142,7 @@ class Snapshot:
         return only
 
     def not_yet_in(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key the named table does not hold; all of them if there is no such table."""
+        """The rows whose key is not in a ledger, a table with one row per key; all rows if it does not exist."""
         return rows.join(self.read(name).select(key), key, "left_anti") if name in self.tables else rows
 
     def stage(self, name: str, rows: DataFrame) -> Adopt:
