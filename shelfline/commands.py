@@ -4,6 +4,7 @@ A job's output folder is a snapshot root. Running the job again publishes a new
 """
 
 from collections import deque
+from contextlib import ExitStack
 from datetime import date
 from decimal import Decimal
 
@@ -90,8 +91,7 @@ def store_sql(spark: SparkSession, lines: str, statement: str, view: str = "orde
     """Run Spark SQL on the order lines, under spreadsheet headings such as `Order Date` and `Row ID`."""
     source = read_parquet(spark, lines, "store_lines")
     headings = [name.replace("_", " ").title().replace(" Id", " ID") for name in source.columns]
-    source.toDF(*headings).createOrReplaceTempView(view)
-    return _select(spark, statement)
+    return _select(spark, statement, {view: source.toDF(*headings)})
 
 
 def report_shop(spark: SparkSession, tables: str, output: str, ask: ShopFilters = ShopFilters()) -> DataFrame:
@@ -106,9 +106,8 @@ def audit_shop(spark: SparkSession, tables: str, output: str) -> DataFrame:
 
 def shop_sql(spark: SparkSession, tables: str, statement: str) -> DataFrame:
     """Run Spark SQL on a shop or a data folder, seen as customers, products, orders and order_items."""
-    for name, rows in _shop_tables(spark, tables).items():
-        rows.createOrReplaceTempView(name.removeprefix("shop_"))
-    return _select(spark, statement)
+    views = {name.removeprefix("shop_"): rows for name, rows in _shop_tables(spark, tables).items()}
+    return _select(spark, statement, views)
 
 
 def lay_out_orders(spark: SparkSession, tables: str, output: str) -> Snapshot:
@@ -207,9 +206,14 @@ def show(spark: SparkSession, root: str, table: str | None = None) -> Snapshot |
     return snapshot if table is None else snapshot.read(table)
 
 
-def _select(spark: SparkSession, statement: str) -> DataFrame:
-    """Only a query can stand in parentheses. An INSERT would write into the tables past their constraints."""
-    return spark.sql(f"({statement.strip().removesuffix(';')}\n)")
+def _select(spark: SparkSession, statement: str, views: dict[str, DataFrame]) -> DataFrame:
+    """Resolve a query against views that exist only for that moment, so that they hide no named table."""
+    with ExitStack() as cleanup:
+        for name, rows in views.items():
+            rows.createTempView(name)
+            cleanup.callback(spark.catalog.dropTempView, name)
+        # Only a query can stand in parentheses. An INSERT would write into the tables past their constraints.
+        return spark.sql(f"({statement.strip().removesuffix(';')}\n)")
 
 
 def _shop(spark: SparkSession, root: str) -> Snapshot:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.operators.cleaning import keep_first, nan_to_null
 from shelfline.operators.frames import union_all
 from shelfline.operators.joins import rows_with_keys
-from shelfline.plans.catalog_cleaning import clean_catalog, unreadable_prices
+from shelfline.plans.catalog_cleaning import clean_catalog, price_reject_reason, unreadable_prices
 from shelfline.plans.catalog_quality import control_figures
 from shelfline.sources.deliveries import Deliveries, with_record_numbers
 from shelfline.sources.snapshots import Append, ExportCsv, Replace, Snapshot, Upsert
@@ -26,11 +26,10 @@ MERGED_FILES = "merged_files"
 
 def clean_and_export(output: Snapshot, deliveries: Deliveries) -> Snapshot:
     """Turn all deliveries into one cleaned ``catalog``, as CSV, in place of any earlier export."""
-    records = deliveries.read()
+    records = deliveries.read().also_rejecting("final_price", price_reject_reason)
     listings = records.accepted.drop("file_name")
     catalog = clean_catalog(listings, ["file_id", "position"]).drop("file_id", "position", "was_repaired")
-    rejected = union_all([records.rejected, unreadable_prices(records.accepted).drop("position")])
-    return output.commit({CATALOG: ExportCsv(catalog), QUARANTINE: Replace(rejected)})
+    return output.commit({CATALOG: ExportCsv(catalog), QUARANTINE: Replace(records.rejected)})
 
 
 def clean_and_summarize(output: Snapshot, listings: DataFrame) -> Snapshot:

@@ -77,15 +77,13 @@ def place_orders(shop: Snapshot, new_orders: DataFrame, new_items: DataFrame) ->
     A transaction is decided once, so its items must all be there when its order is.
     """
     orders = shop.not_yet_in(TRANSACTIONS, new_orders, "txn_id")
-    items = shop.not_yet_in(TRANSACTIONS, new_items, "txn_id")
-    strays = items.join(new_orders, "txn_id", "left_anti")
+    strays = _unreported_strays(shop, new_orders, new_items)
     if TRANSACTIONS in shop.tables:
         orders = checkpoint(orders)
-        strays = strays.join(summary_by_key(shop.read(QUARANTINED_ITEMS), "txn_id"), "txn_id", "left_anti")
         if orders.isEmpty() and strays.isEmpty():
             return shop
 
-    settled = settle({table.name: shop.read(table.name) for table in SHOP}, orders, items)
+    settled = settle({table.name: shop.read(table.name) for table in SHOP}, orders, new_items)
     unplaced_items = [settled.rolled_back_items, strays.withColumn("reason", F.lit("no_transaction"))]
     return shop.commit(
         {
@@ -135,3 +133,10 @@ def decrement_stock(shop: Snapshot, items: DataFrame, batch_name: str) -> Snapsh
         },
         progress={applied: shop.version + 1},
     )
+
+
+def _unreported_strays(shop: Snapshot, new_orders: DataFrame, new_items: DataFrame) -> DataFrame:
+    """The items whose transaction neither waits, nor was decided, nor is in quarantine already."""
+    earlier = [shop.read(name) for name in (TRANSACTIONS, QUARANTINED_ITEMS) if name in shop.tables]
+    known = summary_by_key(union_all(rows.select("txn_id") for rows in [new_orders, *earlier]), "txn_id")
+    return new_items.join(known, "txn_id", "left_anti")

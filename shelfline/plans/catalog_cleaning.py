@@ -5,7 +5,7 @@ a later sound listing. Duplicates are judged after filling, the tiers' mean is t
 them, and savings use the repaired price.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import computed_once
@@ -32,10 +32,14 @@ def fill_missing(listings: DataFrame) -> DataFrame:
     return nan_to_null(listings.drop(*UNUSABLE_COLUMNS)).fillna(defaults)
 
 
+def price_reject_reason(final_price: Column | str) -> Column:
+    """Why a listing with this price text cannot be used, or null if it can."""
+    return F.when(parse_whole_money(final_price).isNull(), "unreadable_final_price")
+
+
 def unreadable_prices(listings: DataFrame) -> DataFrame:
     """The listings that :func:`prepare_listings` leaves out, unchanged and with a ``reject_reason``."""
-    rejected = listings.filter(parse_whole_money("final_price").isNull())
-    return rejected.withColumn("reject_reason", F.lit("unreadable_final_price"))
+    return listings.withColumn("reject_reason", price_reject_reason("final_price")).dropna(subset=["reject_reason"])
 
 
 def prepare_listings(listings: DataFrame) -> DataFrame:

@@ -44,8 +44,9 @@ def settle(stored: Tables, orders: DataFrame, items: DataFrame) -> Settlement:
             "status": F.when(is_committed, PENDING),
         }
     )
-    outcomes = decided.join(placed_items.groupBy("txn_id").count(), "txn_id", "left").select(
-        "txn_id", "order_id", "is_committed", "order_date", "status", or_zero("count").alias("items_stored"), "reason"
+    items_stored = or_zero(F.when(is_committed, F.col("count"))).alias("items_stored")
+    outcomes = decided.join(items.groupBy("txn_id").count(), "txn_id", "left").select(
+        "txn_id", "order_id", "is_committed", "order_date", "status", items_stored, "reason"
     )
     committed = decided.filter("is_committed")
     return Settlement(

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions.columns import computed_once, named
-from shelfline.functions.numbers import or_zero
-from shelfline.sources.csv_splitting import DIALECT, header, split_contents, split_files
+from shelfline.sources.csv_splitting import DIALECT, header, size_to_split, split_contents, split_files
 
 # The field values that stand for a missing value, besides the empty field.
 MISSING_MARKERS = (
@@ -29,15 +28,15 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, path: str, schema: T.StructType, largest_file: int, file_filter: Column | bool = True
+    spark: SparkSession, path: str, schema: T.StructType, split_above: int | None, file_filter: Column | bool = True
 ) -> DataFrame:
-    """Read every record, sound or not, of CSV files that have at most ``largest_file`` bytes.
+    """Read every record, sound or not, of CSV files. Those above ``split_above`` bytes are shared out.
 
     Each has its ``file_path`` and ``piece``, its typed ``values`` as one struct, and a ``reject_reason``
     that is null if it is sound. A rejected record keeps its text in ``raw_record``. Files whose
     ``file_path`` fails ``file_filter`` are not opened.
     """
-    return _checked(split_files(spark, path, schema.names, largest_file, F.lit(file_filter)), schema)
+    return _checked(split_files(spark, path, schema.names, split_above, F.lit(file_filter)), schema)
 
 
 def parse_records(files: DataFrame, content: str, schema: T.StructType) -> DataFrame:
@@ -64,9 +63,9 @@ def read_csv(
     Without a ``schema``, one more pass over the files finds it. ``position`` names an extra column that
     sorts the rows by file and then as they stand in it, for operators that need to know what came first.
     """
-    largest_file = list_files(spark, path).agg(or_zero(F.max("file_size"))).first()[0]
+    split_above = size_to_split(list_files(spark, path))
     if schema is None:
-        schema = _infer_schema(spark, path, largest_file)
+        schema = _infer_schema(spark, path, split_above)
     elif isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     columns = [named(name, "values") for name in schema.names]
@@ -74,7 +73,7 @@ def read_csv(
         columns.append(F.struct("file_path", record_position().alias("record")).alias(position))
     complaint = F.format_string("%s in %s: %s", "reject_reason", "file_path", "raw_record")
     is_sound = F.assert_true(F.col("reject_reason").isNull(), complaint).isNull()
-    return read_records(spark, path, schema, largest_file).filter(is_sound).select(columns)
+    return read_records(spark, path, schema, split_above).filter(is_sound).select(columns)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -85,7 +84,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**DIALECT, quoteAll=True).csv(path)
 
 
-def _infer_schema(spark: SparkSession, path: str, largest_file: int) -> T.StructType:
+def _infer_schema(spark: SparkSession, path: str, split_above: int | None) -> T.StructType:
     """Name columns by the header, and type each as bigint, double or string by all its present values."""
 
     def narrowest_type(index: int) -> Column:
@@ -93,7 +92,7 @@ def _infer_schema(spark: SparkSession, path: str, largest_file: int) -> T.Struct
         return F.when(whole, "bigint").when(decimal, "double").otherwise("string")
 
     names = header(spark, path)
-    records = _with_present_fields(split_files(spark, path, names, largest_file, F.lit(True)))
+    records = _with_present_fields(split_files(spark, path, names, split_above, F.lit(True)))
     kinds = records.agg(*map(narrowest_type, range(len(names)))).first()
     return T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in zip(names, kinds)])
 

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfline.functions.columns import computed_once, named
+from shelfline.functions.numbers import or_zero
 from shelfline.operators.ranking import running_totals_in_blocks
 from shelfline.workspace import checkpoint
 
-# Spark gives a file with quoted line breaks to a single task. A larger one than this is shared out.
-LARGE_FILE_BYTES = 2**30
+LARGE_FILE_BYTES = 256 * 2**20
+# Sharing a file out among tasks is about this many times the work of reading it in one.
+SPLITTING_COST = 5
 PIECE_RECORDS = 200_000
 DIALECT = {
     "header": "true",
@@ -39,16 +41,29 @@ def header(spark: SparkSession, path: str) -> list[str]:
     return [name.removesuffix("\r") for name in spark.read.options(**_WHOLE_FILES).csv(path).columns]
 
 
-def split_files(spark: SparkSession, path: str, names: list[str], largest_file: int, file_filter: Column) -> DataFrame:
+def size_to_split(files: DataFrame) -> int | None:
+    """The ``file_size`` above which to share files out among tasks, or None if none of ``files`` needs it.
+
+    Spark gives a file with quoted line breaks to a single task. That is the cheapest way to read it, and
+    only hurts if the file is large and also far more than one core's share of all the bytes.
+    """
+    largest, total = files.agg(or_zero(F.max("file_size")), or_zero(F.sum("file_size"))).first()
+    limit = max(LARGE_FILE_BYTES, SPLITTING_COST * total // files.sparkSession.sparkContext.defaultParallelism)
+    return limit if largest > limit else None
+
+
+def split_files(
+    spark: SparkSession, path: str, names: list[str], split_above: int | None, file_filter: Column
+) -> DataFrame:
     """The records of the files under ``path`` whose ``file_path`` passes a filter, each with that path.
 
-    The files should have the columns ``names``, and none may have more than ``largest_file`` bytes.
+    The files should have the columns ``names``. ``split_above`` comes from :func:`size_to_split`.
     """
-    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-    records = _read_whole_files(spark, path, names, file_filter & ~is_large)
-    if largest_file <= LARGE_FILE_BYTES:
-        return records
-    return records.unionByName(_cut_into_fields(_rejoin_lines(spark, path, file_filter & is_large), len(names)))
+    if split_above is None:
+        return _read_whole_files(spark, path, names, file_filter)
+    is_large = F.col("_metadata.file_size") > split_above
+    shared_out = _cut_into_fields(_rejoin_lines(spark, path, file_filter & is_large), len(names))
+    return _read_whole_files(spark, path, names, file_filter & ~is_large).unionByName(shared_out)
 
 
 def split_contents(files: DataFrame, content: str, width: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Catalog deliveries: CSV files of listings, numbered in the order in which they came."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from shelfline.functions.numbers import or_zero
 from shelfline.operators.joins import broadcast_if_few
 from shelfline.sources.csv_files import list_files, parse_records, read_records, record_position
+from shelfline.sources.csv_splitting import size_to_split
 from shelfline.sources.tables import LISTING
 from shelfline.workspace import checkpoint, scratch_folder
 
@@ -18,14 +20,31 @@ MAX_UNPACKED_FILES = 1000
 
 @dataclass(frozen=True)
 class Records:
-    """The records of some deliveries, each with its ``file_id`` and ``file_name``.
+    """The records of some deliveries. Each is either accepted or rejected, and has its file's id and name."""
 
-    Accepted records have a ``position`` that sorts them within their file. Rejected ones have a
-    ``reject_reason`` and their ``raw_record``.
-    """
+    _parsed: DataFrame
+    _files_by_path: DataFrame | None = None
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The sound listings, with a ``position`` that sorts them within their file."""
+        sound = self._parsed.filter(F.col("reject_reason").isNull())
+        return self._with_file(sound.withColumn("position", record_position()), "position")
 
-    accepted: DataFrame
-    rejected: DataFrame
+    @property
+    def rejected(self) -> DataFrame:
+        """The other records, with a ``reject_reason``. Those that could not be read have their ``raw_record``."""
+        broken = self._parsed.filter(F.col("reject_reason").isNotNull())
+        return self._with_file(broken, "reject_reason", "raw_record")
+
+    def also_rejecting(self, column: str, reason_for: Callable[[Column], Column]) -> "Records":
+        """Reject as well the listings for whose ``column`` a function gives a non-null reason."""
+        reason = F.coalesce("reject_reason", reason_for(F.col("values")[column]))
+        return replace(self, _parsed=self._parsed.withColumn("reject_reason", reason))
+
+    def _with_file(self, rows: DataFrame, *details: str) -> DataFrame:
+        named_rows = rows if self._files_by_path is None else rows.join(self._files_by_path, "file_path")
+        return named_rows.select("file_id", "file_name", "values.*", *details)
 
 
 @dataclass(frozen=True)
@@ -77,13 +96,12 @@ class Deliveries:
         """Parse the listed files."""
         schema = StructType.fromDDL(LISTING)
         if self.folder is None:
-            return _sorted_out(parse_records(self.files, "csv_text", schema))
-        extent = (F.count("*"), F.min("file_path"), F.max("file_path"), or_zero(F.max("file_size")))
-        count, first_path, last_path, largest = self.files.agg(*extent).first()
+            return Records(parse_records(self.files, "csv_text", schema))
+        count, first_path, last_path = self.files.agg(F.count("*"), F.min("file_path"), F.max("file_path")).first()
         # Files that sort before or after all listed ones are not even opened.
         in_span = F.col("file_path").between(first_path, last_path)
-        records = read_records(self.files.sparkSession, self.folder, schema, largest, in_span)
-        return _sorted_out(records, broadcast_if_few(self.files, count))
+        records = read_records(self.files.sparkSession, self.folder, schema, size_to_split(self.files), in_span)
+        return Records(records, broadcast_if_few(self.files, count))
 
 
 def with_record_numbers(accepted: DataFrame) -> DataFrame:
@@ -101,18 +119,6 @@ def with_record_numbers(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_out(records: DataFrame, files_by_path: DataFrame | None = None) -> Records:
-    def with_file(rows: DataFrame, *details: str) -> DataFrame:
-        named_rows = rows if files_by_path is None else rows.join(files_by_path, "file_path")
-        return named_rows.select("file_id", "file_name", "values.*", *details)
-
-    is_sound = F.col("reject_reason").isNull()
-    return Records(
-        accepted=with_file(records.filter(is_sound).withColumn("position", record_position()), "position"),
-        rejected=with_file(records.filter(~is_sound), "reject_reason", "raw_record"),
-    )
-
-
 def _decoded_path() -> Column:
     """Spark reports paths percent-encoded, but with a plus sign standing for itself."""
     return F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))

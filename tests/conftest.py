@@ -58,6 +58,7 @@ def whole_or_split_files(request, spark, monkeypatch):
     """Read CSV files as small ones are read, and then as large ones are."""
     if request.param == "split files":
         monkeypatch.setattr(csv_splitting, "LARGE_FILE_BYTES", 20)
+        monkeypatch.setattr(csv_splitting, "SPLITTING_COST", 0)
         monkeypatch.setattr(csv_splitting, "PIECE_RECORDS", 50)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         yield

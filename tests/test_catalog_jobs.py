@@ -80,6 +80,7 @@ def test_no_file_is_loaded_twice_and_a_late_one_is_not_lost(spark, inbox, output
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_file_among_small_ones_is_shared_out_and_keeps_its_order(spark, inbox, output, monkeypatch):
     monkeypatch.setattr(csv_splitting, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_splitting, "SPLITTING_COST", 1)
     monkeypatch.setattr(csv_splitting, "PIECE_RECORDS", 50)
     ids = [number if number % 7 else "unreadable" for number in range(400)]
     deliver(inbox, "listings 5.csv", *(listing(product_id, '"two\nlines"') for product_id in ids))
@@ -90,6 +91,17 @@ def test_a_large_file_among_small_ones_is_shared_out_and_keeps_its_order(spark,
     assert_same_rows(loaded.select("file_id", "record_no", "product_id"), expected)
 
 
+@pytest.mark.parametrize(
+    ("sizes", "is_split"),
+    [([10**12, *[10**7] * 100], True), ([10**10] * 100, False), ([10**7], False), ([], False)],
+    ids=["one giant", "evenly large", "small", "none"],
+)
+def test_only_a_file_that_would_straggle_is_shared_out(spark, monkeypatch, sizes, is_split):
+    monkeypatch.setattr(csv_splitting, "SPLITTING_COST", 1)
+    files = spark.createDataFrame(zip(sizes), "file_size bigint")
+    assert (csv_splitting.size_to_split(files) is not None) == is_split
+
+
 def test_an_archive_reads_the_same_in_place_as_unpacked(spark, data_dir):
     archive = read_table(spark, data_dir, "catalog_files")
     unpacked, in_place = (Deliveries.in_archive(archive, limit).read() for limit in (1000, -1))

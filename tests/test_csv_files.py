@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
-from shelfline.sources.csv_files import MISSING_MARKERS, parse_records, read_csv, read_records, write_csv
+from shelfline.sources.csv_files import MISSING_MARKERS, list_files, parse_records, read_csv, read_records, write_csv
+from shelfline.sources.csv_splitting import size_to_split
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("whole_or_split_files")
@@ -73,7 +74,7 @@ def test_every_broken_record_is_kept_with_its_reason(spark, tmp_path):
     }
     (tmp_path / "1.csv").write_text("\n".join(["n,x,t", *reasons]))
     schema = StructType.fromDDL("n bigint, x double, t string")
-    found = read_records(spark, str(tmp_path), schema, largest_file=(tmp_path / "1.csv").stat().st_size)
+    found = read_records(spark, str(tmp_path), schema, size_to_split(list_files(spark, str(tmp_path))))
     assert [row[0] for row in found.select("reject_reason").collect()] == list(reasons.values())
     kept = [row.raw_record.replace('"', "") for row in found.collect() if row.reject_reason]
     assert kept == [line for line, reason in reasons.items() if reason]

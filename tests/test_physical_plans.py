@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from shelfline.cli import ready_made_queries
 from shelfline.operators.joins import summary_by_key
 from shelfline.plans import shop_orders
+from shelfline.plans.catalog_cleaning import clean_catalog
 from shelfline.session import temporary_settings
 from shelfline.sources.date_layout import read_date_range, write_by_date
+from shelfline.sources.deliveries import Deliveries
 from shelfline.sources.tables import read_table
 from tests.support import assert_same_rows, data_folder, executed_plan
 
@@ -62,6 +64,11 @@ def test_one_scan_serves_the_whole_query(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
 
 
+def test_cleaning_deliveries_parses_them_once(spark, sample):
+    listings = Deliveries.in_archive(read_table(spark, sample, "catalog_files")).read().accepted
+    assert executed_plan(clean_catalog(listings, ["file_id", "position"])).count("FileScan csv") == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan_of("top_customers")
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan_of("top_products_by_region"))
