@@ -12,5 +12,9 @@ def comparable(text: Column | str) -> Column:
 
 
 def distinct_words(text: Column | str) -> Column:
-    """The different words of a text, in lower case. Letters and digits of every script count."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(as_column(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    """The different words of a text, in lower case. Letters and digits of every script count.
+
+    Going through upper case first makes a word equal to its capitalized form, as with ß and SS.
+    """
+    folded = F.lower(F.upper(as_column(text)))
+    return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))

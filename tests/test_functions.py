@@ -100,7 +100,8 @@ def test_comparable_text_keeps_accents_and_other_white_space(spark):
 
 
 def test_words_are_found_in_any_script(spark):
-    assert evaluate(spark, "t string", ['Décor, कुर्ता 12" DÉCOR', ""], text.distinct_words("t")) == [
+    assert evaluate(spark, "t string", ['Décor, कुर्ता 12" DÉCOR', "Maß MASS", ""], text.distinct_words("t")) == [
         ["décor", "कुर्ता", "12"],
+        ["mass"],
         [],
     ]
