@@ -16,5 +16,6 @@ def distinct_words(text: Column | str) -> Column:
 
     Going through upper case first makes a word equal to its capitalized form, as with ß and SS.
     """
-    folded = F.lower(F.upper(as_column(text)))
+    # Without a step in between, the optimizer would drop the inner conversion.
+    folded = F.lower(F.trim(F.upper(as_column(text))))
     return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
