@@ -1,10 +1,10 @@
 """Naming and comparing columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,16 @@ def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
 def computed_once(value: Column) -> Column:
     """A costly value for ``withColumn`` that the optimizer will not copy into every later filter on it."""
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, even where array lambdas in the body refer to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``df`` has, in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
