@@ -79,45 +79,33 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
     return convert_in_slices(or_empty(text), start, "double")
 
 
-def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hash buckets of a text's n-grams in ascending order, with their counts. Case and spacing do not matter."""
+def ngram_buckets(text: str) -> Iterator[np.ndarray]:
+    """The hash bucket of every n-gram of a text, chunk by chunk. Case and spacing do not matter."""
     text = f" {' '.join(text.lower().split())} "
-    reach = CHUNK_CHARS + max(NGRAM_LENGTHS) - 1
-    buckets, counts = np.unique(_ngram_buckets(text[:reach]), return_counts=True)
-    for start in range(CHUNK_CHARS, len(text), CHUNK_CHARS):
-        totals = np.bincount(_ngram_buckets(text[start : start + reach]), minlength=2**BUCKET_BITS)
-        totals[buckets] += counts
-        buckets = np.flatnonzero(totals)
-        counts = totals[buckets]
-    return buckets, counts
-
-
-def _ngram_buckets(chunk: str) -> np.ndarray:
-    """The bucket of each n-gram that starts in the first ``CHUNK_CHARS`` characters."""
-    hashes = chars = code_points(chunk)
-    found = []
-    for length in range(2, max(NGRAM_LENGTHS) + 1):
-        hashes = hashes[:-1] * np.uint32(0x01000193) + chars[length - 1 :]
-        if length in NGRAM_LENGTHS:
-            found.append(hashes[:CHUNK_CHARS])
-    return (np.concatenate(found) * np.uint32(0x9E3779B1)) >> (32 - BUCKET_BITS)
+    for start in range(0, len(text), CHUNK_CHARS):
+        hashes = chars = code_points(text[start : start + CHUNK_CHARS + max(NGRAM_LENGTHS) - 1])
+        found = []
+        for length in range(2, max(NGRAM_LENGTHS) + 1):
+            hashes = hashes[:-1] * np.uint32(0x01000193) + chars[length - 1 :]
+            if length in NGRAM_LENGTHS:
+                found.append(hashes[:CHUNK_CHARS])
+        yield (np.concatenate(found) * np.uint32(0x9E3779B1)) >> (32 - BUCKET_BITS)
 
 
 class _ScaledNgrams:
     """Turns a text into sparse features: each telling n-gram's ratio times the root of its rate."""
 
     def __init__(self, buckets: np.ndarray, ratios: np.ndarray):
-        self._ratios = ratios
-        self._place = np.full(2**BUCKET_BITS, -1, np.int32)
-        self._place[buckets] = np.arange(len(buckets))
+        self._buckets, self._ratios = buckets, ratios
+        self._is_telling = np.zeros(2**BUCKET_BITS, bool)
+        self._is_telling[buckets] = True
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        buckets, counts = ngram_counts(text)
-        places = self._place[buckets]
-        telling = places >= 0
+        sizes, hits = zip(*((len(chunk), chunk[self._is_telling.take(chunk)]) for chunk in ngram_buckets(text)))
+        found, counts = np.unique(np.concatenate(hits), return_counts=True)
+        places = self._buckets.searchsorted(found).astype(np.int32)
         # A rate is per 6,000 n-grams, about a page. The 2,000 extra ones keep a lone hit in a few words modest.
-        rates = counts[telling] * 6000 / (counts.sum() + 2000)
-        return places[telling], self._ratios[places[telling]] * np.sqrt(rates)
+        return places, self._ratios[places] * np.sqrt(counts * 6000 / (sum(sizes) + 2000))
 
 
 def _telling_ngrams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -140,9 +128,13 @@ def _telling_ngrams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of a task's clean and toxic examples hold each bucket."""
     holders = np.zeros((2, 2**BUCKET_BITS), np.int32)
-    for batch in batches:
-        for text, label in zip(batch["text"], batch["label"].to_pylist()):
-            holders[label][ngram_counts(text.as_py())[0]] += 1
+    last_holder = np.zeros(2**BUCKET_BITS, np.int32)
+    examples = (example for batch in batches for example in zip(batch["text"], batch["label"].to_pylist()))
+    for number, (text, label) in enumerate(examples, start=1):
+        for buckets in ngram_buckets(text.as_py()):
+            uncounted = buckets[last_holder.take(buckets) != number]
+            last_holder[uncounted] = number
+            holders[label][uncounted] += 1
     used = np.flatnonzero(holders.any(axis=0))
     yield pa.record_batch({"bucket": used, "clean": holders[0][used], "toxic": holders[1][used]})
 
