@@ -67,7 +67,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
 def threads_as_trees(conversations: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as unscored messages that each answer the one before.
 
-    Every row is a message, repeated ones too. Null turns come last, and equal turns go by role and text.
+    Every row is a message, repeated ones too. Equal turns go by role and text, and nulls come last.
     """
     in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
     number = F.row_number().over(in_order)
