@@ -1,7 +1,7 @@
 """Token counts through a cache of digests, so that a text is encoded once however often it is counted.
 
 Only digests meet the cache. Texts are fetched for the misses alone, one document per distinct content, and where
-the misses are few no text is shuffled at all.
+a filled cache leaves few misses no text is shuffled at all.
 """
 
 import pyarrow.compute as pc
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.batches import Conversion, convert_in_slices
 from shelfline.llm.corpus import or_empty, row_key
 from shelfline.llm.tokenizing import SLICE_BYTES, Tokenizer
-from shelfline.operators.joins import broadcast_if_few
+from shelfline.operators.joins import checkpoint_keys
 from shelfline.sources.snapshots import Append, Snapshot
 from shelfline.workspace import checkpoint
 
@@ -36,12 +36,10 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_folder: str) -> Da
     )
     misses = digested.groupBy("content_digest").agg(F.min("row").alias("row"))
     if COUNTS in cache.tables:
-        misses = misses.join(_stored_counts(cache, tokenizer), "content_digest", "left_anti")
-    misses = checkpoint(misses)
+        misses = checkpoint_keys(misses.join(_stored_counts(cache, tokenizer), "content_digest", "left_anti"))
 
-    missed = misses.count()
-    if missed or COUNTS not in cache.tables:
-        texts = docs.select(row_key().alias("row"), "text").join(broadcast_if_few(misses, missed), "row")
+    if COUNTS not in cache.tables or not misses.isEmpty():
+        texts = docs.select(row_key().alias("row"), "text").join(misses, "row")
         counts = texts.select("content_digest", _encoded_length(tokenizer).alias("n_tokens")).distinct()
         cache = cache.commit({COUNTS: Append(counts.withColumn("tokenizer_digest", F.lit(tokenizer.version)))})
     return digested.join(_stored_counts(cache, tokenizer), "content_digest").select("doc_id", "n_bytes", "n_tokens")
