@@ -1,52 +1,53 @@
 """Product recommendations from what other customers bought around the same purchases.
 
-Every step is linear in the number of purchases: no customer is scored against the whole catalog, and no
-history is expanded into all its pairs.
+No customer is scored against the whole catalog, and no history is expanded into all its pairs or held by one task.
+Every rule counts, but one is looked at only where it could still reach a customer's list.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.frames import union_all
 from shelfline.operators.joins import summary_by_key
-from shelfline.operators.ranking import number_rows, top_per_group
+from shelfline.operators.ranking import number_rows, running_totals, top_per_group
 from shelfline.workspace import checkpoint
 
-# Products count as related if a customer first bought them at most this many products apart.
-NEARBY_PURCHASES = 4
-# A rule needs this share of its product's neighbours, so no product has more than 100 rules.
-MIN_CONFIDENCE = 0.01
-# Added to each product's number of neighbours, so that a rule seen once or twice stays weak.
+# Taken from each pair's count and added to each product's number of neighbours, so that chance meetings stay weak.
+DISCOUNT = 0.9
 SMOOTHING = 50
-# A longer history is learned from as several interleaved ones of about this length.
-STRAND_PURCHASES = 10_000
 
 
-def recommend(orders: DataFrame, items: DataFrame, before: date, k: int = 5) -> DataFrame:
+def recommend(
+    orders: DataFrame, items: DataFrame, before: date, k: int = 5, window: int = 4, leading_rules: int = 8
+) -> DataFrame:
     """For each customer with purchases ``before`` a date, the best ``k`` products new to them.
 
-    A product scores the summed confidence of the rules that lead to it from the customer's purchases.
-    Best sellers fill the list, so it is short only if the customer has bought nearly everything.
+    Products are related if a customer first bought them at most ``window`` products apart. On held-out orders, a
+    window of 16 found under 1% more purchases than the default. A product scores the highest confidence of the
+    rules that lead to it from the customer's purchases, and ties go to the lower id. Best sellers fill the list,
+    so it is short only if the customer has bought nearly everything.
+
+    The lists are drafted from each product's ``leading_rules`` and then corrected, so that number changes only
+    the cost.
     """
     purchases = checkpoint(_first_purchases(orders, items, before))
-    related = purchases.join(_rules(purchases), "product_id")
-    scores = union_all(
-        [
-            related.select("customer_id", F.col("suggestion").alias("product_id"), "score"),
-            _best_sellers_in_reach(purchases, k),
-            purchases.select("customer_id", "product_id", F.lit(float("-inf")).alias("score")),
-        ]
-    )
-    unowned = scores.groupBy("customer_id", "product_id").agg(F.sum("score").alias("score")).filter("score > 0")
-    best_first = [F.round("score", 12).desc(), "product_id"]
-    best = top_per_group(unowned, ["customer_id"], best_first, k, "rec_rank")
+    rules = checkpoint(_ranked_rules(purchases, window))
+    candidates = [follow_rules(purchases, rules, leading_rules), _best_sellers_in_reach(purchases, k)]
+    draft = checkpoint(_best_unowned(candidates, purchases, k))
+    best = _best_unowned([draft, _challengers(purchases, rules, draft, k, leading_rules)], purchases, k)
     return best.select("customer_id", "rec_rank", "product_id")
 
 
+def follow_rules(purchases: DataFrame, rules: DataFrame, leading: int) -> DataFrame:
+    """The suggestions of each purchase's ``leading`` rules. Both sides are stored, so Spark can split a best seller."""
+    related = purchases.join(rules.filter(F.col("rank") <= leading), "product_id")
+    return related.select("customer_id", F.col("suggestion").alias("product_id"), "score")
+
+
 def _first_purchases(orders: DataFrame, items: DataFrame, before: date) -> DataFrame:
-    """One row per customer and product, with when it was first bought and how many products the customer has."""
+    """One row per customer and product, with its ``turn`` in their history and how many products they have."""
     known = orders.filter((F.col("order_date") < before) & F.col("customer_id").isNotNull())
     firsts = checkpoint(
         items.filter(F.col("product_id").isNotNull())
@@ -54,27 +55,53 @@ def _first_purchases(orders: DataFrame, items: DataFrame, before: date) -> DataF
         .groupBy("customer_id", "product_id")
         .agg(F.min("order_date").alias("first_date"), F.min("item_id").alias("first_item"))
     )
-    return firsts.join(summary_by_key(firsts, "customer_id", F.count("*").alias("owned")), "customer_id")
+    in_turn = running_totals(firsts, ["first_date", "first_item"], {"turn": F.lit(1)}, ["customer_id"])
+    sizes = summary_by_key(firsts, "customer_id", F.count("*").alias("owned"))
+    return in_turn.select("customer_id", "product_id", "turn").join(sizes, "customer_id")
 
 
-def _rules(purchases: DataFrame) -> DataFrame:
-    """Rules from a ``product_id`` to a ``suggestion``, with their confidence as ``score``."""
-    strand = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / STRAND_PURCHASES))
-    history = Window.partitionBy("customer_id", strand).orderBy("first_date", "first_item")
-    following = F.array(*(F.lead("product_id", gap + 1).over(history) for gap in range(NEARBY_PURCHASES)))
+def _ranked_rules(purchases: DataFrame, window: int) -> DataFrame:
+    """Rules from a ``product_id`` to a ``suggestion``, with their confidence as ``score`` and its ``rank`` from 1."""
+    later_turns = F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + window)).alias("turn")
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     together = checkpoint(
-        purchases.select(F.col("product_id").alias("a"), following.alias("following"))
-        .select("a", F.explode("following").alias("b"))
-        .dropna()
+        purchases.select("customer_id", F.col("product_id").alias("a"), later_turns)
+        .join(purchases.withColumnRenamed("product_id", "b"), ["customer_id", "turn"])
         .select(F.inline(both_ways))
         .groupBy("a", "b")
         .count()
     )
     neighbours = summary_by_key(together, "a", F.sum("count").alias("neighbours"))
-    confidence = F.col("count") / (F.col("neighbours") + SMOOTHING)
-    rules = together.join(neighbours, "a").filter(confidence >= MIN_CONFIDENCE)
-    return rules.select("a", "b", confidence).toDF("product_id", "suggestion", "score")
+    confidence = (F.col("count") - DISCOUNT) / (F.col("neighbours") + SMOOTHING)
+    rules = together.join(neighbours, "a").select("a", "b", confidence).toDF("product_id", "suggestion", "score")
+    return running_totals(rules, [F.desc("score"), "suggestion"], {"rank": F.lit(1)}, ["product_id"])
+
+
+def _best_unowned(candidates: list[DataFrame], purchases: DataFrame, k: int) -> DataFrame:
+    owned = purchases.select("customer_id", "product_id", F.lit(float("inf")).alias("score"))
+    scores = union_all([owned, *candidates]).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    unowned = scores.filter(F.col("score") < float("inf"))
+    return top_per_group(unowned, ["customer_id"], [F.desc("score"), "product_id"], k, "rec_rank")
+
+
+def _challengers(purchases: DataFrame, rules: DataFrame, draft: DataFrame, k: int, leading: int) -> DataFrame:
+    """The suggestions of the later rules that could still enter a customer's list.
+
+    Such a rule scores no less than the last of the draft. It also ranks at most ``k`` places beyond the number of
+    products owned, or else ``k`` unowned suggestions of the same product would come before it.
+    """
+    later = rules.filter(F.col("rank") > leading)
+    tails = summary_by_key(later, "product_id", F.max("score").alias("best"), F.max("rank").alias("last"))
+    bars = draft.filter(F.col("rec_rank") == k).select("customer_id", F.col("score").alias("bar"))
+    reach = F.least("last", F.col("owned") + k)
+    return (
+        purchases.join(tails, "product_id")
+        .join(bars, "customer_id")
+        .filter((F.col("best") >= F.col("bar")) & (reach > leading))
+        .select("customer_id", "product_id", F.explode(F.sequence(F.lit(leading + 1), reach)).alias("rank"))
+        .join(later, ["product_id", "rank"])
+        .select("customer_id", F.col("suggestion").alias("product_id"), "score")
+    )
 
 
 def _best_sellers_in_reach(purchases: DataFrame, k: int) -> DataFrame:
@@ -91,5 +118,5 @@ def _best_sellers_in_reach(purchases: DataFrame, k: int) -> DataFrame:
         .select("customer_id", F.explode(F.sequence(F.col("place") + 1, F.col("place") + k)).alias("place"))
         .distinct()
         .join(ranking, "place")
-        .select("customer_id", "product_id", (MIN_CONFIDENCE / (F.col("place") + 1)).alias("score"))
+        .select("customer_id", "product_id", (-F.col("place")).cast("double").alias("score"))
     )

@@ -2,52 +2,76 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import months_apart
-from shelfline.functions.numbers import or_zero, ratio
-from shelfline.operators.frames import side_by_side
+from shelfline.functions.numbers import or_zero
 from shelfline.plans.store_sales import total_sales
 from shelfline.workspace import checkpoint
 
 MONTHS = 12
 
 
-def forecast_year(lines: DataFrame, start: date, max_years: int = 5) -> DataFrame:
+def forecast_year(lines: DataFrame, start: date, decay: float = 0.7) -> DataFrame:
     """Forecast the twelve months from the month of ``start``, beside their ``actual_sales``.
 
-    Only earlier lines are learned from, and every category that has some gets a forecast. Its yearly
-    total continues the straight line through the store's last whole years, at most ``max_years``. The
-    total is spread over the months like the sales of all categories together, a pattern far steadier
-    than a small category's own.
+    All earlier lines are learned from, and every category that has some gets a forecast. Its yearly total continues
+    the straight line through its earlier years, each of which weighs ``decay`` times as much as the next. The total
+    is spread over the months like the sales of all categories together, a pattern far steadier than a small
+    category's own. A first year that the store saw only part of counts for that part.
     """
     month = months_apart(F.lit(start), "order_date").alias("month")
     usable = lines.dropna(subset=["category", "order_date", "sales"])
     monthly = checkpoint(usable.groupBy("category", month).agg(total_sales()))
-    history = monthly.filter(F.col("month") < 0).withColumn("year", F.floor(F.col("month") / MONTHS))
+    history = monthly.filter(F.col("month") < 0).withColumn("sales", F.col("total_sales").cast("double"))
 
-    recent = history.filter(F.col("year") >= -max_years)
-    span = recent.agg(F.greatest(F.floor(-F.min("month") / MONTHS), F.lit(1))).first()[0]
-    sales = F.when(F.col("year") >= -span, F.col("total_sales").cast("double")).otherwise(0.0)
+    # One row per calendar month, however many lines and categories there are.
+    store = dict(history.groupBy("month").agg(F.sum("total_sales").cast("double")).collect()) or {-1: 0.0}
+    months = np.arange(min(store) // MONTHS * MONTHS, 0).reshape(-1, MONTHS)
+    sales = np.array([[store.get(month, 0.0) for month in year] for year in months.tolist()])
+    is_open, weights = months >= min(store), decay ** np.arange(len(months))[::-1]
+    season = _season(sales, is_open, weights)
+    influence = F.lit(_trend_influence(is_open @ season, weights).tolist())
 
-    # Least squares over the years -span to -1, in closed form so that a year without sales counts as 0.
-    middle = -(span + 1) / 2
-    slope = or_zero(ratio(F.sum(sales * (F.col("year") - middle)), F.lit(span * (span**2 - 1) / 12)))
-    next_year = F.greatest(F.sum(sales) / span - slope * middle, F.lit(0.0))
-    yearly = history.groupBy("category").agg(next_year.alias("total"))
-
-    in_month = [F.sum(F.when(F.pmod("month", F.lit(MONTHS)) == index, sales)) for index in range(MONTHS)]
-    season = history.agg(F.array(*(F.greatest(total, F.lit(0.0)) for total in in_month)).alias("weights"))
-    share = ratio("weight", F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight))
+    of_year = F.element_at(influence, F.floor(F.col("month") / MONTHS).cast("int"))
+    yearly = history.groupBy("category").agg(F.greatest(F.sum(F.col("sales") * of_year), F.lit(0.0)).alias("total"))
     return (
-        side_by_side(yearly, season)
-        .select("*", F.posexplode("weights").alias("month", "weight"))
+        yearly.select("*", F.posexplode(F.lit(season.tolist())).alias("month", "share"))
         .join(monthly, ["category", "month"], "left")
         .select(
             "category",
             F.add_months(F.lit(start.replace(day=1)), "month").alias("month_start"),
             or_zero("total_sales").alias("actual_sales"),
-            (F.col("total") * F.coalesce(share, F.lit(1 / MONTHS))).alias("forecast_sales"),
+            (F.col("total") * F.col("share")).alias("forecast_sales"),
         )
     )
+
+
+def _season(sales: np.ndarray, is_open: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each month's share of a year, from sales by year and month.
+
+    The months before the store opened are filled in as the whole years suggest, or evenly if there is none.
+    """
+
+    def shares(totals: np.ndarray) -> np.ndarray:
+        positive = totals.clip(min=0)
+        return positive / positive.sum() if positive.any() else np.full(MONTHS, 1 / MONTHS)
+
+    usual = shares(weights[1:] @ sales[1:])
+    seen = usual[is_open[0]].sum()
+    first_total = sales[0].sum() / seen if seen else 0.0
+    return shares(weights @ np.where(is_open, sales, first_total * usual))
+
+
+def _trend_influence(seen: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What a unit sold in each year adds to the next year's total, by weighted least squares.
+
+    ``seen`` is the share of each year's sales that the store was open for. A single year gives a level line.
+    """
+    years, evidence = np.arange(-len(seen), 0), weights * seen
+    middle = np.average(years, weights=evidence)
+    spread = evidence @ (years - middle) ** 2
+    slope = (years - middle) / spread if np.count_nonzero(evidence) > 1 else 0.0
+    return weights * (1 / evidence.sum() - middle * slope)

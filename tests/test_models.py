@@ -85,13 +85,24 @@ def test_forecast_covers_every_month_of_every_known_category(spark, data_dir, sa
 def test_forecast_continues_trend_and_season_and_ignores_the_forecast_year(spark):
     rows = [
         {"category": "Desks", "order_date": date(year, month, 15), "sales": Decimal(level * month)}
-        for year, level in ((1990, 999), (2014, 10), (2015, 20), (2016, 30), (2017, 1))
+        for year, level in ((2014, 10), (2015, 20), (2016, 30), (2017, 1))
         for month in range(1, 13)
     ]
     expected = [("Desks", date(2017, month, 1), Decimal(f"{month}.0000"), 40.0 * month) for month in range(1, 13)]
     assert_same_rows(forecast_year(frame(spark, "store_lines", rows), YEAR_2017), expected)
 
 
+def test_a_partial_first_year_and_a_sixth_year_both_move_the_forecast(spark):
+    def total(early: dict[date, int]) -> float:
+        sales = {date(year, month, 1): 10 for year in range(2012, 2017) for month in range(1, 13)} | early
+        rows = [{"category": "Desks", "order_date": day, "sales": Decimal(amount)} for day, amount in sales.items()]
+        return sum(row.forecast_sales for row in forecast_year(frame(spark, "store_lines", rows), YEAR_2017).collect())
+
+    assert total({date(2011, month, 1): 10 for month in range(8, 13)}) == pytest.approx(120)
+    assert total({date(2011, month, 1): 5 for month in range(8, 13)}) > 121
+    assert total({date(2011, month, 1): 20 for month in range(1, 13)}) < 119
+
+
 def test_segments_describe_every_paying_customer(spark, data_dir, sample):
     _, expected = run_sql(
         data_dir,
@@ -145,8 +156,7 @@ def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(spark, da
         assert hits > 1.4 * baseline_hits
 
 
-def test_a_customer_who_owns_all_best_sellers_gets_what_is_left(spark, monkeypatch):
-    monkeypatch.setattr(recommendations, "STRAND_PURCHASES", 10)
+def test_a_customer_who_owns_all_best_sellers_gets_what_is_left(spark):
     baskets = {1: range(60), 2: range(30), 3: [60], 4: [61], 5: [62]}
     days = dict.fromkeys(baskets, date(2024, 1, 1)) | {5: date(2025, 1, 1)}
     orders = frame(spark, "shop_orders", [{"order_id": n, "customer_id": n, "order_date": days[n]} for n in days])
@@ -155,6 +165,28 @@ def test_a_customer_who_owns_all_best_sellers_gets_what_is_left(spark, monkeypat
     assert_same_rows(result.filter("customer_id IN (1, 5)"), [(1, 1, 60), (1, 2, 61)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("leading_rules", [1, 1000])
+def test_recommendations_follow_every_rule_however_the_work_is_cut(spark, leading_rules):
+    chance = np.random.default_rng(2)
+    baskets = {n: list(dict.fromkeys(chance.zipf(1.3, 400 if n == 0 else 12).tolist())) for n in range(40)}
+    together = defaultdict(Counter)
+    for basket, gap in itertools.product(baskets.values(), range(1, 5)):
+        for a, b in zip(basket, basket[gap:]):
+            together[a][b] += 1
+            together[b][a] += 1
+    expected = []
+    for customer, basket in baskets.items():
+        rules = sorted((-(n - 0.9) / (together[a].total() + 50), b) for a in basket for b, n in together[a].items())
+        best = list(dict.fromkeys(product for _, product in rules if product not in basket))[:5]
+        expected += [(customer, rank, product) for rank, product in enumerate(best, start=1)]
+
+    orders = frame(spark, "shop_orders", [{"order_id": n, "customer_id": n, "order_date": YEAR_2017} for n in baskets])
+    rows = [{"item_id": n * 1000 + at, "order_id": n, "product_id": p} for n in baskets for at, p in enumerate(baskets[n])]
+    items = frame(spark, "shop_order_items", rows)
+    assert_same_rows(recommendations.recommend(orders, items, date(2025, 1, 1), leading_rules=leading_rules), expected)
+
+
 def test_categories_are_predicted_for_the_rows_kept_out_of_training(spark, data_dir, sample):
     titled = {row["seq"]: row for row in records(data_dir, "catalog_raw") if row["title"] is not None}
     categorized = sorted(seq for seq, row in titled.items() if row["category"] is not None)
