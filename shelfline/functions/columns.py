@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A name as SQL writes it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str, table: str | None = None) -> Column:
     """The column with exactly this name, which may hold spaces, dots or backticks as CSV headers do."""
-    quoted = "`" + name.replace("`", "``") + "`"
-    return F.col(f"{table}.{quoted}" if table else quoted)
+    return F.col(f"{table}.{quoted(name)}" if table else quoted(name))
 
 
 def as_column(value: Column | str) -> Column:

@@ -1,79 +1,100 @@
 """Typed rows from CSV, and CSV from rows.
 
-Spark's typed reader forgives records with missing fields and knows a single marker for missing values.
-Records are therefore read as text, checked and only then converted.
+The dialect is that of spreadsheets and pandas: doubled quotes, quoted line breaks and significant spaces. Spark's
+typed reader takes columns by position, forgives records with missing fields and knows a single marker for missing
+values. So Spark parses the fields as text, and they are then found by their file's header, checked and converted.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.functions.columns import computed_once, named
-from shelfline.sources.csv_splitting import DIALECT, header, size_to_split, split_contents, split_files
+from shelfline.functions.columns import computed_once, let, named
+from shelfline.functions.numbers import or_zero
+from shelfline.operators.joins import broadcast_if_few
+from shelfline.sources.csv_splitting import CsvText
+from shelfline.workspace import checkpoint
 
 # The field values that stand for a missing value, besides the empty field.
 MISSING_MARKERS = (
     "N/A", "n/a", "NA", "<NA>", "#N/A", "#N/A N/A", "#NA", "NULL", "null", "None",
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+UNUSABLE_HEADER = "unusable_header"
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# `from_csv` ends a record at U+FFFF, so that character is escaped while parsing. That also frees a mark for the end.
+_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
+_END_MARK = "\ufffe2"
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path`` and ``file_size`` of the non-empty files under ``path``, without opening any."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.select("_metadata.file_path", "_metadata.file_size")
-
-
-def read_records(
-    spark: SparkSession, path: str, schema: T.StructType, split_above: int | None, file_filter: Column | bool = True
-) -> DataFrame:
-    """Read every record, sound or not, of CSV files. Those above ``split_above`` bytes are shared out.
+@dataclass(frozen=True)
+class Layout:
+    """The columns that files should have, and how to find them.
 
-    Each has its ``file_path`` and ``piece``, its typed ``values`` as one struct, and a ``reject_reason``
-    that is null if it is sound. A rejected record keeps its text in ``raw_record``. Files whose
-    ``file_path`` fails ``file_filter`` are not opened.
+    A file is read by name if its header, with each heading turned into a ``column_name``, names every column once.
+    Other headings are ignored. Any other file is refused, unless ``by_position`` is set and no heading names a
+    column that belongs elsewhere. Then its records must have just the declared columns, in their order.
     """
-    return _checked(split_files(spark, path, schema.names, split_above, F.lit(file_filter)), schema)
+
+    schema: T.StructType
+    by_position: bool = False
+    missing_markers: tuple[str, ...] = MISSING_MARKERS
+    column_name: Callable[[Column], Column] = lambda heading: heading
 
 
-def parse_records(files: DataFrame, content: str, schema: T.StructType) -> DataFrame:
-    """:func:`read_records` for rows that each hold a whole CSV file as text in their ``content`` column.
+@dataclass(frozen=True)
+class ParsedCsv:
+    """Every record below a header, sound or not, and the files whose header is unusable.
 
-    A row's other columns take the place of ``file_path``. Quoting must be well formed.
+    ``records`` have their ``file`` and ``position``, their typed ``values`` as one struct, and a ``reject_reason``
+    that is null if they are sound. A rejected record keeps its text in ``raw_record``. ``refused_files`` have their
+    ``missing_columns`` and ``repeated_columns``, and all their records are rejected.
     """
-    return _checked(split_contents(files, content, len(schema)), schema)
 
+    records: DataFrame
+    refused_files: DataFrame
 
-def record_position() -> Column:
-    """Sorts a file's records. Its ``row`` counts up without gaps within its ``piece``, from any start.
 
-    It must be taken from the records before any join or shuffle.
-    """
-    return F.struct("piece", F.monotonically_increasing_id().alias("row"))
+def parse_csv(text: CsvText, layout: Layout) -> ParsedCsv:
+    """Check the headers now, and return a plan that parses each record once and shuffles none."""
+    headers = checkpoint(_with_places(_with_headings(text.headers), layout))
+    count, widest = headers.agg(F.count("*"), or_zero(F.max("width"))).first()
+    guides = broadcast_if_few(headers.select("file", F.col("position").alias("header"), "places", "width"), count)
+    below_header = text.records.join(guides, "file").filter(F.col("position") != F.col("header"))
+    refused = headers.filter(F.col("places").isNull()).select("file", "missing_columns", "repeated_columns")
+    return ParsedCsv(_checked(below_header, layout, widest), refused)
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | str | None = None, position: str | None = None
 ) -> DataFrame:
-    """Read CSV files that must be sound: a broken record fails the query.
+    """Read CSV files that must be sound: a broken record, or one whose file lacks a column, fails the query.
 
     Without a ``schema``, one more pass over the files finds it. ``position`` names an extra column that
     sorts the rows by file and then as they stand in it, for operators that need to know what came first.
     """
-    split_above = size_to_split(list_files(spark, path))
+    text = CsvText.in_folder(spark, path)
     if schema is None:
-        schema = _infer_schema(spark, path, split_above)
+        schema = _infer_schema(text)
     elif isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
     columns = [named(name, "values") for name in schema.names]
     if position:
-        columns.append(F.struct("file_path", record_position().alias("record")).alias(position))
-    complaint = F.format_string("%s in %s: %s", "reject_reason", "file_path", "raw_record")
+        columns.append(F.struct("file", "position").alias(position))
+    complaint = F.format_string("%s in %s: %s", "reject_reason", "file", "raw_record")
     is_sound = F.assert_true(F.col("reject_reason").isNull(), complaint).isNull()
-    return read_records(spark, path, schema, split_above).filter(is_sound).select(columns)
+    return parse_csv(text, Layout(schema)).records.filter(is_sound).select(columns)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -81,46 +102,97 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     It reads back as the same rows, except that empty text and the missing markers come back as null.
     """
-    df.write.options(**DIALECT, quoteAll=True).csv(path)
+    df.write.options(**DIALECT).csv(path, header=True, lineSep="\n", quoteAll=True)
 
 
-def _infer_schema(spark: SparkSession, path: str, split_above: int | None) -> T.StructType:
-    """Name columns by the header, and type each as bigint, double or string by all its present values."""
+def _fields(text: Column, at_most: int) -> Column:
+    """A record's fields by Spark's parser, with null for an empty one. It is null if there are more than expected."""
+    for character, escaped in _ESCAPES:
+        text = F.replace(text, F.lit(character), F.lit(escaped))
+    names = [f"field_{index}" for index in range(at_most + 1)]
+    schema = ", ".join(f"{name} string" for name in names)
 
-    def narrowest_type(index: int) -> Column:
-        whole, decimal = (F.bool_and(~_is_unreadable(index, kind)) for kind in (T.LongType(), T.DoubleType()))
-        return F.when(whole, "bigint").when(decimal, "double").otherwise("string")
+    def restored(field: Column) -> Column:
+        for character, escaped in reversed(_ESCAPES):
+            field = F.replace(field, F.lit(escaped), F.lit(character))
+        return field
 
-    names = header(spark, path)
-    records = _with_present_fields(split_files(spark, path, names, split_above, F.lit(True)))
-    kinds = records.agg(*map(narrowest_type, range(len(names)))).first()
-    return T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in zip(names, kinds)])
+    def before_end_mark(found: Column) -> Column:
+        count = (F.array_position(found, _END_MARK) - 1).cast("int")
+        return F.when(count >= 0, F.transform(F.slice(found, 1, count), restored))
+
+    parsed = F.from_csv(F.concat(text, F.lit(f",{_END_MARK}")), schema, DIALECT)
+    return let(parsed, lambda record: let(F.array(*(record[name] for name in names)), before_end_mark))
 
 
-def _checked(records: DataFrame, schema: T.StructType) -> DataFrame:
-    reason = F.when(F.col("misshapen").isNotNull(), "wrong_field_count")
-    for index, field in enumerate(schema):
+def _with_headings(headers: DataFrame) -> DataFrame:
+    """Add the fields of each header as ``headings``. An empty one is named by its place, as Spark would name it."""
+    at_most = headers.agg(or_zero(F.max(F.regexp_count("text", F.lit(",")))) + 1).first()[0]
+    headings = F.transform(_fields(F.col("text"), at_most), lambda text, at: F.coalesce(text, F.format_string("_c%d", at)))
+    return headers.withColumn("headings", computed_once(F.coalesce(headings, F.array())))
+
+
+def _with_places(headers: DataFrame, layout: Layout) -> DataFrame:
+    """Add the ``width`` of each file's records and the ``places`` of the columns in them, null for a refused file."""
+    names, found = F.lit(layout.schema.names), F.col("found")
+    placed = headers.withColumn("found", F.transform("headings", layout.column_name)).withColumns(
+        {
+            "missing_columns": F.array_except(names, found),
+            "repeated_columns": F.filter(names, lambda name: F.size(found) - F.size(F.array_remove(found, name)) > 1),
+            "named": F.transform(names, lambda name: F.array_position(found, name).cast("int") - 1),
+        }
+    )
+    is_named = F.size("missing_columns") + F.size("repeated_columns") == 0
+    out_of_place = F.filter("named", lambda place, declared: ~place.isin(F.lit(-1), declared))
+    is_positional = F.lit(layout.by_position) & (F.size(out_of_place) == 0)
+    return placed.withColumns(
+        {
+            "width": F.when(is_named, F.size(found)).when(is_positional, len(layout.schema)),
+            "places": F.when(is_named, F.col("named")).when(is_positional, F.lit(list(range(len(layout.schema))))),
+        }
+    )
+
+
+def _checked(records: DataFrame, layout: Layout, widest: int) -> DataFrame:
+    def present(fields: Column) -> Column:
+        def unless_missing(place: Column) -> Column:
+            return F.when(~fields[place].isin("", *layout.missing_markers), fields[place])
+
+        return F.when(F.size(fields) == F.col("width"), F.transform("places", unless_missing))
+
+    reason = F.when(F.col("places").isNull(), UNUSABLE_HEADER).when(F.col("present").isNull(), "wrong_field_count")
+    values = []
+    for index, field in enumerate(layout.schema):
+        text = F.get("present", index)
+        values.append(_value(text, field.dataType).alias(field.name))
         if field.dataType != T.StringType():
-            reason = reason.when(_is_unreadable(index, field.dataType), f"unreadable_{field.name}")
-    values = F.struct(*(_value(index, field.dataType).alias(field.name) for index, field in enumerate(schema)))
-    text = F.coalesce("misshapen", F.array_join(F.transform("fields", _quoted), ",", '""'))
+            reason = reason.when(_is_unreadable(text, field.dataType), f"unreadable_{field.name}")
     return (
-        _with_present_fields(records)
-        .withColumns({"values": values, "reject_reason": reason})
-        .withColumn("raw_record", F.when(F.col("reject_reason").isNotNull(), text))
-        .drop("fields", "present", "misshapen")
+        records.withColumn("present", computed_once(let(_fields(F.col("text"), widest), present)))
+        .select("file", "position", F.struct(*values).alias("values"), reason.alias("reject_reason"), "text")
+        .withColumn("raw_record", F.when(F.col("reject_reason").isNotNull(), F.col("text")))
+        .drop("text")
     )
 
 
-def _with_present_fields(records: DataFrame) -> DataFrame:
-    """Add the fields with null for a missing one. Those of a misshapen record belong to no known column."""
-    present = F.transform("fields", lambda text: F.when(~text.isin("", *MISSING_MARKERS), text))
-    return records.withColumn("present", computed_once(F.when(F.col("misshapen").isNull(), present)))
+def _infer_schema(text: CsvText) -> T.StructType:
+    """Name columns by the first file's header, and type each as bigint, double or string by all its present values."""
 
+    def narrowest_type(name: str) -> Column:
+        kinds = (T.LongType(), T.DoubleType())
+        whole, decimal = (F.bool_and(~_is_unreadable(named(name, "values"), kind)) for kind in kinds)
+        return F.when(whole, "bigint").when(decimal, "double").otherwise("string")
 
-def _value(index: int, data_type: T.DataType) -> Column:
+    names = _with_headings(text.headers).agg(F.min_by("headings", "file")).first()[0]
+    if not names:
+        raise ValueError("There is no header to take the columns from")
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    kinds = parse_csv(text, Layout(as_text)).records.agg(*map(narrowest_type, names)).first()
+    return T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in zip(names, kinds)])
+
+
+def _value(text: Column, data_type: T.DataType) -> Column:
     """A field's value, or null. A cast alone would accept ``12d``, ``Infinity`` and outer spaces."""
-    text = F.get("present", index)
     value = text.try_cast(data_type)
     if isinstance(data_type, T.IntegralType):
         return F.when(text.rlike(_INTEGER), value)
@@ -129,9 +201,5 @@ def _value(index: int, data_type: T.DataType) -> Column:
     return value
 
 
-def _is_unreadable(index: int, data_type: T.DataType) -> Column:
-    return F.get("present", index).isNotNull() & _value(index, data_type).isNull()
-
-
-def _quoted(text: Column) -> Column:
-    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+def _is_unreadable(text: Column, data_type: T.DataType) -> Column:
+    return text.isNotNull() & _value(text, data_type).isNull()

@@ -1,131 +1,125 @@
-"""Cutting CSV into records and fields, all as text. Headers and blank lines are left out.
+"""Finding where CSV records begin and end, so that files of any size can be shared out among tasks.
 
-The dialect is that of spreadsheets and pandas: doubled quotes, quoted line breaks, significant spaces,
-and records that end in LF or CRLF. Every function here returns these columns:
-
-* ``fields``: the record's fields without their quotes, where an empty one may be null;
-* ``misshapen``: the record's text if it has the wrong number of fields, else null;
-* ``piece``: a consecutive part of the record's file. A piece's records come in order from one task.
+Spark's reader gives a file with quoted line breaks to one task, and cannot tell a CR that ends a record from one
+that ends its last field. So text is read as lines, on which any task can start, and a line ends a record if an even
+number of quotes precede its end. That needs well-formed quoting: a field that holds a quote is itself quoted, and
+the quote doubled. Records end in LF or CRLF, and blank lines are none. Fields are left to Spark's parser.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfline.functions.columns import computed_once, named
-from shelfline.functions.numbers import or_zero
-from shelfline.operators.ranking import running_totals_in_blocks
+from shelfline.functions.columns import as_column
 from shelfline.workspace import checkpoint
 
-LARGE_FILE_BYTES = 256 * 2**20
-# Sharing a file out among tasks is about this many times the work of reading it in one.
-SPLITTING_COST = 5
-PIECE_RECORDS = 200_000
-DIALECT = {
-    "header": "true",
-    "lineSep": "\n",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-# Column pruning is off because a parser that skips fields cannot count them.
-_WHOLE_FILES = DIALECT | {"multiLine": "true", "columnPruning": "false", "recursiveFileLookup": "true"}
-_RECORD = r'(?:"[^"]*+"|[^"\n]++)++'
-_FIELD_AND_COMMA = r'\G"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
-
+# The joining of lines travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of the first file under ``path``."""
-    return [name.removesuffix("\r") for name in spark.read.options(**_WHOLE_FILES).csv(path).columns]
 
+@dataclass(frozen=True)
+class CsvText:
+    """All ``records`` of some files, and apart from that each file's first record, its header.
 
-def size_to_split(files: DataFrame) -> int | None:
-    """The ``file_size`` above which to share files out among tasks, or None if none of ``files`` needs it.
-
-    Spark gives a file with quoted line breaks to a single task. That is the cheapest way to read it, and
-    only hurts if the file is large and also far more than one core's share of all the bytes.
+    Both have the ``file``, the record's ``text`` without its line end, and a ``position`` that sorts a file's
+    records: the ``piece`` of the file, which is one task's worth, and the ``row`` in it.
     """
-    largest, total = files.agg(or_zero(F.max("file_size")), or_zero(F.sum("file_size"))).first()
-    limit = max(LARGE_FILE_BYTES, SPLITTING_COST * total // files.sparkSession.sparkContext.defaultParallelism)
-    return limit if largest > limit else None
-
-
-def split_files(
-    spark: SparkSession, path: str, names: list[str], split_above: int | None, file_filter: Column
-) -> DataFrame:
-    """The records of the files under ``path`` whose ``file_path`` passes a filter, each with that path.
-
-    The files should have the columns ``names``. ``split_above`` comes from :func:`size_to_split`.
-    """
-    if split_above is None:
-        return _read_whole_files(spark, path, names, file_filter)
-    is_large = F.col("_metadata.file_size") > split_above
-    shared_out = _cut_into_fields(_rejoin_lines(spark, path, file_filter & is_large), len(names))
-    return _read_whole_files(spark, path, names, file_filter & ~is_large).unionByName(shared_out)
-
-
-def split_contents(files: DataFrame, content: str, width: int) -> DataFrame:
-    """The records of rows that each hold a whole file as text in ``content``, with those rows' other columns."""
-    texts = F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 0), "\r")
-    records = files.select("*", F.posexplode(texts).alias("index", "text"), _only_piece()).filter("index > 0")
-    return _cut_into_fields(records.drop(content, "index"), width)
-
-
-def _read_whole_files(spark: SparkSession, path: str, names: list[str], file_filter: Column) -> DataFrame:
-    """Records are split at LF, so that one file may mix line endings, and what is left of a CRLF is removed."""
-    schema = StructType([StructField(name, StringType()) for name in [*names, "misshapen"]])
-    scanned = spark.read.schema(schema).options(**_WHOLE_FILES).csv(path, columnNameOfCorruptRecord="misshapen")
-    has_one_field = F.coalesce(~F.col("misshapen").contains(","), F.lit(len(names) == 1))
-    is_blank_line = named(names[0]).eqNullSafe("\r") & has_one_field
-    fields = F.array(*map(named, names[:-1]), _without_final_cr(named(names[-1]))).alias("fields")
-    records = scanned.filter(~is_blank_line).select("_metadata.file_path", _only_piece(), fields, "misshapen")
-    return records.filter(file_filter)
-
-
-def _rejoin_lines(spark: SparkSession, path: str, file_filter: Column) -> DataFrame:
-    """Read files as lines, which any task can start on, and put each record's ``text`` back together.
 
-    A line starts a record if an even number of quotes precede it in its file. That needs well-formed
-    quoting: a field that holds a quote is itself quoted, and the quote doubled.
+    records: DataFrame
+    headers: DataFrame
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, path: str, file_filter: Column | bool = True) -> "CsvText":
+        """The files under ``path``, each known by its path. Those whose ``file`` fails the filter are not opened."""
+        lines = (
+            spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+            .selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS piece", "value AS line")
+            .filter(F.lit(file_filter))
+        )
+        quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+        earlier = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+        pieces = lines.groupBy("file", "piece").agg((F.sum(F.sum(quotes)).over(earlier) % 2 == 1).alias("in_quotes"))
+        # Only a task that starts in the middle of a file can start inside a field, so this has a row per task at most.
+        inside_fields = F.broadcast(checkpoint(pieces.filter("in_quotes")))
+        return cls._of_lines(lines.join(inside_fields, ["file", "piece"], "left").fillna({"in_quotes": False}))
+
+    @classmethod
+    def in_rows(cls, files: DataFrame, file: Column | str, content: str) -> "CsvText":
+        """Rows that each hold a whole file as text in ``content``, and are known by the value of ``file``."""
+        lines = files.select(
+            as_column(file).alias("file"),
+            F.lit(0).cast("bigint").alias("piece"),
+            F.explode(F.split(F.regexp_replace(content, "\\A\ufeff", ""), "\n")).alias("line"),
+            F.lit(False).alias("in_quotes"),
+        )
+        return cls._of_lines(lines)
+
+    @classmethod
+    def _of_lines(cls, lines: DataFrame) -> "CsvText":
+        """Only the records that cross from one piece into the next are shuffled."""
+        file_type = lines.schema["file"].dataType.simpleString()
+        schema = f"file {file_type}, piece bigint, row bigint, text string, opens boolean, closes boolean"
+        parts = lines.mapInArrow(_join_lines, schema).withColumn("position", F.struct("piece", "row"))
+        is_whole = F.col("opens") & F.col("closes")
+        edges = checkpoint(parts.filter(~is_whole | (F.col("row") == 0)))
+
+        numbered = edges.withColumn("record", F.count_if("opens").over(Window.partitionBy("file").orderBy("position")))
+        rejoined = numbered.groupBy("file", "record").agg(
+            F.min("position").alias("position"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n").alias("text"),
+            F.bool_and(is_whole).alias("was_whole"),
+        )
+        columns = ["file", "position", "text"]
+        records = parts.filter(is_whole).select(columns).union(rejoined.filter(~F.col("was_whole")).select(columns))
+        return cls(records, rejoined.filter(F.col("record") == 1).select(columns))
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each piece's lines into parts, which say whether they open a record and whether they close one.
+
+    A part ends where its record does, or else with its piece or its batch.
     """
-    lines = (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .select("value", "_metadata.file_path", F.col("_metadata.file_block_start").alias("split"))
-        .filter(file_filter)
-        .withColumn("line", F.monotonically_increasing_id())
-    )
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    counted = checkpoint(running_totals_in_blocks(lines, "split", ["line"], {"quotes": quotes}, ["file_path"]))
-    is_start = (F.col("quotes") - quotes).bitwiseAND(1) == 0
-    filled = counted.filter(~(is_start & F.col("value").isin("", "\r")))
-    numbered = running_totals_in_blocks(filled, "split", ["line"], {"record": is_start.cast("int")}, ["file_path"])
-
-    own_lines = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
-    return checkpoint(
-        numbered.filter(F.col("record") > 1)
-        .withColumn("piece", F.floor(F.col("record") / PIECE_RECORDS))
-        .repartition("file_path", "piece")
-        .groupBy("file_path", "piece", "record")
-        .agg(F.array_join(own_lines, "\n").alias("text"))
-        .sortWithinPartitions("file_path", "record")
-        .drop("record")
-    )
-
-
-def _cut_into_fields(records: DataFrame, width: int) -> DataFrame:
-    """Fields are found by a pattern, because ``from_csv`` would end a record at the character U+FFFF."""
-    text = _without_final_cr(F.col("text"))
-    found = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    fields = F.transform(found, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-    cut = records.withColumn("fields", computed_once(fields))
-    return cut.withColumn("misshapen", F.when(F.size("fields") != width, text)).drop("text")
-
-
-def _only_piece() -> Column:
-    return F.lit(0).cast("bigint").alias("piece")
-
-
-def _without_final_cr(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    last_piece, quotes_so_far, rows_so_far = None, 0, 0
+    for batch in batches:
+        files, pieces, lines = batch["file"], batch["piece"], batch["line"]
+        starts_piece = np.append(True, pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(pieces[1:], pieces[:-1])))
+        piece_numbers = np.cumsum(starts_piece) - 1
+        if (files[0], pieces[0]) != last_piece:
+            quotes_so_far = rows_so_far = 0
+
+        quotes = pc.count_substring(lines, '"').to_numpy()
+        quotes_before = _sums_before(quotes, piece_numbers, quotes_so_far)
+        opens = (quotes_before + batch["in_quotes"].to_numpy(zero_copy_only=False)) % 2 == 0
+        closes = opens == (quotes % 2 == 0)
+        without_cr = pc.binary_slice(lines.cast(pa.binary()), 0, -1).view(pa.string())
+        lines = pc.if_else(pc.and_(closes, pc.ends_with(lines, "\r")), without_cr, lines)
+
+        starts_part = opens | starts_piece
+        is_kept = starts_part & ~(opens & (pc.binary_length(lines).to_numpy() == 0))
+        rows = _sums_before(is_kept, piece_numbers, rows_so_far)
+        bounds = np.flatnonzero(np.append(starts_part, True))
+        firsts, lasts = bounds[:-1], bounds[1:] - 1
+        parts = {
+            "file": files.take(firsts),
+            "piece": pieces.take(firsts),
+            "row": rows[firsts],
+            "text": pc.binary_join(pa.ListArray.from_arrays(bounds, lines), "\n"),
+            "opens": opens[firsts],
+            "closes": closes[lasts],
+        }
+        yield pa.record_batch(parts).filter(is_kept[firsts])
+        last_piece = files[-1], pieces[-1]
+        quotes_so_far, rows_so_far = quotes_before[-1] + quotes[-1], rows[-1] + is_kept[-1]
+
+
+def _sums_before(values: np.ndarray, piece_numbers: np.ndarray, carried: int) -> np.ndarray:
+    """The sum of the earlier values in each one's piece, where the first piece starts from ``carried``."""
+    before = np.cumsum(values) - values
+    return before - before[np.searchsorted(piece_numbers, piece_numbers)] + carried * (piece_numbers == 0)

@@ -3,19 +3,21 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.functions.numbers import or_zero
 from shelfline.operators.joins import broadcast_if_few
-from shelfline.sources.csv_files import list_files, parse_records, read_records, record_position
-from shelfline.sources.csv_splitting import size_to_split
+from shelfline.operators.ranking import running_totals_in_blocks
+from shelfline.sources.csv_files import Layout, parse_csv
+from shelfline.sources.csv_splitting import CsvText
+from shelfline.sources.files import file_name, list_files
 from shelfline.sources.tables import LISTING
-from shelfline.workspace import checkpoint, scratch_folder
+from shelfline.workspace import checkpoint
 
-# Creating and listing a small file takes far longer than parsing it, and one process has to list them all.
-MAX_UNPACKED_FILES = 1000
+# Files are opened or skipped by this many classes of their paths, which bounds the filter however many they are.
+PATH_CLASSES = 2**14
 
 
 @dataclass(frozen=True)
@@ -23,110 +25,95 @@ class Records:
     """The records of some deliveries. Each is either accepted or rejected, and has its file's id and name."""
 
     _parsed: DataFrame
-    _files_by_path: DataFrame | None = None
 
     @property
     def accepted(self) -> DataFrame:
         """The sound listings, with a ``position`` that sorts them within their file."""
-        sound = self._parsed.filter(F.col("reject_reason").isNull())
-        return self._with_file(sound.withColumn("position", record_position()), "position")
+        return self._parsed.filter(F.col("reject_reason").isNull()).select("file_id", "file_name", "values.*", "position")
 
     @property
     def rejected(self) -> DataFrame:
         """The other records, with a ``reject_reason``. Those that could not be read have their ``raw_record``."""
         broken = self._parsed.filter(F.col("reject_reason").isNotNull())
-        return self._with_file(broken, "reject_reason", "raw_record")
+        return broken.select("file_id", "file_name", "values.*", "reject_reason", "raw_record")
 
     def also_rejecting(self, column: str, reason_for: Callable[[Column], Column]) -> "Records":
         """Reject as well the listings for whose ``column`` a function gives a non-null reason."""
         reason = F.coalesce("reject_reason", reason_for(F.col("values")[column]))
-        return replace(self, _parsed=self._parsed.withColumn("reject_reason", reason))
-
-    def _with_file(self, rows: DataFrame, *details: str) -> DataFrame:
-        named_rows = rows if self._files_by_path is None else rows.join(self._files_by_path, "file_path")
-        return named_rows.select("file_id", "file_name", "values.*", *details)
+        return Records(self._parsed.withColumn("reject_reason", reason))
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """A set of delivered files, which ``files`` lists by ``file_id`` and ``file_name``.
+    """A set of delivered files, which ``files`` lists by ``file_id``, ``file_name`` and ``file_size``.
 
-    Either they lie under ``folder`` and the list has their paths, or the list has their ``csv_text``.
+    The ``source`` is a folder, in which the list's ``file`` is a path, or an archive table, in which it is the id.
     """
 
     files: DataFrame
-    folder: str | None = None
+    source: str | DataFrame
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Deliveries":
-        """All files of a folder. A file's id is the last number in its name, as in ``listings_0042.csv``."""
-        name = F.substring_index(_decoded_path(), "/", -1).alias("file_name")
-        files = checkpoint(list_files(spark, folder).select(_file_id(), name, "*"))
+        """All files of a folder. A file's id is made of the digits in its name, or of the last 18 of them.
+
+        So ``listings_0042.csv`` is number 42, and ``listings_2025-01-15.csv`` is number 20250115.
+        """
+        digits = F.right(F.regexp_replace(file_name(), r"(?i)\.csv.*|[^0-9]", ""), F.lit(18))
+        file_id = or_zero(digits.try_cast("bigint")).alias("file_id")
+        files = checkpoint(list_files(spark, folder).select(file_id, file_name(), "*"))
         clash = files.groupBy("file_id").count().filter(F.col("count") > 1).first()
         if clash:
             raise ValueError(f"Several files in {folder} have the number {clash.file_id}")
         return cls(files, folder)
 
     @classmethod
-    def in_archive(cls, archive: DataFrame, max_unpacked: int = MAX_UNPACKED_FILES) -> "Deliveries":
-        """All files of a table that holds each one as a row's ``csv_text``.
-
-        They are written out to a scratch folder and read like any other deliveries, unless there are more
-        than ``max_unpacked``. Then they are parsed where they lie, by the same rules.
-        """
-        if archive.count() > max_unpacked:
-            return cls(archive)
-        spark = archive.sparkSession
-        folder = scratch_folder(spark, "deliveries")
-        texts = archive.select("file_id", "csv_text").repartition(spark.sparkContext.defaultParallelism, "file_id")
-        texts.write.partitionBy("file_id").text(folder)
-        written = list_files(spark, folder).select(_file_id(), "*")
-        return cls(checkpoint(archive.select("file_id", "file_name").join(written, "file_id")), folder)
+    def in_archive(cls, archive: DataFrame) -> "Deliveries":
+        """All files of a table that holds each one as a row's ``csv_text``. They are read where they lie."""
+        listed = archive.selectExpr("file_id", "file_name", "file_id AS file", "bigint(octet_length(csv_text)) AS file_size")
+        return cls(checkpoint(listed), archive)
 
     @property
     def names(self) -> DataFrame:
-        """The ``file_id`` and ``file_name`` of each file."""
-        return self.files.select("file_id", "file_name")
+        """The ``file_id``, ``file_name`` and ``file_size`` of each file."""
+        return self.files.drop("file")
 
     def only(self, files: DataFrame) -> "Deliveries":
         """The deliveries that ``files``, some rows of this one's list, names."""
         return replace(self, files=files)
 
+    def without(self, handled: DataFrame) -> "Deliveries":
+        """The deliveries that are not among the :attr:`names` of those ``handled`` before.
+
+        Raises ``ValueError`` for a file that has a known id but another name or size, which would else be skipped.
+        """
+        pending = checkpoint(self.files.join(handled, self.names.columns, "left_anti"))
+        clash = pending.join(handled.select("file_id", F.col("file_name").alias("earlier")), "file_id").first()
+        if clash:
+            raise ValueError(f"{clash.file_name} has the number {clash.file_id} of another file, {clash.earlier}")
+        return self.only(pending)
+
     def read(self) -> Records:
-        """Parse the listed files."""
-        schema = StructType.fromDDL(LISTING)
-        if self.folder is None:
-            return Records(parse_records(self.files, "csv_text", schema))
-        count, first_path, last_path = self.files.agg(F.count("*"), F.min("file_path"), F.max("file_path")).first()
-        # Files that sort before or after all listed ones are not even opened.
-        in_span = F.col("file_path").between(first_path, last_path)
-        records = read_records(self.files.sparkSession, self.folder, schema, size_to_split(self.files), in_span)
-        return Records(records, broadcast_if_few(self.files, count))
+        """Parse the listed files, once. Columns are found by name, or by position under a header of other names."""
+        count = self.files.count()
+        listed = broadcast_if_few(self.files, count)
+        if isinstance(self.source, str):
+            text = CsvText.in_folder(self.files.sparkSession, self.source, self._may_be_listed())
+            text = replace(text, headers=text.headers.join(listed, "file", "left_semi"))
+        else:
+            text = CsvText.in_rows(self.source.join(listed, "file_id", "left_semi"), "file_id", "csv_text")
+        parsed = parse_csv(text, Layout(StructType.fromDDL(LISTING), by_position=True))
+        return Records(checkpoint(parsed.records.join(listed, "file").drop("file", "file_size")))
+
+    def _may_be_listed(self) -> Column:
+        """A filter on paths that passes the listed files, and few others of a folder that holds many more."""
+        path_class = f"pmod(xxhash64(file), {PATH_CLASSES})"
+        first, last, classes = self.files.agg(F.min("file"), F.max("file"), F.collect_set(F.expr(path_class))).first()
+        return F.col("file").between(first, last) & F.expr(f"{path_class} IN ({', '.join(map(str, [-1, *classes]))})")
 
 
 def with_record_numbers(accepted: DataFrame) -> DataFrame:
-    """Replace ``position`` by ``record_no``, which counts each file's accepted records from 1.
-
-    The number is the position plus one offset per piece of a file, so the records need no sorting.
-    """
-    rows = checkpoint(accepted.select("*", "position.*").drop("position"))
-    through_piece = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("piece"))
-    offsets = checkpoint(rows.groupBy("file_id", "piece").agg((through_piece - F.max("row")).alias("offset")))
-    return rows.join(broadcast_if_few(offsets, offsets.count()), ["file_id", "piece"]).select(
-        "file_id",
-        (F.col("row") + F.col("offset")).alias("record_no"),
-        *accepted.drop("file_id", "position").columns,
-    )
-
-
-def _decoded_path() -> Column:
-    """Spark reports paths percent-encoded, but with a plus sign standing for itself."""
-    return F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-
-
-def _file_id() -> Column:
-    """The id in a ``file_id=7`` folder, else the last number in the file's name, else 0."""
-    of_folder = F.regexp_extract(_decoded_path(), r"/file_id=(-?[0-9]+)/[^/]*\z", 1)
-    of_name = F.regexp_extract(_decoded_path(), r"([0-9]{1,18})[^/0-9]*\z", 1)
-    digits = F.coalesce(*(F.nullif(found, F.lit("")) for found in (of_folder, of_name)))
-    return or_zero(digits.cast("bigint")).alias("file_id")
+    """Replace ``position`` by ``record_no``, which counts each file's accepted records from 1."""
+    rows = accepted.withColumn("piece", F.col("position.piece"))
+    numbered = running_totals_in_blocks(rows, "piece", ["position"], {"record_no": F.lit(1)}, ["file_id"])
+    return numbered.select("file_id", "record_no", *accepted.drop("file_id", "position").columns)

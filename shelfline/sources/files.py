@@ -1,8 +1,20 @@
-"""Small control files on any file system that Spark can reach."""
+"""Listings and small control files on any file system that Spark can reach."""
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The path, as ``file``, and the ``file_size`` of the non-empty files under ``path``, without opening any."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.select(F.col("_metadata.file_path").alias("file"), "_metadata.file_size")
+
+
+def file_name(path: str = "file") -> Column:
+    """The last part of a path. Spark reports paths percent-encoded, but with a plus sign standing for itself."""
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfline.functions.columns import quoted
+
 LISTING = """
     product_id bigint, title string, category string, rating double, initial_price double, discount double,
     final_price string, seller_name string, seller_information string, variations string, videos string,
@@ -49,12 +51,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read ``path`` with the schema of the named table, which saves inferring one from the files.
+    """Read ``path`` as the named table: its declared columns, in their order and with their types.
 
-    Columns come in declared order, also where some are partition folders.
+    A stored column counts under its name in lower case with underscores for spaces, so spreadsheet headings such as
+    ``Order Date`` work. Raises ``ValueError`` if a declared column is missing or there twice.
     """
+    stored = spark.read.parquet(path)
+    found = [heading.lower().replace(" ", "_") for heading in stored.columns]
     declared = StructType.fromDDL(SCHEMAS[name])
-    return spark.read.schema(declared).parquet(path).selectExpr(*declared.names)
+    if offending := [column for column in declared.names if found.count(column) != 1]:
+        raise ValueError(f"{path} is no {name} table: it lacks or repeats {', '.join(offending)}")
+    headings = dict(zip(found, map(quoted, stored.columns)))
+    return stored.selectExpr(
+        *(f"CAST({headings[field.name]} AS {field.dataType.simpleString()}) AS {field.name}" for field in declared)
+    )
+
+
+def is_stored_as_declared(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether the files have the named table's columns under their own names and types, and so need no converting."""
+    declared = {(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(SCHEMAS[name])}
+    return declared <= set(spark.read.parquet(path).dtypes)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from shelfline.session import build_session, temporary_settings
-from shelfline.sources import csv_splitting, files
+from shelfline.sources import files
 from shelfline.sources.snapshots import Snapshot
 from tests import awkward_tables, support
 
@@ -54,13 +54,10 @@ def crash_once(monkeypatch):
 
 
 @pytest.fixture(params=["whole files", "split files"])
-def whole_or_split_files(request, spark, monkeypatch):
-    """Read CSV files as small ones are read, and then as large ones are."""
-    if request.param == "split files":
-        monkeypatch.setattr(csv_splitting, "LARGE_FILE_BYTES", 20)
-        monkeypatch.setattr(csv_splitting, "SPLITTING_COST", 0)
-        monkeypatch.setattr(csv_splitting, "PIECE_RECORDS", 50)
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+def whole_or_split_files(request, spark):
+    """Read CSV files in one go, and then in many pieces and batches, as large ones are."""
+    in_pieces = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
+    with temporary_settings(spark, in_pieces if request.param == "split files" else {}):
         yield
 
 

@@ -6,13 +6,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
-from shelfline.sources.csv_files import MISSING_MARKERS, list_files, parse_records, read_csv, read_records, write_csv
-from shelfline.sources.csv_splitting import size_to_split
+from shelfline.sources.csv_files import MISSING_MARKERS, Layout, parse_csv, read_csv, write_csv
+from shelfline.sources.csv_splitting import CsvText
 from tests.support import assert_same_rows
 
-pytestmark = pytest.mark.usefixtures("whole_or_split_files")
-
-FRAGMENTS = ["a", " ", '"', '""', ",", "\n", "\r\n", "\rx", "\\", "#", "'", "\t", "₹", "🌿", "\u2028", "\uffff", "\0"]
+FRAGMENTS = [*"a ,\n\r\\#'\t₹🌿\u2028\uffff\0", '"', '""', "\r\n", "\rx", "\ufffe1", "\ufffe2"]
 
 
 def awkward_rows(seed: int, count: int) -> list[tuple]:
@@ -23,6 +21,7 @@ def awkward_rows(seed: int, count: int) -> list[tuple]:
     ]
 
 
+@pytest.mark.usefixtures("whole_or_split_files")
 def test_awkward_text_and_mixed_line_endings_read_in_file_order(spark, tmp_path):
     chance, expected = random.Random(8), []
 
@@ -39,10 +38,12 @@ def test_awkward_text_and_mixed_line_endings_read_in_file_order(spark, tmp_path)
     found = read_csv(spark, str(tmp_path), "a string, b string, c string", position="at")
     assert found.orderBy("at").drop("at").collect() == expected
 
-    contents = spark.createDataFrame([(file.read_bytes().decode(),) for file in sorted(tmp_path.iterdir())], ["csv"])
-    assert parse_records(contents, "csv", found.drop("at").schema).select("values.*").collect() == expected
+    contents = spark.createDataFrame([(file.name, file.read_bytes().decode()) for file in tmp_path.iterdir()])
+    parsed = parse_csv(CsvText.in_rows(contents, "_1", "_2"), Layout(found.drop("at").schema))
+    assert parsed.records.orderBy("file", "position").select("values.*").collect() == expected
 
 
+@pytest.mark.usefixtures("whole_or_split_files")
 def test_an_export_reads_back_exactly(spark, tmp_path):
     numbers = [(None, None), (2**63 - 1, 1e-7), (-(2**63), 1.23456789e21), (0, 0.1 + 0.2)]
     rows = [(*numbers[index % 4], *texts) for index, texts in enumerate(awkward_rows(9, 1000))]
@@ -74,9 +75,9 @@ def test_every_broken_record_is_kept_with_its_reason(spark, tmp_path):
     }
     (tmp_path / "1.csv").write_text("\n".join(["n,x,t", *reasons]))
     schema = StructType.fromDDL("n bigint, x double, t string")
-    found = read_records(spark, str(tmp_path), schema, size_to_split(list_files(spark, str(tmp_path))))
-    assert [row[0] for row in found.select("reject_reason").collect()] == list(reasons.values())
-    kept = [row.raw_record.replace('"', "") for row in found.collect() if row.reject_reason]
+    found = parse_csv(CsvText.in_folder(spark, str(tmp_path)), Layout(schema)).records.orderBy("position").collect()
+    assert [row.reject_reason for row in found] == list(reasons.values())
+    kept = [row.raw_record for row in found if row.reject_reason]
     assert kept == [line for line, reason in reasons.items() if reason]
     with pytest.raises(SparkRuntimeException, match="wrong_field_count"):
         read_csv(spark, str(tmp_path), "n bigint, x double, t string").count()
@@ -87,3 +88,27 @@ def test_types_are_inferred_from_the_present_values(spark, tmp_path):
     found = read_csv(spark, str(tmp_path))
     assert found.dtypes == [("Row ID", "bigint"), ("price", "double"), ("name", "string"), ("last.one", "bigint")]
     assert found.collect() == [(1, None, "7", None), (None, 2.5, "x", 3)]
+
+
+@pytest.mark.usefixtures("whole_or_split_files")
+def test_a_header_and_a_field_may_lie_far_into_a_file_and_span_pieces(spark, tmp_path):
+    long_field = "line\r\n\n" * 1500
+    content = "\ufeff" + "\r\n" * 2000 + f'b,"odd\nheading",a\n"{long_field}",,1\n\nlast,,2'
+    (tmp_path / "1.csv").write_bytes(content.encode())
+    assert_same_rows(read_csv(spark, str(tmp_path), "a bigint, b string"), [(1, long_field), (2, "last")])
+
+
+@pytest.mark.parametrize("by_position", [False, True])
+def test_columns_are_found_by_name_or_the_file_is_refused(spark, by_position):
+    files = {
+        "swapped": "b,extra,a\n2,x,1",
+        "renamed": "A,second\n1,2",
+        "lacking": "b\n2",
+        "repeating": "b,a,b\n2,1,2",
+    }
+    text = CsvText.in_rows(spark.createDataFrame(files.items()), "_1", "_2")
+    parsed = parse_csv(text, Layout(StructType.fromDDL("a bigint, b bigint"), by_position))
+    refused = {"lacking": (["a"], []), "repeating": ([], ["b"])} | ({} if by_position else {"renamed": (["a", "b"], [])})
+    assert {row.file: row[1:] for row in parsed.refused_files.collect()} == refused
+    expected = [(file, None, None, "unusable_header") if file in refused else (file, 1, 2, None) for file in files]
+    assert_same_rows(parsed.records.select("file", "values.*", "reject_reason"), expected)

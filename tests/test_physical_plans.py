@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.cli import ready_made_queries
+from shelfline.models.recommendations import follow_rules
 from shelfline.operators.joins import summary_by_key
 from shelfline.plans import shop_orders
-from shelfline.plans.catalog_cleaning import clean_catalog
 from shelfline.session import temporary_settings
 from shelfline.sources.date_layout import read_date_range, write_by_date
 from shelfline.sources.deliveries import Deliveries
 from shelfline.sources.tables import read_table
+from shelfline.workspace import checkpoint
 from tests.support import assert_same_rows, data_folder, executed_plan
 
 QUERIES = ready_made_queries()
@@ -64,9 +65,9 @@ def test_one_scan_serves_the_whole_query(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
 
 
-def test_cleaning_deliveries_parses_them_once(spark, sample):
-    listings = Deliveries.in_archive(read_table(spark, sample, "catalog_files")).read().accepted
-    assert executed_plan(clean_catalog(listings, ["file_id", "position"])).count("FileScan csv") == 1
+def test_accepted_and_rejected_records_come_from_one_stored_parse(spark):
+    read = Deliveries.in_archive(read_table(spark, data_folder("sf0.001"), "catalog_files")).read()
+    assert not any(re.search("from_csv|FileScan", executed_plan(rows)) for rows in (read.accepted, read.rejected))
 
 
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
@@ -89,8 +90,13 @@ def test_ranked_reports_come_in_their_order(spark, sample, name):
         shop_orders.customers_with_orders,
         shop_orders.customer_order_audit,
         lambda _, orders: orders.join(summary_by_key(orders, "customer_id", F.count("*")), "customer_id"),
+        lambda customers, orders: follow_rules(
+            checkpoint(orders.selectExpr("order_id AS customer_id", "customer_id AS product_id")),
+            checkpoint(customers.selectExpr("customer_id AS product_id", "0 AS suggestion", "1 AS score", "1 AS rank")),
+            leading=8,
+        ),
     ],
-    ids=["all children", "all parents", "both", "back to a summary"],
+    ids=["all children", "all parents", "both", "back to a summary", "purchases to their rules"],
 )
 def test_a_key_with_a_third_of_the_rows_is_split(spark, join):
     customers = spark.range(5000).selectExpr("id AS customer_id", "'A' AS first_name", "'B' AS last_name")
