@@ -26,8 +26,10 @@ from shelfline.sources.csv_files import read_csv, write_csv
 from shelfline.sources.date_layout import write_by_date
 from shelfline.workspace import run_concurrently, scratch_folder
 
-# A table is rewritten in one piece once reading it would mean merging more update folders than this.
-MAX_UPDATE_FOLDERS = 16
+# Once a table has this many appended folders, or update folders, the small ones are merged with each other.
+MAX_FOLDERS = 16
+# Updates are folded into the table itself only when they have reached this share of its size.
+REWRITE_SHARE = 0.5
 _VERSION = "_version"
 
 
@@ -126,11 +128,7 @@ class Snapshot:
         rows = union_all(scan.select(*map(named, schema.names)) for scan in scans)
         if not table.update_folders:
             return rows
-        versioned = StructType([*schema, StructField(_VERSION, LongType())])
-        updates = self.spark.read.schema(versioned).parquet(*table.update_folders)
-        if len(table.update_folders) > 1:
-            updates = keep_first(updates, table.key, [-F.col(_VERSION)])
-        return _overlay(rows, updates.drop(_VERSION), table.key)
+        return _overlay(rows, self._latest_updates(table, table.update_folders).drop(_VERSION), table.key)
 
     def folders(self, name: str) -> list[str]:
         """The folders that this version of the table is made of."""
@@ -178,17 +176,43 @@ class Snapshot:
         table = self.tables.get(name)
         if table is None or isinstance(change, Replace | ExportCsv):
             return _write_whole(change, folder)
+        table = self._tidied(name, table)
         if isinstance(change, Append):
             change.rows.write.parquet(folder)
             known = StructType.fromJson(table.schema)
             widened = StructType([*known, *(new for new in change.rows.schema if new.name not in known.names)])
             return replace(table, schema=widened.jsonValue(), folders=[*table.folders, folder])
-        if len(table.update_folders) >= MAX_UPDATE_FOLDERS:
-            _overlay(self.read(name), change.rows, list(change.key)).write.parquet(folder)
-            return _Table(table.schema, [folder])
         change.rows.withColumn(_VERSION, F.lit(self.version + 1).cast("bigint")).write.parquet(folder)
         return replace(table, update_folders=[*table.update_folders, folder], key=list(change.key))
 
+    def _tidied(self, name: str, table: _Table) -> _Table:
+        """The same rows in few folders. A row is copied only when its folder doubles, so logarithmically often."""
+        if len(table.folders) > MAX_FOLDERS:
+            large, small = self._by_size(table.folders[1:])
+            merged = self.stage(name, self.spark.read.schema(StructType.fromJson(table.schema)).parquet(*small))
+            table = replace(table, folders=[table.folders[0], *large, merged.path])
+        if len(table.update_folders) < MAX_FOLDERS:
+            return table
+        if sum(self._sizes(table.update_folders)) >= REWRITE_SHARE * sum(self._sizes(table.folders)):
+            return _Table(table.schema, [self.stage(name, self.read(name)).path])
+        large, small = self._by_size(table.update_folders)
+        return replace(table, update_folders=[*large, self.stage(name, self._latest_updates(table, small)).path])
+
+    def _by_size(self, folders: list[str]) -> tuple[list[str], list[str]]:
+        """The oldest folders that each outweigh all later ones together, and the rest, which is never empty."""
+        sizes, large = self._sizes(folders), 0
+        while large < len(folders) - 2 and sizes[large] > sum(sizes[large + 1 :]):
+            large += 1
+        return folders[:large], folders[large:]
+
+    def _sizes(self, folders: list[str]) -> list[int]:
+        return [files.size(self.spark, folder) for folder in folders]
+
+    def _latest_updates(self, table: _Table, folders: list[str]) -> DataFrame:
+        versioned = StructType([*StructType.fromJson(table.schema), StructField(_VERSION, LongType())])
+        updates = self.spark.read.schema(versioned).parquet(*folders)
+        return keep_first(updates, table.key, [-F.col(_VERSION)]) if len(folders) > 1 else updates
+
 
 def _write_whole(change: Change, folder: str) -> _Table:
     if isinstance(change, ExportCsv):

@@ -1,11 +1,11 @@
 """A stream of raw listings."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.operators.cleaning import keep_first
 from shelfline.operators.frames import union_all
-from shelfline.operators.joins import rows_with_keys
 from shelfline.plans.catalog_cleaning import prepare_listings, unreadable_prices
 from shelfline.sources.snapshots import Append, Change, Snapshot, Upsert
 from shelfline.streaming.runner import commit_each_batch
@@ -17,18 +17,16 @@ QUARANTINE = "quarantine"
 def keep_first_listings(listings: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Keep each product's prepared listing of lowest ``seq`` in ``first_listings``, even if it comes last.
 
-    Listings without a readable price go to ``quarantine``. The table is the only state.
+    Listings without a readable price go to ``quarantine``. The first listings are the stream's state, so a batch
+    writes the products that it lists and never reads the table.
     """
-    return commit_each_batch(listings, root, _merge_listings, interval)
+    firsts = keep_first(prepare_listings(listings), ["product_id"], ["seq"]).select(F.struct("*").alias("first"))
+    rejected = unreadable_prices(listings).select(F.struct("*").alias("rejected"))
+    return commit_each_batch(union_all([firsts, rejected]), root, _route, interval)
 
 
-def _merge_listings(snapshot: Snapshot, batch: DataFrame) -> dict[str, Change]:
-    candidates = prepare_listings(batch)
-    if FIRST_LISTINGS in snapshot.tables:
-        products = candidates.select("product_id").distinct()
-        stored = rows_with_keys(snapshot.read(FIRST_LISTINGS), products, "product_id", batch.count())
-        candidates = union_all([candidates, stored])
+def _route(_: Snapshot, batch: DataFrame) -> dict[str, Change]:
     return {
-        FIRST_LISTINGS: Upsert(keep_first(candidates, ["product_id"], ["seq"]), ("product_id",)),
-        QUARANTINE: Append(unreadable_prices(batch)),
+        FIRST_LISTINGS: Upsert(batch.filter(F.col("first").isNotNull()).select("first.*"), ("product_id",)),
+        QUARANTINE: Append(batch.filter(F.col("rejected").isNotNull()).select("rejected.*")),
     }

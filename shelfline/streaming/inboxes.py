@@ -3,18 +3,16 @@
 import math
 import re
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.session import temporary_settings
-from shelfline.sources.tables import SCHEMAS, read_parquet, read_table, table_path
+from shelfline.sources.files import file_name, list_files
+from shelfline.sources.tables import SCHEMAS, is_stored_as_declared, read_parquet, table_path
 from shelfline.workspace import scratch_folder
 
 BATCH_BYTES = 64 * 2**30
-# Every state partition is a database to open and commit in each batch, so a small backfill uses few.
-MIN_ROWS_PER_STATE_PARTITION = 50_000
 
 StartJob = Callable[..., StreamingQuery]
 
@@ -24,26 +22,27 @@ def read_inbox(spark: SparkSession, folder: str, table: str, batch_bytes: int =
     return _stream(spark, folder, table, maxBytesPerTrigger=batch_bytes)
 
 
-def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], start: StartJob, batches: int = 3) -> None:
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    start: StartJob,
+    min_batches: int = 3,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
     """Backfill a streaming job from whole stored tables; ``start`` gets one stream per table.
 
-    The job first runs on one file of each table and stops, so that a mistake shows before the long part.
-    It is then restarted from its checkpoint and takes the other files in the remaining ``batches``.
+    The job first runs on one file of each table and stops, so that a mistake shows before the long part. It is
+    then restarted from its checkpoint and takes the other files, at most ``batch_bytes`` of a table at a time. Its
+    state has the session's number of shuffle partitions, for good.
     """
-    sizes = {table: read_table(spark, data_dir, table).count() for table in tables}
     trial, rest = [], []
-    for table, size in sizes.items():
-        folder, files = _in_several_files(spark, table_path(data_dir, table), table, size, batches)
-        trial.append(_stream(spark, folder, table, pathGlobFilter=_name_pattern(min(files))))
-        files_per_batch = math.ceil((len(files) - 1) / max(batches - 1, 1))
-        rest.append(_stream(spark, folder, table, maxFilesPerTrigger=max(files_per_batch, 1)))
-
-    worthwhile = sum(sizes.values()) // MIN_ROWS_PER_STATE_PARTITION + 1
-    partitions = min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    for table in tables:
+        folder, files = _in_several_files(spark, table_path(data_dir, table), table, min_batches)
+        trial.append(_stream(spark, folder, table, pathGlobFilter=re.sub(r"\W", r"\\\g<0>", files.first_name)))
+        rest.append(read_inbox(spark, folder, table, min(batch_bytes, math.ceil(files.size / min_batches))))
     for streams in (trial, rest):
-        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            query = start(*streams)
-        query.awaitTermination()
+        start(*streams).awaitTermination()
 
 
 def _stream(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
@@ -51,17 +50,16 @@ def _stream(spark: SparkSession, folder: str, table: str, **options: object) ->
     return spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", **options).parquet(folder)
 
 
-def _in_several_files(spark: SparkSession, path: str, table: str, size: int, wanted: int) -> tuple[str, list[str]]:
-    """A folder with the table's ``size`` rows, and its files. Only a table in too few files is copied."""
-    rows = read_parquet(spark, path, table)
-    files = rows.inputFiles()
-    if len(files) >= max(wanted, 2):
+def _in_several_files(spark: SparkSession, path: str, table: str, wanted: int) -> tuple[str, Row]:
+    """A folder with the table's rows, and a summary of its files. A table that can be streamed is not copied."""
+    files = _summary(spark, path)
+    if files.number >= max(wanted, 2) and is_stored_as_declared(spark, path, table):
         return path, files
-    folder = scratch_folder(spark, f"{table}-inbox")
-    rows.write.option("maxRecordsPerFile", math.ceil(size / wanted)).parquet(folder)
-    return folder, read_parquet(spark, folder, table).inputFiles()
+    rows, folder = read_parquet(spark, path, table), scratch_folder(spark, f"{table}-inbox")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(folder)
+    return folder, _summary(spark, folder)
 
 
-def _name_pattern(file_uri: str) -> str:
-    """A glob that matches exactly this file's name."""
-    return re.sub(r"\W", r"\\\g<0>", unquote(file_uri.rpartition("/")[2]))
+def _summary(spark: SparkSession, path: str) -> Row:
+    measures = F.count("*").alias("number"), F.sum("file_size").alias("size"), F.min(file_name()).alias("first_name")
+    return list_files(spark, path).agg(*measures).first()

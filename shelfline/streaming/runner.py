@@ -1,12 +1,11 @@
 """Running a stream into snapshot tables exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.functions.columns import named
 from shelfline.session import temporary_settings
 from shelfline.sources.snapshots import Change, Snapshot
 from shelfline.workspace import checkpoint
@@ -27,6 +26,7 @@ def commit_each_batch(
     root: str,
     changes_for: Callable[[Snapshot, DataFrame], Mapping[str, Change]],
     interval: str | None = None,
+    has_state: bool = True,
 ) -> StreamingQuery:
     """Start a query that turns each batch of new or updated rows into one commit under ``root``.
 
@@ -37,8 +37,8 @@ def commit_each_batch(
     spark = stream.sparkSession
 
     def commit(batch: DataFrame, number: int) -> None:
-        # Also a repeated batch must be computed in full, since that is what saves the stream's state.
-        rows = checkpoint(batch)
+        # Computing a batch is what saves the stream's state, so it happens once and in full, even for a repeat.
+        rows = checkpoint(batch) if has_state else batch
         snapshot = Snapshot.latest(spark, root)
         if number > snapshot.progress.get(_LAST_BATCH, -1):
             snapshot.commit(changes_for(snapshot, rows), {_LAST_BATCH: number})
@@ -50,13 +50,15 @@ def commit_each_batch(
         return writer.start(checkpointLocation=f"{root}/_stream")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives, however late its copies come.
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each ``key``, in the batch in which it first arrives, however late its copies come.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. This aggregation merges them before
-    the shuffle. A batch's timestamp is fixed, also on a retry, so a row is new exactly if it was first and
-    last seen at the same time.
+    The state holds the keys alone. Equal rows are merged before the shuffle, so that a flood of copies of one row
+    does not all go to one task.
     """
-    stamped = stream.withColumn("_seen", F.current_timestamp())
-    is_new = (F.min("_seen") == F.max("_seen")).alias("_is_new")
-    return stamped.groupBy(*map(named, stream.columns)).agg(is_new).filter("_is_new").drop("_is_new")
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))

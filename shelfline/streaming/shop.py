@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.functions.money import item_value, to_billed_amount
+from shelfline.functions.numbers import or_zero
 from shelfline.operators.frames import union_all
-from shelfline.operators.joins import broadcast_if_few, flag_known_keys
-from shelfline.plans.shop_stock import units_ordered
+from shelfline.operators.joins import flag_known_keys
 from shelfline.sources.snapshots import Append, Change, Replace, Snapshot, Upsert
 from shelfline.streaming.runner import commit_each_batch, first_arrivals
 from shelfline.workspace import checkpoint
 
 PASSED = "passed_orders"
 REJECTED = "rejected_orders"
+OPENING_STOCK = "opening_stock"
 STOCK_LEVELS = "stock_levels"
 TRANSACTIONS = "transactions"
 
@@ -40,7 +41,7 @@ def screen_orders(
         has_passed = F.col("verdict") == "passed"
         return {PASSED: Append(judged.filter(has_passed)), REJECTED: Append(judged.filter(~has_passed))}
 
-    return commit_each_batch(new_orders, root, route, interval)
+    return commit_each_batch(new_orders, root, route, interval, has_state=False)
 
 
 def keep_stock_levels(
@@ -48,20 +49,28 @@ def keep_stock_levels(
 ) -> StreamingQuery:
     """Keep every product's ``units_ordered`` and ``stock_qty`` in ``stock_levels``; resent rows count once.
 
-    ``products`` gives the opening stock and is read only on the first start.
+    ``products`` gives the opening stock and is read only on the first start. It enters the stream's state beside
+    the running totals, so a batch writes the products that it moves and never reads the table.
     """
-    opening = Snapshot.latest(products.sparkSession, root)
-    if STOCK_LEVELS not in opening.tables:
-        opening.commit({STOCK_LEVELS: Replace(products.withColumn("units_ordered", F.lit(0).cast("bigint")))})
-
-    def merge(snapshot: Snapshot, new_items: DataFrame) -> dict[str, Change]:
-        ordered = units_ordered(new_items).withColumnRenamed("units_ordered", "units")
-        levels = snapshot.read(STOCK_LEVELS).join(broadcast_if_few(ordered, new_items.count()), "product_id")
-        units = F.col("units")
-        moved = {"units_ordered": F.col("units_ordered") + units, "stock_qty": F.col("stock_qty") - units}
-        return {STOCK_LEVELS: Upsert(levels.withColumns(moved).drop("units"), ("product_id",))}
-
-    return commit_each_batch(first_arrivals(items), root, merge, interval)
+    spark = products.sparkSession
+    stored = Snapshot.latest(spark, root)
+    if OPENING_STOCK not in stored.tables:
+        stored = stored.commit({OPENING_STOCK: Replace(products)})
+    opening = spark.readStream.schema(products.schema).parquet(stored.folder(OPENING_STOCK))
+    movements = union_all(
+        [
+            opening.select("product_id", F.struct("*").alias("product")),
+            first_arrivals(items, items.columns).select("product_id", "quantity"),
+        ]
+    )
+    levels = (
+        movements.groupBy("product_id")
+        .agg(F.max("product").alias("product"), or_zero(F.sum("quantity")).alias("units_ordered"))
+        .filter(F.col("product").isNotNull())
+        .select("product.*", "units_ordered")
+        .withColumn("stock_qty", F.col("stock_qty") - F.col("units_ordered"))
+    )
+    return commit_each_batch(levels, root, lambda _, moved: {STOCK_LEVELS: Upsert(moved, ("product_id",))}, interval)
 
 
 def match_orders_and_items(

@@ -30,4 +30,4 @@ def monitor_discounts(
     severity = F.when(F.col("profit").isNull(), "unknown").when(F.col("profit") < 0, "loss").otherwise("watch")
     shown = lines.select("row_id", "order_id", "order_date", "product_name", "discount", "sales", "profit")
     alerts = deep_discounts(shown, above).withColumn("severity", severity)
-    return commit_each_batch(first_arrivals(alerts), root, lambda _, new: {ALERTS: Append(new)}, interval)
+    return commit_each_batch(first_arrivals(alerts, ["row_id"]), root, lambda _, new: {ALERTS: Append(new)}, interval)

@@ -24,7 +24,7 @@ def test_appends_widen_a_table_and_old_versions_stay_readable(spark, output):
 
 
 def test_the_last_upsert_wins_before_and_after_a_rewrite(spark, output, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_UPDATE_FOLDERS", 3)
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 3)
     expected = {}
     for step in range(7):
         rows = {None: step, step % 3: step, 10 + step: step}
@@ -34,6 +34,18 @@ def test_the_last_upsert_wins_before_and_after_a_rewrite(spark, output, monkeypa
         assert len(output.folders("t")) <= 4
 
 
+def test_many_small_commits_merge_with_each_other_and_leave_a_large_table_alone(spark, output, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 3)
+    large = Replace(spark.range(50_000).withColumn("step", F.lit(-1)))
+    output = first = output.commit({"updated": large, "appended": large})
+    for step in range(8):
+        rows = spark.range(step, step + 2, numPartitions=1).withColumn("step", F.lit(step))
+        output = output.commit({"updated": Upsert(rows, ("id",)), "appended": Append(rows)})
+        assert all(output.folders(name)[0] == first.folder(name) and len(output.folders(name)) <= 4 for name in first.tables)
+    assert_same_rows(output.read("updated").filter("step >= 0"), [(key, min(key, 7)) for key in range(9)])
+    assert (output.read("updated").count(), output.read("appended").count()) == (50_000, 50_016)
+
+
 def test_a_table_laid_out_by_date_can_be_appended_to(spark, output):
     days = spark.createDataFrame([(date(2024, 1, 5),), (None,)], "day date")
     assert output.commit({"t": Replace(days, "day")}).commit({"t": Append(days)}).read("t").count() == 4

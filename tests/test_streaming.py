@@ -4,13 +4,15 @@ from datetime import date
 from decimal import Decimal
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfline.session import temporary_settings
 from shelfline.sources.snapshots import Snapshot
 from shelfline.streaming import catalog, runner, shop, store
-from shelfline.streaming.inboxes import read_inbox
-from tests.support import assert_same_rows, frame
+from shelfline.streaming.inboxes import read_inbox, replay
+from tests.support import arrow_table, assert_same_rows, frame
 
 
 @pytest.fixture
@@ -103,3 +105,26 @@ def test_a_running_stream_takes_a_backlog_in_batches_and_leaves_the_session_alon
     assert (latest.version, latest.read(store.MONTHLY_SALES).first().order_count) == (3, 3)
     assert any(metric.startswith("rocksdb") for metric in query.lastProgress.stateOperators[0].customMetrics)
     assert all(spark.conf.get(name, None) is None for name in runner.STATE_SETTINGS)
+
+
+def test_forty_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path, output, monkeypatch):
+    products = spark.range(100_000).selectExpr("id AS product_id", "xxhash64(id) % 1000000 AS stock_qty")
+    (tmp_path / "in").mkdir()
+    for number in range(40):
+        item = {"item_id": number, "product_id": number % 4, "quantity": 1}
+        pq.write_table(arrow_table("new_order_items", [item]), tmp_path / "in" / f"{number}.parquet")
+    items = read_inbox(spark, str(tmp_path / "in"), "new_order_items", batch_bytes=1)
+    with monkeypatch.context() as patch, temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        patch.delattr(Snapshot, "read")
+        shop.keep_stock_levels(items, products, output.root).awaitTermination()
+    latest = Snapshot.latest(spark, output.root)
+    assert latest.version == 41 and f"/{shop.STOCK_LEVELS}/v2-" in latest.folders(shop.STOCK_LEVELS)[0]
+    assert_same_rows(latest.read(shop.STOCK_LEVELS).groupBy("units_ordered").count(), [(10, 4), (0, 99_996)])
+
+
+def test_a_backfill_takes_batches_of_bounded_size(spark, tmp_path, output, monkeypatch):
+    rows = frame(spark, "catalog_raw", [{"seq": seq, "final_price": "9"} for seq in range(5)])
+    rows.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "catalog_raw.parquet"))
+    monkeypatch.delattr(Snapshot, "read")
+    replay(spark, str(tmp_path), ["catalog_raw"], partial(catalog.keep_first_listings, root=output.root), 1, batch_bytes=1)
+    assert Snapshot.latest(spark, output.root).version == 5
