@@ -12,28 +12,34 @@ from pyspark.sql import functions as F
 from shelfline.operators.constraints import TableRules, Tables, audit
 from shelfline.operators.frames import union_all
 from shelfline.operators.inserts import rejected_inserts
-from shelfline.operators.joins import summary_by_key
 from shelfline.plans import shop_integrity, shop_stock
 from shelfline.plans.shop_integrity import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP
 from shelfline.plans.shop_transactions import settle
 from shelfline.sources.snapshots import Adopt, Append, Replace, Snapshot, Upsert
-from shelfline.sources.tables import read_table, table_path
+from shelfline.sources.tables import is_stored_as_declared, read_table, table_path
 from shelfline.workspace import checkpoint
 
 OFFENDING_ROWS = "offending_rows"
 TRANSACTIONS = "transactions"
 QUARANTINED_ORDERS = "quarantined_orders"
 QUARANTINED_ITEMS = "quarantined_items"
+RECEIVED_ITEMS = "received_items"
 STOCK_MOVEMENTS = "stock_movements"
+NO_TRANSACTION = "no_transaction"
+TOO_LATE = "after_decision"
 
 
 def adopt_tables(shop: Snapshot, data_dir: str, tables: tuple[TableRules, ...] = SHOP) -> Snapshot:
-    """Start the shop's tables from those of a data folder, which are neither copied nor ever changed.
+    """Start the shop's tables from those of a data folder, which are never changed.
 
-    Tables that the shop has already stay as they are.
+    Only one whose columns need renaming or converting is copied. Tables that the shop has already stay as they are.
     """
-    names = [table.name for table in tables if table.name not in shop.tables]
-    adopted = {name: Adopt(read_table(shop.spark, data_dir, name), table_path(data_dir, name)) for name in names}
+
+    def start(name: str) -> Adopt | Replace:
+        rows, path = read_table(shop.spark, data_dir, name), table_path(data_dir, name)
+        return Adopt(rows, path) if is_stored_as_declared(shop.spark, path, name) else Replace(rows)
+
+    adopted = {table.name: start(table.name) for table in tables if table.name not in shop.tables}
     return shop.commit(adopted) if adopted else shop
 
 
@@ -70,29 +76,40 @@ def insert_batches(shop: Snapshot, table: TableRules, batches: DataFrame) -> Sna
 def place_orders(shop: Snapshot, new_orders: DataFrame, new_items: DataFrame) -> Snapshot:
     """Apply waiting transactions all or nothing, as if one after another in ascending ``txn_id``.
 
-    Orders and items are appended, stock is lowered, and ``transactions`` records every outcome.
-    Rolled-back rows, and items without a transaction, go to ``quarantined_orders`` and
-    ``quarantined_items`` with a ``reason``. All six tables change together.
+    Orders and items are appended, stock is lowered, and ``transactions`` records every outcome. Rolled-back rows go
+    to ``quarantined_orders`` and ``quarantined_items`` with a ``reason``. All tables change together.
 
-    A transaction is decided once, so its items must all be there when its order is.
+    The queue may grow between runs, or hold only its new rows. ``received_items`` records each item row once per
+    copy, and every one of them is either stored or in quarantine with ``is_open`` set. An item that comes after its
+    transaction was decided is quarantined as ``after_decision``. One that comes before its order waits there as
+    ``no_transaction``, and is closed when the order commits.
     """
     orders = shop.not_yet_in(TRANSACTIONS, new_orders, "txn_id")
-    strays = _unreported_strays(shop, new_orders, new_items)
+    arrivals = _receive(shop, new_items)
+    strays = arrivals.limit(0)
+    unclaimed = arrivals.join(orders, "txn_id", "left_anti").withColumn("reason", F.lit(NO_TRANSACTION))
     if TRANSACTIONS in shop.tables:
         orders = checkpoint(orders)
-        if orders.isEmpty() and strays.isEmpty():
+        if orders.isEmpty() and arrivals.isEmpty():
             return shop
-
-    settled = settle({table.name: shop.read(table.name) for table in SHOP}, orders, new_items)
-    unplaced_items = [settled.rolled_back_items, strays.withColumn("reason", F.lit("no_transaction"))]
+        strays = shop.read(QUARANTINED_ITEMS).filter(F.col("is_open") & (F.col("reason") == NO_TRANSACTION))
+        decided = shop.read(TRANSACTIONS).select("txn_id", F.lit(TOO_LATE).alias("late"))
+        unclaimed = unclaimed.join(decided, "txn_id", "left").withColumn("reason", F.coalesce("late", "reason"))
+
+    stored = {table.name: shop.read(table.name) for table in SHOP}
+    settled = settle(stored, orders, arrivals.unionByName(strays.select(arrivals.columns)))
+    held = union_all([settled.rolled_back_items, unclaimed.drop("late")])
+    released = strays.join(settled.outcomes.filter("is_committed"), "txn_id", "left_semi")
+    quarantine = union_all([held.withColumn("is_open", F.lit(True)), released.withColumn("is_open", F.lit(False))])
     return shop.commit(
         {
             ORDERS.name: Append(settled.new_orders),
-            ORDER_ITEMS.name: Append(settled.new_items),
+            ORDER_ITEMS.name: Append(settled.new_items.drop("receipt")),
             PRODUCTS.name: Upsert(settled.changed_products, (PRODUCTS.primary_key,)),
             TRANSACTIONS: Append(settled.outcomes),
+            RECEIVED_ITEMS: Append(arrivals),
             QUARANTINED_ORDERS: Append(settled.rolled_back_orders),
-            QUARANTINED_ITEMS: Append(union_all(unplaced_items)),
+            QUARANTINED_ITEMS: Upsert(quarantine, ("receipt",)),
         }
     )
 
@@ -135,8 +152,9 @@ def decrement_stock(shop: Snapshot, items: DataFrame, batch_name: str) -> Snapsh
     )
 
 
-def _unreported_strays(shop: Snapshot, new_orders: DataFrame, new_items: DataFrame) -> DataFrame:
-    """The items whose transaction neither waits, nor was decided, nor is in quarantine already."""
-    earlier = [shop.read(name) for name in (TRANSACTIONS, QUARANTINED_ITEMS) if name in shop.tables]
-    known = summary_by_key(union_all(rows.select("txn_id") for rows in [new_orders, *earlier]), "txn_id")
-    return new_items.join(known, "txn_id", "left_anti")
+def _receive(shop: Snapshot, items: DataFrame) -> DataFrame:
+    """The item rows, and copies of rows, that no earlier run has seen, each with a ``receipt`` that identifies it."""
+    if RECEIVED_ITEMS in shop.tables:
+        items = items.exceptAll(shop.read(RECEIVED_ITEMS).select(items.columns))
+    receipt = F.format_string("%d-%d", F.lit(shop.version + 1), F.monotonically_increasing_id())
+    return checkpoint(items.withColumn("receipt", receipt))

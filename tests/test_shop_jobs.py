@@ -92,6 +92,28 @@ def test_a_crash_shows_no_half_transaction_and_a_restart_finishes(spark, shop, w
     assert_all_placed(jobs.place_orders(stopped, *waiting))
 
 
+def test_late_and_early_items_end_up_stored_or_in_open_quarantine_exactly_once(spark, shop):
+    def queue(orders: dict[int, int], items: list[tuple[int, int]]) -> tuple:
+        order_rows = [{"txn_id": txn, "order_id": order} for txn, order in orders.items()]
+        item_rows = [{"txn_id": txn, "item_id": item, "product_id": 1, "quantity": 1} for txn, item in items]
+        return frame(spark, "new_orders", order_rows), frame(spark, "new_order_items", item_rows)
+
+    first = [(1, 10), (2, 20), (3, 30), (9, 90)]
+    shop = jobs.place_orders(shop, *queue({1: 11}, first))
+    grown = queue({1: 11, 2: 12, 3: 11}, [*first, (1, 10), (1, 11), (2, 21), (9, 90), (9, 91)])
+    shop = jobs.place_orders(shop, *grown)
+    assert jobs.place_orders(shop, *grown) == shop
+
+    assert_same_rows(shop.read(ORDER_ITEMS.name).select("item_id"), zip([1, 10, 20, 21]))
+    assert shop.read(PRODUCTS.name).filter("product_id = 1").first().stock_qty == 2
+    still_open = [(10, jobs.TOO_LATE), (11, jobs.TOO_LATE), (30, "order_id: already_stored")]
+    still_open += [(item, jobs.NO_TRANSACTION) for item in (90, 90, 91)]
+    assert_same_rows(
+        shop.read(jobs.QUARANTINED_ITEMS).select("item_id", "reason", "is_open"),
+        [(20, jobs.NO_TRANSACTION, False), *((*row, True) for row in still_open)],
+    )
+
+
 def test_transactions_judged_in_small_blocks_equal_one_at_a_time(spark, tmp_path):
     folder = awkward_tables.write_awkward(tmp_path, seed=11)
     tables = {name: read_table(spark, folder, name) for name in SCHEMAS}
