@@ -91,7 +91,7 @@ def _add_argument(parser: argparse.ArgumentParser, name: str, kind: type, defaul
         return
     if isinstance(kind, UnionType):
         kind = typing.get_args(kind)[0]
-    if typing.get_origin(kind) is list:
+    if typing.get_origin(kind) in (list, Sequence):
         details = {"type": typing.get_args(kind)[0], "nargs": "+"}
     else:
         details = {"type": {date: date.fromisoformat, Decimal: _decimal}.get(kind, kind)}

@@ -16,9 +16,10 @@ from shelfline.functions.pricing import DEEP_DISCOUNT
 from shelfline.jobs import catalog, reports, shop, store
 from shelfline.jobs.reports import ShopFilters, StoreFilters
 from shelfline.operators import profiling, statistics
-from shelfline.plans import catalog_search
+from shelfline.plans import catalog_reviews, catalog_search
+from shelfline.plans.catalog_search import CatalogFilters
 from shelfline.plans.shop_integrity import CUSTOMERS, PRODUCTS
-from shelfline.sources.csv_files import read_csv
+from shelfline.sources.csv_files import read_csv, write_csv
 from shelfline.sources.date_layout import read_date_range
 from shelfline.sources.deliveries import Deliveries
 from shelfline.sources.snapshots import Replace, Snapshot
@@ -51,6 +52,11 @@ def load_deliveries(spark: SparkSession, deliveries: str, output: str) -> Snapsh
     return catalog.load_deliveries(Snapshot.latest(spark, output), Deliveries.in_folder(spark, deliveries))
 
 
+def load_by_header(spark: SparkSession, deliveries: str, output: str) -> Snapshot:
+    """Load CSV files of numbered listings whose columns come in any order, refusing files that lack one."""
+    return catalog.load_by_header(Snapshot.latest(spark, output), deliveries)
+
+
 def merge_deliveries(spark: SparkSession, listings: str, deliveries: str, output: str) -> Snapshot:
     """Merge new CSV deliveries into a catalog that began with the loaded listings."""
     started = catalog.start_catalog(Snapshot.latest(spark, output), read_parquet(spark, listings, "catalog_raw"))
@@ -63,6 +69,23 @@ def clean_catalog(spark: SparkSession, listings: str, output: str) -> DataFrame:
     return catalog.clean_and_summarize(Snapshot.latest(spark, output), raw).read(catalog.CONTROL_FIGURES)
 
 
+def report_catalog(spark: SparkSession, listings: str, folder: str, ask: CatalogFilters = CatalogFilters()) -> DataFrame:
+    """Write five searches and the cleaned catalog as CSV to FOLDER/<report>, and show their match counts."""
+    paths = {report: f"{folder}/{report}" for report in reports.CATALOG_REPORTS}
+    return reports.export_catalog_reports(read_parquet(spark, listings, "catalog_raw"), paths, ask)
+
+
+def extend_price_history(spark: SparkSession, history: str, listings: str) -> Snapshot:
+    """Add new listings to the stored history of each product's prices."""
+    return catalog.extend_price_history(Snapshot.latest(spark, history), read_parquet(spark, listings, "catalog_raw"))
+
+
+def review_aspects(spark: SparkSession, listings: str, output: str) -> DataFrame:
+    """Write the mentions in the listings' feedback as a table, and show what buyers mention in each category."""
+    written = catalog.extract_mentions(Snapshot.latest(spark, output), read_parquet(spark, listings, "catalog_raw"))
+    return catalog_reviews.aspects_by_category(written.read(catalog.MENTIONS))
+
+
 def find_by_price(spark: SparkSession, listings: str, minimum: float, maximum: float) -> DataFrame:
     """Show the listings with a list price in a range."""
     return catalog_search.in_price_range(read_parquet(spark, listings, "catalog_raw"), minimum, maximum)
@@ -81,6 +104,17 @@ def load_store(spark: SparkSession, lines: str, table_name: str, location: str |
     return store.load_order_lines(read_parquet(spark, lines, "store_lines"), table_name, location)
 
 
+def import_sheets(spark: SparkSession, exports: str, table_name: str, output: str | None = None) -> DataFrame:
+    """Import CSV exports with spreadsheet headings into a named table, and show the exports that were refused."""
+    root = output or f"{spark.conf.get('spark.sql.warehouse.dir')}/{table_name}-imports"
+    return store.import_sheets(Snapshot.latest(spark, root), exports, table_name).read(store.REFUSED_FILES)
+
+
+def split_store(spark: SparkSession, lines: str, output: str) -> Snapshot:
+    """Split the store's order lines into customers, products, places and lines that refer to them."""
+    return store.split_into_star(Snapshot.latest(spark, output), read_parquet(spark, lines, "store_lines"))
+
+
 def report_store(spark: SparkSession, lines: str, output: str, ask: StoreFilters = StoreFilters()) -> DataFrame:
     """Write the store's eight reports, and show their control totals."""
     source = read_parquet(spark, lines, "store_lines")
@@ -200,6 +234,13 @@ def compact(spark: SparkSession, root: str, table: str) -> Snapshot:
     return snapshot.commit({table: Replace(snapshot.read(table))})
 
 
+def export_csv(spark: SparkSession, root: str, table: str, folder: str) -> Snapshot:
+    """Write the current rows of an output's table as CSV files directly in a new folder."""
+    snapshot = Snapshot.latest(spark, root)
+    write_csv(snapshot.read(table), folder)
+    return snapshot
+
+
 def show(spark: SparkSession, root: str, table: str | None = None) -> Snapshot | DataFrame:
     """Show which folders make up the current tables of an output, or the rows of one table."""
     snapshot = Snapshot.latest(spark, root)

@@ -6,14 +6,20 @@ to a ``quarantine`` table of the same snapshot, with a ``reject_reason``.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline.operators.cleaning import keep_first, nan_to_null
 from shelfline.operators.frames import union_all
 from shelfline.operators.joins import rows_with_keys
+from shelfline.plans import catalog_reviews, price_history
 from shelfline.plans.catalog_cleaning import clean_catalog, price_reject_reason, unreadable_prices
 from shelfline.plans.catalog_quality import control_figures
+from shelfline.sources.csv_files import Layout, parse_csv
+from shelfline.sources.csv_splitting import CsvText
 from shelfline.sources.deliveries import Deliveries, with_record_numbers
+from shelfline.sources.files import file_name
 from shelfline.sources.snapshots import Append, ExportCsv, Replace, Snapshot, Upsert
+from shelfline.sources.tables import SCHEMAS
 from shelfline.workspace import checkpoint
 
 CATALOG = "catalog"
@@ -22,6 +28,11 @@ QUARANTINE = "quarantine"
 CONTROL_FIGURES = "control_figures"
 LOADED_FILES = "loaded_files"
 MERGED_FILES = "merged_files"
+REFUSED_FILES = "refused_files"
+PRICE_HISTORY = "price_history"
+ADDED_LISTINGS = "added_listings"
+MENTIONS = "mentions"
+_LAST_SEQ = "last seq in the price history"
 
 
 def clean_and_export(output: Snapshot, deliveries: Deliveries) -> Snapshot:
@@ -46,7 +57,7 @@ def clean_and_summarize(output: Snapshot, listings: DataFrame) -> Snapshot:
 
 def load_deliveries(output: Snapshot, deliveries: Deliveries) -> Snapshot:
     """Add the sound records of the files not loaded before to ``listings``, typed, numbered and unchanged."""
-    pending = deliveries.only(output.not_yet_in(LOADED_FILES, deliveries.files, "file_id"))
+    pending = _not_yet_in(output, LOADED_FILES, deliveries)
     if LISTINGS in output.tables and pending.names.isEmpty():
         return output
     records = pending.read()
@@ -56,6 +67,23 @@ def load_deliveries(output: Snapshot, deliveries: Deliveries) -> Snapshot:
     )
 
 
+def load_by_header(output: Snapshot, folder: str) -> Snapshot:
+    """Load CSV files of listings that carry their own ``seq`` into ``listings``, in place of any earlier load.
+
+    Each file's columns are found by their exact names, in any order and among any others. A file that lacks or
+    repeats one is refused whole, and listed in ``refused_files`` with the offending columns.
+    """
+    parsed = parse_csv(CsvText.in_folder(output.spark, folder), Layout(StructType.fromDDL(SCHEMAS["catalog_raw"])))
+    records, is_sound = checkpoint(parsed.records), F.col("reject_reason").isNull()
+    return output.replace_all(
+        {
+            LISTINGS: records.filter(is_sound).select("values.*"),
+            QUARANTINE: records.filter(~is_sound).select(file_name(), "reject_reason", "raw_record"),
+            REFUSED_FILES: parsed.refused_files.select(file_name(), "missing_columns", "repeated_columns"),
+        }
+    )
+
+
 def start_catalog(output: Snapshot, listings: DataFrame) -> Snapshot:
     """Begin the ``catalog`` that :func:`merge_deliveries` extends, unless it exists: first listings by seq."""
     if CATALOG in output.tables:
@@ -70,7 +98,7 @@ def merge_deliveries(output: Snapshot, deliveries: Deliveries) -> Snapshot:
 
     A product keeps its first listing for good, and ``times_listed`` counts all its listings.
     """
-    pending = deliveries.only(output.not_yet_in(MERGED_FILES, deliveries.files, "file_id"))
+    pending = _not_yet_in(output, MERGED_FILES, deliveries)
     if CATALOG in output.tables and pending.names.isEmpty():
         return output
     records = pending.read()
@@ -90,3 +118,36 @@ def merge_deliveries(output: Snapshot, deliveries: Deliveries) -> Snapshot:
             MERGED_FILES: Append(pending.names),
         }
     )
+
+
+def extend_price_history(output: Snapshot, listings: DataFrame) -> Snapshot:
+    """Add the listings not added before to ``price_history``, writing only the versions that they change or begin.
+
+    Rounds must come in ascending ``seq``. A new listing that is older than an added one raises ``ValueError``.
+    """
+    pending = checkpoint(output.not_yet_in(ADDED_LISTINGS, price_history.priced_listings(listings), "seq"))
+    count, first, last = pending.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
+    latest = None
+    if PRICE_HISTORY in output.tables:
+        if not count:
+            return output
+        if first < output.progress.get(_LAST_SEQ, first):
+            raise ValueError(f"Listing {first} is new, but the history has reached {output.progress[_LAST_SEQ]}")
+        current = output.read(PRICE_HISTORY).filter(F.col("valid_to_seq").isNull())
+        latest = rows_with_keys(current, pending.select("product_id").distinct(), "product_id", count)
+    changes = {
+        PRICE_HISTORY: Upsert(price_history.price_versions(pending, latest), ("product_id", "version_no")),
+        ADDED_LISTINGS: Append(pending.select("seq")),
+    }
+    return output.commit(changes, {_LAST_SEQ: last} if count else {})
+
+
+def extract_mentions(output: Snapshot, listings: DataFrame) -> Snapshot:
+    """Turn the feedback on each product's first listing into a table of ``mentions``, in place of an earlier one."""
+    feedback = checkpoint(catalog_reviews.parsed_feedback(listings))
+    unreadable = catalog_reviews.unreadable_feedback(feedback).withColumn("reject_reason", F.lit("unreadable_feedback"))
+    return output.replace_all({MENTIONS: catalog_reviews.mentions(feedback), QUARANTINE: unreadable})
+
+
+def _not_yet_in(output: Snapshot, ledger: str, deliveries: Deliveries) -> Deliveries:
+    return deliveries.without(output.read(ledger)) if ledger in output.tables else deliveries

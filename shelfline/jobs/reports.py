@@ -1,18 +1,27 @@
-"""The standing analyses of the store and the shop, written as sets of reports with control totals."""
+"""The standing analyses of the catalog, the store and the shop, written as sets of reports with control totals."""
 
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfline.functions.pricing import DEEP_DISCOUNT
 from shelfline.operators.frames import union_all
-from shelfline.plans import shop_customers, shop_orders, shop_products, store_losses, store_sales
+from shelfline.plans import catalog_search, shop_customers, shop_orders, shop_products, store_losses, store_sales
+from shelfline.plans.catalog_cleaning import clean_catalog
+from shelfline.plans.catalog_search import CatalogFilters
+from shelfline.sources import files
+from shelfline.sources.csv_files import write_csv
 from shelfline.sources.snapshots import Snapshot
+from shelfline.workspace import checkpoint, run_concurrently
+
+PROCESSED_PRODUCTS = "processed_products"
+CATALOG_REPORTS = (*catalog_search.SEARCHES, PROCESSED_PRODUCTS)
 
 
 @dataclass(frozen=True)
@@ -43,6 +52,32 @@ class ShopFilters:
     join_state: str = "Maharashtra"
 
 
+def export_catalog_reports(
+    listings: DataFrame, paths: Mapping[str, str], ask: CatalogFilters = CatalogFilters()
+) -> DataFrame:
+    """Write each of the ``CATALOG_REPORTS`` that ``paths`` names as CSV files directly in its folder.
+
+    Returns each ``report`` with its ``match_count``, counted as it was written, and the ``total_count`` of listings.
+    Nothing is ever deleted: if one of the folders exists, ``FileExistsError`` is raised before anything is written.
+    """
+    spark = listings.sparkSession
+    if taken := [path for path in paths.values() if files.exists(spark, path)]:
+        raise FileExistsError(f"Name new folders, or remove these earlier exports first: {', '.join(taken)}")
+    flagged = checkpoint(catalog_search.flag_matches(listings, ask))
+    reports = {name: flagged.filter(name).drop(*catalog_search.SEARCHES) for name in catalog_search.SEARCHES}
+    reports[PROCESSED_PRODUCTS] = clean_catalog(listings).drop("seq", "was_repaired")
+
+    def export(name: str) -> int:
+        written = Observation()
+        write_csv(reports[name].observe(written, F.count("*").alias("records")), paths[name])
+        return written.get["records"]
+
+    total, *counts = run_concurrently(spark, [flagged.count, *(partial(export, name) for name in paths)])
+    rows = F.array(*(F.struct(*map(F.lit, (name, count, total))) for name, count in zip(paths, counts)))
+    kind = "array<struct<report: string, match_count: bigint, total_count: bigint>>"
+    return spark.range(1).select(F.inline(rows.cast(kind)))
+
+
 def write_store_reports(output: Snapshot, lines: DataFrame, ask: StoreFilters = StoreFilters()) -> DataFrame:
     """Replace the store's eight reports together. Returns each one's rows and the sales behind them."""
     line_reports = {

@@ -1,11 +1,25 @@
-"""Loading the store's order lines into a named table."""
+"""Loading the store's order lines into a named table, and splitting them into a star of tables."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline.operators.constraints import not_null, require
 from shelfline.operators.profiling import key_profile
-from shelfline.sources.named_tables import save_table
+from shelfline.plans.store_star import DIMENSIONS, Dimension, keyed_lines
+from shelfline.sources.csv_files import Layout, parse_csv
+from shelfline.sources.csv_splitting import CsvText
+from shelfline.sources.files import file_name
+from shelfline.sources.named_tables import register_table, save_table
+from shelfline.sources.snapshots import Adopt, Replace, Snapshot
+from shelfline.sources.tables import STORE_LINE
+from shelfline.workspace import checkpoint, run_concurrently
+
+LINES = "lines"
+QUARANTINE = "quarantine"
+REFUSED_FILES = "refused_files"
 
 
 def load_order_lines(lines: DataFrame, table_name: str, location: str | None = None) -> DataFrame:
@@ -17,3 +31,40 @@ def load_order_lines(lines: DataFrame, table_name: str, location: str | None = N
     require(lines, not_null("row_id"))
     table = save_table(lines, table_name, location)
     return key_profile(table, ["row_id", "order_id"], F.count_if(F.col("sales").isNull()).alias("null_sales"))
+
+
+def import_sheets(output: Snapshot, exports: str, table_name: str) -> Snapshot:
+    """Import the CSV exports under a folder as ``lines``, in place of an earlier import, and name that table.
+
+    Headings such as ``Order Date`` count in lower case with underscores for spaces, in any order and among any
+    others. An export that lacks or repeats a column is refused whole and listed in ``refused_files``. Only empty
+    fields are null. Records that cannot be read, or have no row id, go to ``quarantine``.
+    """
+    layout = Layout(StructType.fromDDL(STORE_LINE), missing_markers=(), column_name=_column_name)
+    parsed = parse_csv(CsvText.in_folder(output.spark, exports), layout)
+    reason = F.coalesce("reject_reason", F.when(F.col("values.row_id").isNull(), "missing_row_id"))
+    records, is_sound = checkpoint(parsed.records.withColumn("reject_reason", reason)), F.col("reject_reason").isNull()
+    imported = output.replace_all(
+        {
+            LINES: records.filter(is_sound).select("values.*"),
+            QUARANTINE: records.filter(~is_sound).select(file_name(), "values.*", "reject_reason", "raw_record"),
+            REFUSED_FILES: parsed.refused_files.select(file_name(), "missing_columns", "repeated_columns"),
+        }
+    )
+    register_table(output.spark, table_name, imported.folder(LINES), layout.schema)
+    return imported
+
+
+def split_into_star(output: Snapshot, lines: DataFrame) -> Snapshot:
+    """Replace ``customers``, ``products``, ``places`` and the ``lines`` that refer to them, all together."""
+
+    def stage(dimension: Dimension) -> Adopt:
+        return output.stage(dimension.table, dimension.members(lines))
+
+    staged = dict(zip(DIMENSIONS, run_concurrently(output.spark, [partial(stage, each) for each in DIMENSIONS])))
+    keyed = keyed_lines(lines, {dimension: table.rows for dimension, table in staged.items()})
+    return output.commit({dimension.table: table for dimension, table in staged.items()} | {LINES: Replace(keyed)})
+
+
+def _column_name(heading: Column) -> Column:
+    return F.translate(F.lower(heading), " ", "_")

@@ -3,7 +3,8 @@
 Each filter is applied to the stored columns before any value is replaced, so that it reaches the scan.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,23 @@ from pyspark.sql import functions as F
 from shelfline.functions.numbers import at_least
 from shelfline.operators.cleaning import nan_to_null
 from shelfline.operators.frames import union_all
-from shelfline.operators.profiling import filter_by_codes
+from shelfline.operators.profiling import filter_by_codes, value_codes
 from shelfline.operators.ranking import last_rows, top_rows
 from shelfline.plans.catalog_cleaning import fill_missing
 
+SEARCHES = ("high_rated", "budget_products", "best_deals", "chosen_categories", "price_range")
+
+
+@dataclass(frozen=True)
+class CatalogFilters:
+    """What the standing searches ask for."""
+
+    min_rating: float = 4.0
+    min_discount: float = 50.0
+    category_codes: Sequence[int] = (1, 3)
+    min_price: float = 1000.0
+    max_price: float = 2000.0
+
 
 def head_and_tail(listings: DataFrame, k: int = 5) -> DataFrame:
     """The first and the last ``k`` listings in file order, told apart by ``side``."""
@@ -60,5 +74,30 @@ def in_coded_categories(listings: DataFrame, codes: Iterable[int]) -> DataFrame:
     return fill_missing(found.select("seq", "code", "title", "category", "initial_price", "discount"))
 
 
+def flag_matches(listings: DataFrame, ask: CatalogFilters = CatalogFilters()) -> DataFrame:
+    """Every listing's main columns, and for each of the ``SEARCHES`` a column that is true where it matches."""
+    listings = nan_to_null(listings)
+    coded = value_codes(listings, "category", "seq").filter(F.col("code").isin(list(ask.category_codes)))
+    chosen = coded.agg(F.collect_list(F.struct("category"))).scalar()
+    price, is_high_rated = F.col("initial_price"), F.col("rating") >= ask.min_rating
+    conditions = (
+        is_high_rated,
+        price < listings.agg(F.avg(price)).scalar(),
+        is_high_rated & (F.col("discount") >= ask.min_discount),
+        F.array_contains(chosen, F.struct("category")),
+        price.between(ask.min_price, ask.max_price),
+    )
+    return _shown(listings.withColumns(dict(zip(SEARCHES, conditions))), "rating", "initial_price", "discount", *SEARCHES)
+
+
+def match_counts(listings: DataFrame, ask: CatalogFilters = CatalogFilters()) -> DataFrame:
+    """Each ``search`` with its ``match_count`` and the ``total_count`` of listings, all counted in one pass."""
+    counts = (F.count_if(name).alias(name) for name in SEARCHES)
+    totals = flag_matches(listings, ask).agg(F.count("*").alias("total_count"), *counts)
+    return totals.unpivot("total_count", list(SEARCHES), "search", "match_count").select(
+        "search", "match_count", "total_count"
+    )
+
+
 def _shown(listings: DataFrame, *figures: str) -> DataFrame:
     return fill_missing(listings.select("seq", "title", "category", *figures))

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.jobs.reports import CATALOG_REPORTS, export_catalog_reports
 from shelfline.plans import catalog_search
+from shelfline.queries.catalog_cleaning import CATALOG_CLEANED_SQL
 from shelfline.queries.catalog_profile import CATALOG_CATEGORY_CODES_SQL, LISTINGS_SQL
 from shelfline.sources.tables import read_table
+from shelfline.workspace import scratch_folder
 
 
 def catalog_high_rated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +70,34 @@ CATALOG_FILTER_BY_CODES_SQL = f"""
     SELECT seq, code, title, l.category, initial_price, coalesce(discount, 0) AS discount
     FROM ({LISTINGS_SQL}) l JOIN ({CATALOG_CATEGORY_CODES_SQL}) c ON l.category IS NOT DISTINCT FROM c.category
     WHERE code IN (1, 3)"""
+
+
+def catalog_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings each of the five standing searches finds, beside the number of all listings."""
+    return catalog_search.match_counts(read_table(spark, data_dir, "catalog_raw"))
+
+
+CATALOG_MATCH_COUNTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{search}' AS search, count(*) AS match_count, (SELECT count(*) FROM catalog_raw) AS total_count
+    FROM ({rows})"""
+    for search, rows in {
+        "high_rated": CATALOG_HIGH_RATED_SQL,
+        "budget_products": CATALOG_BELOW_MEAN_PRICE_SQL,
+        "best_deals": CATALOG_BEST_DEALS_SQL,
+        "chosen_categories": CATALOG_FILTER_BY_CODES_SQL,
+        "price_range": CATALOG_PRICE_RANGE_SQL,
+    }.items()
+)
+
+
+def catalog_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five searches and the cleaned catalog as CSV, and return each one's records beside the total."""
+    folder = scratch_folder(spark, "catalog-reports")
+    paths = {report: f"{folder}/{report}" for report in CATALOG_REPORTS}
+    return export_catalog_reports(read_table(spark, data_dir, "catalog_raw"), paths)
+
+
+CATALOG_ANALYSIS_REPORT_SQL = f"""
+    SELECT 'processed_products' AS report, count(*) AS match_count, (SELECT count(*) FROM catalog_raw) AS total_count
+    FROM ({CATALOG_CLEANED_SQL}) UNION ALL {CATALOG_MATCH_COUNTS_SQL}"""

@@ -1,12 +1,15 @@
 """Loading and sizing up the store's order lines."""
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.jobs.store import load_order_lines
+from shelfline.jobs.store import LINES, load_order_lines, split_into_star
 from shelfline.operators.profiling import spelling_variants
 from shelfline.operators.sketches import approx_describe
 from shelfline.plans.store_sales import monthly_reach
 from shelfline.sources.named_tables import register_table, table_definition
+from shelfline.sources.snapshots import Snapshot
 from shelfline.sources.tables import read_table, table_path
 from shelfline.workspace import scratch_folder
 
@@ -32,11 +35,30 @@ STORE_TABLE_LOAD_SQL = """
 
 def store_table_definition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the order lines as a named table, and report its columns and the statement that creates it."""
-    name, schema = "shelfline_source_lines", read_table(spark, data_dir, "store_lines").schema
-    register_table(spark, name, table_path(data_dir, "store_lines"), schema)
+    path = table_path(data_dir, "store_lines")
+    schema = spark.read.parquet(path).schema
+    # A name keeps its columns for good, so files with other columns get another name.
+    name = f"shelfline_source_lines_{zlib.crc32(schema.simpleString().encode()):08x}"
+    register_table(spark, name, path, schema)
     return table_definition(spark, name)
 
 
+def store_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the order lines into customers, products and places, and return the lines that refer to them."""
+    return split_into_star(Snapshot.scratch(spark, "store-star"), read_table(spark, data_dir, "store_lines")).read(LINES)
+
+
+STORE_STAR_SCHEMA_SQL = """
+    SELECT row_id, order_id, order_date, dense_rank() OVER (ORDER BY customer) AS customer_key,
+        dense_rank() OVER (ORDER BY product) AS product_key, dense_rank() OVER (ORDER BY place) AS place_key,
+        discount, sales, profit
+    FROM (
+        SELECT *, min(row_id) OVER (PARTITION BY customer_name) AS customer,
+            min(row_id) OVER (PARTITION BY product_name, category) AS product,
+            min(row_id) OVER (PARTITION BY state, region) AS place
+        FROM (SELECT DISTINCT * FROM store_lines))"""
+
+
 def store_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The misspelled regions, states and categories that exact filters miss, with their usual spelling."""
     return spelling_variants(read_table(spark, data_dir, "store_lines"), ["region", "state", "category"])

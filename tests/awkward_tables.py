@@ -40,7 +40,7 @@ LISTING = {
     "seller_information": [None, "Not Available"],
     "variations": [None, "No Variations"],
     "videos": [None, "[]"],
-    "what_customers_said": [None, '[{"note": "ok"}]'],
+    "what_customers_said": [None, '[{"aspect": "Fit", "votes": 0}]'],
 }
 STORE_LINE = {
     "order_id": [None, "", "a", "A", *(f"SO-{number}" for number in range(120))],

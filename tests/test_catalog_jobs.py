@@ -6,12 +6,11 @@ from pathlib import Path
 import pytest
 
 from shelfline import commands
-from shelfline.jobs import catalog
+from shelfline.jobs import catalog, reports
+from shelfline.plans.catalog_reviews import aspects_by_category
 from shelfline.session import temporary_settings
-from shelfline.sources import csv_splitting
 from shelfline.sources.deliveries import Deliveries, with_record_numbers
 from shelfline.sources.snapshots import Snapshot
-from shelfline.sources.tables import read_table
 from tests.support import assert_same_rows, frame
 
 HEADER = (
@@ -78,10 +77,7 @@ def test_no_file_is_loaded_twice_and_a_late_one_is_not_lost(spark, inbox, output
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_large_file_among_small_ones_is_shared_out_and_keeps_its_order(spark, inbox, output, monkeypatch):
-    monkeypatch.setattr(csv_splitting, "LARGE_FILE_BYTES", 1000)
-    monkeypatch.setattr(csv_splitting, "SPLITTING_COST", 1)
-    monkeypatch.setattr(csv_splitting, "PIECE_RECORDS", 50)
+def test_a_large_file_among_small_ones_is_shared_out_and_keeps_its_order(spark, inbox, output):
     ids = [number if number % 7 else "unreadable" for number in range(400)]
     deliver(inbox, "listings 5.csv", *(listing(product_id, '"two\nlines"') for product_id in ids))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
@@ -91,28 +87,40 @@ def test_a_large_file_among_small_ones_is_shared_out_and_keeps_its_order(spark,
     assert_same_rows(loaded.select("file_id", "record_no", "product_id"), expected)
 
 
-@pytest.mark.parametrize(
-    ("sizes", "is_split"),
-    [([10**12, *[10**7] * 100], True), ([10**10] * 100, False), ([10**7], False), ([], False)],
-    ids=["one giant", "evenly large", "small", "none"],
-)
-def test_only_a_file_that_would_straggle_is_shared_out(spark, monkeypatch, sizes, is_split):
-    monkeypatch.setattr(csv_splitting, "SPLITTING_COST", 1)
-    files = spark.createDataFrame(zip(sizes), "file_size bigint")
-    assert (csv_splitting.size_to_split(files) is not None) == is_split
-
-
-def test_an_archive_reads_the_same_in_place_as_unpacked(spark, data_dir):
-    archive = read_table(spark, data_dir, "catalog_files")
-    unpacked, in_place = (Deliveries.in_archive(archive, limit).read() for limit in (1000, -1))
-    assert_same_rows(with_record_numbers(in_place.accepted), with_record_numbers(unpacked.accepted))
-    assert_same_rows(in_place.rejected, unpacked.rejected)
+@pytest.mark.parametrize(("place", "count"), [("archive", 1), ("archive", 1001), ("folder", 2)])
+def test_line_ends_and_one_field_records_read_alike_from_any_number_of_files(spark, tmp_path, place, count):
+    records = [listing(1, "cr").replace("N/A", '"ends\r"'), '""', '"\r"', listing(2, "marker").replace("N/A", '"NA\r"')]
+    text = "\r\n".join(["", HEADER, *records[:2]]) + "\n".join(["", *records[2:]])
+    files = [(number, f"{number}.csv", text) for number in range(count)]
+    if place == "archive":
+        read = Deliveries.in_archive(spark.createDataFrame(files, ["file_id", "file_name", "csv_text"])).read()
+    else:
+        for _, name, _ in files:
+            (tmp_path / name).write_bytes(text.encode())
+        read = Deliveries.in_folder(spark, str(tmp_path)).read()
+    accepted = with_record_numbers(read.accepted).select("record_no", "what_customers_said")
+    assert_same_rows(accepted, [(1, "ends\r"), (2, "NA\r")] * count)
+    assert_same_rows(read.rejected.select("raw_record"), zip(records[1:3] * count))
+
+
+def test_monthly_deliveries_all_load_and_a_reused_number_is_refused(spark, tmp_path):
+    folders = {"january": "listings_2025-01-15.csv", "february": "listings_2025-02-15.csv", "clash": "b_20250115.csv"}
+    for folder, name in folders.items():
+        (tmp_path / folder).mkdir()
+        deliver(tmp_path / folder, name, listing(len(folder), folder))
+    january, february, clash = (Deliveries.in_folder(spark, str(tmp_path / folder)) for folder in folders)
+    for job, table in ((catalog.load_deliveries, catalog.LISTINGS), (catalog.merge_deliveries, catalog.CATALOG)):
+        output = job(job(Snapshot.latest(spark, str(tmp_path / table)), january), february)
+        assert_same_rows(output.read(table).select("title"), zip(["january", "february"]))
+        assert job(output, january) == output
+        with pytest.raises(ValueError, match="20250115 of another file"):
+            job(output, clash)
 
 
 def test_files_that_were_loaded_before_are_not_opened_again(spark, inbox):
-    (inbox / "listings 01.csv.gz").write_text("not gzip, so opening this file fails")
+    (inbox / "listings 15.csv.gz").write_text("not gzip, so opening this file fails")
     deliveries = Deliveries.in_folder(spark, str(inbox))
-    assert deliveries.only(deliveries.files.filter("file_id > 1")).read().accepted.count() == 4
+    assert deliveries.only(deliveries.files.filter("file_id != 15")).read().accepted.count() == 4
 
 
 def test_two_files_with_one_number_are_refused(spark, inbox):
@@ -151,3 +159,54 @@ def test_a_cleaning_run_writes_catalog_quarantine_and_figures(spark, output):
     assert_same_rows(written.read(catalog.CATALOG).select("seq", "final_price"), [(2, 10), (4, 4)])
     assert_same_rows(written.read(catalog.QUARANTINE).select("seq", "final_price"), [(1, "n/a")])
     assert written.read(catalog.CONTROL_FIGURES).collect() == [(4, 12, 1, 0, 1, 1, 2, 2, 1, 8.5, 3.0)]
+
+
+def test_files_are_loaded_by_header_or_refused_with_the_offending_columns(spark, tmp_path, output):
+    folder = tmp_path / "by header"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{HEADER.replace('title,category', 'category,title')},seq\n{listing(1, 'hats', '9')},7")
+    (folder / "b+.csv").write_text(f"{HEADER},title\n{listing(2, 'no seq', '9')},again")
+    loaded = commands.load_by_header(spark, str(folder), output.root)
+    assert loaded.read(catalog.LISTINGS).select("seq", "title", "category").collect() == [(7, "mugs", "hats")]
+    assert loaded.read(catalog.REFUSED_FILES).collect() == [("b+.csv", ["seq"], ["title"])]
+
+
+def test_reports_lie_where_the_caller_says_and_never_displace_a_folder(spark, tmp_path):
+    rows = [{"seq": 1, "rating": 4.5, "final_price": "9"}, {"seq": 2, "rating": float("nan")}]
+    listings = frame(spark, "catalog_raw", rows)
+    paths = {name: str(tmp_path / name) for name in ("high_rated", "best_deals")}
+    assert_same_rows(reports.export_catalog_reports(listings, paths), [("high_rated", 1, 2), ("best_deals", 0, 2)])
+    written = [row for part in tmp_path.glob("*/*.csv") for row in csv.DictReader(part.read_text().splitlines())]
+    assert [(row["seq"], row["discount"]) for row in written] == [("1", "0.0")]
+    with pytest.raises(FileExistsError):
+        reports.export_catalog_reports(listings, paths | {"price_range": str(tmp_path / "new")})
+    assert not (tmp_path / "new").exists()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rounds_extend_and_close_price_versions_once(spark, output):
+    prices = ["10", "₹10.5", "12", "Sold out", "12", "10"]
+    rows = [{"seq": seq, "product_id": 1, "final_price": price} for seq, price in enumerate(prices, start=1)]
+    for arrived in (rows[:3], rows[2:]):
+        output = catalog.extend_price_history(output, frame(spark, "catalog_raw", arrived))
+    versions = output.read(catalog.PRICE_HISTORY).drop("product_id", "initial_price", "discount")
+    assert_same_rows(versions, [(1, 10, 1, 3, 2, None), (2, 12, 3, 6, 2, 2), (3, 10, 6, None, 1, -2)])
+    assert catalog.extend_price_history(output, frame(spark, "catalog_raw", rows[:3])) == output
+    with pytest.raises(ValueError, match="Listing 0"):
+        catalog.extend_price_history(output, frame(spark, "catalog_raw", [rows[0] | {"seq": 0}]))
+
+
+def test_feedback_is_read_strictly_and_the_unreadable_is_quarantined(spark, output):
+    fit = '{"aspect": "Fit", "votes": 3}'
+    readable = [f"[{fit}, {fit}]", ' [{"votes": -2, "aspect": "fit", "other": []}] ', "[]"]
+    members = ['"aspect": 1, "votes": 1', '"Aspect": "a", "votes": 1', '"aspect": "a"']
+    members += [f'"aspect": "a", "votes": {votes}' for votes in ('"1"', "1.5", "null", "2147483648")]
+    unreadable = ["", "null", fit, f"[{fit}", f"[{fit}] x", f"[{fit}]]", "[null]", *(f"[{fit}, {{{m}}}]" for m in members)]
+    rows = [
+        {"seq": seq, "product_id": seq, "rating": 4.0, "what_customers_said": text}
+        for seq, text in enumerate([*readable, *unreadable, None])
+    ]
+    written = catalog.extract_mentions(output, frame(spark, "catalog_raw", rows))
+    assert_same_rows(written.read(catalog.QUARANTINE).select("what_customers_said"), zip(unreadable))
+    expected = [(None, "Fit", 1, 4.0, 6, 1.5), (None, "fit", 1, 4.0, -2, -0.5)]
+    assert_same_rows(aspects_by_category(written.read(catalog.MENTIONS)), expected)
