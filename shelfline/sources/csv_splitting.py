@@ -38,7 +38,8 @@ class CsvText:
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str, file_filter: Column | bool = True) -> "CsvText":
         """The files under ``path``, each known by its path. Those whose ``file`` fails the filter are not opened."""
-        lines = (
+        # Spark cuts files anew for each scan, and differently once executors come or go, so the pieces are stored.
+        lines = checkpoint(
             spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
             .selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS piece", "value AS line")
             .filter(F.lit(file_filter))
@@ -89,7 +90,7 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     last_piece, quotes_so_far, rows_so_far = None, 0, 0
     for batch in batches:
         files, pieces, lines = batch["file"], batch["piece"], batch["line"]
-        starts_piece = np.append(True, pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(pieces[1:], pieces[:-1])))
+        starts_piece = np.append(True, pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in (files, pieces))))
         piece_numbers = np.cumsum(starts_piece) - 1
         if (files[0], pieces[0]) != last_piece:
             quotes_so_far = rows_so_far = 0
