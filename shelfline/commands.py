@@ -69,7 +69,9 @@ def clean_catalog(spark: SparkSession, listings: str, output: str) -> DataFrame:
     return catalog.clean_and_summarize(Snapshot.latest(spark, output), raw).read(catalog.CONTROL_FIGURES)
 
 
-def report_catalog(spark: SparkSession, listings: str, folder: str, ask: CatalogFilters = CatalogFilters()) -> DataFrame:
+def report_catalog(
+    spark: SparkSession, listings: str, folder: str, ask: CatalogFilters = CatalogFilters()
+) -> DataFrame:
     """Write five searches and the cleaned catalog as CSV to FOLDER/<report>, and show their match counts."""
     paths = {report: f"{folder}/{report}" for report in reports.CATALOG_REPORTS}
     return reports.export_catalog_reports(read_parquet(spark, listings, "catalog_raw"), paths, ask)

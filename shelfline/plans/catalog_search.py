@@ -87,7 +87,8 @@ def flag_matches(listings: DataFrame, ask: CatalogFilters = CatalogFilters()) ->
         F.array_contains(chosen, F.struct("category")),
         price.between(ask.min_price, ask.max_price),
     )
-    return _shown(listings.withColumns(dict(zip(SEARCHES, conditions))), "rating", "initial_price", "discount", *SEARCHES)
+    flagged = listings.withColumns(dict(zip(SEARCHES, conditions)))
+    return _shown(flagged, "rating", "initial_price", "discount", *SEARCHES)
 
 
 def match_counts(listings: DataFrame, ask: CatalogFilters = CatalogFilters()) -> DataFrame:

@@ -45,7 +45,8 @@ def store_table_definition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the order lines into customers, products and places, and return the lines that refer to them."""
-    return split_into_star(Snapshot.scratch(spark, "store-star"), read_table(spark, data_dir, "store_lines")).read(LINES)
+    lines = read_table(spark, data_dir, "store_lines")
+    return split_into_star(Snapshot.scratch(spark, "store-star"), lines).read(LINES)
 
 
 STORE_STAR_SCHEMA_SQL = """

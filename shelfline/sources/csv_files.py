@@ -128,7 +128,8 @@ def _fields(text: Column, at_most: int) -> Column:
 def _with_headings(headers: DataFrame) -> DataFrame:
     """Add the fields of each header as ``headings``. An empty one is named by its place, as Spark would name it."""
     at_most = headers.agg(or_zero(F.max(F.regexp_count("text", F.lit(",")))) + 1).first()[0]
-    headings = F.transform(_fields(F.col("text"), at_most), lambda text, at: F.coalesce(text, F.format_string("_c%d", at)))
+    fields = _fields(F.col("text"), at_most)
+    headings = F.transform(fields, lambda text, at: F.coalesce(text, F.format_string("_c%d", at)))
     return headers.withColumn("headings", computed_once(F.coalesce(headings, F.array())))
 
 

@@ -29,7 +29,8 @@ class Records:
     @property
     def accepted(self) -> DataFrame:
         """The sound listings, with a ``position`` that sorts them within their file."""
-        return self._parsed.filter(F.col("reject_reason").isNull()).select("file_id", "file_name", "values.*", "position")
+        sound = self._parsed.filter(F.col("reject_reason").isNull())
+        return sound.select("file_id", "file_name", "values.*", "position")
 
     @property
     def rejected(self) -> DataFrame:
@@ -70,8 +71,8 @@ class Deliveries:
     @classmethod
     def in_archive(cls, archive: DataFrame) -> "Deliveries":
         """All files of a table that holds each one as a row's ``csv_text``. They are read where they lie."""
-        listed = archive.selectExpr("file_id", "file_name", "file_id AS file", "bigint(octet_length(csv_text)) AS file_size")
-        return cls(checkpoint(listed), archive)
+        size = F.octet_length("csv_text").cast("bigint").alias("file_size")
+        return cls(checkpoint(archive.select("file_id", "file_name", F.col("file_id").alias("file"), size)), archive)
 
     @property
     def names(self) -> DataFrame:

@@ -164,7 +164,8 @@ def test_a_cleaning_run_writes_catalog_quarantine_and_figures(spark, output):
 def test_files_are_loaded_by_header_or_refused_with_the_offending_columns(spark, tmp_path, output):
     folder = tmp_path / "by header"
     folder.mkdir()
-    (folder / "a.csv").write_text(f"{HEADER.replace('title,category', 'category,title')},seq\n{listing(1, 'hats', '9')},7")
+    swapped = HEADER.replace("title,category", "category,title")
+    (folder / "a.csv").write_text(f"{swapped},seq\n{listing(1, 'hats', '9')},7")
     (folder / "b+.csv").write_text(f"{HEADER},title\n{listing(2, 'no seq', '9')},again")
     loaded = commands.load_by_header(spark, str(folder), output.root)
     assert loaded.read(catalog.LISTINGS).select("seq", "title", "category").collect() == [(7, "mugs", "hats")]
@@ -201,7 +202,8 @@ def test_feedback_is_read_strictly_and_the_unreadable_is_quarantined(spark, outp
     readable = [f"[{fit}, {fit}]", ' [{"votes": -2, "aspect": "fit", "other": []}] ', "[]"]
     members = ['"aspect": 1, "votes": 1', '"Aspect": "a", "votes": 1', '"aspect": "a"']
     members += [f'"aspect": "a", "votes": {votes}' for votes in ('"1"', "1.5", "null", "2147483648")]
-    unreadable = ["", "null", fit, f"[{fit}", f"[{fit}] x", f"[{fit}]]", "[null]", *(f"[{fit}, {{{m}}}]" for m in members)]
+    unreadable = ["", "null", fit, f"[{fit}", f"[{fit}] x", f"[{fit}]]", "[null]"]
+    unreadable += [f"[{fit}, {{{faulty}}}]" for faulty in members]
     rows = [
         {"seq": seq, "product_id": seq, "rating": 4.0, "what_customers_said": text}
         for seq, text in enumerate([*readable, *unreadable, None])

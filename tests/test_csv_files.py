@@ -108,7 +108,9 @@ def test_columns_are_found_by_name_or_the_file_is_refused(spark, by_position):
     }
     text = CsvText.in_rows(spark.createDataFrame(files.items()), "_1", "_2")
     parsed = parse_csv(text, Layout(StructType.fromDDL("a bigint, b bigint"), by_position))
-    refused = {"lacking": (["a"], []), "repeating": ([], ["b"])} | ({} if by_position else {"renamed": (["a", "b"], [])})
+    refused = {"lacking": (["a"], []), "repeating": ([], ["b"])}
+    if not by_position:
+        refused["renamed"] = (["a", "b"], [])
     assert {row.file: row[1:] for row in parsed.refused_files.collect()} == refused
     expected = [(file, None, None, "unusable_header") if file in refused else (file, 1, 2, None) for file in files]
     assert_same_rows(parsed.records.select("file", "values.*", "reject_reason"), expected)

@@ -182,7 +182,8 @@ def test_recommendations_follow_every_rule_however_the_work_is_cut(spark, leadin
         expected += [(customer, rank, product) for rank, product in enumerate(best, start=1)]
 
     orders = frame(spark, "shop_orders", [{"order_id": n, "customer_id": n, "order_date": YEAR_2017} for n in baskets])
-    rows = [{"item_id": n * 1000 + at, "order_id": n, "product_id": p} for n in baskets for at, p in enumerate(baskets[n])]
+    bought = [(order, product) for order in baskets for product in baskets[order]]
+    rows = [{"item_id": at, "order_id": order, "product_id": product} for at, (order, product) in enumerate(bought)]
     items = frame(spark, "shop_order_items", rows)
     assert_same_rows(recommendations.recommend(orders, items, date(2025, 1, 1), leading_rules=leading_rules), expected)
 

@@ -41,7 +41,8 @@ def test_many_small_commits_merge_with_each_other_and_leave_a_large_table_alone(
     for step in range(8):
         rows = spark.range(step, step + 2, numPartitions=1).withColumn("step", F.lit(step))
         output = output.commit({"updated": Upsert(rows, ("id",)), "appended": Append(rows)})
-        assert all(output.folders(name)[0] == first.folder(name) and len(output.folders(name)) <= 4 for name in first.tables)
+        for name in first.tables:
+            assert output.folders(name)[0] == first.folder(name) and len(output.folders(name)) <= 4
     assert_same_rows(output.read("updated").filter("step >= 0"), [(key, min(key, 7)) for key in range(9)])
     assert (output.read("updated").count(), output.read("appended").count()) == (50_000, 50_016)
 

@@ -40,9 +40,10 @@ def test_exports_are_imported_by_heading_or_refused_whole(spark, tmp_path, outpu
     refused = commands.import_sheets(spark, str(folder), "imported_lines", output.root)
     assert refused.collect() == [("twice.csv", [], ["row_id"])]
     amounts = Decimal("0.2"), Decimal("10.5"), Decimal(-1)
-    assert spark.table("imported_lines").collect() == [(1, "A", date(2017, 1, 2), "N/A", None, "West", None, "Desk", *amounts)]
-    quarantine = Snapshot.latest(spark, output.root).read(store.QUARANTINE)
-    assert_same_rows(quarantine.select("reject_reason"), zip(["missing_row_id", "unreadable_order_date", "unusable_header"]))
+    line = (1, "A", date(2017, 1, 2), "N/A", None, "West", None, "Desk", *amounts)
+    assert spark.table("imported_lines").collect() == [line]
+    reasons = Snapshot.latest(spark, output.root).read(store.QUARANTINE).select("reject_reason")
+    assert_same_rows(reasons, zip(["missing_row_id", "unreadable_order_date", "unusable_header"]))
 
 
 def test_the_star_joins_back_to_the_distinct_lines(spark, tmp_path, output):

@@ -126,5 +126,6 @@ def test_a_backfill_takes_batches_of_bounded_size(spark, tmp_path, output, monke
     rows = frame(spark, "catalog_raw", [{"seq": seq, "final_price": "9"} for seq in range(5)])
     rows.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "catalog_raw.parquet"))
     monkeypatch.delattr(Snapshot, "read")
-    replay(spark, str(tmp_path), ["catalog_raw"], partial(catalog.keep_first_listings, root=output.root), 1, batch_bytes=1)
+    job = partial(catalog.keep_first_listings, root=output.root)
+    replay(spark, str(tmp_path), ["catalog_raw"], job, min_batches=1, batch_bytes=1)
     assert Snapshot.latest(spark, output.root).version == 5

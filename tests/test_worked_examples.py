@@ -89,7 +89,8 @@ def test_regional_subtotals(table):
 
 def test_seasonality(table):
     sales = (date(2023, 1, 9), Decimal(10)), (date(2023, 12, 9), Decimal(30)), (date(2024, 1, 9), Decimal(15))
-    months = {row[0]: row[1:] for row in store_sales.seasonality(table("store_lines", "order_date sales", *sales)).collect()}
+    lines = table("store_lines", "order_date sales", *sales)
+    months = {row[0]: row[1:] for row in store_sales.seasonality(lines).collect()}
     assert len(months) == 13
     assert months[date(2023, 2, 1)] == (0, -1.0, None, 0.0)
     assert months[date(2023, 12, 1)] == (30, None, None, 0.75)
