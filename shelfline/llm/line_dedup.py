@@ -39,11 +39,11 @@ def remove_boilerplate(
     """
     occurrences = _line_occurrences(docs, site)
     boilerplate = checkpoint_keys(_widespread(occurrences, min_sites, precision).select("line_hash"))
-    doomed = checkpoint(occurrences.join(boilerplate, "line_hash", "left_semi").select("row", "line_no"))
+    doomed = occurrences.join(boilerplate, "line_hash", "left_semi")
 
     row, removed = unused_name(docs, "row"), unused_name(docs, "removed")
     removals = doomed.groupBy(F.col("row").alias(row)).agg(F.collect_set("line_no").alias(removed))
-    marked = docs.withColumn(row, row_key()).join(broadcast_if_few(removals, doomed.count()), row, "left")
+    marked = docs.withColumn(row, row_key()).join(removals, row, "left")
     is_touched = F.col(removed).isNotNull()
     cleaned = {
         "text": F.when(is_touched, _without_lines(F.col("text"), F.col(removed))).otherwise(F.col("text")),
