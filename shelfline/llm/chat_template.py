@@ -48,7 +48,7 @@ def render(turns: DataFrame, keys: Sequence[str], trained_roles: Sequence[str] =
     after_head = F.length("body") + len(TURN_END)
     start = F.sum(F.length("head") + after_head).over(so_far) - after_head
     span = F.when(F.col("is_trained"), F.struct(start.cast("int").alias("start"), F.length("body").alias("length")))
-    placed = parts.select("key", "position", F.concat("head", "body", F.lit(TURN_END)).alias("turn"), span.alias("span"))
+    placed = parts.withColumns({"turn": F.concat("head", "body", F.lit(TURN_END)), "span": span})
     conversations = placed.groupBy("key").agg(
         F.count("*").alias("n_turns"),
         F.concat_ws("", F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"]).alias("formatted"),

@@ -32,7 +32,7 @@ Bits = tuple[int, ...]
 
 @dataclass(frozen=True)
 class Part:
-    """Some bit positions in ``blocks``. ``shares[b][d, v]`` of all fingerprints lie ``d`` bits from ``v`` in block b."""
+    """Bit positions in ``blocks``. ``shares[b][d, v]`` of all fingerprints lie ``d`` bits from ``v`` in block b."""
 
     blocks: tuple[Bits, ...]
     shares: tuple[np.ndarray, ...]

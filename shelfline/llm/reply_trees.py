@@ -61,7 +61,8 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     members = top_per_group(branches, ["tree_id"], [F.desc_nulls_last("score"), "leaf_id"], paths_per_tree, "rank")
     for jump in reversed(jumps):
         members = _with_ancestors(members, jump)
-    return members.join(nodes.drop("score"), "node").select(*PATH_COLUMNS, "position", "node.message_id", "role", "text")
+    contents = nodes.select("node", "node.message_id", "role", "text")
+    return members.join(contents, "node").select(*PATH_COLUMNS, "position", "message_id", "role", "text")
 
 
 def threads_as_trees(conversations: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu än ço".split()
 # Names that operators give to their own working or result columns.
-CLASHING_COLUMNS = ("row", "Removed", "copy", "score", "label", "fingerprint", "group", "kept", "n_words", "start", "a.b")
+CLASHING_COLUMNS = "row Removed copy score label fingerprint group kept n_words start a.b".split()
 
 
 def prose(seed: int, words: int = 120) -> str:

@@ -33,11 +33,13 @@ def test_held_out_labels_are_predicted_without_being_seen(
     spark, sample, tmp_path, query, label, fold, folds, threshold, accuracy
 ):
     truth = {row["doc_id"]: row[label] for row in records(sample, "labels")}
-    is_held_out = {row["doc_id"]: zlib.crc32(b"%d" % row["doc_id"]) % folds == fold for row in records(sample, "documents")}
+    ids = [row["doc_id"] for row in records(sample, "documents")]
+    is_held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % folds == fold for doc_id in ids}
     scored = query(spark, sample).collect()
     assert {row.doc_id: row.held_out for row in scored} == is_held_out
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= threshold) for row in scored)
-    assert np.mean([row.predicted == truth[row.doc_id] for row in scored if row.held_out and row[0] in truth]) >= accuracy
+    checked = [row for row in scored if row.held_out and row.doc_id in truth]
+    assert np.mean([row.predicted == truth[row.doc_id] for row in checked]) >= accuracy
 
     (tmp_path / "documents.parquet").symlink_to(table_path(sample, "documents"))
     flipped = [(doc_id, value ^ is_held_out[doc_id]) for doc_id, value in truth.items()]
@@ -80,7 +82,8 @@ def test_with_nothing_to_tell_apart_all_scores_are_equal(spark, odd_docs, label,
 
 def test_the_sample_of_examples_is_bounded_and_ignores_partitioning(spark):
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.lit(1).alias("quality"))
-    one, other = (labelled_examples(rows, rows, "quality", 50).collect() for rows in (docs, docs.union(docs).repartition(3)))
+    doubled = docs.union(docs).repartition(3)
+    one, other = (labelled_examples(rows, rows, "quality", 50).collect() for rows in (docs, doubled))
     assert len(one) == 50
     assert_same_rows(one, other)
 

@@ -31,7 +31,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path, tok
     write_corpus(spark, str(tmp_path), [*(CLEAN | with_notices | TOXIC | JUNK | COPIES).items(), (59, CLEAN[59])])
     docs = original = spark.read.parquet(table_path(str(tmp_path), "documents"))
     *cleaning, (_, pack) = corpus_pipeline.STAGES
-    for (_, stage), staying in zip(cleaning, [CLEAN | JUNK | COPIES, CLEAN | COPIES, CLEAN | COPIES, CLEAN], strict=True):
+    survivors = [CLEAN | JUNK | COPIES, CLEAN | COPIES, CLEAN | COPIES, CLEAN]
+    for (_, stage), staying in zip(cleaning, survivors, strict=True):
         docs = checkpoint(stage(spark, docs, str(tmp_path)))
         assert docs.dtypes == original.dtypes
         assert {row.doc_id for row in docs.collect()} == set(staying)

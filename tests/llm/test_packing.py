@@ -60,7 +60,7 @@ def test_every_token_of_odd_rows_is_placed_once_whatever_the_partitioning(odd_do
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, tokenizer):
     (a,) = library_encoder(tokenizer)("a")
     docs = documents(spark, enumerate(["a " * 11, "a " * 8, "a " * 7, "a"]))
-    sequences = assemble_sequences(pack_documents(docs, tokenizer, 12, 2), 12, pad_id=9).orderBy("sequence_id").collect()
+    sequences = sorted(assemble_sequences(pack_documents(docs, tokenizer, 12, 2), 12, pad_id=9).collect())
     assert [(row.doc_ids, row.offsets, np.frombuffer(row.ids, ID_TYPE).tolist()) for row in sequences] == [
         ([0], [0], [a] * 11 + [2]),
         ([1, 3], [0, 9], [a] * 8 + [2, a, 2, 9]),

@@ -90,17 +90,20 @@ def test_odd_rows_are_grouped_and_exactly_one_of_each_group_stays(odd_docs, no_d
     found = [(doc_id, value % 2**64, lowest) for doc_id, value, lowest in near_duplicate_groups(odd_docs).collect()]
     assert_same_rows(found, [(doc_id, value, doc_id if value else 0) for (doc_id, _), value in zip(ODD_ROWS, prints)])
     firsts = {value: row for row, value in reversed(list(zip(ODD_ROWS, prints)))}
-    assert_same_rows(drop_near_duplicates(odd_docs), [row + ("mine",) * len(CLASHING_COLUMNS) for row in firsts.values()])
+    others = ("mine",) * len(CLASHING_COLUMNS)
+    assert_same_rows(drop_near_duplicates(odd_docs), [row + others for row in firsts.values()])
     assert drop_near_duplicates(no_docs).collect() == []
 
 
 def test_lightly_edited_copies_go_when_their_graph_is_contracted_to_the_end(spark, monkeypatch):
     monkeypatch.setattr(simhash, "FINISH_LINKS", 0)
     texts = [*(f"{prose(0, 5000)} edit {number}" for number in range(40)), *map(prose, range(1, 20))]
-    assert_same_rows(drop_near_duplicates(documents(spark, enumerate(texts))).select("doc_id"), zip([0, *range(40, 59)]))
+    staying = drop_near_duplicates(documents(spark, enumerate(texts)))
+    assert_same_rows(staying.select("doc_id"), zip([0, *range(40, 59)]))
 
 
 def test_the_query_equals_a_comparison_of_all_pairs(spark, sample):
     ids, prints = zip(*sorted((row["doc_id"], fingerprint_of(row["text"])) for row in records(sample, "documents")))
-    expected = [(ids[at], f"{prints[at]:016x}", ids[lowest]) for at, lowest in enumerate(groups_by_all_pairs(prints, 4))]
+    groups = groups_by_all_pairs(prints, 4)
+    expected = [(ids[at], f"{prints[at]:016x}", ids[lowest]) for at, lowest in enumerate(groups)]
     assert_same_rows(queries.simhash_groups(spark, sample), expected)

@@ -20,7 +20,8 @@ def closed_syncmers(text: str, k: int, s: int) -> list[tuple[int, int]]:
 @pytest.mark.parametrize(("k", "s"), [(KMER, INNER), (5, 2), (2, 1)])
 def test_anchors_are_the_closed_syncmers_across_chunks(spark, monkeypatch, k, s):
     monkeypatch.setattr(syncmers, "CHUNK_KMERS", 100)
-    for text, (positions, hashes) in documents(spark, enumerate(ODD_TEXTS[:-1])).select("text", anchors("text", k, s)).collect():
+    docs = documents(spark, enumerate(ODD_TEXTS[:-1]))
+    for text, (positions, hashes) in docs.select("text", anchors("text", k, s)).collect():
         assert list(zip(positions, (value % 2**64 for value in hashes))) == closed_syncmers(text or "", k, s)
         assert np.diff(positions).max(initial=0) <= k - s
 
@@ -44,7 +45,7 @@ def test_every_odd_row_gets_a_fingerprint_that_covers_its_whole_text(odd_docs, n
 
 def test_a_copied_passage_is_traced_to_its_first_holder(spark):
     passage = prose(0, 80)
-    texts = {doc_id: f"{prose(doc_id, 10 * doc_id)}{doc_id}{passage}{doc_id}{prose(50 + doc_id)}" for doc_id in range(1, 6)}
+    texts = {n: f"{prose(n, 10 * n)}{n}{passage}{n}{prose(50 + n)}" for n in range(1, 6)}
     found = shared_passages(documents(spark, [*texts.items(), (9, prose(99))])).collect()
     assert sorted((row.doc_id, row.origin_id) for row in found) == [(2, 1), (3, 1), (4, 1), (5, 1)]
     for doc_id, start, length, origin_id, origin_start in found:
