@@ -5,8 +5,9 @@ A file is read once, where the job is submitted, and travels with the tasks. Exe
 
 import hashlib
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from importlib import metadata
 from itertools import product
 from pathlib import Path
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from shelfline.llm.batches import Conversion, spans, value_sizes
+from shelfline.llm.batches import Conversion
 from shelfline.llm.corpus import WHITE_SPACE
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
@@ -25,7 +26,11 @@ ID_LISTS = pa.list_(pa.int32())
 CACHE_BYTES = 48 * 2**20
 # Slices of this much text repay a look-up in the word cache.
 SLICE_BYTES = 4 * 2**20
-_LIBRARY_CALL_BYTES = 2**16
+_WORDS_PER_CALL = 128
+# A word that is seldom part of another.
+_SEPARATOR = " ~ "
+
+_Encode = Callable[[str], list[int]]
 
 
 @dataclass(frozen=True)
@@ -55,26 +60,26 @@ class Tokenizer:
     @cached_property
     def ignores_spacing(self) -> bool:
         """Whether white space only separates words, as tried with each kind of it between each kind of word."""
-        words = ("the", "New", "York", "'s", "é", "́", "7", ".", "語")
-        trials = list(product(words, [*WHITE_SPACE, "  ", "\n\n"], words))
-        encode = self._whole_text_encoder()
-        alone = dict(zip(words, encode(pa.array(words)).to_pylist()))
-        together = encode(pa.array([gap + left + gap + right + gap for left, gap, right in trials]))
-        return together.to_pylist() == [alone[left] + alone[right] for left, _, right in trials]
+        words = ("the", "New", "York", "'s", "é", "\u0301", "7", ".", "語")
+        trials = product(words, [*WHITE_SPACE, "  ", "\n\n"], words)
+        encode = self._library_encoder()
+        alone = {word: encode(word) for word in words}
+        return all(encode(gap + left + gap + right + gap) == alone[left] + alone[right] for left, gap, right in trials)
 
     def encoder(self) -> Conversion:
         """A function from an array of texts, none of them null, to their lists of ids. Make one per task."""
-        encode = self._whole_text_encoder()
-        return _WordCache(encode).encode if self.ignores_spacing else encode
-
-    def _whole_text_encoder(self) -> Conversion:
-        encode_list = _load_json(self.content) if self.library == "tokenizers" else _load_model(self.content)
+        encode = self._library_encoder()
+        return _WordCache(encode).encode if self.ignores_spacing else partial(_encode_each, encode)
 
-        def encode(texts: pa.Array) -> pa.Array:
-            parts = (texts[span].to_pylist() for span in spans(value_sizes(texts), _LIBRARY_CALL_BYTES))
-            return pa.concat_arrays([pa.array(encode_list(part), ID_LISTS) for part in parts])
-
-        return encode
+    def _library_encoder(self) -> _Encode:
+        if self.library == "sentencepiece":
+            return sentencepiece.SentencePieceProcessor(model_proto=self.content).encode
+        # A task has one core, so threads of the library's own would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 class _WordCache:
@@ -83,8 +88,9 @@ class _WordCache:
     Most running words of a corpus are repeats, and looking one up costs a small fraction of encoding it.
     """
 
-    def __init__(self, encode_words: Conversion):
-        self._encode_words = encode_words
+    def __init__(self, encode: _Encode):
+        self._encode = encode
+        self._separator_ids = encode(_SEPARATOR)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -104,19 +110,18 @@ class _WordCache:
         new = words.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode_together, calls)])
         return self._ids.take(slots)
 
-
-def _load_json(content: bytes):
-    # A task has one core, so threads of the library's own would only compete with other tasks.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = tokenizers.Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """One call of the library for many words, unless their ids cannot be told from those of the separator."""
+        ids = np.array(self._encode(_SEPARATOR.join([*words.to_numpy(zero_copy_only=False), ""])), np.int32)
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids, kind="sort"))
+        if len(self._separator_ids) != 1 or len(ends) != len(words):
+            return _encode_each(self._encode, words)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
 
-def _load_model(content: bytes):
-    processor = sentencepiece.SentencePieceProcessor(model_proto=content)
-    return lambda texts: processor.encode(texts, num_threads=1)
+def _encode_each(encode: _Encode, texts: pa.Array) -> pa.Array:
+    return pa.array([np.array(encode(text), np.int32) for text in texts.to_pylist()], ID_LISTS)

@@ -54,7 +54,7 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tokenizer, no_docs
 def test_texts_assembled_from_cached_words_equal_texts_encoded_whole(tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 500)
     cached, whole = tokenizer.encoder(), library_encoder(tokenizer)
-    fragments = st.sampled_from([" ", "\n", "\x0b", "\x1c", "́", "'s", "Σ", "the", "<|endoftext|>"]) | st.text()
+    fragments = st.sampled_from([*" \n\x0b\x1c\u0301~Σ", "'s", "the", "<|endoftext|>"]) | st.text()
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(fragments).map("".join), max_size=4))
@@ -66,5 +66,6 @@ def test_texts_assembled_from_cached_words_equal_texts_encoded_whole(tokenizer,
 
 def test_the_query_flags_the_documents_over_the_limit(spark, tokenizer):
     folder, encode = data_folder("sf0.001"), library_encoder(tokenizer)
-    counted = [(row["doc_id"], len(row["text"].encode()), len(encode(row["text"]))) for row in records(folder, "documents")]
+    texts = {row["doc_id"]: row["text"] for row in records(folder, "documents")}
+    counted = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts.items()]
     assert_same_rows(queries.token_counts(spark, folder), [(*row, row[2] > 2048) for row in counted])
