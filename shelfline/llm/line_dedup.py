@@ -36,6 +36,7 @@ def remove_boilerplate(
 
     Such a line goes wherever it occurs, so a text made of nothing else becomes empty. Blank lines stay, and a text
     that loses no line is unchanged, null included. A null site counts as no site, but its texts are cleaned too.
+    Repeated rows all stay and add no site, and other columns pass through whatever their names.
     """
     occurrences = _line_occurrences(docs, site)
     boilerplate = checkpoint_keys(_widespread(occurrences, min_sites, precision).select("line_hash"))

@@ -36,7 +36,8 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, window: int, end_id: int)
     """Encode every row, add ``end_id`` and cut the result into pieces of at most ``window`` tokens.
 
     A piece has its ``doc_id``, its ``start`` in the document, its ``length``, the document's ``doc_tokens`` and its
-    ``ids`` as bytes of ``ID_TYPE``. A null or empty text gives one piece that holds the end id alone.
+    ``ids`` as bytes of ``ID_TYPE``. A null or empty text gives one piece that holds the end id alone. Rows
+    with null or repeated ids are each encoded, other columns are ignored, and no rows give no pieces.
     """
     if window < 1:
         raise ValueError("A window holds at least one token")

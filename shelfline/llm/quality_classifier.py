@@ -51,7 +51,8 @@ def train_quality_model(
     """Learn from the documents that ``labels`` marks 1 for good or 0 for bad by their ``doc_id``.
 
     Tasks measure at most ``max_examples`` texts, and only those rows of numbers are collected. Without examples
-    every text scores 0.5, and with examples of one label every text scores that label's smoothed share.
+    every text scores 0.5, and with examples of one label every text scores that label's smoothed share. Null and
+    repeated ids and labels are treated as :func:`shelfline.llm.training.labelled_examples` says.
     """
 
     def as_lists(texts: pa.Array) -> pa.Array:
@@ -65,7 +66,10 @@ def train_quality_model(
 
 
 def quality_score(model: AdditiveModel, text: Column | str = "text") -> Column:
-    """The probability that a text is good. A null text scores as the empty one, whose statistics are all 0."""
+    """The probability that a text is good, from all of it and nothing else, so that copies tie.
+
+    A null text scores as the empty one, whose statistics are all 0.
+    """
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(feature_matrix(texts)))

@@ -48,7 +48,8 @@ def near_duplicate_groups(
     """The ``doc_id``, ``fingerprint`` and ``component_id`` of every row.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and no link is missed. ``component_id`` is
-    the lowest id that links lead to, the row's own included, and null only if all of those ids are null.
+    the lowest id that links lead to, the row's own included, and null only if all of those ids are null. Null and
+    empty texts form one group, repeated rows each get a row, other columns are ignored, and no rows give no rows.
     """
     members = _group_members(docs, shingle_words, max_distance)
     lowest = summary_by_key(members, "group", F.min("doc_id").alias("component_id"))

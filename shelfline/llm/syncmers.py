@@ -40,7 +40,10 @@ def anchors(text: Column | str, k: int = KMER, s: int = INNER) -> Column:
 
 
 def fingerprint(text: Column | str, k: int = KMER, s: int = INNER) -> Column:
-    """The hashes of a text's anchors in order. A text too short to have any is its own single anchor."""
+    """The hashes of a text's anchors in order. A text too short to have any is its own single anchor.
+
+    Equal texts have equal fingerprints, and null has that of the empty text. A long text is scanned in chunks, whole.
+    """
     hashes = anchors(text, k, s)["hashes"]
     return F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.xxhash64(or_empty(text))))
 

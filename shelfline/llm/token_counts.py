@@ -24,6 +24,9 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache_folder: str) -> Da
     The cache is a snapshot whose table ``token_counts`` holds ``n_tokens`` by ``content_digest`` and
     ``tokenizer_digest``. It may not exist yet, and several tokenizers may share it, one job at a time. The new
     counts are appended all or nothing before this returns.
+
+    Long texts are not truncated. Rows with null or repeated ids each get their count, other columns are ignored,
+    and no rows give no rows.
     """
     cache = Snapshot.latest(docs.sparkSession, cache_folder)
     digested = checkpoint(

@@ -17,9 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark.sql import Column
 
-from shelfline.llm.batches import Conversion
-from shelfline.llm.corpus import WHITE_SPACE
+from shelfline.llm.batches import Conversion, convert_in_slices
+from shelfline.llm.corpus import WHITE_SPACE, or_empty
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 ID_LISTS = pa.list_(pa.int32())
@@ -82,6 +83,11 @@ class Tokenizer:
         return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def token_ids(tokenizer: Tokenizer, text: Column | str = "text") -> Column:
+    """A text's ids as the tokenizer's own library gives them. A null or empty text has none."""
+    return convert_in_slices(or_empty(text), tokenizer.encoder, "array<int>", SLICE_BYTES)
+
+
 class _WordCache:
     """Encodes each word once and assembles texts from the results, for tokenizers that ignore spacing.
 

@@ -50,7 +50,8 @@ def train_toxicity_model(
     """Learn from at most ``max_examples`` documents that ``labels`` marks 1 for toxic or 0 by their ``doc_id``.
 
     Copies of an example count once, so that a widely copied text does not make its own words look telling. With
-    no toxic example every text scores 0, and with only toxic ones every text scores 1.
+    no toxic example every text scores 0, and with only toxic ones every text scores 1. Null and repeated ids and
+    labels are treated as :func:`shelfline.llm.training.labelled_examples` says.
     """
     examples = checkpoint(labelled_examples(docs, labels, label, max_examples).select("text", "label").distinct())
     seen = {row.label for row in examples.select("label").distinct().collect()}
@@ -65,7 +66,10 @@ def train_toxicity_model(
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
-    """The probability that a text is toxic. A null or empty text has no n-grams and scores by the intercept."""
+    """The probability that a text is toxic, from all of it and nothing else, so that copies tie.
+
+    A null or empty text has no n-grams and scores by the intercept.
+    """
 
     def start() -> Conversion:
         features = _ScaledNgrams(model.buckets, model.ratios)
