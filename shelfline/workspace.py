@@ -41,6 +41,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, whose true size the planner knows.
+
+    A checkpoint keeps the estimate of the plan behind it, and a loop of self-joins squares that in every round.
+    """
+    folder = scratch_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that the tail of one does not idle the cluster.
 
