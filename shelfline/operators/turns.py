@@ -8,9 +8,11 @@ a single queue. Two things keep the work distributed:
   does not know what the blocks before it will take, but it knows the least and the most. It decides
   the turns that come out the same either way, and leaves the others to the next pass.
 
-The first block has nothing before it, so every pass decides at least that one.
+The first block has nothing before it, so every pass decides at least that one. If a pass gains
+little more, the turns form a chain, and the remaining blocks are walked one after another instead.
 """
 
+import math
 import sys
 from itertools import groupby
 from operator import itemgetter
@@ -24,7 +26,7 @@ from shelfline.functions.numbers import or_zero
 from shelfline.operators.frames import union_all
 from shelfline.operators.joins import summary_by_key
 from shelfline.operators.ranking import running_totals
-from shelfline.workspace import checkpoint
+from shelfline.workspace import checkpoint, scratch_folder
 
 # The walk travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,12 +45,18 @@ def refused_turns(claims: DataFrame, block_claims: int = BLOCK_CLAIMS) -> DataFr
     """
     refusals = []
     undecided = checkpoint(_contested(claims))
-    while undecided.count() > block_claims:
-        verdicts = checkpoint(_merge_pieces(_walk(_cut_into_blocks(undecided, block_claims))))
+    before = math.inf
+    while (left := undecided.count()) > block_claims:
+        blocks = _cut_into_blocks(undecided, block_claims)
+        if before - left < 2 * block_claims:
+            refusals.append(_walk_in_order(blocks))
+            break
+        verdicts = checkpoint(_merge_pieces(_walk(blocks)))
         refusals.append(verdicts.filter("is_refused"))
-        undecided = checkpoint(_still_undecided(undecided, verdicts))
-    last_block = undecided.withColumns({"block": F.lit(0), "piece": F.lit(0), "asked_earlier": F.lit(0)})
-    refusals.append(_walk(last_block).filter("is_refused"))
+        undecided, before = checkpoint(_still_undecided(undecided, verdicts)), left
+    else:
+        last_block = undecided.withColumns({"block": F.lit(0), "piece": F.lit(0), "asked_earlier": F.lit(0)})
+        refusals.append(_walk(last_block).filter("is_refused"))
     return union_all(refusals).select("turn", "resource")
 
 
@@ -80,6 +88,27 @@ def _cut_into_blocks(claims: DataFrame, block_claims: int) -> DataFrame:
     return placed.join(asked_earlier, ["resource", "block"])
 
 
+def _walk_in_order(blocks: DataFrame) -> DataFrame:
+    """The refusals of all blocks. Each step reads one block, and what was taken of resources still asked for."""
+    spark = blocks.sparkSession
+    folder = scratch_folder(spark, "turns")
+    last_use = summary_by_key(blocks, "resource", F.max("block").alias("last_block"))
+    by_block = blocks.join(last_use, "resource").repartition("block", "piece")
+    by_block.write.parquet(f"{folder}/claims", partitionBy="block")
+    stored = spark.read.parquet(f"{folder}/claims").withColumn("asked_earlier", F.lit(0))
+
+    taken = stored.select("resource", "last_block", F.col("amount").alias("taken")).limit(0)
+    for block in sorted(stored.agg(F.collect_set("block")).first()[0]):
+        claims = stored.filter(F.col("block") == block)
+        supplied = claims.join(taken.drop("last_block"), "resource", "left")
+        verdicts = checkpoint(_merge_pieces(_walk(supplied.withColumn("supply", F.col("supply") - or_zero("taken")))))
+        verdicts.filter("is_refused").write.parquet(f"{folder}/refusals", mode="append")
+        granted = claims.join(verdicts.filter(~F.col("is_refused")), "turn", "left_semi")
+        so_far = taken.union(granted.select("resource", "last_block", "amount")).filter(F.col("last_block") > block)
+        taken = checkpoint(so_far.groupBy("resource", "last_block").agg(F.sum("taken").alias("taken")))
+    return spark.read.parquet(f"{folder}/refusals")
+
+
 def _walk(claims: DataFrame) -> DataFrame:
     resource_type = claims.schema["resource"].dataType.simpleString()
     verdict_schema = f"turn bigint, resource {resource_type}, is_refused boolean"

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -48,10 +49,13 @@ def test_tangled_demands(spark, block_claims):
     check(spark, claims, block_claims)
 
 
-def test_a_chain_across_blocks_alternates(spark):
-    claims = [(turn, resource, 1, 1) for turn in range(30) for resource in (turn, turn + 1)]
-    assert [turn for turn, _ in single_queue(claims)] == list(range(1, 30, 2))
+def test_a_chain_across_blocks_alternates_and_is_not_cut_anew_for_each_block(spark, monkeypatch):
+    cut = Mock(wraps=turns._cut_into_blocks)
+    monkeypatch.setattr(turns, "_cut_into_blocks", cut)
+    claims = [(turn, resource, 1, 1) for turn in range(48) for resource in (turn, turn + 1)]
+    assert [turn for turn, _ in single_queue(claims)] == list(range(1, 48, 2))
     check(spark, claims, block_claims=24)
+    assert cut.call_count == 2
 
 
 def test_a_later_grant_does_not_satisfy_an_earlier_wait(spark):
