@@ -7,12 +7,12 @@ percent-encoded, which leaves the usual ones as they are.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.columns import named
+from shelfline.functions.columns import as_column, let, named
 from shelfline.llm.corpus import or_empty
 
 TURN_START = "<|im_start|>"
@@ -35,7 +35,8 @@ def render(turns: DataFrame, keys: Sequence[str], trained_roles: Sequence[str] =
     """Join the ``role`` and ``text`` of each key's turns, in order of their unique ``position``, into one text.
 
     Returns the keys, ``n_turns``, the ``formatted`` text and the ``loss_mask``: the ``start``, from 0, and
-    ``length``, in code points, of each text of a trained role. A null role or text is an empty one.
+    ``length``, in code points, of each text of a trained role, and the same in UTF-8 as ``byte_start`` and
+    ``byte_length``. A null role or text is an empty one.
     """
     parts = turns.select(
         F.struct(*map(named, keys)).alias("key"),
@@ -45,9 +46,13 @@ def render(turns: DataFrame, keys: Sequence[str], trained_roles: Sequence[str] =
         F.col("role").isin(*trained_roles).alias("is_trained"),
     )
     so_far = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after_head = F.length("body") + len(TURN_END)
-    start = F.sum(F.length("head") + after_head).over(so_far) - after_head
-    span = F.when(F.col("is_trained"), F.struct(start.cast("int").alias("start"), F.length("body").alias("length")))
+
+    def body_span(measure: Callable[[str], Column], prefix: str) -> list[Column]:
+        after_head = measure("body") + len(TURN_END)
+        start = F.sum(measure("head") + after_head).over(so_far) - after_head
+        return [start.cast("int").alias(f"{prefix}start"), measure("body").alias(f"{prefix}length")]
+
+    span = F.when(F.col("is_trained"), F.struct(*body_span(F.length, ""), *body_span(F.octet_length, "byte_")))
     placed = parts.withColumns({"turn": F.concat("head", "body", F.lit(TURN_END)), "span": span})
     conversations = placed.groupBy("key").agg(
         F.count("*").alias("n_turns"),
@@ -66,5 +71,9 @@ def read_turns(formatted: Column | str = "formatted") -> Column:
 
 
 def masked_texts(formatted: Column | str = "formatted", loss_mask: Column | str = "loss_mask") -> Column:
-    """The original text under each span of a loss mask."""
-    return F.transform(loss_mask, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"])))
+    """The original text under each span of a loss mask. Cutting bytes spares each span a scan from the start."""
+
+    def cut(data: Column, span: Column) -> Column:
+        return unescape(F.substring(data, span["byte_start"] + 1, span["byte_length"]).cast("string"))
+
+    return let(as_column(formatted).cast("binary"), lambda data: F.transform(loss_mask, lambda span: cut(data, span)))

@@ -14,7 +14,7 @@ from shelfline.functions.numbers import or_zero
 from shelfline.llm.chat_template import TRAINED_ROLES, render
 from shelfline.operators.cleaning import keep_first, nan_to_null
 from shelfline.operators.ranking import top_per_group
-from shelfline.workspace import checkpoint
+from shelfline.workspace import staged
 
 PATH_COLUMNS = ("tree_id", "leaf_id", "rank", "score")
 _SUMS = ("messages", "scored", "total")
@@ -23,7 +23,10 @@ _SUMS = ("messages", "scored", "total")
 def format_reply_trees(
     messages: DataFrame, paths_per_tree: int = 1, trained_roles: Sequence[str] = TRAINED_ROLES
 ) -> DataFrame:
-    """One conversation for each of the :func:`best_paths`: its ``PATH_COLUMNS`` and what the chat template adds."""
+    """One conversation for each of the :func:`best_paths`: its ``PATH_COLUMNS`` and what the chat template adds.
+
+    Null roles and texts are empty, long ones stay whole, other columns are ignored, and no messages give no rows.
+    """
     return render(best_paths(messages, paths_per_tree), PATH_COLUMNS, trained_roles)
 
 
@@ -46,7 +49,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         "text",
         F.col("score").cast("double"),
     )
-    nodes = checkpoint(keep_first(nan_to_null(nodes), ["node"], ["parent", "role", "text", "score"]))
+    nodes = staged(keep_first(nan_to_null(nodes), ["node"], ["parent", "role", "text", "score"]), "messages")
     *jumps, whole_paths = _doubling_jumps(nodes)
 
     answered = nodes.select(F.col("parent").alias("node")).distinct()
@@ -108,7 +111,7 @@ def _doubling_jumps(nodes: DataFrame) -> list[DataFrame]:
         onward = jump.select(F.col("node").alias("ancestor"), F.struct("ancestor", *_SUMS).alias("onward"))
         sums = [(F.col(name) + or_zero(F.col("onward")[name])).alias(name) for name in _SUMS]
         doubled = jump.filter(is_climbing).join(onward, "ancestor", "left").select("node", "onward.ancestor", *sums)
-        jumps.append(checkpoint(doubled.unionByName(jump.filter(~is_climbing)).repartition("node")))
+        jumps.append(staged(doubled.unionByName(jump.filter(~is_climbing)), "jumps"))
     return jumps
 
 

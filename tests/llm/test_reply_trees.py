@@ -50,7 +50,7 @@ def test_best_paths_equal_a_walk_of_chains_stars_and_forests(spark):
 
 def test_the_best_branch_is_formatted_despite_cycles_repeats_and_other_columns(spark):
     messages = [
-        (1, 1, None, "user", "Hi", None),
+        (1, 1, None, "user", "Hé", None),
         (1, 2, 1, "assistant", "Go away", 0.1),
         (1, 3, 1, "assistant", "Hello", 0.9),
         (1, 3, 1, "assistant", "Hello", 0.9),
@@ -61,8 +61,9 @@ def test_the_best_branch_is_formatted_despite_cycles_repeats_and_other_columns(s
         (2, 1, 1, "user", "its own parent", None),
     ]
     frame = spark.createDataFrame(messages, MESSAGE).selectExpr("*", "0 AS node", "0 AS position", "0 AS rank")
-    formatted = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
-    assert format_reply_trees(frame).collect() == [(1, 3, 1, 0.9, 2, formatted, [(formatted.index("Hello"), 5)])]
+    formatted = "<|im_start|>user\nHé<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
+    span = (formatted.index("Hello"), 5, formatted.encode().index(b"Hello"), 5)
+    assert format_reply_trees(frame).collect() == [(1, 3, 1, 0.9, 2, formatted, [span])]
     assert format_reply_trees(frame.limit(0)).collect() == []
 
 
