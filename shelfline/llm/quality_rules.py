@@ -56,9 +56,9 @@ RULES = {
 def judge_documents(docs: DataFrame, rules: Mapping[str, Rule] = RULES, threshold: float = 0.5) -> DataFrame:
     """The ``doc_id`` and text statistics of every row, with the verdict on it.
 
-    ``quality`` is the posterior probability that the text is good. ``base_failed`` marks the texts that no vote
+    ``quality_probability`` is the posterior that the text is good. ``base_failed`` marks the texts that no vote
     can save: those under 50 words, null and empty ones included, and those that mostly repeat their own phrases.
-    A text is ``kept`` unless it failed so or its quality is below ``threshold``.
+    A text is ``kept`` unless it failed so or its probability is below ``threshold``.
     """
     return _with_verdicts(with_statistics(docs.select("doc_id", "text")).drop("text"), rules, threshold)
 
@@ -77,6 +77,6 @@ def _with_verdicts(statistics: DataFrame, rules: Mapping[str, Rule], threshold:
     return statistics.withColumns(
         {
             "base_failed": (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words),
-            "quality": fit_label_model(statistics, votes).posterior(votes),
+            "quality_probability": fit_label_model(statistics, votes).posterior(votes),
         }
-    ).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
+    ).withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= threshold))

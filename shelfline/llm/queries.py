@@ -51,9 +51,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main statistics, and whether the vote of the quality rules keeps it."""
-    return quality_rules.judge_documents(read_documents(spark, data_dir)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
-    )
+    verdicts = quality_rules.judge_documents(read_documents(spark, data_dir))
+    statistics = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *statistics, "base_failed", "kept", "quality_probability")
 
 
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def test_a_corpus_without_junk_loses_only_its_short_texts(odd_docs, no_docs):
     kept = keep_good_documents(odd_docs)
     assert kept.columns == odd_docs.columns
     assert_same_rows(kept, [(*row, *others) for row in ODD_ROWS if statistics(row[1])[0] >= 50])
-    assert judge_documents(odd_docs).dropna(subset=["kept", "quality"]).count() == len(ODD_ROWS)
+    assert judge_documents(odd_docs).dropna(subset=["kept", "quality_probability"]).count() == len(ODD_ROWS)
     assert judge_documents(no_docs).collect() == []
 
 
