@@ -7,11 +7,11 @@ from datetime import date
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.pricing import DEEP_DISCOUNT
-from shelfline.operators.frames import union_all
+from shelfline.operators.frames import side_by_side, union_all
 from shelfline.plans import catalog_search, shop_customers, shop_orders, shop_products, store_losses, store_sales
 from shelfline.plans.catalog_cleaning import clean_catalog
 from shelfline.plans.catalog_search import CatalogFilters
@@ -57,7 +57,7 @@ def export_catalog_reports(
 ) -> DataFrame:
     """Write each of the ``CATALOG_REPORTS`` that ``paths`` names as CSV files directly in its folder.
 
-    Returns each ``report`` with its ``match_count``, counted as it was written, and the ``total_count`` of listings.
+    Returns each ``report`` with its ``match_count``, the records written, and the ``total_count`` of listings.
     Nothing is ever deleted: if one of the folders exists, ``FileExistsError`` is raised before anything is written.
     """
     spark = listings.sparkSession
@@ -65,17 +65,13 @@ def export_catalog_reports(
         raise FileExistsError(f"Name new folders, or remove these earlier exports first: {', '.join(taken)}")
     flagged = checkpoint(catalog_search.flag_matches(listings, ask))
     reports = {name: flagged.filter(name).drop(*catalog_search.SEARCHES) for name in catalog_search.SEARCHES}
-    reports[PROCESSED_PRODUCTS] = clean_catalog(listings).drop("seq", "was_repaired")
+    reports[PROCESSED_PRODUCTS] = checkpoint(clean_catalog(listings).drop("seq", "was_repaired"))
+    run_concurrently(spark, [partial(write_csv, reports[name], path) for name, path in paths.items()])
 
-    def export(name: str) -> int:
-        written = Observation()
-        write_csv(reports[name].observe(written, F.count("*").alias("records")), paths[name])
-        return written.get["records"]
-
-    total, *counts = run_concurrently(spark, [flagged.count, *(partial(export, name) for name in paths)])
-    rows = F.array(*(F.struct(*map(F.lit, (name, count, total))) for name, count in zip(paths, counts)))
-    kind = "array<struct<report: string, match_count: bigint, total_count: bigint>>"
-    return spark.range(1).select(F.inline(rows.cast(kind)))
+    processed = reports[PROCESSED_PRODUCTS].agg(F.count("*").alias(PROCESSED_PRODUCTS))
+    totals = side_by_side(catalog_search.match_totals(flagged), processed)
+    counts = totals.unpivot("total_count", list(paths), "report", "match_count")
+    return counts.select("report", "match_count", "total_count")
 
 
 def write_store_reports(output: Snapshot, lines: DataFrame, ask: StoreFilters = StoreFilters()) -> DataFrame:

@@ -91,13 +91,15 @@ def flag_matches(listings: DataFrame, ask: CatalogFilters = CatalogFilters()) ->
     return _shown(flagged, "rating", "initial_price", "discount", *SEARCHES)
 
 
+def match_totals(flagged: DataFrame) -> DataFrame:
+    """One row: the ``total_count`` of :func:`flag_matches`, and the matches of each search under its name."""
+    return flagged.agg(F.count("*").alias("total_count"), *(F.count_if(name).alias(name) for name in SEARCHES))
+
+
 def match_counts(listings: DataFrame, ask: CatalogFilters = CatalogFilters()) -> DataFrame:
     """Each ``search`` with its ``match_count`` and the ``total_count`` of listings, all counted in one pass."""
-    counts = (F.count_if(name).alias(name) for name in SEARCHES)
-    totals = flag_matches(listings, ask).agg(F.count("*").alias("total_count"), *counts)
-    return totals.unpivot("total_count", list(SEARCHES), "search", "match_count").select(
-        "search", "match_count", "total_count"
-    )
+    counts = match_totals(flag_matches(listings, ask)).unpivot("total_count", list(SEARCHES), "search", "match_count")
+    return counts.select("search", "match_count", "total_count")
 
 
 def _shown(listings: DataFrame, *figures: str) -> DataFrame:

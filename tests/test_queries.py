@@ -1,5 +1,6 @@
 """Every ready-made query against an independent statement of its result, on three kinds of data."""
 
+import re
 import sys
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -99,7 +100,7 @@ def test_table_definition_lists_the_columns_and_recreates_the_table(spark, data_
     assert [row[:3] for row in definition] == [(name, at, kind) for at, (name, kind) in enumerate(columns, 1)]
     (statement,) = {row.create_statement for row in definition}
     spark.sql("DROP TABLE IF EXISTS recreated_lines")
-    spark.sql(statement.replace("shelfline_source_lines", "recreated_lines"))
+    spark.sql(re.sub(r"shelfline_source_lines\w*", "recreated_lines", statement))
     assert spark.table("recreated_lines").dtypes == columns
     assert spark.table("recreated_lines").count() == len(records(data_dir, "store_lines"))
 
