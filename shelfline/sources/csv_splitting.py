@@ -64,18 +64,19 @@ class CsvText:
 
     @classmethod
     def _of_lines(cls, lines: DataFrame) -> "CsvText":
-        """Only the records that cross from one piece into the next are shuffled."""
+        """Only each piece's first record, which may be a header, and the records that cross pieces are shuffled."""
         file_type = lines.schema["file"].dataType.simpleString()
         schema = f"file {file_type}, piece bigint, row bigint, text string, opens boolean, closes boolean"
         parts = lines.mapInArrow(_join_lines, schema).withColumn("position", F.struct("piece", "row"))
         is_whole = F.col("opens") & F.col("closes")
-        edges = checkpoint(parts.filter(~is_whole | (F.col("row") == 0)))
+        edges = parts.filter(~is_whole | (F.col("row") == 0))
 
         numbered = edges.withColumn("record", F.count_if("opens").over(Window.partitionBy("file").orderBy("position")))
-        rejoined = numbered.groupBy("file", "record").agg(
-            F.min("position").alias("position"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n").alias("text"),
-            F.bool_and(is_whole).alias("was_whole"),
+        text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n")
+        rejoined = checkpoint(
+            numbered.groupBy("file", "record").agg(
+                F.min("position").alias("position"), text.alias("text"), F.bool_and(is_whole).alias("was_whole")
+            )
         )
         columns = ["file", "position", "text"]
         records = parts.filter(is_whole).select(columns).union(rejoined.filter(~F.col("was_whole")).select(columns))

@@ -18,7 +18,12 @@ StartJob = Callable[..., StreamingQuery]
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Stream a folder with the named table's schema. A backlog is taken ``batch_bytes`` at a time."""
+    """Stream a folder with the named table's schema. A backlog is taken ``batch_bytes`` at a time.
+
+    Raises ``ValueError`` if the files that are there already have other columns, which would be read as nulls.
+    """
+    if not list_files(spark, folder).isEmpty() and not is_stored_as_declared(spark, folder, table):
+        raise ValueError(f"The files in {folder} lack some of the columns of {table}")
     return _stream(spark, folder, table, maxBytesPerTrigger=batch_bytes)
 
 
@@ -40,7 +45,8 @@ def replay(
     for table in tables:
         folder, files = _in_several_files(spark, table_path(data_dir, table), table, min_batches)
         trial.append(_stream(spark, folder, table, pathGlobFilter=re.sub(r"\W", r"\\\g<0>", files.first_name)))
-        rest.append(read_inbox(spark, folder, table, min(batch_bytes, math.ceil(files.size / min_batches))))
+        share = math.ceil(files.size / min_batches)
+        rest.append(_stream(spark, folder, table, maxBytesPerTrigger=min(batch_bytes, share)))
     for streams in (trial, rest):
         start(*streams).awaitTermination()
 

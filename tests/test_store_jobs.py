@@ -11,6 +11,7 @@ from shelfline.plans.store_star import DIMENSIONS
 from shelfline.queries.store_profile import store_table_definition
 from shelfline.sources.snapshots import Snapshot
 from shelfline.sources.tables import read_table, table_path
+from shelfline.streaming.inboxes import read_inbox
 from tests import awkward_tables
 from tests.support import assert_same_rows, frame
 
@@ -30,6 +31,8 @@ def test_a_table_that_lacks_a_column_is_refused(spark, tmp_path):
     frame(spark, "store_lines", []).drop("order_date").write.parquet(table_path(tmp_path, "store_lines"))
     with pytest.raises(ValueError, match="order_date"):
         read_table(spark, str(tmp_path), "store_lines")
+    with pytest.raises(ValueError, match="lack some"):
+        read_inbox(spark, table_path(tmp_path, "store_lines"), "store_lines")
 
 
 def test_exports_are_imported_by_heading_or_refused_whole(spark, tmp_path, output):
