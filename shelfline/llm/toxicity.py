@@ -28,6 +28,9 @@ from shelfline.workspace import checkpoint
 NGRAM_LENGTHS = range(3, 7)
 BUCKET_BITS = 22
 CHUNK_CHARS = 2**20
+# Tasks pass on their counts in this many blocks of buckets, which are added up side by side.
+COUNT_BLOCKS = 64
+MAX_TRAINING_TASKS = 128
 # The G statistic that an n-gram unrelated to the label reaches once in a thousand times.
 SIGNIFICANT = 10.83
 MIN_FEATURES = 256
@@ -49,16 +52,15 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` marks 1 for toxic or 0 by their ``doc_id``.
 
-    Copies of an example count once, so that a widely copied text does not make its own words look telling. With
-    no toxic example every text scores 0, and with only toxic ones every text scores 1. Null and repeated ids and
-    labels are treated as :func:`shelfline.llm.training.labelled_examples` says.
+    With no toxic example every text scores 0, and with only toxic ones every text scores 1. Copies, and null and
+    repeated ids and labels, are treated as :func:`shelfline.llm.training.labelled_examples` says.
     """
-    examples = checkpoint(labelled_examples(docs, labels, label, max_examples).select("text", "label").distinct())
+    examples = checkpoint(labelled_examples(docs, labels, label, max_examples))
     seen = {row.label for row in examples.select("label").distinct().collect()}
     if len(seen) < 2:
         return ToxicityModel(math.inf if 1 in seen else -math.inf)
 
-    examples = examples.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    examples = examples.coalesce(min(docs.sparkSession.sparkContext.defaultParallelism, MAX_TRAINING_TASKS))
     buckets, ratios = _telling_ngrams(examples)
     regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
     fitted = regression.fit(checkpoint(_feature_vectors(examples, buckets, ratios)))
@@ -114,8 +116,8 @@ class _ScaledNgrams:
 
 def _telling_ngrams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose use differs most surely between the classes, ascending, with their log-count ratios."""
-    per_task = examples.mapInArrow(_count_holders, "bucket bigint, clean int, toxic int")
-    holders = checkpoint(per_task.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    per_task = examples.mapInArrow(_count_holders, "block bigint, counts binary")
+    holders = checkpoint(per_task.groupBy("block").applyInArrow(_add_up, "bucket bigint, clean int, toxic int"))
     all_clean, all_toxic = ((total or 0) + 1 for total in holders.agg(F.sum("clean"), F.sum("toxic")).first())
     clean, toxic, share = F.col("clean"), F.col("toxic"), all_toxic / (all_clean + all_toxic)
 
@@ -139,8 +141,15 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             uncounted = buckets[last_holder.take(buckets) != number]
             last_holder[uncounted] = number
             holders[label][uncounted] += 1
-    used = np.flatnonzero(holders.any(axis=0))
-    yield pa.record_batch({"bucket": used, "clean": holders[0][used], "toxic": holders[1][used]})
+    for block, counts in enumerate(np.split(holders, COUNT_BLOCKS, axis=1)):
+        yield pa.record_batch({"block": [block], "counts": [counts.tobytes()]})
+
+
+def _add_up(block: pa.Table) -> pa.Table:
+    clean, toxic = sum(np.frombuffer(counts.as_buffer(), np.int32) for counts in block["counts"]).reshape(2, -1)
+    used = np.flatnonzero(clean + toxic)
+    first = block["block"][0].as_py() * len(clean)
+    return pa.table({"bucket": first + used, "clean": clean[used], "toxic": toxic[used]})
 
 
 def _feature_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:

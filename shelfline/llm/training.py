@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import named
-from shelfline.llm.corpus import or_empty
+from shelfline.llm.corpus import or_empty, row_key
 from shelfline.operators.joins import broadcast_if_few, summary_by_key
 from shelfline.workspace import checkpoint
 
@@ -19,17 +19,19 @@ def in_fold(fold: int, folds: int) -> Column:
 def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """The ``doc_id``, ``text`` and 0 or 1 ``label`` of at most ``max_examples`` labelled documents.
 
-    Where there are more, a hash of the id chooses among them, whatever the partitioning. Null ids and null labels
-    teach nothing. An id with several labels takes the highest, and one with several texts the lowest.
+    Copies of a text with one label count once, so that a widely copied text does not make its own traits look
+    telling. Where there are more examples, a hash chooses among them, whatever the partitioning. Null ids and null
+    labels teach nothing, and an id with several labels takes the highest. Only the chosen texts are shuffled.
     """
-    known = labels.select("doc_id", (named(label).cast("int") > 0).cast("int").alias("label")).dropna()
-    known = summary_by_key(known, "doc_id", F.max("label").alias("label"))
-    known = checkpoint(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    marks = labels.select("doc_id", (named(label).cast("int") > 0).cast("int").alias("label")).dropna()
+    marks = summary_by_key(marks, "doc_id", F.max("label").alias("label"))
+    hashed = docs.select("doc_id", row_key().alias("row"), F.xxhash64(or_empty()).alias("content"))
+    known = checkpoint(hashed.join(marks, "doc_id").groupBy("content", "label").agg(F.min("row").alias("row")))
     count = known.count()
     if count > max_examples:
         # Thinning first keeps the rows that meet in the final sort near the bound, however many tasks there are.
-        lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
-        known = known.filter(lot < (2 * max_examples + 100) / count).orderBy(lot, "doc_id").limit(max_examples)
-    chosen = broadcast_if_few(known, min(count, max_examples))
-    examples = docs.select("doc_id", or_empty().alias("text")).join(chosen, "doc_id")
-    return examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+        lot = F.xxhash64("row") / 2.0**64 + 0.5
+        known = known.filter(lot < (2 * max_examples + 100) / count).orderBy(lot, "row").limit(max_examples)
+    chosen = broadcast_if_few(known.drop("content"), min(count, max_examples))
+    examples = docs.select("doc_id", row_key().alias("row"), or_empty().alias("text")).join(chosen, "row")
+    return examples.drop("row").distinct()

@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from shelfline.llm import queries, toxicity
 from shelfline.llm.additive_model import Boosting, fit_additive_model
@@ -81,10 +80,10 @@ def test_with_nothing_to_tell_apart_all_scores_are_equal(spark, odd_docs, label,
 
 
 def test_the_sample_of_examples_is_bounded_and_ignores_partitioning(spark):
-    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.lit(1).alias("quality"))
+    docs = spark.range(2000).selectExpr("id AS doc_id", "string(id % 1500) AS text", "1 AS quality")
     doubled = docs.union(docs).repartition(3)
     one, other = (labelled_examples(rows, rows, "quality", 50).collect() for rows in (docs, doubled))
-    assert len(one) == 50
+    assert len({row.text for row in one}) == len(one) == 50
     assert_same_rows(one, other)
 
 
