@@ -40,13 +40,16 @@ class PieceTrie:
 
     def edges(self, symbols: np.ndarray) -> np.ndarray:
         """The id of the piece with each length that ends at each node, as ``edges[length - 1, node]``."""
-        edges = np.full((len(self._levels), len(symbols)), _NO_PIECE, np.int32)
+        edges = np.empty((len(self._levels), len(symbols)), np.int32)
         nodes, states = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-        for ending_here, (steps, ids) in zip(edges, self._levels):
+        for level, (steps, ids) in enumerate(self._levels):
             found = pc.index_in(states << _SYMBOL_BITS | symbols[nodes], pa.array(steps))
             nodes = nodes[found.is_valid().to_numpy(zero_copy_only=False)] + 1
+            if not len(nodes):
+                return edges[:level]
             states = found.drop_null().to_numpy().astype(np.int64)
-            ending_here[nodes] = ids[states]
+            edges[level] = _NO_PIECE
+            edges[level, nodes] = ids[states]
         return edges
 
 
@@ -89,18 +92,18 @@ class Lattice:
 
     def ranked_paths(self, word: int) -> Iterator[tuple[float, list[int]]]:
         """All paths of one word from best to worst, each as its loss against the best and its ids."""
-        start, end = int(self._starts[word]), int(self._ends[word])
-        forward = self._forward
+        nodes = slice(self._starts[word], self._ends[word] + 1)
+        forward, edges = self._forward[nodes].tolist(), self._edges[:, nodes].T
         # Among equal losses the path nearest the start goes on, so ties are finished one by one and not all at once.
         pushes = count()
-        agenda = [(0.0, end, next(pushes), None)]
+        agenda = [(0.0, len(forward) - 1, next(pushes), None)]
         while agenda:
             loss, node, _, rest = heapq.heappop(agenda)
-            if node == start:
+            if node == 0:
                 yield loss, list(_unlinked(rest))
-            for length, piece in enumerate(self._edges[: node - start, node].tolist(), start=1):
+            for length, piece in enumerate(edges[node, :node].tolist(), start=1):
                 if piece != _NO_PIECE:
-                    detour = float(forward[node] - forward[node - length] - self._scores[piece])
+                    detour = forward[node] - forward[node - length] - self._scores.item(piece)
                     heapq.heappush(agenda, (loss + detour, node - length, next(pushes), (piece, rest)))
 
     def _arrivals(self, nodes: np.ndarray, reach: int) -> np.ndarray:

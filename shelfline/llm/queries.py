@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import line_dedup, packing, quality_rules, sentence_pieces, simhash
-from shelfline.llm.corpus import or_empty, read_corpus_table, read_documents
+from shelfline.llm.corpus import read_corpus_table, read_documents
 from shelfline.llm.quality_classifier import quality_score, train_quality_model
 from shelfline.llm.token_counts import count_tokens
 from shelfline.llm.tokenizing import Tokenizer
@@ -73,19 +73,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best segmentations of every document by ``rank`` from 1, and whether each decodes to the exact text."""
     model = sentence_pieces.PieceModel.of(Tokenizer.load(PIECE_MODEL))
-    found = read_documents(spark, data_dir).select(
-        "doc_id",
-        F.xxhash64(or_empty()).alias("text_hash"),
-        sentence_pieces.best_segmentations(model, SEGMENTATIONS).alias("paths"),
-    )
-    return found.select("doc_id", "text_hash", F.posexplode("paths").alias("place", "path")).select(
-        "doc_id",
-        (F.col("place") + 1).alias("rank"),
-        "path.score",
-        F.size("path.ids").cast("bigint").alias("n_tokens"),
-        "path.ids",
-        (F.xxhash64(sentence_pieces.decode(model, "path.ids")) == F.col("text_hash")).alias("round_trip"),
-    )
+    found = sentence_pieces.best_segmentations(read_documents(spark, data_dir), model, SEGMENTATIONS)
+    return found.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

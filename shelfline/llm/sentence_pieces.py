@@ -6,7 +6,9 @@ its pieces, so they get the probabilities that Zipf's law gives their ranks. Its
 segmentation, but not always the one that its merges give; :mod:`shelfline.llm.tokenizing` gives that one.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import islice, pairwise
 from operator import itemgetter
 
@@ -14,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import code_points, convert_in_slices, offsets_of, value_sizes
+from shelfline.llm.batches import code_points, convert_in_slices, offsets_of, spans, value_sizes
 from shelfline.llm.corpus import or_empty
 from shelfline.llm.piece_lattice import FIRST_BYTE_SYMBOL, Lattice, PieceTrie
 from shelfline.llm.tokenizing import ID_LISTS, Tokenizer
@@ -26,6 +28,7 @@ from shelfline.llm.tokenizing import ID_LISTS, Tokenizer
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10.0
+SLICE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -78,16 +81,23 @@ def piece_scores(processor: sentencepiece.SentencePieceProcessor) -> np.ndarray:
     return np.where(is_text, scores, scores[is_text].min() - UNKNOWN_PENALTY)
 
 
-def best_segmentations(model: PieceModel, n: int, text: Column | str = "text") -> Column:
-    """The ``n`` best segmentations of a whole text, best first, as an array of ``score`` and ``ids``.
+def best_segmentations(docs: DataFrame, model: PieceModel, n: int) -> DataFrame:
+    """The ``n`` best segmentations of each whole text: its ``doc_id``, their ``rank`` from 1, ``score`` and ``ids``.
 
     A text with fewer gives all that it has, and a null or empty text one without ids. Ties are broken by the text
-    alone. A character without a piece is spelt in bytes, so every segmentation decodes to the exact text.
+    alone. A character without a piece is spelt in bytes, so nothing is lost. ``round_trip`` confirms that for each
+    segmentation by decoding it, in the same task and before the text is let go.
     """
     if n < 1:
         raise ValueError("Ask for at least one segmentation")
-    result = "array<struct<score: double, ids: array<int>>>"
-    return convert_in_slices(or_empty(text), lambda: lambda texts: _segment(model, n, texts), result)
+
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for span in spans(value_sizes(batch["text"]), SLICE_BYTES):
+                yield _segment(model, n, batch["doc_id"][span], batch["text"][span])
+
+    schema = "doc_id bigint, rank int, score double, ids array<int>, round_trip boolean"
+    return docs.select(F.col("doc_id").cast("bigint"), or_empty().alias("text")).mapInArrow(segment, schema)
 
 
 def decode(model: PieceModel, ids: Column | str) -> Column:
@@ -99,7 +109,7 @@ def decode(model: PieceModel, ids: Column | str) -> Column:
     return convert_in_slices(ids, lambda: lambda id_lists: _decode(model, id_lists), "string")
 
 
-def _segment(model: PieceModel, n: int, texts: pa.Array) -> pa.Array:
+def _segment(model: PieceModel, n: int, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     """No piece spans words, so a text's lattice is a chain of its words' lattices, each built once per slice."""
     words, first_words = _split_words(texts, model.prefix)
     coded = words.dictionary_encode()
@@ -107,29 +117,31 @@ def _segment(model: PieceModel, n: int, texts: pa.Array) -> pa.Array:
     best_ids, best_scores, leads = lattice.best_paths()
     kinds, running = coded.indices.to_numpy(), best_ids.take(coded.indices)
     ids, first_ids = running.values.to_numpy(), running.offsets.to_numpy()
+    spellings = cache(lambda word: list(islice(lattice.ranked_paths(word), n)))
 
-    counts, scores, paths = [], [], []
-    for first, last in pairwise(first_words):
+    found = []
+    for owner, (first, last) in enumerate(pairwise(first_words)):
         own = kinds[first:last]
-        variants = _best_variants(lattice, own, leads[own], n)
         best = best_scores[own].sum()
-        counts.append(len(variants))
-        scores.extend(best - loss for loss, _ in variants)
-        paths.extend(_spliced(ids, first_ids[first : last + 1], swaps) for _, swaps in variants)
-    found = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(paths, ID_LISTS)], ["score", "ids"])
-    return pa.ListArray.from_arrays(offsets_of(np.array(counts)), found)
+        for rank, (loss, swaps) in enumerate(_best_variants(spellings, own, leads[own], n), start=1):
+            found.append((owner, rank, best - loss, _spliced(ids, first_ids[first : last + 1], swaps)))
+    owners, ranks, scores, paths = map(pa.array, zip(*found), (pa.int32(), pa.int32(), pa.float64(), ID_LISTS))
+    round_trip = pc.equal(_decode(model, paths), texts.take(owners))
+    return pa.record_batch(
+        {"doc_id": doc_ids.take(owners), "rank": ranks, "score": scores, "ids": paths, "round_trip": round_trip}
+    )
 
 
-def _best_variants(lattice: Lattice, words: np.ndarray, leads: np.ndarray, n: int) -> list[tuple[float, list]]:
+def _best_variants(spellings: Callable, words: np.ndarray, leads: np.ndarray, n: int) -> list[tuple[float, list]]:
     """A text's ``n`` best paths, each as its loss and the ``(place, ids)`` of the words that it may spell otherwise.
 
     Only the ``n - 1`` words with the smallest leads need searching. Respelling just one of those gives ``n - 1``
     paths, and none of them is worse than a path that respells any other word.
     """
     variants = [(0.0, [])]
-    for place in sorted(np.argsort(leads, kind="stable")[: n - 1]):
-        spellings = list(islice(lattice.ranked_paths(words[place]), n))
-        combined = [(loss + more, [*swaps, (place, ids)]) for loss, swaps in variants for more, ids in spellings]
+    for place in sorted(np.argsort(leads, kind="stable")[: n - 1].tolist()):
+        choices = spellings(int(words[place]))
+        combined = [(loss + more, [*swaps, (place, ids)]) for loss, swaps in variants for more, ids in choices]
         variants = sorted(combined, key=itemgetter(0))[:n]
     return variants
 

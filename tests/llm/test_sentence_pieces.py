@@ -6,13 +6,12 @@ from functools import cache
 
 import pytest
 import sentencepiece
-from pyspark.sql import functions as F
 
 from shelfline.llm import queries
 from shelfline.llm.sentence_pieces import SPACE_MARK, PieceModel, best_segmentations, decode, piece_scores
-from shelfline.llm.tokenizing import Tokenizer
+from shelfline.llm.tokenizing import Tokenizer, token_ids
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents
-from tests.support import data_folder
+from tests.support import assert_same_rows, data_folder
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +24,11 @@ def model() -> PieceModel:
     return PieceModel.of(Tokenizer.load(queries.PIECE_MODEL))
 
 
+def paths_by_text(spark, model: PieceModel, texts: list[str], n: int) -> dict[str, list]:
+    paths = sorted(best_segmentations(documents(spark, enumerate(texts)), model, n).collect())
+    return {text: [path for path in paths if path.doc_id == doc_id] for doc_id, text in enumerate(texts)}
+
+
 def unigram_model(scores: dict[str, float], byte_fallback: bool = True) -> Tokenizer:
     """A made-up unigram model, written out as the protocol buffer of a model file."""
 
@@ -51,7 +55,7 @@ def test_scores_are_the_best_of_all_segmentations(spark, model, processor, n):
         return [vocabulary[head] + rest for head in heads for rest in all_scores(text[len(head) :])] if text else [0.0]
 
     texts = ["a", "7", "unrelated", "to be or not", "an an an an", "aaaaaaaaaa", "  é  x ", "日本語 ok"]
-    for text, paths in documents(spark, enumerate(texts)).select("text", best_segmentations(model, n)).collect():
+    for text, paths in paths_by_text(spark, model, texts, n).items():
         assert [path.score for path in paths] == pytest.approx(sorted(all_scores(f" {text}"))[::-1][:n], abs=1e-4)
         assert [path.score for path in paths] == pytest.approx([scores[path.ids].sum() for path in paths], abs=1e-4)
         assert len({tuple(path.ids) for path in paths}) == len(paths)
@@ -63,30 +67,35 @@ def test_a_unigram_model_gives_the_librarys_own_n_best(spark):
     pieces = ["▁", *"abcdef", "▁a", "▁d", "ab", "bc", "cd", "de", "ef", "abc", "▁ab", "def", "fa", "▁fa"]
     tokenizer = unigram_model({piece: -chance.uniform(1, 9) for piece in pieces})
     library = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.content)
-    docs = documents(spark, enumerate(["abcdef", "abc def", "fa  bcde", "ab?é\ndef"]))
-    for text, ids in docs.select("text", best_segmentations(PieceModel.of(tokenizer), 5)["ids"]).collect():
-        assert ids == library.nbest_encode_as_ids(text, 5)
+    texts = ["abcdef", "abc def", "fa  bcde", "ab?é\ndef"]
+    for text, paths in paths_by_text(spark, PieceModel.of(tokenizer), texts, 5).items():
+        assert [path.ids for path in paths] == library.nbest_encode_as_ids(text, 5)
     with pytest.raises(ValueError, match="byte fallback"):
         PieceModel.of(unigram_model({"▁": -1.5}, byte_fallback=False))
 
 
 def test_every_segmentation_of_odd_rows_decodes_to_the_exact_text(model, odd_docs, no_docs):
-    paths = odd_docs.select("text", F.posexplode(best_segmentations(model, 3)["ids"]))
-    rows = paths.select("text", "pos", decode(model, "col")).collect()
-    assert all(decoded == (text or "") for text, _, decoded in rows)
-    assert sum(place == 0 for _, place, _ in rows) == len(ODD_ROWS)
-    assert odd_docs.filter("text IS NULL").select(best_segmentations(model, 3)).first()[0] == [(0.0, [])]
-    assert no_docs.select(best_segmentations(model, 3)).collect() == []
+    paths = best_segmentations(odd_docs, model, 3).select("doc_id", "rank", decode(model, "ids"), "round_trip")
+    expected = [(doc_id, rank, text or "", True) for doc_id, text in ODD_ROWS for rank in ([1, 2, 3] if text else [1])]
+    # The text of white space alone has just two segmentations.
+    assert_same_rows(paths, [row for row in expected if not (row[2].isspace() and row[1] == 3)])
+    assert best_segmentations(odd_docs.filter("doc_id = 0"), model, 3).collect() == [(0, 1, 0.0, [], True)]
+    assert best_segmentations(no_docs, model, 3).collect() == []
 
 
 def test_decoding_agrees_with_the_library_and_survives_any_ids(spark, model, processor):
     encoded = [processor.encode(text or "", add_bos=True, add_eos=True) for text in ODD_TEXTS]
     lone_byte = processor.piece_to_id("<0xF0>")
     frame = spark.createDataFrame(zip([*encoded, None, [None, -1, 10**6], [lone_byte]]), "ids array<int>")
-    expected = [*map(processor.decode, encoded), None, "⁇  ⁇  ⁇ ", "�"]
+    expected = [*map(processor.decode, encoded), None, "⁇  ⁇  ⁇ ", "\ufffd"]
     assert [row[0] for row in frame.select(decode(model, "ids")).collect()] == expected
 
 
+def test_the_librarys_own_encoding_is_offered_too(odd_docs, processor):
+    rows = odd_docs.select("text", token_ids(Tokenizer.load(queries.PIECE_MODEL))).collect()
+    assert [ids for _, ids in rows] == [processor.encode(text or "") for text, _ in rows]
+
+
 def test_the_query_ranks_each_documents_segmentations(spark):
     rows = queries.piece_segmentations(spark, data_folder("sf0.001")).drop("ids").collect()
     assert len({row.doc_id for row in rows}) == 200 and all(row.round_trip for row in rows)
