@@ -19,9 +19,13 @@ def spans(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def value_sizes(values: pa.Array) -> np.ndarray:
-    """The bytes of each text, or the elements of each list. Null has size 0."""
-    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    return measure(values).fill_null(0).to_numpy()
+    """The bytes of each text or list of texts, or the elements of each list of numbers. Null has size 0."""
+    if not pa.types.is_nested(values.type):
+        return pc.binary_length(values).fill_null(0).to_numpy()
+    lengths = pc.list_value_length(values).fill_null(0).to_numpy()
+    if pa.types.is_primitive(values.type.value_type):
+        return lengths
+    return np.diff(offsets_of(value_sizes(values.flatten()))[offsets_of(lengths)])
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -6,12 +6,15 @@ the k-mer alone, so a passage has the same anchors wherever it stands and whatev
 ``k - s + 1`` k-mers are chosen, and at least one in every passage of ``2k - s - 1`` code points.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import code_points
+from shelfline.llm.batches import Conversion, code_points, convert_in_slices
 from shelfline.llm.corpus import or_empty, row_key
 from shelfline.operators.joins import summary_by_key
 from shelfline.workspace import checkpoint
@@ -21,6 +24,7 @@ INNER = 8
 CHUNK_KMERS = 2**16
 # The base of the rolling hash. It is odd, and so has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
+_HASH_LISTS = pa.list_(pa.int64())
 
 
 def anchors(text: Column | str, k: int = KMER, s: int = INNER) -> Column:
@@ -28,15 +32,12 @@ def anchors(text: Column | str, k: int = KMER, s: int = INNER) -> Column:
 
     A null text, or one shorter than ``k``, has none. An inner run that ties for the lowest hash counts as lowest.
     """
-    if not 0 < s < k:
-        raise ValueError("The inner length s must be positive and below k")
 
-    def find_anchors(texts: pa.Array) -> pa.Array:
-        scanner = _Scanner(k, s)
-        found = [scanner.scan(value.as_py()) for value in texts]
-        return pa.array(found, pa.struct({"positions": pa.list_(pa.int32()), "hashes": pa.list_(pa.int64())}))
+    def start() -> Conversion:
+        scanner, found_type = _Scanner(k, s), pa.struct({"positions": pa.list_(pa.int32()), "hashes": _HASH_LISTS})
+        return lambda texts: pa.array(list(map(scanner.scan, texts.to_pylist())), found_type)
 
-    return F.arrow_udf(find_anchors, "struct<positions: array<int>, hashes: array<bigint>>")(or_empty(text))
+    return convert_in_slices(or_empty(text), start, "struct<positions: array<int>, hashes: array<bigint>>")
 
 
 def fingerprint(text: Column | str, k: int = KMER, s: int = INNER) -> Column:
@@ -44,8 +45,23 @@ def fingerprint(text: Column | str, k: int = KMER, s: int = INNER) -> Column:
 
     Equal texts have equal fingerprints, and null has that of the empty text. A long text is scanned in chunks, whole.
     """
-    hashes = anchors(text, k, s)["hashes"]
-    return F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.xxhash64(or_empty(text))))
+    return fingerprints([text], k, s)[0]
+
+
+def fingerprints(texts: Sequence[Column | str], k: int = KMER, s: int = INNER) -> Column:
+    """An array with the :func:`fingerprint` of each of a row's texts, from one pass through Python."""
+
+    def start() -> Conversion:
+        scanner = _Scanner(k, s)
+
+        def hash_all(rows: pa.Array) -> pa.Array:
+            hashes = pa.array(list(map(scanner.fingerprint, rows.flatten().to_pylist())), _HASH_LISTS)
+            return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * count, hashes)
+
+        return hash_all
+
+    count = len(texts)
+    return convert_in_slices(F.array(*map(or_empty, texts)), start, "array<array<bigint>>")
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -86,6 +102,8 @@ class _Scanner:
     """Finds syncmers chunk by chunk. One running sum gives the polynomial hashes of runs of both lengths."""
 
     def __init__(self, k: int, s: int):
+        if not 0 < s < k:
+            raise ValueError("The inner length s must be positive and below k")
         self._k, self._s = k, s
         self._powers = np.cumprod(np.full(CHUNK_KMERS + k, BASE, np.uint64))
         self._inverse_powers = np.cumprod(np.full(CHUNK_KMERS + k, pow(BASE, -1, 2**64), np.uint64)) * np.uint64(BASE)
@@ -98,6 +116,10 @@ class _Scanner:
             hashes.append(chosen_hashes.view(np.int64))
         return np.concatenate(positions), np.concatenate(hashes)
 
+    def fingerprint(self, text: str) -> np.ndarray:
+        _, hashes = self.scan(text)
+        return hashes if len(hashes) else np.frombuffer(xxhash.xxh64_digest(text.encode()), "<i8")
+
     def _scan_chunk(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         k, s = self._k, self._s
         sums = np.zeros(len(chars) + 1, np.uint64)

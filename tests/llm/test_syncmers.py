@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shelfline.llm import syncmers
-from shelfline.llm.syncmers import BASE, INNER, KMER, anchors, fingerprint, likeness, shared_passages
+from shelfline.llm.syncmers import BASE, INNER, KMER, anchors, fingerprint, fingerprints, likeness, shared_passages
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents, prose
 
 
@@ -31,6 +31,8 @@ def test_likeness_follows_the_shared_text_wherever_it_stands(spark):
     pairs = [(text, text), (text, other[:2000] + text[2000:]), (text, other), (None, ""), ("short", "other")]
     frame = spark.createDataFrame(pairs, "a string, b string")
     same, half, unrelated, empty, short = (row[0] for row in frame.select(likeness(*map(fingerprint, "ab"))).collect())
+    together_and_apart = frame.select(fingerprints(["a", "b"]), fingerprint("a"), fingerprint("b"))
+    assert all(both == [a, b] for both, a, b in together_and_apart.collect())
     assert (same, unrelated, empty, short) == (1, 0, 1, 0)
     assert 0.2 < half < 0.45
 
