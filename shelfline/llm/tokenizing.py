@@ -6,6 +6,7 @@ A file is read once, where the job is submitted, and travels with the tasks. Exe
 import hashlib
 import os
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from importlib import metadata
@@ -21,6 +22,7 @@ from pyspark.sql import Column
 
 from shelfline.llm.batches import Conversion, convert_in_slices
 from shelfline.llm.corpus import WHITE_SPACE, or_empty
+from shelfline.llm.plain_words import PLAIN_WORD, PlainWords
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 ID_LISTS = pa.list_(pa.int32())
@@ -70,17 +72,35 @@ class Tokenizer:
     def encoder(self) -> Conversion:
         """A function from an array of texts, none of them null, to their lists of ids. Make one per task."""
         encode = self._library_encoder()
-        return _WordCache(encode).encode if self.ignores_spacing else partial(_encode_each, encode)
+        if not self.ignores_spacing:
+            return partial(_encode_each, encode)
+        encode_words = partial(_encode_joined, encode)
+        return _WordCache(self._plain_words.encode if self._plain_words else encode_words, encode_words).encode
+
+    def __getstate__(self) -> dict:
+        """What follows from the file alone is worked out once and travels with it, so that no task repeats that."""
+        return {**vars(self), "ignores_spacing": self.ignores_spacing, "_plain_words": self._plain_words}
+
+    @cached_property
+    def _plain_words(self) -> PlainWords | None:
+        if self.library == "tokenizers" and self.ignores_spacing:
+            with suppress(ValueError):
+                return PlainWords(self._from_json())
+        return None
 
     def _library_encoder(self) -> _Encode:
         if self.library == "sentencepiece":
             return sentencepiece.SentencePieceProcessor(model_proto=self.content).encode
+        tokenizer = self._from_json()
+        return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _from_json(self) -> tokenizers.Tokenizer:
         # A task has one core, so threads of the library's own would only compete with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return tokenizer
 
 
 def token_ids(tokenizer: Tokenizer, text: Column | str = "text") -> Column:
@@ -94,9 +114,8 @@ class _WordCache:
     Most running words of a corpus are repeats, and looking one up costs a small fraction of encoding it.
     """
 
-    def __init__(self, encode: _Encode):
-        self._encode = encode
-        self._separator_ids = encode(_SEPARATOR)
+    def __init__(self, encode_plain: Conversion, encode_others: Conversion):
+        self._encode_plain, self._encode_others = encode_plain, encode_others
         self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -113,20 +132,26 @@ class _WordCache:
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         slots = np.full(len(words), -1)
         slots[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_together, calls)])
+        missed = np.flatnonzero(slots < 0)
+        is_plain = pc.match_substring_regex(words.take(missed), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        slots[np.append(missed[is_plain], missed[~is_plain])] = len(self._words) + np.arange(len(missed))
+        plain, others = words.take(missed[is_plain]), words.take(missed[~is_plain])
+        self._words = pa.concat_arrays([self._words, plain, others])
+        self._ids = pa.concat_arrays([self._ids, self._encode_plain(plain), self._encode_others(others)])
         return self._ids.take(slots)
 
-    def _encode_together(self, words: pa.Array) -> pa.Array:
-        """One call of the library for many words, unless their ids cannot be told from those of the separator."""
-        ids = np.array(self._encode(_SEPARATOR.join([*words.to_numpy(zero_copy_only=False), ""])), np.int32)
-        ends = np.flatnonzero(np.isin(ids, self._separator_ids, kind="sort"))
-        if len(self._separator_ids) != 1 or len(ends) != len(words):
-            return _encode_each(self._encode, words)
-        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+def _encode_joined(encode: _Encode, words: pa.Array) -> pa.Array:
+    """Encode many words in each call, unless their ids cannot be told from those of the separator."""
+    separator, found = encode(_SEPARATOR), [pa.array([], ID_LISTS)]
+    for some in (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL)):
+        ids = np.array(encode(_SEPARATOR.join([*some.to_numpy(zero_copy_only=False), ""])), np.int32)
+        ends = np.flatnonzero(np.isin(ids, separator, kind="sort"))
+        if len(separator) == 1 and len(ends) == len(some):
+            found.append(pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends)))
+        else:
+            found.append(_encode_each(encode, some))
+    return pa.concat_arrays(found)
 
 
 def _encode_each(encode: _Encode, texts: pa.Array) -> pa.Array:

@@ -1,5 +1,7 @@
 """Token counts against the tokenizer libraries, and what the cache spares."""
 
+import random
+
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -9,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfline.llm import queries, tokenizing
+from shelfline.llm.plain_words import LETTERS, PlainWords
 from shelfline.llm.token_counts import COUNTS, count_tokens
 from shelfline.llm.tokenizing import Tokenizer
 from shelfline.operators import joins
@@ -64,6 +67,14 @@ def test_texts_assembled_from_cached_words_equal_texts_encoded_whole(tokenizer,
     agree()
 
 
+def test_plain_words_merged_as_arrays_get_the_librarys_ids(tokenizer):
+    chance, alphabets = random.Random(1), [LETTERS, "etaoinshr", "aab", "éèe"]
+    stems = ["".join(chance.choices(chance.choice(alphabets), k=1 + at % 32)) for at in range(9000)]
+    words = [stem + chance.choice(["", ".", ","]) for stem in stems]
+    merged = PlainWords(tokenizers.Tokenizer.from_buffer(tokenizer.content)).encode(pa.array(words))
+    assert merged.to_pylist() == list(map(library_encoder(tokenizer), words))
+
+
 def test_the_query_flags_the_documents_over_the_limit(spark, tokenizer):
     folder, encode = data_folder("sf0.001"), library_encoder(tokenizer)
     texts = {row["doc_id"]: row["text"] for row in records(folder, "documents")}
