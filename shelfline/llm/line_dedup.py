@@ -30,6 +30,7 @@ def remove_boilerplate(
     site: Column | str = "source",
     min_sites: int = MIN_SITES,
     precision: int = PRECISION,
+    max_loss: float = 1.0,
     count: str = "n_lines_removed",
 ) -> DataFrame:
     """Every row, without the lines of its ``text`` that ``min_sites`` or more sites hold, and with their ``count``.
@@ -37,20 +38,25 @@ def remove_boilerplate(
     Such a line goes wherever it occurs, so a text made of nothing else becomes empty. Blank lines stay, and a text
     that loses no line is unchanged, null included. A null site counts as no site, but its texts are cleaned too.
     Repeated rows all stay and add no site, and other columns pass through whatever their names.
+
+    A text that would lose more than the share ``max_loss`` of its bytes is left whole. It is a widely copied text
+    rather than one with boilerplate, and a later deduplication can then keep one copy of it.
     """
     occurrences = _line_occurrences(docs, site)
     boilerplate = checkpoint_keys(_widespread(occurrences, min_sites, precision).select("line_hash"))
     doomed = occurrences.join(boilerplate, "line_hash", "left_semi")
 
-    row, removed = unused_name(docs, "row"), unused_name(docs, "removed")
+    row, removed, rest = (unused_name(docs, name) for name in ("row", "removed", "rest"))
     removals = doomed.groupBy(F.col("row").alias(row)).agg(F.collect_set("line_no").alias(removed))
     marked = docs.withColumn(row, row_key()).join(removals, row, "left")
-    is_touched = F.col(removed).isNotNull()
+    shortened = F.when(F.col(removed).isNotNull(), _without_lines(F.col("text"), F.col(removed)))
+    enough = (1 - max_loss) * F.octet_length("text")
+    marked = marked.withColumn(rest, let(shortened, lambda text: F.when(F.octet_length(text) >= enough, text)))
     cleaned = {
-        "text": F.when(is_touched, _without_lines(F.col("text"), F.col(removed))).otherwise(F.col("text")),
-        count: F.when(is_touched, F.size(removed)).otherwise(0).cast("bigint"),
+        "text": F.coalesce(rest, "text"),
+        count: F.when(F.col(rest).isNotNull(), F.size(removed)).otherwise(0).cast("bigint"),
     }
-    return marked.withColumns(cleaned).drop(row, removed)
+    return marked.withColumns(cleaned).drop(row, removed, rest)
 
 
 def widespread_lines(

@@ -36,7 +36,7 @@ ODD_TEXTS = [
     " \t\n\r\n",
     "one",
     "Two WORDS",
-    "ÉCOLE İstanbul ΟΔΟΣ e\u0301 \u0301 no break 語 🌿 \x00 \x0b\x0c it's 12,5",
+    "ÉCOLE İstanbul ΟΔΟΣ e\u0301 \u0301 no\u00a0break 語 🌿 \x00 \x0b\x0c it's 12,5",
     "<|endoftext|> <s> a<|startoftext|>b <|ENDOFTEXT|> ▁",
     "a" * 3000,
     prose(1),

@@ -30,7 +30,7 @@ def statistics(text: str | None) -> tuple[int, ...]:
 
 def test_statistics_equal_their_definitions_without_python_or_a_shuffle(spark):
     chance = random.Random(3)
-    fragments = ["a ", "a ", "b ", "ab ", "a", "\n", "\r\n", "\x0b", " ", " ", "#", "🌿 "]
+    fragments = ["a ", "a ", "b ", "ab ", "a", "\n", "\r\n", "\x0b", "\u00a0", "\u2028", "#", "🌿 "]
     texts = [*ODD_TEXTS, *("".join(chance.choices(fragments, k=length % 40)) for length in range(400))]
     measured = with_statistics(documents(spark, enumerate(texts))).select("doc_id", *COMPARED)
     assert_same_rows(measured, [(doc_id, *statistics(text)) for doc_id, text in enumerate(texts)])
