@@ -16,7 +16,7 @@ NOTICE = "Subscribe to our newsletter."
 CLEAN = {doc_id: prose(doc_id) for doc_id in range(60)} | {None: prose(60)}
 TOXIC = {doc_id: insulting(doc_id) for doc_id in range(100, 130)}
 JUNK = {doc_id: spoiled(doc_id) for doc_id in range(200, 215)} | {220: None, 221: "", 222: "Too short."}
-COPIES = {300: CLEAN[0], 301: CLEAN[1].lower()}
+COPIES = {300: CLEAN[0], 301: CLEAN[1].lower()} | dict.fromkeys(range(310, 317), CLEAN[30])
 
 
 def write_corpus(spark, folder: str, texts: list[tuple]) -> None:
