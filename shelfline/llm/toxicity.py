@@ -31,8 +31,8 @@ CHUNK_CHARS = 2**20
 # Tasks pass on their counts in this many blocks of buckets, which are added up side by side.
 COUNT_BLOCKS = 64
 MAX_TRAINING_TASKS = 128
-# The G statistic that an n-gram unrelated to the label reaches once in a thousand times.
-SIGNIFICANT = 10.83
+# The G statistic that an n-gram unrelated to the label reaches once in 100,000 times. Millions of them are tried.
+SIGNIFICANT = 19.51
 MIN_FEATURES = 256
 MAX_FEATURES = 2**16
 
@@ -115,7 +115,10 @@ class _ScaledNgrams:
 
 
 def _telling_ngrams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose use differs most surely between the classes, ascending, with their log-count ratios."""
+    """The buckets that most surely lean towards toxic texts, ascending, with their log-count ratios.
+
+    Those that lean the other way are left out, or else adding harmless words could outweigh an insult.
+    """
     per_task = examples.mapInArrow(_count_holders, "block bigint, counts binary")
     holders = checkpoint(per_task.groupBy("block").applyInArrow(_add_up, "bucket bigint, clean int, toxic int"))
     all_clean, all_toxic = ((total or 0) + 1 for total in holders.agg(F.sum("clean"), F.sum("toxic")).first())
@@ -126,7 +129,8 @@ def _telling_ngrams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     evidence = (surprise(toxic, share) + surprise(clean, 1 - share)).alias("evidence")
     ratio = F.log(((toxic + share) / all_toxic) / ((clean + 1 - share) / all_clean)).alias("ratio")
-    best = holders.select("bucket", ratio, evidence).orderBy(F.desc("evidence"), "bucket").limit(MAX_FEATURES).toArrow()
+    leaning = holders.select("bucket", ratio, evidence).filter(F.col("ratio") > 0)
+    best = leaning.orderBy(F.desc("evidence"), "bucket").limit(MAX_FEATURES).toArrow()
     kept = best[: max(MIN_FEATURES, np.count_nonzero(best["evidence"].to_numpy() > SIGNIFICANT))].sort_by("bucket")
     return kept["bucket"].to_numpy(), kept["ratio"].to_numpy()
 

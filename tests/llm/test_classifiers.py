@@ -79,6 +79,16 @@ def test_with_nothing_to_tell_apart_all_scores_are_equal(spark, odd_docs, label,
     assert [row[0] for row in odd_docs.select(score(model)).collect()] == pytest.approx([expected] * len(ODD_ROWS))
 
 
+def test_words_typical_of_clean_texts_do_not_hide_an_insult(spark):
+    courtesy = "with heartfelt thanks and kindly wishes"
+    taught = [(seed, insulting(seed) if seed % 2 else f"{prose(seed)} {courtesy}") for seed in range(120)]
+    marks = labels(spark, "toxic", [(seed, seed % 2) for seed in range(120)])
+    model = train_toxicity_model(documents(spark, taught), marks)
+    unseen = documents(spark, [(1, " ".join([insulting(500), *[courtesy] * 10])), (0, prose(501))])
+    scores = unseen.select("doc_id", toxicity_score(model)).collect()
+    assert all(round(chance) == is_toxic for is_toxic, chance in scores)
+
+
 def test_the_sample_of_examples_is_bounded_and_ignores_partitioning(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "string(id % 1500) AS text", "1 AS quality")
     doubled = docs.union(docs).repartition(3)
