@@ -22,6 +22,7 @@ from shelfline.llm.corpus import or_empty
 from shelfline.llm.tokenizing import SLICE_BYTES, Tokenizer
 
 SHARD_DOCUMENTS = 20_000
+SHARD_BYTES = 64 * 2**20
 # Token ids are stored as little-endian unsigned 32-bit numbers, as training loaders map them into memory.
 ID_TYPE = np.dtype("<u4")
 _PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -52,9 +53,13 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, window: int, end_id: int)
     return docs.select(F.col("doc_id").cast("bigint"), or_empty().alias("text")).mapInArrow(cut, _PIECE)
 
 
-def shard_count(docs: DataFrame, shard_documents: int = SHARD_DOCUMENTS) -> int:
-    """How many shards give each about ``shard_documents`` documents, which bounds its open windows."""
-    return max(1, math.ceil(docs.count() / shard_documents))
+def shard_count(docs: DataFrame, shard_documents: int = SHARD_DOCUMENTS, shard_bytes: int = SHARD_BYTES) -> int:
+    """How many shards give each no more than about ``shard_documents`` documents and ``shard_bytes`` of text.
+
+    The first bounds a shard's open windows, and the second what its task sorts, however long the documents are.
+    """
+    documents, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return max(1, math.ceil(documents / shard_documents), math.ceil((size or 0) / shard_bytes))
 
 
 def place_pieces(pieces: DataFrame, window: int, shards: int) -> DataFrame:
@@ -62,7 +67,7 @@ def place_pieces(pieces: DataFrame, window: int, shards: int) -> DataFrame:
 
     Only ``doc_id``, ``start`` and ``length`` are needed, and other columns travel along. Pieces of equal length go
     in the order of their other columns, so the result does not depend on partitioning or on retried tasks. A
-    sequence's id is its shard times ``2 ** 32`` plus its number there.
+    sequence's id is its shard times ``2 ** 32`` plus its number there. Each shard has a task of its own.
     """
     pieces = pieces.drop("sequence_id", "offset")
     shard = unused_name(pieces, "shard")
@@ -79,8 +84,8 @@ def place_pieces(pieces: DataFrame, window: int, shards: int) -> DataFrame:
             yield batch.drop_columns(shard).append_column("sequence_id", places[0]).append_column("offset", places[1])
 
     return (
-        pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
-        .repartition(shards, shard)
+        pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)).cast("int"))
+        .repartitionById(shards, shard)
         .sortWithinPartitions(shard, F.desc("length"), *ties)
         .mapInArrow(place, StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType()))
     )

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfline.llm import queries
+from shelfline.llm import packing, queries
 from shelfline.llm.packing import ID_TYPE, BestFit, assemble_sequences, cut_pieces, pack_documents, place_pieces
 from shelfline.workspace import checkpoint
 from tests.llm.corpora import ODD_ROWS, documents
@@ -57,6 +57,15 @@ def test_every_token_of_odd_rows_is_placed_once_whatever_the_partitioning(odd_do
     assert pack_documents(no_docs, tokenizer, 100, 2).collect() == []
 
 
+def test_long_documents_get_more_shards_and_no_two_shards_share_a_task(spark, tokenizer):
+    docs = documents(spark, enumerate(["a " * 1000] * 4))
+    assert packing.shard_count(docs, shard_documents=2) == 2
+    shards = packing.shard_count(docs, shard_documents=2, shard_bytes=1000)
+    placed = place_pieces(cut_pieces(docs, tokenizer, 10, 2), 10, shards)
+    tasks = set(placed.selectExpr("shiftright(sequence_id, 32)", "spark_partition_id()").collect())
+    assert tasks == {(shard, shard) for shard in range(8)}
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, tokenizer):
     (a,) = library_encoder(tokenizer)("a")
     docs = documents(spark, enumerate(["a " * 11, "a " * 8, "a " * 7, "a"]))
