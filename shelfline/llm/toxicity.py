@@ -9,6 +9,7 @@ scoring is one pass without a shuffle.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from shelfline.workspace import checkpoint
 
 NGRAM_LENGTHS = range(3, 7)
 BUCKET_BITS = 22
+# Buckets are first looked up without their lowest bits, in a table small enough for the processor's cache.
+SIEVE_SHIFT = 4
 CHUNK_CHARS = 2**20
 # Tasks pass on their counts in this many blocks of buckets, which are added up side by side.
 COUNT_BLOCKS = 64
@@ -77,8 +80,8 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
         features = _ScaledNgrams(model.buckets, model.ratios)
 
         def score(texts: pa.Array) -> pa.Array:
-            sums = [model.weights[places] @ values for places, values in map(features.of, texts.to_pylist())]
-            return pa.array(sigmoid(model.intercept + np.array(sums, float)))
+            owners, places, values = features.of(texts)
+            return pa.array(sigmoid(model.intercept + np.bincount(owners, model.weights[places] * values, len(texts))))
 
         return score
 
@@ -99,19 +102,28 @@ def ngram_buckets(text: str) -> Iterator[np.ndarray]:
 
 
 class _ScaledNgrams:
-    """Turns a text into sparse features: each telling n-gram's ratio times the root of its rate."""
+    """Turns texts into sparse features: each telling n-gram's ratio times the root of its rate."""
 
     def __init__(self, buckets: np.ndarray, ratios: np.ndarray):
-        self._buckets, self._ratios = buckets, ratios
-        self._is_telling = np.zeros(2**BUCKET_BITS, bool)
-        self._is_telling[buckets] = True
-
-    def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        sizes, hits = zip(*((len(chunk), chunk[self._is_telling.take(chunk)]) for chunk in ngram_buckets(text)))
-        found, counts = np.unique(np.concatenate(hits), return_counts=True)
-        places = self._buckets.searchsorted(found).astype(np.int32)
+        # The added last bucket is where the search for one above all others ends.
+        self._buckets, self._ratios = np.append(buckets, 2**BUCKET_BITS), ratios
+        self._sieve = np.zeros(2 ** (BUCKET_BITS - SIEVE_SHIFT), bool)
+        self._sieve[buckets >> SIEVE_SHIFT] = True
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which text has which feature, sorted in that order, and with what value."""
+        sizes, sieved = np.zeros(len(texts)), [np.empty(0, np.int64)]
+        for owner, text in enumerate(texts.to_pylist()):
+            for chunk in ngram_buckets(text):
+                sizes[owner] += len(chunk)
+                sieved.append(chunk.compress(self._sieve.take(chunk >> SIEVE_SHIFT)) + np.int64(owner << BUCKET_BITS))
+        found, counts = np.unique(np.concatenate(sieved), return_counts=True)
+        owners, buckets = np.divmod(found, 2**BUCKET_BITS)
+        places = self._buckets.searchsorted(buckets).astype(np.int32)
+        is_telling = self._buckets[places] == buckets
+        owners, places, counts = owners[is_telling], places[is_telling], counts[is_telling]
         # A rate is per 6,000 n-grams, about a page. The 2,000 extra ones keep a lone hit in a few words modest.
-        return places, self._ratios[places] * np.sqrt(counts * 6000 / (sum(sizes) + 2000))
+        return owners, places, self._ratios[places] * np.sqrt(counts * 6000 / (sizes[owners] + 2000))
 
 
 def _telling_ngrams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +176,10 @@ def _feature_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarra
         features = _ScaledNgrams(buckets, ratios)
         for batch in batches:
             for span in spans(value_sizes(batch["text"]), 2**20):
-                vectors = [(sparse, size, *features.of(text)) for text in batch["text"][span].to_pylist()]
+                texts = batch["text"][span]
+                owners, places, values = features.of(texts)
+                rows = pairwise(owners.searchsorted(np.arange(len(texts) + 1)))
+                vectors = [(sparse, size, places[first:last], values[first:last]) for first, last in rows]
                 yield pa.record_batch({"label": batch["label"][span], "features": pa.array(vectors, stored_vector)})
 
     return examples.mapInArrow(vectorize, StructType().add("label", IntegerType()).add("features", VectorUDT()))

@@ -106,6 +106,16 @@ def test_only_the_pair_tables_can_learn_an_interaction():
     assert np.mean(without.probabilities(rows[2000:]).round() == truth[2000:]) < 0.6
 
 
+def test_texts_scored_together_get_the_scores_of_the_formula(odd_docs):
+    chance = np.random.default_rng(0)
+    buckets = np.unique(np.concatenate(list(ngram_buckets(prose(1)))))[::3].astype(np.int64)
+    model = toxicity.ToxicityModel(-1.0, buckets, chance.random(len(buckets)), chance.normal(0, 0.05, len(buckets)))
+    for text, score in odd_docs.coalesce(1).select("text", toxicity_score(model)).collect():
+        counts = Counter(np.concatenate(list(ngram_buckets(text or ""))).tolist())
+        rates = [counts[bucket] * 6000 / (counts.total() + 2000) for bucket in buckets]
+        assert np.log(score / (1 - score)) == pytest.approx(model.weights * model.ratios @ np.sqrt(rates) - 1)
+
+
 def test_ngrams_are_counted_over_the_whole_text_in_any_chunks(monkeypatch):
     def counted(text: str) -> Counter:
         return Counter(np.concatenate(list(ngram_buckets(text))).tolist())
