@@ -35,6 +35,15 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A file's bytes and time of writing, which tell it from earlier files at its path. None if it is no file."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.isFile(location):
+        return None
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)

@@ -1,9 +1,12 @@
 """The input tables and their declared schemas."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfline.functions.columns import quoted
+from shelfline.sources import files
 
 LISTING = """
     product_id bigint, title string, category string, rating double, initial_price double, discount double,
@@ -56,7 +59,7 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     A stored column counts under its name in lower case with underscores for spaces, so spreadsheet headings such as
     ``Order Date`` work. Raises ``ValueError`` if a declared column is missing or there twice.
     """
-    stored = spark.read.parquet(path)
+    stored = _as_stored(spark, path)
     found = [heading.lower().replace(" ", "_") for heading in stored.columns]
     declared = StructType.fromDDL(SCHEMAS[name])
     if offending := [column for column in declared.names if found.count(column) != 1]:
@@ -70,7 +73,7 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 def is_stored_as_declared(spark: SparkSession, path: str, name: str) -> bool:
     """Whether the files have the named table's columns under their own names and types, and so need no converting."""
     declared = {(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(SCHEMAS[name])}
-    return declared <= set(spark.read.parquet(path).dtypes)
+    return declared <= set(_as_stored(spark, path).dtypes)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +84,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables of a data folder, in the order asked for."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def _as_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Finding a schema costs a Spark job, so a file's is remembered until the file changes.
+
+    A folder's is found anew each time, because object stores do not say when a folder changed.
+    """
+    stamp = files.stamp(spark, path)
+    reader = spark.read.schema(_file_schema(spark, path, stamp)) if stamp else spark.read
+    return reader.parquet(path)
+
+
+@lru_cache(maxsize=256)
+def _file_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
+    return spark.read.parquet(path).schema
