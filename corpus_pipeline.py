@@ -30,9 +30,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and bring ``n_chars`` up to date. Every document stays.
 
-    A text that is shared almost whole is left for the next stage, or else no copy of it would survive.
+    A text that many sources hold whole is left for the next stage, or else no copy of it would survive.
     """
-    cleaned = line_dedup.remove_boilerplate(docs, max_loss=0.9, count=unused_name(docs, "n_lines_removed"))
+    cleaned = line_dedup.remove_boilerplate(docs, spare_copies=True, count=unused_name(docs, "n_lines_removed"))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*map(named, docs.columns))
 
 

@@ -30,7 +30,7 @@ def remove_boilerplate(
     site: Column | str = "source",
     min_sites: int = MIN_SITES,
     precision: int = PRECISION,
-    max_loss: float = 1.0,
+    spare_copies: bool = False,
     count: str = "n_lines_removed",
 ) -> DataFrame:
     """Every row, without the lines of its ``text`` that ``min_sites`` or more sites hold, and with their ``count``.
@@ -39,31 +39,30 @@ def remove_boilerplate(
     that loses no line is unchanged, null included. A null site counts as no site, but its texts are cleaned too.
     Repeated rows all stay and add no site, and other columns pass through whatever their names.
 
-    A text that would lose more than the share ``max_loss`` of its bytes is left whole. It is a widely copied text
-    rather than one with boilerplate, and a later deduplication can then keep one copy of it.
+    With ``spare_copies``, a text that ``min_sites`` or more sites hold whole is left as it is, so that a later
+    deduplication can keep one copy of it. Copies have the same filled lines in the same order.
     """
-    occurrences = _line_occurrences(docs, site)
-    boilerplate = checkpoint_keys(_widespread(occurrences, min_sites, precision).select("line_hash"))
-    doomed = occurrences.join(boilerplate, "line_hash", "left_semi")
+    texts = _hashed_texts(docs, site)
+    boilerplate = checkpoint_keys(_widespread(_line_occurrences(texts), min_sites, precision).select("line_hash"))
+    to_clean = _without_copies(texts, min_sites) if spare_copies else texts
+    doomed = _line_occurrences(to_clean).join(boilerplate, "line_hash", "left_semi")
 
-    row, removed, rest = (unused_name(docs, name) for name in ("row", "removed", "rest"))
+    row, removed = (unused_name(docs, name) for name in ("row", "removed"))
     removals = doomed.groupBy(F.col("row").alias(row)).agg(F.collect_set("line_no").alias(removed))
     marked = docs.withColumn(row, row_key()).join(removals, row, "left")
     shortened = F.when(F.col(removed).isNotNull(), _without_lines(F.col("text"), F.col(removed)))
-    enough = (1 - max_loss) * F.octet_length("text")
-    marked = marked.withColumn(rest, let(shortened, lambda text: F.when(F.octet_length(text) >= enough, text)))
     cleaned = {
-        "text": F.coalesce(rest, "text"),
-        count: F.when(F.col(rest).isNotNull(), F.size(removed)).otherwise(0).cast("bigint"),
+        "text": shortened.otherwise(F.col("text")),
+        count: F.when(F.col(removed).isNotNull(), F.size(removed)).otherwise(0).cast("bigint"),
     }
-    return marked.withColumns(cleaned).drop(row, removed, rest)
+    return marked.withColumns(cleaned).drop(row, removed)
 
 
 def widespread_lines(
     docs: DataFrame, site: Column | str = "source", min_sites: int = MIN_SITES, precision: int = PRECISION
 ) -> DataFrame:
     """The ``line_hash`` of each line that would be removed, its ``n_sites``, and whether that number ``is_exact``."""
-    return _widespread(_line_occurrences(docs, site), min_sites, precision)
+    return _widespread(_line_occurrences(_hashed_texts(docs, site)), min_sites, precision)
 
 
 def line_hash(line: Column) -> Column:
@@ -71,14 +70,27 @@ def line_hash(line: Column) -> Column:
     return let(F.btrim(line, F.lit(WHITE_SPACE)), lambda content: F.when(content != "", F.xxhash64(content)))
 
 
-def _line_occurrences(docs: DataFrame, site: Column | str) -> DataFrame:
-    """Each filled line's ``row``, ``site``, ``line_no`` and ``line_hash``, from one pass over the texts."""
+def _hashed_texts(docs: DataFrame, site: Column | str) -> DataFrame:
+    """Each document's ``row``, ``site`` and line ``hashes``, from one pass over the texts."""
     hashed = docs.select(
         row_key().alias("row"),
         F.when(as_column(site).isNotNull(), F.xxhash64(as_column(site))).alias("site"),
         F.transform(F.split("text", "\n"), line_hash).alias("hashes"),
     )
-    lines = checkpoint(hashed).select("row", "site", F.posexplode("hashes").alias("line_no", "line_hash"))
+    return checkpoint(hashed)
+
+
+def _without_copies(texts: DataFrame, min_sites: int) -> DataFrame:
+    """The hashed texts that fewer than ``min_sites`` sites hold whole, by an exact count."""
+    keyed = texts.withColumn("text_hash", F.xxhash64(F.array_compact("hashes")))
+    spread = keyed.groupBy("text_hash").agg(F.count_distinct("site").alias("n_sites"))
+    copied = checkpoint_keys(spread.filter(F.col("n_sites") >= min_sites).select("text_hash"))
+    return keyed.join(copied, "text_hash", "left_anti").drop("text_hash")
+
+
+def _line_occurrences(texts: DataFrame) -> DataFrame:
+    """Each filled line's ``row``, ``site``, ``line_no`` and ``line_hash``."""
+    lines = texts.select("row", "site", F.posexplode("hashes").alias("line_no", "line_hash"))
     return lines.filter(F.col("line_hash").isNotNull())
 
 

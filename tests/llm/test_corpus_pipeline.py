@@ -43,6 +43,17 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path, tok
     assert all(np.frombuffer(piece.ids, ID_TYPE).tolist() == [*encode(CLEAN[piece.doc_id]), 2] for piece in pieces)
 
 
+def test_short_bodies_lose_a_long_shared_passage_and_all_stay(spark, tmp_path):
+    bodies = {doc_id: prose(doc_id, 15) for doc_id in range(14)}
+    passage = prose(1000, 900)
+    write_corpus(spark, str(tmp_path), [(doc_id, f"{passage}\n{body}") for doc_id, body in bodies.items()])
+    docs = spark.read.parquet(table_path(str(tmp_path), "documents"))
+    stripped = checkpoint(corpus_pipeline.strip_boilerplate(spark, docs, str(tmp_path)))
+    staying = corpus_pipeline.drop_near_duplicates(spark, stripped, str(tmp_path)).collect()
+    assert (sum(passage in row.text for row in stripped.collect()), len(staying)) == (0, len(bodies))
+    assert {row.doc_id: row.text for row in staying} == bodies
+
+
 @pytest.mark.parametrize("texts", [[], [(None, None)]], ids=["no rows", "only nulls"])
 def test_a_corpus_without_text_gives_no_sequences(spark, tmp_path, texts):
     write_corpus(spark, str(tmp_path), texts)

@@ -35,6 +35,25 @@ def test_only_lines_on_enough_different_sites_go(spark, monkeypatch, broadcast_k
     assert not re.search("Python|Arrow", executed_plan(cleaned))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("broadcast_keys", [0, joins.BROADCAST_KEYS])
+def test_only_texts_that_enough_sites_hold_whole_are_spared(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
+    copies = [(1, "a", "one\ntwo"), (2, "b", "one\ntwo"), (3, "c", " one\r\n\ntwo\n"), (None, None, "one\ntwo")]
+    # Id, site, text, and the text and count that are expected.
+    cases = [
+        *((*copy, copy[2], 0) for copy in copies),
+        (1, "a", "one\ntwo\n!", "!", 2),
+        (4, "d", "two\none", "", 2),
+        *((5, site, "one\nrest", "rest", 1) for site in ["a", "a", "a", "b", None]),
+        *((6, site, None, None, 0) for site in "abc"),
+    ]
+    docs = spark.createDataFrame([case[:3] for case in cases], "doc_id bigint, source string, text string")
+    cleaned = remove_boilerplate(docs, min_sites=3, spare_copies=True)
+    assert_same_rows(cleaned, [(*case[:2], *case[3:]) for case in cases])
+    assert not re.search("Python|Arrow", executed_plan(cleaned))
+
+
 def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     spreads = [1, 100, *range(990, 1010), 3000]
     lines = spark.createDataFrame(zip(spreads), "sites int").withColumn("text", F.format_string("on %d sites", "sites"))
