@@ -1,6 +1,6 @@
-"""Product recommendations from what other customers bought around the same purchases.
+"""Product recommendations from what other customers bought besides the same products.
 
-No customer is scored against the whole catalog, and no history is expanded into all its pairs or held by one task.
+No customer is scored against the whole catalog, and the pairs of a long history are matched across tasks.
 Every rule counts, but one is looked at only where it could still reach a customer's list.
 """
 
@@ -20,14 +20,14 @@ SMOOTHING = 50
 
 
 def recommend(
-    orders: DataFrame, items: DataFrame, before: date, k: int = 5, window: int = 4, leading_rules: int = 8
+    orders: DataFrame, items: DataFrame, before: date, k: int = 5, window: int | None = None, leading_rules: int = 8
 ) -> DataFrame:
     """For each customer with purchases ``before`` a date, the best ``k`` products new to them.
 
-    Products are related if a customer first bought them at most ``window`` products apart. On held-out orders, a
-    window of 16 found under 1% more purchases than the default. A product scores the highest confidence of the
-    rules that lead to it from the customer's purchases, and ties go to the lower id. Best sellers fill the list,
-    so it is short only if the customer has bought nearly everything.
+    Products are related if a customer bought both, so the work grows with the square of a customer's number of
+    products. If a ``window`` is given, only those first bought at most that many products apart are related.
+    A product scores the highest confidence of the rules that lead to it from the customer's purchases, and ties go
+    to the lower id. Best sellers fill the list, so it is short only if the customer has bought nearly everything.
 
     The lists are drafted from each product's ``leading_rules`` and then corrected, so that number changes only
     the cost.
@@ -60,9 +60,10 @@ def _first_purchases(orders: DataFrame, items: DataFrame, before: date) -> DataF
     return in_turn.select("customer_id", "product_id", "turn").join(sizes, "customer_id")
 
 
-def _ranked_rules(purchases: DataFrame, window: int) -> DataFrame:
+def _ranked_rules(purchases: DataFrame, window: int | None) -> DataFrame:
     """Rules from a ``product_id`` to a ``suggestion``, with their confidence as ``score`` and its ``rank`` from 1."""
-    later_turns = F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + window)).alias("turn")
+    last = F.col("owned") if window is None else F.least("owned", F.col("turn") + window)
+    later_turns = F.explode(F.when(F.col("turn") < last, F.sequence(F.col("turn") + 1, last))).alias("turn")
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     together = checkpoint(
         purchases.select("customer_id", F.col("product_id").alias("a"), later_turns)

@@ -165,13 +165,22 @@ def test_a_customer_who_owns_all_best_sellers_gets_what_is_left(spark):
     assert_same_rows(result.filter("customer_id IN (1, 5)"), [(1, 1, 60), (1, 2, 61)])
 
 
+def test_products_are_related_however_far_apart_they_were_bought(spark):
+    baskets = {1: [0, *range(10, 40), 99], 2: [0, *range(40, 70), 99], 3: [0]}
+    orders = frame(spark, "shop_orders", [{"order_id": n, "customer_id": n, "order_date": YEAR_2017} for n in baskets])
+    items = [{"item_id": n * 100 + p, "order_id": n, "product_id": p} for n in baskets for p in baskets[n]]
+    result = recommendations.recommend(orders, frame(spark, "shop_order_items", items), date(2025, 1, 1), k=1)
+    assert_same_rows(result.filter("customer_id = 3"), [(3, 1, 99)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("leading_rules", [1, 1000])
-def test_recommendations_follow_every_rule_however_the_work_is_cut(spark, leading_rules):
+@pytest.mark.parametrize("options", [{}, {"window": 4}], ids=["all pairs", "a window"])
+def test_recommendations_follow_every_rule_however_the_work_is_cut(spark, leading_rules, options):
     chance = np.random.default_rng(2)
     baskets = {n: list(dict.fromkeys(chance.zipf(1.3, 400 if n == 0 else 12).tolist())) for n in range(40)}
     together = defaultdict(Counter)
-    for basket, gap in itertools.product(baskets.values(), range(1, 5)):
+    for basket, gap in itertools.product(baskets.values(), range(1, options.get("window", 400) + 1)):
         for a, b in zip(basket, basket[gap:]):
             together[a][b] += 1
             together[b][a] += 1
@@ -185,7 +194,8 @@ def test_recommendations_follow_every_rule_however_the_work_is_cut(spark, leadin
     bought = [(order, product) for order in baskets for product in baskets[order]]
     rows = [{"item_id": at, "order_id": order, "product_id": product} for at, (order, product) in enumerate(bought)]
     items = frame(spark, "shop_order_items", rows)
-    assert_same_rows(recommendations.recommend(orders, items, date(2025, 1, 1), leading_rules=leading_rules), expected)
+    result = recommendations.recommend(orders, items, date(2025, 1, 1), leading_rules=leading_rules, **options)
+    assert_same_rows(result, expected)
 
 
 def test_categories_are_predicted_for_the_rows_kept_out_of_training(spark, data_dir, sample):
