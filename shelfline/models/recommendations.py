@@ -1,123 +1,192 @@
 """Product recommendations from what other customers bought besides the same products.
 
-No customer is scored against the whole catalog, and the pairs of a long history are matched across tasks.
+No customer is scored against the whole catalog, and the pairs of a long history are counted without being listed.
 Every rule counts, but one is looked at only where it could still reach a customer's list.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.models import co_purchases
 from shelfline.operators.frames import union_all
-from shelfline.operators.joins import summary_by_key
+from shelfline.operators.joins import broadcast_if_few, checkpoint_keys, summary_by_key
 from shelfline.operators.ranking import number_rows, running_totals, top_per_group
-from shelfline.workspace import checkpoint
+from shelfline.workspace import staged
 
 # Taken from each pair's count and added to each product's number of neighbours, so that chance meetings stay weak.
 DISCOUNT = 0.9
 SMOOTHING = 50
+SHORT_HISTORY = 512
+_TASK_ROWS = 1_000_000
 
 
 def recommend(
-    orders: DataFrame, items: DataFrame, before: date, k: int = 5, window: int | None = None, leading_rules: int = 8
+    orders: DataFrame,
+    items: DataFrame,
+    before: date,
+    k: int = 5,
+    window: int | None = None,
+    leading_rules: int = 8,
+    short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
     """For each customer with purchases ``before`` a date, the best ``k`` products new to them.
 
-    Products are related if a customer bought both, so the work grows with the square of a customer's number of
-    products. If a ``window`` is given, only those first bought at most that many products apart are related.
+    Products are related if a customer bought both. If a ``window`` is given, only those first bought at most that
+    many products apart are related.
     A product scores the highest confidence of the rules that lead to it from the customer's purchases, and ties go
     to the lower id. Best sellers fill the list, so it is short only if the customer has bought nearly everything.
 
-    The lists are drafted from each product's ``leading_rules`` and then corrected, so that number changes only
-    the cost.
+    The lists are drafted from each product's ``leading_rules`` and then corrected, and only histories of at most
+    ``short_history`` products list their pairs. Both numbers change only the cost.
     """
-    purchases = checkpoint(_first_purchases(orders, items, before))
-    rules = checkpoint(_ranked_rules(purchases, window))
-    candidates = [follow_rules(purchases, rules, leading_rules), _best_sellers_in_reach(purchases, k)]
-    draft = checkpoint(_best_unowned(candidates, purchases, k))
-    best = _best_unowned([draft, _challengers(purchases, rules, draft, k, leading_rules)], purchases, k)
+    purchases = staged(_with_neighbours(_first_purchases(orders, items, before, window), window), "purchases")
+    is_short = F.col("owned") <= short_history
+    n_purchases, n_long, n_pairs = purchases.agg(
+        F.count("*"), F.count_if(~is_short), F.sum(F.when(is_short, (F.col("owned") - 1) / 2))
+    ).first()
+    if window is None:
+        histories = staged(co_purchases.short_histories(purchases.filter(is_short)), "histories")
+        families = staged(co_purchases.product_families(purchases.filter(~is_short)), "families")
+        pairs = co_purchases.repeated_pairs(histories, broadcast_if_few(families, n_long), _tasks(purchases, n_pairs))
+    else:
+        pairs = co_purchases.pairs_in_window(purchases, window)
+    rules = _both_ways(staged(pairs, "pairs"))
+    leading = staged(_leading_rules(rules, purchases, leading_rules + 1), "rules")
+    drafted = [follow_rules(purchases, leading, leading_rules)]
+    draft = staged(_best_unowned(drafted, purchases, k, _tasks(purchases, n_purchases * k)), "draft")
+
+    askers = _with_bars(purchases, draft, k)
+    suggested = [_later_rules(askers, rules, leading.filter(F.col("rank") > leading_rules))]
+    if window is None:
+        suggested.append(co_purchases.partners_in_short(askers.filter(_clears_bar(F.lit(1))), purchases, histories))
+        most = broadcast_if_few(families.select("product_id", F.size("owners").alias("most")), n_long)
+        hopeful = askers.join(most, "product_id").filter(_clears_bar(F.col("most")))
+        if n_long and not hopeful.isEmpty():
+            suggested.append(co_purchases.partners_in_long(hopeful, families))
+    candidates = [draft, *map(_scored, suggested), _best_sellers_in_reach(askers, purchases, k)]
+    best = _best_unowned(candidates, purchases, k, _tasks(purchases, n_purchases * k))
     return best.select("customer_id", "rec_rank", "product_id")
 
 
 def follow_rules(purchases: DataFrame, rules: DataFrame, leading: int) -> DataFrame:
     """The suggestions of each purchase's ``leading`` rules. Both sides are stored, so Spark can split a best seller."""
     related = purchases.join(rules.filter(F.col("rank") <= leading), "product_id")
-    return related.select("customer_id", F.col("suggestion").alias("product_id"), "score")
+    return related.drop("product_id", "rank").withColumnRenamed("suggestion", "product_id")
 
 
-def _first_purchases(orders: DataFrame, items: DataFrame, before: date) -> DataFrame:
-    """One row per customer and product, with its ``turn`` in their history and how many products they have."""
+def _first_purchases(orders: DataFrame, items: DataFrame, before: date, window: int | None) -> DataFrame:
+    """One row per customer and product, with how many products they have and, for a window, its ``turn`` among them."""
     known = orders.filter((F.col("order_date") < before) & F.col("customer_id").isNotNull())
-    firsts = checkpoint(
+    firsts = (
         items.filter(F.col("product_id").isNotNull())
         .join(known, "order_id")
         .groupBy("customer_id", "product_id")
         .agg(F.min("order_date").alias("first_date"), F.min("item_id").alias("first_item"))
     )
-    in_turn = running_totals(firsts, ["first_date", "first_item"], {"turn": F.lit(1)}, ["customer_id"])
-    sizes = summary_by_key(firsts, "customer_id", F.count("*").alias("owned"))
-    return in_turn.select("customer_id", "product_id", "turn").join(sizes, "customer_id")
+    if window is not None:
+        firsts = running_totals(firsts, ["first_date", "first_item"], {"turn": F.lit(1)}, ["customer_id"])
+    firsts = staged(firsts.drop("first_date", "first_item"), "firsts")
+    return firsts.join(summary_by_key(firsts, "customer_id", F.count("*").alias("owned")), "customer_id")
 
 
-def _ranked_rules(purchases: DataFrame, window: int | None) -> DataFrame:
-    """Rules from a ``product_id`` to a ``suggestion``, with their confidence as ``score`` and its ``rank`` from 1."""
-    last = F.col("owned") if window is None else F.least("owned", F.col("turn") + window)
-    later_turns = F.explode(F.when(F.col("turn") < last, F.sequence(F.col("turn") + 1, last))).alias("turn")
+def _with_neighbours(purchases: DataFrame, window: int | None) -> DataFrame:
+    """Add each product's number of ``buyers``, and as ``neighbours`` the sum of the counts of all its pairs."""
+    if window is None:
+        related = F.col("owned") - 1
+    else:
+        sides = (F.col("turn") - 1, F.col("owned") - F.col("turn"))
+        related = sum(F.least(side, F.lit(max(window, 0))) for side in sides)
+    totals = summary_by_key(purchases, "product_id", F.count("*").alias("buyers"), F.sum(related).alias("neighbours"))
+    return purchases.join(totals, "product_id")
+
+
+def _tasks(df: DataFrame, rows: float | None) -> int:
+    """Enough tasks to use every core, and for each to add up its share of ``rows`` in memory."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil((rows or 0) / _TASK_ROWS))
+
+
+def _confidence(count: Column) -> Column:
+    return (count - DISCOUNT) / (F.col("neighbours") + SMOOTHING)
+
+
+def _clears_bar(count: Column) -> Column:
+    return _confidence(count) >= F.col("bar")
+
+
+def _scored(suggested: DataFrame) -> DataFrame:
+    return suggested.withColumns({"product_id": F.col("suggestion"), "score": _confidence(F.col("count"))})
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Rules from a ``product_id`` to a ``suggestion``, with the ``count`` of their pair."""
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    together = checkpoint(
-        purchases.select("customer_id", F.col("product_id").alias("a"), later_turns)
-        .join(purchases.withColumnRenamed("product_id", "b"), ["customer_id", "turn"])
-        .select(F.inline(both_ways))
-        .groupBy("a", "b")
-        .count()
+    return pairs.select(F.inline(both_ways), "count").toDF("product_id", "suggestion", "count")
+
+
+def _leading_rules(rules: DataFrame, purchases: DataFrame, leading: int) -> DataFrame:
+    """Each product's ``leading`` rules, with their confidence as ``score`` and its ``rank`` from 1."""
+    return (
+        top_per_group(rules, ["product_id"], co_purchases.strongest_first(), leading, "rank")
+        .join(purchases.groupBy("product_id").agg(F.max("neighbours").alias("neighbours")), "product_id")
+        .select("product_id", "suggestion", _confidence(F.col("count")).alias("score"), "rank")
     )
-    neighbours = summary_by_key(together, "a", F.sum("count").alias("neighbours"))
-    confidence = (F.col("count") - DISCOUNT) / (F.col("neighbours") + SMOOTHING)
-    rules = together.join(neighbours, "a").select("a", "b", confidence).toDF("product_id", "suggestion", "score")
-    return running_totals(rules, [F.desc("score"), "suggestion"], {"rank": F.lit(1)}, ["product_id"])
 
 
-def _best_unowned(candidates: list[DataFrame], purchases: DataFrame, k: int) -> DataFrame:
-    owned = purchases.select("customer_id", "product_id", F.lit(float("inf")).alias("score"))
-    scores = union_all([owned, *candidates]).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
-    unowned = scores.filter(F.col("score") < float("inf"))
+def _best_unowned(candidates: list[DataFrame], purchases: DataFrame, k: int, tasks: int) -> DataFrame:
+    """Each customer's best ``k`` candidates. Those of a short history meet in one task, and a long one's are dealt."""
+    owned = purchases.withColumn("score", F.lit(float("inf")))
+    unowned = (
+        union_all([rows.select("customer_id", "owned", "product_id", "score") for rows in (owned, *candidates)])
+        .withColumn("block", F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / SHORT_HISTORY)))
+        .repartition(tasks, "customer_id", "block")
+        .groupBy("customer_id", "block", "product_id")
+        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
+        .filter(F.col("score") < float("inf"))
+        .drop("block")
+    )
     return top_per_group(unowned, ["customer_id"], [F.desc("score"), "product_id"], k, "rec_rank")
 
 
-def _challengers(purchases: DataFrame, rules: DataFrame, draft: DataFrame, k: int, leading: int) -> DataFrame:
-    """The suggestions of the later rules that could still enter a customer's list.
+def _with_bars(purchases: DataFrame, draft: DataFrame, k: int) -> DataFrame:
+    """Add what a purchase's further rules must meet to enter the customer's list.
 
-    Such a rule scores no less than the last of the draft. It also ranks at most ``k`` places beyond the number of
-    products owned, or else ``k`` unowned suggestions of the same product would come before it.
+    Such a rule scores no less than the ``bar``: the last of the draft, or 0 if that is short. It also ranks within
+    ``reach``, ``k`` places beyond the number of products owned, or else ``k`` unowned suggestions would come before it.
     """
-    later = rules.filter(F.col("rank") > leading)
-    tails = summary_by_key(later, "product_id", F.max("score").alias("best"), F.max("rank").alias("last"))
     bars = draft.filter(F.col("rec_rank") == k).select("customer_id", F.col("score").alias("bar"))
-    reach = F.least("last", F.col("owned") + k)
-    return (
-        purchases.join(tails, "product_id")
-        .join(bars, "customer_id")
-        .filter((F.col("best") >= F.col("bar")) & (reach > leading))
-        .select("customer_id", "product_id", F.explode(F.sequence(F.lit(leading + 1), reach)).alias("rank"))
-        .join(later, ["product_id", "rank"])
-        .select("customer_id", F.col("suggestion").alias("product_id"), "score")
-    )
+    askers = purchases.drop("buyers", "turn").join(bars, "customer_id", "left").fillna({"bar": 0.0})
+    return staged(askers, "bars").withColumn("reach", (F.col("owned") + k).cast("int"))
+
+
+def _later_rules(askers: DataFrame, rules: DataFrame, next_best: DataFrame) -> DataFrame:
+    """The rules in reach of the purchases whose ``next_best`` rule, the first that the draft left out, clears the bar.
+
+    Only the rules that clear some customer's bar are ranked.
+    """
+    best = checkpoint_keys(next_best.select("product_id", "score"))
+    hopeful = staged(askers.join(best, "product_id").filter(F.col("score") >= F.col("bar")), "askers")
+    lowest = hopeful.groupBy("product_id", "neighbours").agg(F.min("bar").alias("bar"))
+    offers = rules.join(checkpoint_keys(lowest), "product_id").filter(_clears_bar(F.col("count"))).select(rules.columns)
+    return co_purchases.first_offers(hopeful, offers, "product_id", co_purchases.strongest_first())
 
 
-def _best_sellers_in_reach(purchases: DataFrame, k: int) -> DataFrame:
-    """Candidates that include each customer's ``k`` best sellers not yet owned, scored below any rule.
+def _best_sellers_in_reach(askers: DataFrame, purchases: DataFrame, k: int) -> DataFrame:
+    """For the customers with a short draft, candidates that include the ``k`` best sellers not owned, below any rule.
 
     In the ranking by buyers, each of those lies at most ``k`` places after the top or after an owned
     product, and no further down than ``k`` places beyond the number of products owned.
     """
     ranking = number_rows(purchases.groupBy("product_id").count(), [F.desc("count"), "product_id"], "place")
-    owned_places = purchases.join(ranking, "product_id").filter(F.col("place") < F.col("owned") + k)
-    top = purchases.select("customer_id").distinct().withColumn("place", F.lit(0))
+    unfilled = askers.filter(F.col("bar") == 0)
+    owned_places = unfilled.join(ranking, "product_id").filter(F.col("place") < F.col("reach"))
+    top = unfilled.select("customer_id", "owned").distinct().withColumn("place", F.lit(0))
     return (
-        union_all([top, owned_places.select("customer_id", "place")])
-        .select("customer_id", F.explode(F.sequence(F.col("place") + 1, F.col("place") + k)).alias("place"))
+        union_all([top, owned_places.select(top.columns)])
+        .withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + k)))
         .distinct()
         .join(ranking, "place")
-        .select("customer_id", "product_id", (-F.col("place")).cast("double").alias("score"))
+        .withColumn("score", (-F.col("place")).cast("double"))
     )

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import threading
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
@@ -198,6 +199,45 @@ def test_recommendations_follow_every_rule_however_the_work_is_cut(spark, leadin
     assert_same_rows(result, expected)
 
 
+def recommend_for(spark, baskets: dict[int, list[int]], **options):
+    orders = frame(spark, "shop_orders", [{"order_id": n, "customer_id": n, "order_date": YEAR_2017} for n in baskets])
+    bought = enumerate((order, product) for order in baskets for product in baskets[order])
+    items = spark.createDataFrame([(at, *item) for at, item in bought], "item_id long, order_id long, product_id long")
+    return recommendations.recommend(orders, items, date(2025, 1, 1), **options)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("short_history", [0, 6, 20])
+def test_recommendations_do_not_depend_on_which_histories_list_their_pairs(spark, short_history):
+    chance = np.random.default_rng(5)
+    sizes = [200, 150, 80, *chance.integers(1, 12, 60)]
+    baskets = {n: sorted(set((chance.zipf(1.1, size) % 150).tolist())) for n, size in enumerate(sizes)}
+    baskets |= {100: [500], 101: [501, 502], 102: [*range(600, 640)], 103: [*range(620, 660)], 104: [630], 105: [605]}
+    buyers, together = Counter(itertools.chain(*baskets.values())), defaultdict(Counter)
+    for basket in baskets.values():
+        for a, b in itertools.permutations(basket, 2):
+            together[a][b] += 1
+    expected = []
+    for customer, basket in baskets.items():
+        rules = sorted((-(n - 0.9) / (together[a].total() + 50), b) for a in basket for b, n in together[a].items())
+        offered = [product for _, product in rules] + sorted(buyers, key=lambda product: (-buyers[product], product))
+        best = list(dict.fromkeys(product for product in offered if product not in basket))[:5]
+        expected += [(customer, rank, product) for rank, product in enumerate(best, start=1)]
+    assert_same_rows(recommend_for(spark, baskets, leading_rules=3, short_history=short_history), expected)
+
+
+def test_long_histories_are_related_without_listing_their_billions_of_pairs(spark):
+    baskets = {1: [*range(60_000)], 2: [*range(20_000, 80_000)], 3: [1], 4: [20_001]}
+    expected = {1: range(60_000, 60_003), 2: range(3), 3: [0, 2, 3], 4: [20_000, 20_002, 20_003]}
+    deadline = threading.Timer(120, spark.sparkContext.cancelAllJobs)
+    deadline.start()
+    try:
+        result = recommend_for(spark, baskets, k=3).collect()
+    finally:
+        deadline.cancel()
+    assert_same_rows(result, [(n, *place) for n, products in expected.items() for place in enumerate(products, 1)])
+
+
 def test_categories_are_predicted_for_the_rows_kept_out_of_training(spark, data_dir, sample):
     titled = {row["seq"]: row for row in records(data_dir, "catalog_raw") if row["title"] is not None}
     categorized = sorted(seq for seq, row in titled.items() if row["category"] is not None)
