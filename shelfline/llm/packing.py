@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, LongType, StructType
+from pyspark.sql.types import AtomicType
 
 from shelfline.functions.columns import named, unused_name
 from shelfline.llm.batches import offsets_of, ranges, spans, value_sizes
@@ -68,26 +68,31 @@ def place_pieces(pieces: DataFrame, window: int, shards: int) -> DataFrame:
     Only ``doc_id``, ``start`` and ``length`` are needed, and other columns travel along. Pieces of equal length go
     in the order of their other columns, so the result does not depend on partitioning or on retried tasks. A
     sequence's id is its shard times ``2 ** 32`` plus its number there. Each shard has a task of its own.
+
+    Python sees the lengths alone. Token ids stay in memory that Spark manages and can spill.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    shard = unused_name(pieces, "shard")
+    shard, found = unused_name(pieces, "shard"), unused_name(pieces, "place")
     ties = [named(field.name) for field in pieces.schema if isinstance(field.dataType, AtomicType)]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current = packer = None
-        for batch in batches:
-            places = np.empty((2, len(batch)), np.int64)
-            for at, (number, length) in enumerate(zip(batch[shard].to_pylist(), batch["length"].to_pylist())):
+        for numbers, lengths in batches:
+            places = np.empty((2, len(lengths)), np.int64)
+            for at, (number, length) in enumerate(zip(numbers.to_pylist(), lengths.to_pylist())):
                 if number != current:
                     current, packer = number, BestFit(window, first_id=number << 32)
                 places[:, at] = packer.place(length)
-            yield batch.drop_columns(shard).append_column("sequence_id", places[0]).append_column("offset", places[1])
+            yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
 
+    # A place depends on the pieces before it. Declared so, no later filter is moved ahead of the placing.
+    placing = F.arrow_udf(place, "sequence_id bigint, offset bigint").asNondeterministic()
     return (
         pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)).cast("int"))
         .repartitionById(shards, shard)
         .sortWithinPartitions(shard, F.desc("length"), *ties)
-        .mapInArrow(place, StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType()))
+        .withColumn(found, placing(shard, "length"))
+        .select(*map(named, pieces.columns), f"{found}.*")
     )
 
 

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from shelfline.llm import packing, queries
 from shelfline.llm.packing import ID_TYPE, BestFit, assemble_sequences, cut_pieces, pack_documents, place_pieces
+from shelfline.session import temporary_settings
 from shelfline.workspace import checkpoint
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.llm.test_token_counts import library_encoder
@@ -66,6 +67,24 @@ def test_long_documents_get_more_shards_and_no_two_shards_share_a_task(spark, to
     assert tasks == {(shard, shard) for shard in range(8)}
 
 
+def test_placing_keeps_the_token_ids_out_of_python(spark):
+    columns = ["id AS doc_id", "0L AS start", "4096L AS length", "CAST(repeat('abcd', 4096) AS binary) AS ids"]
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        placed = place_pieces(checkpoint(spark.range(500).selectExpr(*columns)), 4096, shards=2)
+        assert [row.ids for row in placed.collect()] == [b"abcd" * 4096] * 500
+    step = placed._jdf.queryExecution().executedPlan()
+    while not step.metrics().contains("pythonDataSent"):
+        step = step.children().head()
+    assert 0 < step.metrics().apply("pythonDataSent").value() < 500 * 100
+
+
+def test_a_later_filter_does_not_move_the_pieces(spark):
+    pieces = spark.range(200).selectExpr("id AS doc_id", "0L AS start", "1 + id % 37 AS length", "'mine' AS place")
+    placed = place_pieces(pieces, 50, shards=2)
+    assert placed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert_same_rows(placed.filter("length < 10"), [row for row in placed.collect() if row.length < 10])
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, tokenizer):
     (a,) = library_encoder(tokenizer)("a")
     docs = documents(spark, enumerate(["a " * 11, "a " * 8, "a " * 7, "a"]))
