@@ -4,11 +4,16 @@ Spark's reader gives a file with quoted line breaks to one task, and cannot tell
 that ends its last field. So text is read as lines, on which any task can start, and a line ends a record if an even
 number of quotes precede its end. That needs well-formed quoting: a field that holds a quote is itself quoted, and
 the quote doubled. Records end in LF or CRLF, and blank lines are none. Fields are left to Spark's parser.
+
+A task that starts in the middle of a file does not know that number. It judges by its first quotes whether it is inside
+a field, so that lines are joined while they are read. The counts then tell which pieces, if any, must be joined anew.
 """
 
+import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.columns import as_column
+from shelfline.functions.numbers import or_zero
 from shelfline.workspace import checkpoint
 
 # The joining of lines travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Next to a quote, anything but a separator or another quote lies inside a quoted field.
+_QUOTED_TEXT = re.compile(rb'[^",\r](?=")|(?<=")[^",\r]')
+
 
 @dataclass(frozen=True)
 class CsvText:
@@ -38,18 +47,12 @@ class CsvText:
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str, file_filter: Column | bool = True) -> "CsvText":
         """The files under ``path``, each known by its path. Those whose ``file`` fails the filter are not opened."""
-        # Spark cuts files anew for each scan, and differently once executors come or go, so the pieces are stored.
-        lines = checkpoint(
+        lines = (
             spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
             .selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS piece", "value AS line")
             .filter(F.lit(file_filter))
         )
-        quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-        earlier = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-        pieces = lines.groupBy("file", "piece").agg((F.sum(F.sum(quotes)).over(earlier) % 2 == 1).alias("in_quotes"))
-        # Only a task that starts in the middle of a file can start inside a field, so this has a row per task at most.
-        inside_fields = F.broadcast(checkpoint(pieces.filter("in_quotes")))
-        return cls._of_lines(lines.join(inside_fields, ["file", "piece"], "left").fillna({"in_quotes": False}))
+        return cls._of_lines(lines.withColumn("in_quotes", F.when(F.col("piece") == 0, False)), is_cut=True)
 
     @classmethod
     def in_rows(cls, files: DataFrame, file: Column | str, content: str) -> "CsvText":
@@ -63,13 +66,12 @@ class CsvText:
         return cls._of_lines(lines)
 
     @classmethod
-    def _of_lines(cls, lines: DataFrame) -> "CsvText":
+    def _of_lines(cls, lines: DataFrame, is_cut: bool = False) -> "CsvText":
         """Only each piece's first record, which may be a header, and the records that cross pieces are shuffled."""
-        file_type = lines.schema["file"].dataType.simpleString()
-        schema = f"file {file_type}, piece bigint, row bigint, text string, opens boolean, closes boolean"
-        parts = lines.mapInArrow(_join_lines, schema).withColumn("position", F.struct("piece", "row"))
-        is_whole = F.col("opens") & F.col("closes")
-        edges = parts.filter(~is_whole | (F.col("row") == 0))
+        parts = _parts(lines)
+        parts, edges = _settled(parts) if is_cut else (parts, _edges(parts))
+        is_whole, is_blank = F.col("opens") & F.col("closes"), F.col("opens") & (F.col("text") == "")
+        parts, edges = parts.filter(~is_blank), edges.filter(~is_blank)
 
         numbered = edges.withColumn("record", F.count_if("opens").over(Window.partitionBy("file").orderBy("position")))
         text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n")
@@ -83,42 +85,105 @@ class CsvText:
         return cls(records, rejoined.filter(F.col("record") == 1).select(columns))
 
 
+def _parts(lines: DataFrame) -> DataFrame:
+    schema = f"""
+        file {lines.schema["file"].dataType.simpleString()}, piece bigint, in_quotes boolean, row bigint, text string,
+        had_cr boolean, opens boolean, closes boolean"""
+    return lines.mapInArrow(_join_lines, schema).withColumn("position", F.struct("piece", "row"))
+
+
+def _edges(parts: DataFrame) -> DataFrame:
+    """Each piece's parts up to its first record, and those that are not whole records."""
+    return parts.filter(~F.col("opens") | ~F.col("closes") | (F.col("row") == 0))
+
+
+def _settled(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parts and their edges, once each piece starts as the number of quotes before it demands."""
+    # Spark cuts files anew for each scan, and differently once executors come or go, so the pieces are stored.
+    parts = checkpoint(parts)
+    edges = checkpoint(_edges(parts))
+    earlier = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    odd_parts_before = or_zero(F.sum(F.count_if(F.col("opens") != F.col("closes"))).over(earlier))
+    pieces = edges.groupBy("file", "piece", "in_quotes").agg((odd_parts_before % 2 == 1).alias("counted"))
+    misjudged = pieces.filter(F.col("in_quotes") != F.col("counted")).select("file", "piece")
+    if misjudged.isEmpty():
+        return parts, edges
+
+    # Only a task that starts in the middle of a file has to judge, so this has a row per task at most.
+    misjudged = F.broadcast(checkpoint(misjudged))
+    lines = _lines(parts.join(misjudged, ["file", "piece"], "left_semi"))
+    redone = checkpoint(_parts(lines.withColumn("in_quotes", ~F.col("in_quotes"))))
+    parts, edges = (rows.join(misjudged, ["file", "piece"], "left_anti") for rows in (parts, edges))
+    return parts.union(redone), edges.union(_edges(redone))
+
+
+def _lines(parts: DataFrame) -> DataFrame:
+    """The lines that parts were joined from. They are split as Latin-1, which keeps bytes that are not valid UTF-8."""
+    text = F.concat("text", F.when(F.col("had_cr"), "\r").otherwise(""))
+    line = F.explode(F.split(F.decode(text.cast("binary"), "ISO-8859-1"), "\n"))
+    lines = parts.select("file", "piece", "in_quotes", line.alias("line"))
+    return lines.withColumn("line", F.encode("line", "ISO-8859-1").cast("string"))
+
+
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each piece's lines into parts, which say whether they open a record and whether they close one.
 
-    A part ends where its record does, or else with its piece or its batch.
+    A part ends where its record does, or else with its piece or its batch. A blank line is a part that is not counted.
+    ``in_quotes`` says whether a piece starts inside a field, and is judged from its first lines where it is null.
     """
-    last_piece, quotes_so_far, rows_so_far = None, 0, 0
+    last_piece, last_in_quotes, quotes_so_far, rows_so_far = None, False, 0, 0
     for batch in batches:
         files, pieces, lines = batch["file"], batch["piece"], batch["line"]
         starts_piece = np.append(True, pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in (files, pieces))))
         piece_numbers = np.cumsum(starts_piece) - 1
-        if (files[0], pieces[0]) != last_piece:
+        starts = np.flatnonzero(starts_piece)
+        inside = batch["in_quotes"].take(starts).to_pylist()
+        if (files[0], pieces[0]) == last_piece:
+            inside[0] = last_in_quotes
+        else:
             quotes_so_far = rows_so_far = 0
+        for number, (start, end) in enumerate(pairwise([*starts, len(lines)])):
+            if inside[number] is None:
+                inside[number] = _seems_in_quotes(lines[start:end])
+        in_quotes = np.array(inside)[piece_numbers]
 
         quotes = pc.count_substring(lines, '"').to_numpy()
         quotes_before = _sums_before(quotes, piece_numbers, quotes_so_far)
-        opens = (quotes_before + batch["in_quotes"].to_numpy(zero_copy_only=False)) % 2 == 0
+        opens = (quotes_before + in_quotes) % 2 == 0
         closes = opens == (quotes % 2 == 0)
         without_cr = pc.binary_slice(lines.cast(pa.binary()), 0, -1).view(pa.string())
-        lines = pc.if_else(pc.and_(closes, pc.ends_with(lines, "\r")), without_cr, lines)
+        had_cr = pc.and_(closes, pc.ends_with(lines, "\r"))
+        lines = pc.if_else(had_cr, without_cr, lines)
 
         starts_part = opens | starts_piece
-        is_kept = starts_part & ~(opens & (pc.binary_length(lines).to_numpy() == 0))
-        rows = _sums_before(is_kept, piece_numbers, rows_so_far)
+        is_counted = starts_part & ~(opens & (pc.binary_length(lines).to_numpy() == 0))
+        rows = _sums_before(is_counted, piece_numbers, rows_so_far)
         bounds = np.flatnonzero(np.append(starts_part, True))
         firsts, lasts = bounds[:-1], bounds[1:] - 1
         parts = {
             "file": files.take(firsts),
             "piece": pieces.take(firsts),
+            "in_quotes": in_quotes[firsts],
             "row": rows[firsts],
             "text": pc.binary_join(pa.ListArray.from_arrays(bounds, lines), "\n"),
+            "had_cr": had_cr.take(lasts),
             "opens": opens[firsts],
             "closes": closes[lasts],
         }
-        yield pa.record_batch(parts).filter(is_kept[firsts])
-        last_piece = files[-1], pieces[-1]
-        quotes_so_far, rows_so_far = quotes_before[-1] + quotes[-1], rows[-1] + is_kept[-1]
+        yield pa.record_batch(parts)
+        last_piece, last_in_quotes = (files[-1], pieces[-1]), inside[-1]
+        quotes_so_far, rows_so_far = quotes_before[-1] + quotes[-1], rows[-1] + is_counted[-1]
+
+
+def _seems_in_quotes(lines: pa.Array) -> bool:
+    """Whether an even number of quotes precede the first text that is plainly quoted. False if there is none."""
+    quotes = 0
+    for value in lines.cast(pa.binary()):
+        line = value.as_py()
+        if b'"' in line and (quoted := _QUOTED_TEXT.search(line)):
+            return (quotes + line.count(b'"', 0, quoted.start())) % 2 == 0
+        quotes += line.count(b'"')
+    return False
 
 
 def _sums_before(values: np.ndarray, piece_numbers: np.ndarray, carried: int) -> np.ndarray:

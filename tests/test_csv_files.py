@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
+from shelfline.session import temporary_settings
 from shelfline.sources.csv_files import MISSING_MARKERS, Layout, parse_csv, read_csv, write_csv
 from shelfline.sources.csv_splitting import CsvText
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 FRAGMENTS = [*"a ,\n\r\\#'\t₹🌿\u2028\uffff\0", '"', '""', "\r\n", "\rx", "\ufffe1", "\ufffe2"]
 
@@ -98,6 +99,34 @@ def test_a_header_and_a_field_may_lie_far_into_a_file_and_span_pieces(spark, tmp
     assert_same_rows(read_csv(spark, str(tmp_path), "a bigint, b string"), [(1, long_field), (2, "last")])
 
 
+@pytest.mark.usefixtures("whole_or_split_files")
+def test_the_lines_of_well_formed_files_are_joined_once(spark, tmp_path):
+    rows = [(number, 'a long first line\nand a "second"') for number in range(500)]
+    write_csv(spark.createDataFrame(rows, "n bigint, t string").coalesce(1), str(tmp_path / "export"))
+    found = read_csv(spark, str(tmp_path / "export"), "n bigint, t string")
+    plan = executed_plan(found)
+    assert "MapInArrow" not in plan and "LeftAnti" not in plan
+    assert_same_rows(found, rows)
+
+
+@pytest.mark.parametrize("batch_lines", ["3", "10000"])
+def test_the_count_of_quotes_decides_where_a_piece_looks_otherwise(spark, tmp_path, batch_lines):
+    records = {
+        "long.csv": [b"a,b", b'1,"' + b"caf\xe9\r\n\n" * 100 + b"\r\n" * 300 + b'"', b",", b"2,x", b"2,x"],
+        "stray.csv": [b"a,b", b'1,5" disk\r\n' + b'2,"quoted"\r\n\r\n' * 100 + b'3,8" disk', b'4,"x"'],
+        "unquoted.csv": [b"a,b", *[b'1,a 5" by 8" card'] * 100],
+        "empty.csv": [],
+    }
+    for name, texts in records.items():
+        (tmp_path / name).write_bytes(b"\r\n\n".join(texts))
+    small = {"spark.sql.files.maxPartitionBytes": "250", "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines}
+    with temporary_settings(spark, small):
+        text = CsvText.in_folder(spark, str(tmp_path))
+        found = text.records.orderBy("file", "position").selectExpr("CAST(text AS binary)").collect()
+    assert [row.text for row in found] == [record for texts in records.values() for record in texts]
+    assert [row.text for row in text.headers.collect()] == ["a,b"] * 3
+
+
 @pytest.mark.parametrize("by_position", [False, True])
 def test_columns_are_found_by_name_or_the_file_is_refused(spark, by_position):
     files = {
