catalog_price_history: find price versions in one ordered pass

Symptom: Adding listings to the price history shuffled about seven times the size of the table that it read.
Evidence: Each addition sorted the listings into ranges twice and joined them to themselves twice, only to see the row before and after. On 300,000 listings (12 MB) that made 27 exchanges and 5 sort-merge joins.
Fix: running_totals can now hand each row its neighbours from the window that it already sorts, so one call numbers and closes the versions, and only versions of several rows are regrouped. A hot product is still cut into ranges. The new broadcast holds one row per range.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 386 -> 290 s, shuffle 0.83 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 848 -> 626 s, shuffle 5.37 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 268 -> 201 MB; with hot keys, at 1 GB of input CPU 351 -> 292 s, shuffle 0.83 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -34,32 +34,48 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order_by: Ordering, k: int
 
 
 def running_totals(
-    df: DataFrame, order_by: Ordering, totals: Mapping[str, Column], partition_by: Sequence[str] = ()
+    df: DataFrame,
+    order_by: Ordering,
+    totals: Mapping[str, Column],
+    partition_by: Sequence[str] = (),
+    neighbours: Sequence[str] = (),
 ) -> DataFrame:
     """Add, for each name in ``totals``, the sum of its expression up to and including the row.
 
     ``order_by`` must be unique within a ``partition_by`` group, and nulls add nothing. A plain window
     would take a whole group through one task, so the rows are first cut into sorted ranges of similar
     size. The ranges come from a sample and are checkpointed to hold them still.
+
+    With ``neighbours``, each row also gets those columns of the ``previous`` and the ``next`` row of its group, as
+    structs that are null at the group's ends. The totals may refer to them. ``order_by`` must then be ascending.
     """
     ranged = df.repartitionByRange(*map(named, partition_by), *map(as_column, order_by))
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
-    add_totals = running_totals_in_blocks if ranged.rdd.getNumPartitions() > 1 else _totals_within_blocks
-    return add_totals(ranged, "_range", order_by, totals, partition_by).drop("_range")
+    rows, spanning = _with_neighbours(ranged, order_by, neighbours, partition_by) if neighbours else (ranged, None)
+    if ranged.rdd.getNumPartitions() > 1:
+        return running_totals_in_blocks(rows, "_range", order_by, totals, partition_by, spanning).drop("_range")
+    return _totals_within_blocks(rows, "_range", order_by, totals, partition_by).drop("_range")
 
 
 def running_totals_in_blocks(
-    df: DataFrame, block: str, order_by: Ordering, totals: Mapping[str, Column], partition_by: Sequence[str]
+    df: DataFrame,
+    block: str,
+    order_by: Ordering,
+    totals: Mapping[str, Column],
+    partition_by: Sequence[str],
+    spanning: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`running_totals` for rows that ``block`` cuts into consecutive parts, each one task's worth.
 
-    Every block is summed on its own, and a group that spans several carries its earlier sums forward.
+    Every block is summed on its own, and a group that spans several carries its earlier sums forward. If the rows
+    of such groups are given as ``spanning``, no others are shuffled to find these sums.
     """
     within = _totals_within_blocks(df, block, order_by, totals, partition_by)
     keys = [named(key) for key in partition_by]
     earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        df.groupBy(block, *keys)
+        (df if spanning is None else spanning)
+        .groupBy(block, *keys)
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
         .withColumns({name: F.sum(name).over(earlier) for name in totals})
         .withColumn("_earlier_blocks", F.count("*").over(earlier))
@@ -81,6 +97,37 @@ def number_rows(df: DataFrame, order_by: Ordering, position: str, data_type: str
     return numbered.withColumn(position, F.col(position).cast(data_type))
 
 
+def _with_neighbours(
+    ranged: DataFrame, order_by: Ordering, columns: Sequence[str], partition_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """All rows with their ``previous`` and ``next``, and apart from that those whose group spans several ranges."""
+    keys, order = [named(key) for key in partition_by], [as_column(column) for column in order_by]
+    group, values = F.struct(*keys), F.struct(*map(named, columns))
+    row = F.struct(group.alias("group"), F.struct(*order).alias("order"), values.alias("values"))
+    across, within = Window.orderBy("_range"), Window.partitionBy("_range", *keys).orderBy(*order)
+    # The rows just outside each range: one pair per task, whatever the size of the input.
+    outside = F.lag(F.max(row)).over(across).alias("_before"), F.lead(F.min(row)).over(across).alias("_after")
+    borders = F.broadcast(checkpoint(ranged.groupBy("_range").agg(*outside)))
+
+    def in_same_group(border: str) -> Column:
+        return F.when(F.col(border)["group"].eqNullSafe(group), F.col(border)["values"])
+
+    def add_neighbours(rows: DataFrame) -> DataFrame:
+        # The window's own shuffle would carry `values` beside the columns that it is made of.
+        return (
+            rows.repartition("_range", *keys)
+            .withColumns({"previous": F.lag(values).over(within), "next": F.lead(values).over(within)})
+            .join(borders, "_range", "left")
+            .withColumn("previous", F.coalesce("previous", in_same_group("_before")))
+            .withColumn("next", F.coalesce("next", in_same_group("_after")))
+            .select(*map(named, rows.columns), "previous", "next")
+        )
+
+    spans_ranges = in_same_group("_before").isNotNull() | in_same_group("_after").isNotNull()
+    spanning = ranged.join(borders, "_range").filter(spans_ranges).drop("_before", "_after")
+    return add_neighbours(ranged), add_neighbours(spanning)
+
+
 def _totals_within_blocks(
     df: DataFrame, block: str, order_by: Ordering, totals: Mapping[str, Column], partition_by: Sequence[str]
 ) -> DataFrame:

@@ -33,21 +33,32 @@ def price_versions(listings: DataFrame, latest: DataFrame | None = None) -> Data
         rows = union_all([rows, as_listing.select(rows.columns)])
     rows = checkpoint(rows.withColumn("prices", F.struct(*PRICES)).drop(*PRICES))
 
-    placed = checkpoint(running_totals(rows, ["seq"], {"place": F.lit(1)}, ["product_id"]))
-    before = placed.selectExpr("product_id", "place + 1 AS place", "prices AS before")
-    compared = checkpoint(placed.join(before, ["product_id", "place"], "left"))
-    begun = F.when(~F.col("prices").eqNullSafe(F.col("before")), F.col("versions"))
-    change = F.coalesce("price_change", F.col("prices.final_price") - F.col("before.final_price"))
-    versions = checkpoint(
-        running_totals(compared, ["seq"], {"version_no": begun}, ["product_id"])
+    begins, ends = (~F.col("prices").eqNullSafe(F.col(f"{side}.prices")) for side in ("previous", "next"))
+    begun = F.when(begins, F.col("versions"))
+    change = F.coalesce("price_change", F.col("prices.final_price") - F.col("previous.prices.final_price"))
+    numbered = checkpoint(
+        running_totals(rows, ["seq"], {"version_no": begun}, ["product_id"], neighbours=["seq", "prices"]).select(
+            "product_id",
+            "version_no",
+            "prices",
+            F.col("seq").alias("valid_from_seq"),
+            F.when(ends, F.col("next.seq")).alias("valid_to_seq"),
+            "listing_count",
+            change.alias("price_change"),
+            (begins & ends).alias("is_whole"),
+        )
+    )
+    # A row that both begins and ends its version is that version already, so only the others are brought together.
+    merged = (
+        numbered.filter(~F.col("is_whole"))
         .groupBy("product_id", "version_no", "prices")
         .agg(
-            F.min("seq").alias("valid_from_seq"),
+            F.min("valid_from_seq").alias("valid_from_seq"),
+            F.max("valid_to_seq").alias("valid_to_seq"),
             F.sum("listing_count").alias("listing_count"),
-            F.min_by(change, "seq").alias("price_change"),
+            F.min_by("price_change", "valid_from_seq").alias("price_change"),
         )
     )
-    ends = versions.selectExpr("product_id", "version_no - 1 AS version_no", "valid_from_seq AS valid_to_seq")
-    return versions.join(ends, ["product_id", "version_no"], "left").select(
+    return union_all([numbered.filter("is_whole"), merged]).select(
         "product_id", "version_no", "prices.*", "valid_from_seq", "valid_to_seq", "listing_count", "price_change"
     )

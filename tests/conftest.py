@@ -53,6 +53,20 @@ def crash_once(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch) -> list[str]:
+    """The physical plans that checkpoints cut off during the test."""
+    plans, frame_type = [], type(spark.range(0))
+    store = frame_type.checkpoint
+
+    def record(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(frame_type, "checkpoint", record)
+    return plans
+
+
 @pytest.fixture(params=["whole files", "split files"])
 def whole_or_split_files(request, spark):
     """Read CSV files in one go, and then in many pieces and batches, as large ones are."""

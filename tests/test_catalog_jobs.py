@@ -197,6 +197,29 @@ def test_rounds_extend_and_close_price_versions_once(spark, output):
         catalog.extend_price_history(output, frame(spark, "catalog_raw", [rows[0] | {"seq": 0}]))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_price_versions_span_tasks_and_bear_with_odd_listings(spark, output):
+    hot = [{"seq": seq, "product_id": 1, "final_price": "20" if 10 <= seq < 290 else "10"} for seq in range(300)]
+    odd = [
+        {"seq": 300, "final_price": "5"},
+        {"seq": 301, "product_id": 2, "final_price": "5", "initial_price": float("nan")},
+        {"seq": 302, "product_id": 2, "final_price": ""},
+        {"seq": 303, "product_id": 2},
+        {"seq": 304, "product_id": 2, "final_price": "5", "discount": 0.0},
+        {"seq": 305, "product_id": 2, "final_price": "5", "initial_price": 9.0},
+    ]
+    for arrived in ([], [*hot[:150], hot[100]], [*hot[150:], *odd]):
+        output = catalog.extend_price_history(output, frame(spark, "catalog_raw", arrived))
+    expected = [
+        (1, 1, None, 0.0, 10, 0, 10, 10, None),
+        (1, 2, None, 0.0, 20, 10, 290, 281, 10),
+        (1, 3, None, 0.0, 10, 290, None, 10, -10),
+        (2, 1, None, 0.0, 5, 301, 305, 2, None),
+        (2, 2, 9.0, 0.0, 5, 305, None, 1, 0),
+    ]
+    assert_same_rows(output.read(catalog.PRICE_HISTORY), expected)
+
+
 def test_feedback_is_read_strictly_and_the_unreadable_is_quarantined(spark, output):
     fit = '{"aspect": "Fit", "votes": 3}'
     readable = [f"[{fit}, {fit}]", ' [{"votes": -2, "aspect": "fit", "other": []}] ', "[]"]

@@ -26,6 +26,21 @@ def test_running_totals_equal_a_window_when_groups_span_ranges(spark, partition_
     assert_same_rows(ranking.running_totals(df, [F.desc("n")], {"total": F.col("amount")}, partition_by), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("count", [0, 3, 400])
+@pytest.mark.parametrize("partition_by", [[], ["key"]])
+def test_neighbours_and_their_totals_equal_a_window_when_groups_span_ranges(spark, partition_by, count):
+    chance = random.Random(2)
+    keys = [chance.choice([None, None, "hot", "hot", "hot", "hot", str(n)]) for n in range(count)]
+    rows = [(key, n, chance.choice([None, -3, 5])) for n, key in enumerate(keys)]
+    df = spark.createDataFrame(rows, "key string, n int, amount int")
+    so_far, values = Window.partitionBy(*partition_by).orderBy("n"), F.struct("n", "amount")
+    around = F.col("previous.amount") * F.col("next.n")
+    expected = df.withColumns({"previous": F.lag(values).over(so_far), "next": F.lead(values).over(so_far)})
+    expected = expected.withColumn("total", F.sum(F.coalesce(around, F.lit(0))).over(so_far))
+    assert_same_rows(ranking.running_totals(df, ["n"], {"total": around}, partition_by, ["n", "amount"]), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_row_numbers_have_no_gaps_across_ranges(spark):
     numbered = ranking.number_rows(spark.range(1000).repartition(3), [F.desc("id")], "place")

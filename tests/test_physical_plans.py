@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfline.cli import ready_made_queries
 from shelfline.models.recommendations import follow_rules
 from shelfline.operators.joins import summary_by_key
-from shelfline.plans import shop_orders
+from shelfline.plans import price_history, shop_orders
 from shelfline.session import temporary_settings
 from shelfline.sources.date_layout import read_date_range, write_by_date
 from shelfline.sources.deliveries import Deliveries
@@ -70,6 +70,14 @@ def test_accepted_and_rejected_records_come_from_one_stored_parse(spark):
     assert not any(re.search("from_csv|FileScan", executed_plan(rows)) for rows in (read.accepted, read.rejected))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_price_versions_take_one_sort_into_ranges_and_no_shuffled_join(spark, sample, checkpointed_plans):
+    versions = price_history.price_versions(price_history.priced_listings(read_table(spark, sample, "catalog_raw")))
+    plans = "".join([*checkpointed_plans, executed_plan(versions)])
+    assert plans.count("Exchange rangepartitioning") == 1
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plans)
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan_of("top_customers")
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan_of("top_products_by_region"))
