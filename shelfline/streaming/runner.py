@@ -17,6 +17,15 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows takes a lookup before every write, and serves only the metric `numRowsTotal`.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# A changelog pays where small batches follow each other in one long run. A stream that takes a backlog and stops would
+# log every row, only to insert it again at its next start, so it saves RocksDB's new files instead.
+CATCH_UP_SETTINGS = STATE_SETTINGS | {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    # Otherwise every partition reserves megabytes of disk for those files, however few rows it has.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _LAST_BATCH = "last stream batch"
 
@@ -46,7 +55,7 @@ def commit_each_batch(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
     # A query copies the settings when it starts, so the session can have its own back right afterwards.
-    with temporary_settings(spark, STATE_SETTINGS, if_unset=True):
+    with temporary_settings(spark, STATE_SETTINGS if interval else CATCH_UP_SETTINGS, if_unset=True):
         return writer.start(checkpointLocation=f"{root}/_stream")
 
 

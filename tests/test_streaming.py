@@ -37,6 +37,24 @@ def run_with_crash(spark, tmp_path, output, crash_once):
     return run
 
 
+@pytest.fixture
+def feed_stock(spark, tmp_path, output):
+    """Start the stock stream, let it take some more items, and stop it. Returns what its state stores counted."""
+    products = frame(spark, "shop_products", [{"product_id": 1, "stock_qty": 5}, {"product_id": 2}, {"product_id": 3}])
+
+    def feed(items: list[dict], interval: str | None = None) -> dict[str, dict]:
+        frame(spark, "new_order_items", items).write.parquet(str(tmp_path / "in"), mode="append")
+        arriving = read_inbox(spark, str(tmp_path / "in"), "new_order_items")
+        query = shop.keep_stock_levels(arriving, products, output.root, interval)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return {state.operatorName: state.customMetrics for state in query.recentProgress[0].stateOperators}
+
+    return feed
+
+
 @pytest.mark.parametrize("when", ["before", "after"])
 def test_a_line_that_is_years_late_updates_its_own_month_once(run_with_crash, when):
     days = [[date(2014, 1, 5), date(2017, 9, 1)], [date(2014, 1, 6), None], [date(2014, 1, 7)]]
@@ -80,6 +98,26 @@ def test_stock_falls_once_for_a_resent_item(spark, run_with_crash):
     assert_same_rows(tables.read(shop.STOCK_LEVELS).select("units_ordered", "stock_qty"), [(7, -2), (0, 7)])
 
 
+def test_a_new_item_takes_one_lookup_and_a_restart_replays_nothing(feed_stock):
+    items = [{"item_id": number, "product_id": 1, "quantity": 1} for number in range(30)]
+    feed_stock(items[:10])
+    counted = feed_stock(items[10:])
+    assert counted["dedupe"]["rocksdbGetCount"] == 20
+    assert [metrics["rocksdbNumReplayChangelogFiles"] for metrics in counted.values()] == [0, 0]
+
+
+def test_odd_items_count_once_between_runs_with_and_without_an_interval(spark, output, feed_stock):
+    odd = [{}, {"quantity": 9}, {"product_id": 1}, {"product_id": 9, "quantity": 1}, {"product_id": 2, "quantity": -3}]
+    items = [*odd, *odd]
+    feed_stock([])
+    for units, interval in enumerate(["10 milliseconds", None, "10 milliseconds", None], start=1):
+        items.append({"product_id": 1, "quantity": units})
+        feed_stock(items, interval)
+    levels = Snapshot.latest(spark, output.root).read(shop.STOCK_LEVELS)
+    expected = [(1, 10, -5), (2, -3, None), (3, 0, None)]
+    assert_same_rows(levels.select("product_id", "units_ordered", "stock_qty"), expected)
+
+
 def test_either_side_of_a_transaction_may_come_first(run_with_crash):
     item = {"quantity": 1, "unit_price": Decimal("0.01"), "discount_pct": Decimal(50)}
     orders = [[{"txn_id": txn} for txn in wave] for wave in ([1], [2, 3])]
